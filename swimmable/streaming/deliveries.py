@@ -1,0 +1,90 @@
+"""Laboratory deliveries as a change feed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from swimmable.operators import deliveries
+from swimmable.sources.stored import KeyedTable, NumberedParts
+from swimmable.sources.tables import LAB_DELIVERIES, MEASUREMENTS, SITES
+from swimmable.streaming.job import StreamJob, once_per_batch
+from swimmable.workspace import cached, new_folder
+
+STATE_SCHEMA = (
+    f"{MEASUREMENTS.schema},"
+    " delivery_id bigint, sent_at timestamp_ntz, is_deleted boolean, n_changes bigint"
+)
+
+_VALUES = ("station_id", "date_sampled", "parameter_name", "result_value", "usability")
+
+
+class DeliveryUpserts(StreamJob):
+    """Validate deliveries as they arrive, and keep the latest state of each measurement.
+
+    A withdrawn measurement keeps its row, so an older delivery that comes late cannot revive it.
+    The ids already received are kept in a table, so a repeat is known however much later it comes.
+    """
+
+    source = LAB_DELIVERIES
+    arrival_order = "delivery_id"
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.folder / "measurements", STATE_SCHEMA, ["measurement_id"])
+
+    def process(self, arriving: DataFrame) -> DataStreamWriter:
+        sites = self.static(SITES)
+        receipts = NumberedParts(self.folder / "receipts", "batch", "delivery_id bigint")
+        sound = F.col("status") == deliveries.OK
+
+        def update(version: int, batch: DataFrame) -> None:
+            seen = receipts.read(range(version))
+            unseen = deliveries.collapse_copies(batch).join(seen, "delivery_id", "anti")
+            with cached(deliveries.validate(unseen, sites)) as checked:
+                rejected = checked.where(~sound).select(*LAB_DELIVERIES.columns, "status")
+                self._quarantine().write(version, rejected)
+                receipts.write(version, checked.select("delivery_id"))
+                states = _next_states(self.table.read(version - 1), checked.where(sound))
+                self.table.upsert(version, states)
+
+        return once_per_batch(arriving, self.table, update)
+
+    def results(self) -> DataFrame:
+        states = self.table.read()
+        return states.select("measurement_id", "delivery_id", "is_deleted", *_VALUES, "n_changes")
+
+    def quarantined(self) -> DataFrame:
+        """The rejected deliveries so far, with their raw text, status and batch."""
+        return self._quarantine().read(range(self.table.versions.latest() + 1))
+
+    def _quarantine(self) -> NumberedParts:
+        schema = f"{LAB_DELIVERIES.schema}, status string"
+        return NumberedParts(self.folder / "quarantine", "batch", schema)
+
+
+def _next_states(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The new state of each measurement that the accepted deliveries concern."""
+    is_deleted = F.col("change_kind") == deliveries.DELETE
+    offered = accepted.select(
+        "measurement_id",
+        *(F.when(~is_deleted, F.col(name)).alias(name) for name in _VALUES),
+        "delivery_id",
+        "sent_at",
+        is_deleted.alias("is_deleted"),
+        F.lit(1).alias("n_changes"),
+    )
+    concerned = stored.join(accepted.select("measurement_id").distinct(), "measurement_id", "semi")
+    newest = F.max(F.struct("sent_at", "delivery_id", "is_deleted", *_VALUES))
+    return (
+        offered.unionByName(concerned)
+        .groupBy("measurement_id")
+        .agg(newest.alias("newest"), F.sum("n_changes").alias("n_changes"))
+        .select("measurement_id", "newest.*", "n_changes")
+    )
+
+
+def stream_delivery_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stored deliveries as a stream, and return the latest state of each measurement."""
+    return DeliveryUpserts(new_folder(spark, "delivery-upserts"), data_dir).replay()

@@ -1,0 +1,67 @@
+"""DuckDB SQL for what the streaming jobs hold once every row has arrived."""
+
+from swimmable.plans.deliveries_sql import NET_CHANGES
+from swimmable.plans.exceedance_sql import (
+    INDIVIDUAL_SAMPLE_ASSESSMENT,
+    SAMPLE_LIMIT,
+    WATERSHED_SEASON,
+)
+from swimmable.plans.geomean_sql import VALID_WINDOWS
+from swimmable.plans.inputs_sql import USABLE_E_COLI, assessable
+
+_OF_ANY_DATE = f"""
+SELECT *, station_type AS site_type, date_sampled AS collection_date
+FROM measurements
+JOIN sites USING (station_id)
+JOIN station_units USING (station_id)
+WHERE {USABLE_E_COLI}
+"""
+
+STREAM_EXCEEDANCE_ALERTS = f"""
+SELECT measurement_id, au, station_id, date_sampled, result_value,
+    min({SAMPLE_LIMIT})::DOUBLE AS criterion
+FROM (SELECT * REPLACE ({WATERSHED_SEASON} AS season) FROM ({assessable(_OF_ANY_DATE)}))
+WHERE result_value > {SAMPLE_LIMIT}
+GROUP BY ALL
+"""
+
+STREAM_INDIVIDUAL_SAMPLE_ASSESSMENT = INDIVIDUAL_SAMPLE_ASSESSMENT
+
+STREAM_GEOMETRIC_MEAN_WINDOWS = VALID_WINDOWS
+
+STREAM_DELIVERY_UPSERTS = f"""
+SELECT measurement_id, delivery_id, change_kind = 'DELETE' AS is_deleted,
+    if(is_deleted, NULL, station_id) AS station_id,
+    if(is_deleted, NULL, date_sampled) AS date_sampled,
+    if(is_deleted, NULL, parameter_name) AS parameter_name,
+    if(is_deleted, NULL, result_value) AS result_value,
+    if(is_deleted, NULL, usability) AS usability, n_changes
+FROM ({NET_CHANGES})
+"""
+
+STREAM_WEEKLY_LOAD_MONITOR = f"""
+SELECT date_trunc('week', loaded_at)::DATE AS week_start, upper(station_id[1:3]) AS agency,
+    count(*) AS n_rows, count(*) FILTER ({USABLE_E_COLI}) AS n_usable,
+    count(*) FILTER (loaded_at::DATE - date_sampled > 30) AS n_late,
+    count(*) FILTER (date_sampled IS NULL) AS n_undated
+FROM measurements
+GROUP BY ALL
+"""
+
+STREAM_SAMPLING_CAMPAIGNS = f"""
+WITH days AS (
+    SELECT station_id, date_sampled, count(*) AS n_sample,
+        date_sampled - lag(date_sampled) OVER (PARTITION BY station_id ORDER BY date_sampled) AS gap
+    FROM measurements
+    WHERE {USABLE_E_COLI} AND station_id IS NOT NULL AND date_sampled IS NOT NULL
+    GROUP BY station_id, date_sampled
+), started AS (
+    SELECT *, max(date_sampled) FILTER (gap IS NULL OR gap > 30) OVER (
+        PARTITION BY station_id ORDER BY date_sampled
+    ) AS start_date
+    FROM days
+)
+SELECT station_id, start_date, max(date_sampled) AS end_date, sum(n_sample)::BIGINT AS n_sample
+FROM started
+GROUP BY ALL
+"""
