@@ -1 +1 @@
-"""Column expressions: seasons, parsing, geometric means and verdicts."""
+"""Column expressions over named columns: seasons, parsing, geometric means and verdicts."""

@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swimmable.functions.results import is_positive, is_valid
+from swimmable.functions.results import INFINITY
 
 LOG_TERMS = ("n_valid", "n_zero", "log_coarse", "log_fine")
 
-_GRID = 2.0**16
+_GRID = 2**16
 
 
-def log_terms(value: Column) -> dict[str, Column]:
-    """What one result adds to a geometric mean; an invalid result adds nothing.
+def log_terms(value: str = "result_value") -> dict[str, Column]:
+    """What one result adds to each of ``LOG_TERMS``; an invalid result adds nothing.
 
     The logarithm comes in two parts. The coarse one is a multiple of 2^-16, so its sums are
     exact, and the fine remainder is too small for its rounding errors to matter. A million
     results right at a limit therefore still average to that limit, however they were partitioned.
     """
-    log = F.when(is_positive(value), F.ln(value)).otherwise(0.0)
-    coarse = F.rint(log * _GRID) / _GRID
+    log = f"ln(if({value} > 0 AND {value} < {INFINITY}, {value}, 1))"
+    coarse = f"rint({log} * {_GRID}) / {_GRID}"
     return {
-        "n_valid": F.when(is_valid(value), 1).otherwise(0),
-        "n_zero": F.when(value == 0.0, 1).otherwise(0),
-        "log_coarse": coarse,
-        "log_fine": log - coarse,
+        "n_valid": F.expr(f"if({value} >= 0 AND {value} < {INFINITY}, 1, 0)"),
+        "n_zero": F.expr(f"if({value} = 0, 1, 0)"),
+        "log_coarse": F.expr(coarse),
+        "log_fine": F.expr(f"{log} - {coarse}"),
     }
 
 
-def geometric_mean(total: Callable[[str], Column]) -> Column:
-    """The mean of some results: 0 if any of them is 0, and null if none is valid.
-
-    ``total`` gives the sum of a named term over those results, such as ``F.sum`` in an aggregate.
-    """
-    mean_log = F.try_divide(total("log_coarse") + total("log_fine"), total("n_valid"))
-    return F.when(total("n_zero") > 0, 0.0).otherwise(F.exp(mean_log))
+def mean_of_terms(prefix: str = "") -> Column:
+    """The mean for a row of summed ``LOG_TERMS``: 0 if any result is 0, null if none is valid."""
+    n_valid, n_zero, coarse, fine = (prefix + term for term in LOG_TERMS)
+    return F.expr(f"if({n_zero} > 0, 0D, exp(try_divide({coarse} + {fine}, {n_valid})))")

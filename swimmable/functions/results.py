@@ -10,25 +10,25 @@ from swimmable.rules import Rules
 
 # Spark orders NaN above infinity, so a comparison with infinity rules out both. Written as plain
 # comparisons, these tests also reach the Parquet scan.
-_INFINITY = float("inf")
+INFINITY = "double('infinity')"
 
 
-def is_finite(value: Column) -> Column:
-    return (value > -_INFINITY) & (value < _INFINITY)
+def is_finite(value: str = "result_value") -> Column:
+    return F.expr(f"{value} > -{INFINITY} AND {value} < {INFINITY}")
 
 
-def is_valid(value: Column) -> Column:
+def is_valid(value: str = "result_value") -> Column:
     """Whether a result can be a count of organisms; negative values are error codes."""
-    return (value >= 0.0) & (value < _INFINITY)
+    return F.expr(f"{value} >= 0D AND {value} < {INFINITY}")
 
 
-def is_positive(value: Column) -> Column:
+def is_positive(value: str = "result_value") -> Column:
     """Whether a result has a finite logarithm."""
-    return (value > 0.0) & (value < _INFINITY)
+    return F.expr(f"{value} > 0D AND {value} < {INFINITY}")
 
 
 def nan_to_null(name: str) -> Column:
-    return F.nanvl(name, F.lit(None)).alias(name)
+    return F.expr(f"nanvl({name}, NULL) AS {name}")
 
 
 def is_usable(rules: Rules) -> Column:

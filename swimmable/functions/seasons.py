@@ -10,39 +10,44 @@ from swimmable.rules import Period, Rules
 
 
 def in_period(day: str, period: Period) -> Column:
-    return F.expr(f"`{day}` BETWEEN DATE '{period.start}' AND DATE '{period.end}'")
+    return F.expr(f"{day} >= DATE '{period.start}' AND {day} <= DATE '{period.end}'")
 
 
 def season_of(day: str, rules: Rules) -> Column:
     """PRIMARY in the swimming months, SECONDARY in the rest of the year."""
-    return F.when(F.month(day).between(*rules.primary_months), PRIMARY).otherwise(SECONDARY)
+    first, last = rules.primary_months
+    return F.expr(f"if(month({day}) BETWEEN {first} AND {last}, '{PRIMARY}', '{SECONDARY}')")
 
 
-def watershed_season(season: Column, rules: Rules) -> Column:
+def watershed_season(rules: Rules) -> Column:
     """The season that selects a single-sample limit: small streams have a summer of their own."""
-    small_stream = (F.col("site_type") == STREAM) & (F.col("ws_sqmi") < rules.small_watershed_sqmi)
-    return F.when(small_stream & (season == PRIMARY), SMALL_WATERSHED).otherwise(season)
+    small_stream = f"site_type = '{STREAM}' AND ws_sqmi < {rules.small_watershed_sqmi}D"
+    return F.expr(f"if(season = '{PRIMARY}' AND {small_stream}, '{SMALL_WATERSHED}', season)")
 
 
-def calendar_season(season: Column) -> Column:
+def calendar_season() -> Column:
     """The reverse of ``watershed_season``: a small stream's summer is PRIMARY again."""
-    return F.when(season == SMALL_WATERSHED, PRIMARY).otherwise(season)
+    return F.expr(f"if(season = '{SMALL_WATERSHED}', '{PRIMARY}', season)")
 
 
-def instance_of(day: str | Column, rules: Rules) -> Column:
+def instance_of(day: str, rules: Rules) -> Column:
     """A serial number for each single summer (odd) and each single winter (even)."""
-    first_month, last_month = rules.primary_months
-    month = F.month(day)
-    return F.year(day) * 2 + F.when(month < first_month, 0).when(month > last_month, 2).otherwise(1)
+    return F.expr(_instance(day, rules))
 
 
-def instance_label(instance: Column, rules: Rules) -> Column:
-    """Primary1, Secondary1, Primary2 and so on, counted from the start of the period."""
-    since_start = instance - instance_of(F.lit(rules.period.start), rules)
-    name = F.when(instance.bitwiseAND(1) == 1, "Primary").otherwise("Secondary")
-    return F.concat(name, (F.floor(since_start / 2) + 1).cast("string"))
+def instance_label(rules: Rules) -> Column:
+    """The row's ``instance`` as Primary1, Secondary1 and so on, from the start of the period."""
+    first = _instance(f"DATE '{rules.period.start}'", rules)
+    name = "if(instance % 2 = 0, 'Secondary', 'Primary')"
+    return F.expr(f"{name} || string((instance - {first}) div 2 + 1)")
 
 
 def month_labels(day: str) -> dict[str, Column]:
     """The month's number, and the day of the year written like May-1."""
-    return {"month_num": F.month(day), "month_day": F.date_format(day, "MMM-d")}
+    month_day = F.expr(f"monthname({day}) || '-' || string(day({day}))")
+    return {"month_num": F.month(day), "month_day": month_day}
+
+
+def _instance(day: str, rules: Rules) -> str:
+    first, last = rules.primary_months
+    return f"(2 * year({day}) + int(month({day}) >= {first}) + int(month({day}) > {last}))"

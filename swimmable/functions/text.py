@@ -17,9 +17,14 @@ _MONTH = r"(?<month>[0-9]{1,2})"
 _DAY = r"(?<day>[0-9]{1,2})"
 
 
+def quoted(text: str) -> str:
+    """``text`` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def equals_any_case(name: str, text: str) -> Column:
     """Whether a column is ``text`` in any letter case; the usual spelling skips case folding."""
-    return (F.col(name) == text) | (F.lower(name) == text.lower())
+    return F.expr(f"{name} = {quoted(text)} OR lower({name}) = {quoted(text.lower())}")
 
 
 def strip_space(name: str) -> Column:

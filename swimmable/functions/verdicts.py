@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from swimmable.functions.text import quoted
 from swimmable.labels import ATTAIN, FAIL, NONE, UNASSESSED
 from swimmable.rules import Limit, Rules
 
@@ -14,36 +15,36 @@ from swimmable.rules import Limit, Rules
 MEAN_DECIMALS = 9
 
 
-def matching_limit(limits: Sequence[Limit], season: Column) -> Column:
-    """The first of ``limits`` that covers ``season`` and the row's water, or null."""
-    site_type, orw = F.col("site_type"), F.col("orw")
-    candidates = []
-    for limit in limits:
-        covers = season == limit.season
-        if limit.site_type is not None:
-            covers &= site_type == limit.site_type
-        if limit.orw is not None:
-            covers &= orw == limit.orw
-        candidates.append(F.when(covers, float(limit.value)))
-    return F.coalesce(*candidates) if candidates else F.lit(None).cast("double")
+def sample_limit(rules: Rules) -> Column:
+    """The limit for single samples in the row's season and water, or null if none covers it."""
+    return F.expr(_first_match(rules.sample_limits))
 
 
-def rate_verdict(rate: Column, rules: Rules, without_rate: str = UNASSESSED) -> Column:
+def rate_verdict(rate: str, rules: Rules, without_rate: str = UNASSESSED) -> Column:
     """The verdict for a share of samples above the limit; reaching the failing rate fails."""
-    fails = rate >= rules.failing_rate
-    return F.when(fails, FAIL).when(~fails, ATTAIN).otherwise(without_rate)
+    return F.expr(f"coalesce({_verdict(f'{rate} >= {rules.failing_rate}D')}, '{without_rate}')")
+
+
+def mean_verdict(mean: str, rules: Rules) -> Column:
+    """The verdict for a geometric mean in the row's season; reaching the limit fails."""
+    limit = _first_match(rules.geomean_limits)
+    return F.expr(_verdict(f"round({mean}, {MEAN_DECIMALS}) >= {limit}"))
 
 
-def mean_verdict(mean: Column, rules: Rules) -> Column:
-    """The verdict for a geometric mean; reaching the limit fails. Null without mean or limit."""
-    fails = F.round(mean, MEAN_DECIMALS) >= matching_limit(rules.geomean_limits, F.col("season"))
-    return F.when(fails, FAIL).when(~fails, ATTAIN)
+def worst_verdict(assessment: str = "assessment", among: str = "true") -> Column:
+    """Aggregate over the rows ``among``: FAIL if any fails, else ATTAIN if any does, else NONE."""
+    cases = (f"WHEN bool_or({among} AND {assessment} = '{v}') THEN '{v}'" for v in (FAIL, ATTAIN))
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{NONE}' END")
 
 
-def worst_verdict(assessment: Column) -> Column:
-    """Aggregate: FAIL if any row fails, else ATTAIN if any attains, else NONE."""
-    return (
-        F.when(F.bool_or(assessment == FAIL), FAIL)
-        .when(F.bool_or(assessment == ATTAIN), ATTAIN)
-        .otherwise(NONE)
-    )
+def _verdict(fails: str) -> str:
+    return f"elt(int({fails}) + 1, '{ATTAIN}', '{FAIL}')"
+
+
+def _first_match(limits: Sequence[Limit]) -> str:
+    cases = []
+    for limit in limits:
+        scope = {"season": limit.season, "site_type": limit.site_type, "orw": limit.orw}
+        tests = (f"{name} = {quoted(text)}" for name, text in scope.items() if text is not None)
+        cases.append(f"WHEN {' AND '.join(tests)} THEN {limit.value}D")
+    return f"CASE {' '.join(cases)} END"

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, geometric_mean, log_terms
+from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
 from swimmable.functions.seasons import season_of
+from swimmable.functions.sums import sums
 from swimmable.functions.verdicts import mean_verdict, rate_verdict, worst_verdict
 from swimmable.labels import (
     ATTAIN,
@@ -27,7 +28,7 @@ from swimmable.labels import (
     SMALL_WATERSHED,
 )
 from swimmable.operators import individual_sample, rolling
-from swimmable.operators.geometric_mean import in_scope
+from swimmable.operators.geometric_mean import DAY_KEY, by_date, in_scope, trailing_days
 from swimmable.operators.joins import lookup_join, null_safe_join
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
@@ -49,9 +50,8 @@ def rates(extracted: DataFrame, rules: Rules) -> DataFrame:
         .agg(*_strict_counts())
         .withColumn("n_exceed", F.when(F.col("season") != SMALL_WATERSHED, F.col("n_exceed")))
     )
-    rate = F.try_divide("n_exceed", "n_sample")
-    verdict = rate_verdict(rate, rules, without_rate=ATTAIN)
-    return pooled.withColumns({"exceed_rate": rate, "assessment": verdict})
+    rated = pooled.withColumn("exceed_rate", F.try_divide("n_exceed", "n_sample"))
+    return rated.withColumn("assessment", rate_verdict("exceed_rate", rules, without_rate=ATTAIN))
 
 
 def means(extracted: DataFrame, rules: Rules) -> DataFrame:
@@ -59,13 +59,13 @@ def means(extracted: DataFrame, rules: Rules) -> DataFrame:
     samples = _with_season(extracted.where(in_scope(OLD_LAKE)), rules)
     value = F.col("result_value")
     samples = samples.withColumns(
-        {**log_terms(value), "n_infinite": F.when(value == _INFINITY, 1).otherwise(0)}
+        {**log_terms(), "n_infinite": F.when(value == _INFINITY, 1).otherwise(0)}
     )
     days = rolling.with_network_counts(materialize(_dense_days(samples, rules)), rules)
     pairings = materialize(
         days.groupBy(*PAIRING).agg(
             F.sum("n_dense").alias("n_dense"),
-            F.expr("bool_or(n_dense > 0 AND n_before + n_day >= n_all)").alias("long_enough"),
+            F.expr("bool_or(n_dense > 0 AND n_so_far >= n_all)").alias("long_enough"),
         )
     )
 
@@ -77,14 +77,14 @@ def means(extracted: DataFrame, rules: Rules) -> DataFrame:
         _TERMS,
     )
     infinite = F.expr("n_infinite > 0 AND n_zero = 0")
-    mean = F.when(infinite, _INFINITY).otherwise(geometric_mean(F.col))
+    mean = F.when(infinite, _INFINITY).otherwise(mean_of_terms())
     found = (
-        rolling.sum_last_rows(sequenced, F.col("n_all"), _TERMS)
+        rolling.sum_last_rows(sequenced, "n_all", _TERMS)
         .where("place_in_day > n_day - n_dense")
         .groupBy(*PAIRING)
         .agg(F.count(mean).alias("n_means"), F.max(mean).alias("max_geomean"))
     )
-    verdict = F.when(F.col("season") == PRIMARY, mean_verdict(F.col("max_geomean"), rules))
+    verdict = F.when(F.col("season") == PRIMARY, mean_verdict("max_geomean", rules))
     return null_safe_join(pairings, found, PAIRING, "left").select(
         *PAIRING,
         "n_dense",
@@ -107,7 +107,7 @@ def differences(as_written: DataFrame, corrected: DataFrame) -> DataFrame:
     both = as_written.withColumnRenamed("assessment", "as_written").unionByName(
         corrected.withColumnRenamed("assessment", "corrected"), allowMissingColumns=True
     )
-    statuses = (worst_verdict(F.col(name)).alias(name) for name in ("as_written", "corrected"))
+    statuses = (worst_verdict(name).alias(name) for name in ("as_written", "corrected"))
     return both.groupBy("au", "method").agg(*statuses).where("as_written != corrected")
 
 
@@ -128,10 +128,15 @@ def _dense_days(samples: DataFrame, rules: Rules) -> DataFrame:
 
     ``n_dense`` counts them. They are always the last of their day.
     """
-    beyond_minimum = F.col("n_window") - (rules.min_window_samples - 1)
-    days = rolling.sampling_days(samples, rules, _TERMS).drop("earlier_dates")
+    beyond_minimum = F.sum("n_day").over(trailing_days(rules)) - (rules.min_window_samples - 1)
+    counts = {
+        "n_dense": F.greatest(F.least("n_day", beyond_minimum), F.lit(0)),
+        "n_so_far": F.sum("n_day").over(by_date()),
+    }
     return (
-        days.withColumn("n_dense", F.greatest(F.least("n_day", beyond_minimum), F.lit(0)))
+        samples.groupBy(*DAY_KEY)
+        .agg(F.count("*").alias("n_day"), *sums(*_TERMS))
+        .withColumns(counts)
         .withColumn("most_dense", F.max("n_dense").over(Window.partitionBy(*PAIRING)))
         .where("most_dense > 0")
         .drop("most_dense")

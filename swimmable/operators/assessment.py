@@ -1,79 +1,82 @@
-"""Both methods from a single pass over the samples."""
+"""Both methods from a single pass over the samples, in two shuffles."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.functions.geomean import LOG_TERMS, log_terms
 from swimmable.functions.seasons import calendar_season, in_period
+from swimmable.functions.sums import sums
+from swimmable.functions.verdicts import mean_verdict
 from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE, PAIRING
 from swimmable.operators import geometric_mean, individual_sample
+from swimmable.operators.individual_sample import COUNTS, INSTANCE_KEY
 from swimmable.operators.samples import cycle_samples
 from swimmable.rules import Period, Rules
 from swimmable.sources.tables import Monitoring
-from swimmable.workspace import materialize
 
 # A pairing without its season. Every grouping of either method lies within one of these.
 WATER = ("au", "site_type", "orw")
 
 
-@dataclass(frozen=True)
-class Assessment:
-    """Stored sums of some samples, from which the results of both methods follow.
+def instances(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """All that the two methods need of each pairing's season instances, from assessable samples.
 
-    ``tallies`` has a row per pairing and day where the geometric mean applies, and a row per
-    pairing and season instance elsewhere. ``by`` names columns that hold separate assessments
-    apart, such as the cycle.
+    That is the individual-sample counts, and as ``max_geomean`` the highest valid window mean on
+    the instance's sampling days. ``by`` names columns that hold separate assessments apart.
     """
-
-    tallies: DataFrame
-    rules: Rules
-    by: Sequence[str] = ()
-
-    @classmethod
-    def of(cls, samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> Assessment:
-        """Sum up assessable samples. This is the only step whose cost grows with their number."""
-        in_scope = geometric_mean.in_scope()
-        scored = individual_sample.classify(samples, rules).withColumns(
-            {
-                "collection_date": F.when(in_scope, F.col("collection_date")),
-                **log_terms(F.when(in_scope, F.col("result_value"))),
-            }
-        )
-        tallies = scored.groupBy(*by, *individual_sample.INSTANCE_KEY, "collection_date").agg(
-            *(F.sum(name).alias(name) for name in (*individual_sample.COUNTS, *LOG_TERMS))
+    # Only where the geometric mean applies do the sums have to be kept by day.
+    day = F.when(geometric_mean.in_scope(), F.col("collection_date"))
+    days = (
+        individual_sample.classify(samples, rules)
+        .withColumns({"collection_date": day, **log_terms()})
+        .groupBy(*by, *INSTANCE_KEY, "collection_date")
+        .agg(*sums(*COUNTS, *LOG_TERMS))
+        # The calendar bounds a water's rows now, so one shuffle by water serves all later steps.
+        .repartition(*by, *WATER)
+        .withColumns({"season": calendar_season(), "own_season": F.col("season")})
+    )
+    return (
+        geometric_mean.with_windows(days, rules, by)
+        .withColumn("season", F.col("own_season"))
+        .groupBy(*by, *INSTANCE_KEY)
+        .agg(
+            *sums(*COUNTS),
+            F.expr("max(geomean) FILTER (WHERE collection_date IS NOT NULL) AS max_geomean"),
         )
-        # The calendar bounds a water's tallies, so one shuffle by water serves all later steps.
-        return cls(materialize(tallies).repartition(*by, *WATER), rules, by)
-
-    @classmethod
-    def of_cycle(cls, monitoring: Monitoring, rules: Rules) -> Assessment:
-        return cls.of(cycle_samples(monitoring, rules), rules)
-
-    def rates(self) -> DataFrame:
-        """The results of the individual-sample method."""
-        return individual_sample.summarize(self.tallies, self.rules, self.by)
-
-    def means(self) -> DataFrame:
-        """The results of the geometric-mean method."""
-        daily = self.tallies.where(F.isnotnull("collection_date"))
-        daily = daily.withColumn("season", calendar_season(F.col("season")))
-        days = geometric_mean.add_up_days(daily, self.by)
-        return geometric_mean.summarize(days, self.rules, self.by)
-
-    def results(self) -> DataFrame:
-        """One row per pairing and ``method``, with that method's statistics and verdict."""
-        rates = self.rates().withColumn("method", F.lit(INDIVIDUAL_SAMPLE))
-        means = self.means().withColumn("method", F.lit(GEOMETRIC_MEAN))
-        return rates.unionByName(means, allowMissingColumns=True)
-
-    def verdicts(self) -> DataFrame:
-        """One verdict per pairing and method. The methods are not merged, and may disagree."""
-        return self.results().select(*self.by, *PAIRING, "assessment", "method")
+    )
+
+
+def results(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """One row per pairing and ``method`` with enough samples: its verdict, and for IS its rate."""
+    methods = F.array(
+        F.when(individual_sample.has_enough_samples(rules), INDIVIDUAL_SAMPLE),
+        F.when(F.isnotnull("max_geomean"), GEOMETRIC_MEAN),
+    )
+    by_mean = F.col("method") == GEOMETRIC_MEAN
+    pooled = (
+        instances(samples, rules, by)
+        .withColumn("method", F.explode(methods))
+        .where(F.isnotnull("method"))
+        .withColumn("season", F.when(by_mean, calendar_season()).otherwise(F.col("season")))
+        .groupBy(*by, *PAIRING, "method")
+        .agg(*sums(*COUNTS), F.max("max_geomean").alias("max_geomean"))
+    )
+    verdict = F.when(by_mean, mean_verdict("max_geomean", rules)).otherwise(F.col("assessment"))
+    return individual_sample.with_verdict(pooled, rules).withColumn("assessment", verdict)
+
+
+def verdicts(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """One verdict per pairing and method. The methods are not merged, and may disagree."""
+    return results(samples, rules, by).select(*by, *PAIRING, "assessment", "method")
+
+
+def cycle_verdicts(monitoring: Monitoring, rules: Rules) -> DataFrame:
+    return verdicts(cycle_samples(monitoring, rules), rules)
 
 
 def spanning(rules: Rules, periods: dict[int, Period]) -> Rules:

@@ -16,9 +16,10 @@ def calendar_days(spark: SparkSession, rules: Rules) -> DataFrame:
     labels = {
         **month_labels("calendar_date"),
         "season": season_of("calendar_date", rules),
-        "season_instance": instance_label(instance_of("calendar_date", rules), rules),
+        "instance": instance_of("calendar_date", rules),
     }
-    return spark.range(0, rules.period.n_days, numPartitions=1).select(day).withColumns(labels)
+    days = spark.range(0, rules.period.n_days, numPartitions=1).select(day).withColumns(labels)
+    return days.withColumn("season_instance", instance_label(rules))
 
 
 def daily_effort(measurements: DataFrame, rules: Rules) -> DataFrame:
@@ -30,7 +31,7 @@ def daily_effort(measurements: DataFrame, rules: Rules) -> DataFrame:
             F.count("*").alias("n_measurements"), F.count_distinct("station_id").alias("n_stations")
         )
     )
-    days = calendar_days(measurements.sparkSession, rules)
+    days = calendar_days(measurements.sparkSession, rules).drop("instance")
     # Both sides have at most one row per day of the period.
     return days.join(F.broadcast(effort), "calendar_date", "left").fillna(0)
 
@@ -39,18 +40,15 @@ def instance_effort(samples: DataFrame, rules: Rules) -> DataFrame:
     """Each season instance's bounds within the period, its samples and their units."""
     instances = (
         calendar_days(samples.sparkSession, rules)
-        .groupBy("season_instance", "season")
+        .groupBy("instance", "season_instance", "season")
         .agg(
             F.min("calendar_date").alias("start_date"),
             F.max("calendar_date").alias("end_date"),
             F.count("*").cast("int").alias("n_days"),
         )
     )
-    effort = (
-        samples.groupBy(instance_of("collection_date", rules).alias("instance"))
-        .agg(F.count("*").alias("n_sample"), F.count_distinct("au").alias("n_units"))
-        .withColumn("season_instance", instance_label(F.col("instance"), rules))
-        .drop("instance")
+    effort = samples.groupBy(instance_of("collection_date", rules).alias("instance")).agg(
+        F.count("*").alias("n_sample"), F.count_distinct("au").alias("n_units")
     )
     # Both sides have at most two rows per year of the period.
-    return instances.join(F.broadcast(effort), "season_instance", "left").fillna(0)
+    return instances.join(F.broadcast(effort), "instance", "left").drop("instance").fillna(0)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, geometric_mean, log_terms
+from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
+from swimmable.functions.sums import sums
 from swimmable.functions.verdicts import mean_verdict, worst_verdict
 from swimmable.labels import FAIL, LAKE, OUTSTANDING, PAIRING
 from swimmable.operators.joins import lookup_join
@@ -30,14 +31,15 @@ def in_scope(lake: str = LAKE) -> Column:
     return (F.col("site_type") == lake) | (F.col("orw") == OUTSTANDING)
 
 
-def add_up_days(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum the log terms of samples, or of parts of days, by pairing and day."""
-    return terms.groupBy(*by, *DAY_KEY).agg(*(F.sum(term).alias(term) for term in LOG_TERMS))
+def scoped_terms(samples: DataFrame) -> DataFrame:
+    """The samples that the method covers, with their log terms."""
+    return samples.where(in_scope()).withColumns(log_terms())
 
 
 def daily_totals(samples: DataFrame) -> DataFrame:
-    """The log terms of the samples in scope, summed by pairing and day."""
-    return add_up_days(samples.where(in_scope()).withColumns(log_terms(F.col("result_value"))))
+    """One row per pairing in scope and sampling day: its ``n_day`` samples and their log terms."""
+    days = scoped_terms(samples).groupBy(*DAY_KEY).agg(*sums(*LOG_TERMS))
+    return days.withColumn("n_day", F.col("n_valid"))
 
 
 def by_date(by: Sequence[str] = ()) -> WindowSpec:
@@ -50,43 +52,38 @@ def trailing_days(rules: Rules, by: Sequence[str] = ()) -> WindowSpec:
 
 
 def with_windows(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_sample``, ``geomean`` and ``assessment`` of the window that ends on each day.
+    """Add ``n_window`` and ``geomean`` of the window that ends on each day.
 
-    The assessment is null where the window holds too few samples.
+    The mean is null where the window holds too few samples to be valid.
     """
     frame = trailing_days(rules, by)
-    totals = {term: F.sum(term).over(frame) for term in LOG_TERMS}
-    windows = days.withColumns(
-        {"n_sample": totals["n_valid"], "geomean": geometric_mean(totals.__getitem__)}
-    )
-    valid = F.col("n_sample") >= rules.min_window_samples
-    return windows.withColumn("assessment", F.when(valid, mean_verdict(F.col("geomean"), rules)))
+    totals = {f"window_{term}": F.sum(term).over(frame) for term in LOG_TERMS}
+    n_window = F.col("window_n_valid")
+    mean = F.when(n_window >= rules.min_window_samples, mean_of_terms(prefix="window_"))
+    windows = days.withColumns(totals).withColumns({"n_window": n_window, "geomean": mean})
+    return windows.drop(*totals)
 
 
-def valid_windows(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    return with_windows(days, rules, by).where(F.isnotnull("assessment"))
+def judge(windows: DataFrame, rules: Rules) -> DataFrame:
+    """The valid windows, each with its ``assessment``."""
+    valid = windows.where(F.col("n_window") >= rules.min_window_samples)
+    return valid.withColumn("assessment", mean_verdict("geomean", rules))
 
 
-def summarize(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def assess(samples: DataFrame, rules: Rules) -> DataFrame:
     """One row per pairing with a valid window: window counts, highest mean and verdict."""
-    assessment = F.col("assessment")
     return (
-        valid_windows(days, rules, by)
-        .groupBy(*by, *PAIRING)
+        judge(with_windows(daily_totals(samples), rules), rules)
+        .groupBy(*PAIRING)
         .agg(
             F.count("*").alias("n_windows"),
-            F.count_if(assessment == FAIL).alias("n_failing"),
+            F.count_if(F.col("assessment") == FAIL).alias("n_failing"),
             F.max("geomean").alias("max_geomean"),
-            worst_verdict(assessment).alias("assessment"),
+            worst_verdict().alias("assessment"),
         )
     )
 
 
-def assess(samples: DataFrame, rules: Rules) -> DataFrame:
-    """Judge assessable samples by this method alone."""
-    return summarize(daily_totals(samples), rules)
-
-
 def failure_episodes(days: DataFrame, rules: Rules) -> DataFrame:
     """Runs of failing windows, each ended by a passing window or a gap longer than a window."""
     in_order = by_date()
@@ -94,7 +91,7 @@ def failure_episodes(days: DataFrame, rules: Rules) -> DataFrame:
     gap = F.datediff("collection_date", F.lag("collection_date").over(in_order))
     continues = F.lag(failing).over(in_order) & (gap <= rules.window_days)
     return (
-        valid_windows(days, rules)
+        judge(with_windows(days, rules), rules)
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("episode", F.sum("opens").over(in_order))
         .where(failing)
@@ -113,7 +110,7 @@ def worst_window_samples(samples: DataFrame, rules: Rules) -> DataFrame:
     """The measurements in the highest window of each failing pairing; the earliest wins a tie."""
     pairing = Window.partitionBy(*PAIRING)
     highest = F.round("geomean", WORST_WINDOW_DECIMALS).desc()
-    ranked = valid_windows(daily_totals(samples), rules).withColumns(
+    ranked = judge(with_windows(daily_totals(samples), rules), rules).withColumns(
         {
             "place": F.row_number().over(pairing.orderBy(highest, "collection_date")),
             "fails": F.bool_or(F.col("assessment") == FAIL).over(pairing),
@@ -148,19 +145,20 @@ def compare_with_every_window(days: DataFrame, rules: Rules) -> DataFrame:
         }
     )
     next_change = F.lead("collection_date").over(by_date())
-    stretches = with_windows(add_up_days(days.unionByName(departures)), rules).withColumn(
+    changes = days.unionByName(departures).groupBy(*DAY_KEY).agg(*sums(*LOG_TERMS))
+    stretches = with_windows(changes, rules).withColumn(
         "n_days", F.datediff(next_change, "collection_date")
     )
-    assessment, sampled = F.col("assessment"), F.col("n_valid") > 0
-    failing_days = F.when(assessment == FAIL, F.col("n_days")).otherwise(0)
+    failing_days = F.when(F.col("assessment") == FAIL, F.col("n_days")).otherwise(0)
     return (
-        stretches.where(assessment.isNotNull())
+        judge(stretches, rules)
+        .withColumn("sampled", F.col("n_valid") > 0)
         .groupBy(*PAIRING)
         .agg(
-            F.count_if(sampled).alias("n_sample_windows"),
-            worst_verdict(F.when(sampled, assessment)).alias("sample_assessment"),
+            F.count_if("sampled").alias("n_sample_windows"),
+            worst_verdict(among="sampled").alias("sample_assessment"),
             F.sum("n_days").alias("n_daily_windows"),
             F.sum(failing_days).alias("n_daily_failing"),
-            worst_verdict(assessment).alias("daily_assessment"),
+            worst_verdict().alias("daily_assessment"),
         )
     )

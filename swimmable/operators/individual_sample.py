@@ -18,8 +18,9 @@ from swimmable.functions.seasons import (
     month_labels,
     watershed_season,
 )
+from swimmable.functions.sums import sums
 from swimmable.functions.text import pairing_label
-from swimmable.functions.verdicts import matching_limit, rate_verdict
+from swimmable.functions.verdicts import rate_verdict, sample_limit
 from swimmable.labels import PAIRING
 from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import SAMPLE_COLUMNS
@@ -40,11 +41,11 @@ def classify(samples: DataFrame, rules: Rules) -> DataFrame:
     inside = in_period("collection_date", rules.period)
     placed = samples.withColumns(
         {
-            "season": watershed_season(F.col("season"), rules),
+            "season": watershed_season(rules),
             "instance": F.when(inside, instance_of("collection_date", rules)),
         }
     )
-    limit = matching_limit(rules.sample_limits, F.col("season"))
+    limit = sample_limit(rules)
     exceeds = F.col("result_value") > limit
     return placed.withColumns(
         {"limit": limit, "n_sample": F.lit(1), "n_exceed": exceeds.cast("int")}
@@ -53,7 +54,7 @@ def classify(samples: DataFrame, rules: Rules) -> DataFrame:
 
 def add_up(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the counts of classified samples, or of finer groups of them, by ``keys``."""
-    return counted.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNTS))
+    return counted.groupBy(*keys).agg(*sums(*COUNTS))
 
 
 def has_enough_samples(rules: Rules) -> Column:
@@ -67,8 +68,8 @@ def eligible_instances(counted: DataFrame, rules: Rules, by: Sequence[str] = ())
 
 def with_verdict(totals: DataFrame, rules: Rules) -> DataFrame:
     """Add ``exceed_rate`` and ``assessment`` to rows of counts."""
-    rate = F.try_divide("n_exceed", "n_sample")
-    return totals.withColumns({"exceed_rate": rate, "assessment": rate_verdict(rate, rules)})
+    rated = totals.withColumn("exceed_rate", F.try_divide("n_exceed", "n_sample"))
+    return rated.withColumn("assessment", rate_verdict("exceed_rate", rules))
 
 
 def summarize(counted: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
@@ -91,7 +92,7 @@ def samples_of(classified: DataFrame, instances: DataFrame, rules: Rules) -> Dat
         classified, wanted, INSTANCE_KEY, "semi", spread_by=["measurement_id"], n_facts="n_sample"
     )
     labels = {
-        "season_instance": instance_label(F.col("instance"), rules),
+        "season_instance": instance_label(rules),
         "pairing": pairing_label(),
         **month_labels("collection_date"),
     }

@@ -39,7 +39,7 @@ def reconcile(flat: DataFrame, measurements: DataFrame, rules: Rules) -> DataFra
     )
     comparable = (
         F.isnotnull("station_id")
-        & is_finite(F.col("result_value"))
+        & is_finite()
         & in_period("date_sampled", rules.period)
     )
     results = (

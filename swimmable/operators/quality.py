@@ -33,7 +33,7 @@ FUNNEL_STAGES = (
 
 def profile(measurements: DataFrame, rules: Rules) -> DataFrame:
     """Counts of doubtful values, and the range of results, for each spelling of a parameter."""
-    finite = F.when(is_finite(F.col("result_value")), F.col("result_value"))
+    finite = F.when(is_finite(), F.col("result_value"))
     return measurements.groupBy("parameter_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_usable(rules)).alias("n_usable"),
@@ -144,7 +144,7 @@ def _cohorts(measurements: DataFrame, rules: Rules) -> DataFrame:
         "OTHER_PARAMETER": is_analyte(rules),
         "NOT_USABLE": is_usable(rules),
         "OUT_OF_PERIOD": in_period("date_sampled", rules.period),
-        "BAD_RESULT": is_valid(F.col("result_value")),
+        "BAD_RESULT": is_valid(),
     }
     fault = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in checks.items()))
     sound = F.isnull("fault")
@@ -167,7 +167,7 @@ def _pooled(cohorts: DataFrame, monitoring: Monitoring, rules: Rules) -> DataFra
         cohorts.where(F.isnull("fault"))
         .join(sites, "station_id")
         .join(monitoring.station_units, "station_id")
-        .withColumn("season", watershed_season(F.col("season"), rules))
+        .withColumn("season", watershed_season(rules))
         .select(*INSTANCE_KEY, "station_id", "size")
     )
     hot = hot_keys_by_count(placed, INSTANCE_KEY, F.lit(1))

@@ -11,11 +11,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, geometric_mean, log_terms
+from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
 from swimmable.functions.seasons import month_labels
 from swimmable.functions.text import pairing_label
 from swimmable.labels import PAIRING
-from swimmable.operators.geometric_mean import DAY_KEY, by_date, in_scope, trailing_days
+from swimmable.operators.geometric_mean import (
+    DAY_KEY,
+    by_date,
+    daily_totals,
+    in_scope,
+    scoped_terms,
+    trailing_days,
+    with_windows,
+)
 from swimmable.operators.joins import lookup_join, null_safe_join
 from swimmable.operators.samples import SAMPLE_COLUMNS
 from swimmable.operators.skew import hot_keys_by_count
@@ -29,45 +37,40 @@ DETAIL_COLUMNS = (
 )
 
 
-def scoped_terms(samples: DataFrame) -> DataFrame:
-    """The samples that the geometric-mean method covers, with their log terms."""
-    return samples.where(in_scope()).withColumns(log_terms(F.col("result_value")))
+def with_history(days: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add ``<term>_before``: the sum of each term over the pairing's earlier days."""
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumns(
+        {f"{term}_before": F.coalesce(F.sum(term).over(earlier), F.lit(0)) for term in terms}
+    )
 
 
-def sampling_days(samples: DataFrame, rules: Rules, terms: Sequence[str] = ()) -> DataFrame:
-    """One row per pairing and sampling date.
+def with_spans(days: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``spans``: for a day's first, second, ... sample, the days since its fourth-previous.
 
-    ``n_day`` counts the day's samples, ``n_window`` those in the window that ends on it and
-    ``n_before`` those of all earlier days. Each of ``terms`` is summed over the day and, as
-    ``<term>_before``, over the earlier days. ``earlier_dates`` holds the dates of the last few
-    samples before the day, oldest first: as many as ``span_days`` can ask for.
+    Four is one less than the samples that a window needs. Every sampling day has a sample, so the
+    fourth-previous is at most four sampling days back. The last span is 0 and stands for the rest.
     """
-    days = samples.groupBy(*DAY_KEY).agg(
-        F.count("*").alias("n_day"), *(F.sum(term).alias(term) for term in terms)
-    )
-    in_order, zero = by_date(), F.lit(0)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    reach = max(rules.min_window_samples - 1, 1)
-    day_dates = F.array_repeat("collection_date", F.least("n_day", F.lit(reach)).cast("int"))
-    recent_dates = F.collect_list(day_dates).over(in_order.rowsBetween(-reach, -1))
-    return days.withColumns(
-        {
-            "n_window": F.sum("n_day").over(trailing_days(rules)),
-            "n_before": F.coalesce(F.sum("n_day").over(earlier), zero),
-            "earlier_dates": F.sort_array(F.flatten(recent_dates)),
-            **{f"{term}_before": F.coalesce(F.sum(term).over(earlier), zero) for term in terms},
-        }
-    )
+    reach, in_order = rules.min_window_samples - 1, by_date()
+    steps = range(1, reach + 1)
+    day = F.struct("collection_date", "n_day")
+    earlier = {f"back{step}": F.lag(day, step).over(in_order) for step in steps}
 
+    def days_to(nth_last: int) -> str:
+        cases = (
+            f"WHEN {' + '.join(f'back{near}.n_day' for near in steps[:step])} >= {nth_last}"
+            f" THEN datediff(collection_date, back{step}.collection_date)"
+            for step in steps[:nth_last]
+        )
+        return f"CASE {' '.join(cases)} END"
 
-def span_days(place_in_day: Column, rules: Rules) -> Column:
-    """Days from the fourth-previous sample to the one at a place in its day; null without one.
+    spans = ", ".join([*map(days_to, reversed(steps)), "0"])
+    return days.withColumns(earlier).withColumn("spans", F.expr(f"array({spans})")).drop(*earlier)
 
-    Four is one less than the samples that a window needs.
-    """
-    steps_before_day = place_in_day - rules.min_window_samples
-    first_date = F.try_element_at("earlier_dates", steps_before_day.cast("int"))
-    return F.when(steps_before_day < 0, F.datediff("collection_date", first_date)).otherwise(0)
+
+def span_days(place_in_day: str) -> Column:
+    """The entry of ``spans`` for the sample at a place in its day; null if it has no history."""
+    return F.expr(f"element_at(spans, int(least({place_in_day}, size(spans))))")
 
 
 def place_in_days(
@@ -89,30 +92,30 @@ def place_in_days(
 def sequence(samples: DataFrame, days: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Number each pairing's samples as ``sample_num``, and sum ``terms`` up to each one.
 
-    ``days`` comes from ``sampling_days`` with the same terms. The sums are ``<term>_so_far``.
+    ``days`` holds the daily totals of the same terms. The sums are named ``<term>_so_far``.
     """
-    placed = place_in_days(samples, days.drop(*terms), terms)
-    return placed.withColumns(
-        {
-            "sample_num": F.expr("n_before + place_in_day"),
-            **{f"{term}_so_far": F.expr(f"{term}_before + {term}_in_day") for term in terms},
-        }
+    placed = place_in_days(samples, with_history(days, ["n_day", *terms]).drop(*terms), terms)
+    return placed.selectExpr(
+        "*",
+        "n_day_before + place_in_day AS sample_num",
+        *(f"{term}_before + {term}_in_day AS {term}_so_far" for term in terms),
     )
 
 
-def sum_last_rows(sequenced: DataFrame, width: Column, terms: Sequence[str]) -> DataFrame:
+def sum_last_rows(sequenced: DataFrame, width: str | int, terms: Sequence[str]) -> DataFrame:
     """Replace each of ``terms`` by its sum over the pairing's last ``width`` samples.
 
-    The sums are null where the pairing does not reach that far back. Spark's window frames have
-    one width for all rows, so this takes the difference of two running sums instead. Its cost
-    does not depend on the width.
+    ``first_date`` is the date of the first of them. It and the sums are null where the pairing
+    does not reach that far back. Spark's window frames have one width for all rows, so this takes
+    the difference of two running sums instead. Its cost does not depend on the width.
     """
     openings = sequenced.selectExpr(
         *PAIRING,
         "sample_num AS first_num",
+        "collection_date AS first_date",
         *(f"{term}_so_far - {term} AS {term}_opening" for term in terms),
     )
-    framed = sequenced.withColumn("first_num", F.col("sample_num") - width + 1)
+    framed = sequenced.withColumn("first_num", F.expr(f"sample_num - {width} + 1"))
     joined = null_safe_join(framed, openings, [*PAIRING, "first_num"], "left")
     return joined.withColumns({term: F.expr(f"{term}_so_far - {term}_opening") for term in terms})
 
@@ -132,16 +135,11 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
 
 def detail(samples: DataFrame, rules: Rules) -> DataFrame:
     """Every sample of the pairings that have a valid window, with its span and window mean."""
-    frame = trailing_days(rules)
-    fullest_window = F.max("n_window").over(Window.partitionBy(*PAIRING))
-    days = sampling_days(scoped_terms(samples), rules, LOG_TERMS).select(
-        *DAY_KEY,
-        "n_day",
-        "earlier_dates",
-        geometric_mean(lambda term: F.sum(term).over(frame)).alias("geomean"),
-        (fullest_window >= rules.min_window_samples).alias("dense"),
+    dense = F.count("geomean").over(Window.partitionBy(*PAIRING)) > 0
+    days = with_spans(with_windows(daily_totals(samples), rules), rules).select(
+        *DAY_KEY, "n_day", "spans", "geomean", dense.alias("dense")
     )
-    lag_days = span_days(F.col("place_in_day"), rules)
+    lag_days = span_days("place_in_day")
     labels = {
         "lag_days": lag_days,
         "roll_geo": F.when(lag_days <= rules.window_days, F.col("geomean")),
@@ -154,37 +152,39 @@ def detail(samples: DataFrame, rules: Rules) -> DataFrame:
 
 def mean_by_width(samples: DataFrame, rules: Rules) -> DataFrame:
     """Each sample's mean over as many rows, ending with itself, as its window holds samples."""
-    framed = _last_rows(samples, rules, F.col("n_window"))
-    return _per_sample(framed, {"width": F.col("n_window"), "roll_geo": geometric_mean(F.col)})
+    days = daily_totals(samples).withColumn("width", F.sum("n_day").over(trailing_days(rules)))
+    framed = sum_last_rows(sequence(scoped_terms(samples), days, LOG_TERMS), "width", LOG_TERMS)
+    return _per_sample(framed, {"width": F.col("width"), "roll_geo": mean_of_terms()})
 
 
 def mean_of_minimum_count(samples: DataFrame, rules: Rules) -> DataFrame:
     """Each sample's mean with just the four before it, where those five fit into one window."""
-    framed = _last_rows(samples, rules, F.lit(rules.min_window_samples))
-    lag_days = span_days(F.col("place_in_day"), rules)
-    mean = F.when(lag_days <= rules.window_days, geometric_mean(F.col))
+    sequenced = sequence(scoped_terms(samples), daily_totals(samples), LOG_TERMS)
+    framed = sum_last_rows(sequenced, rules.min_window_samples, LOG_TERMS)
+    lag_days = F.datediff("collection_date", "first_date")
+    mean = F.when(lag_days <= rules.window_days, mean_of_terms())
     return _per_sample(framed, {"lag_days": lag_days, "last5_geo": mean})
 
 
 def trailing_counts(samples: DataFrame, rules: Rules) -> DataFrame:
     """The bounds of each pairing's windows, with its own and all pairings' samples inside."""
-    days = sampling_days(samples.where(in_scope()), rules)
+    days = materialize(daily_totals(samples).select(*DAY_KEY, "n_day"))
     return with_network_counts(days, rules).select(
         *PAIRING,
         F.col("collection_date").alias("window_end"),
         F.date_sub("collection_date", rules.window_days).alias("window_start"),
-        F.col("n_window").alias("n_own"),
+        F.sum("n_day").over(trailing_days(rules)).alias("n_own"),
         "n_all",
     )
 
 
 def sufficiency(samples: DataFrame, rules: Rules) -> DataFrame:
     """Whether each pairing in scope has enough samples, close enough together, for one window."""
-    days = sampling_days(samples.where(in_scope()), rules)
     # Of a day's samples, the last has the shortest span.
-    pairings = days.groupBy(*PAIRING).agg(
-        F.sum("n_day").alias("n_sample"),
-        F.min(span_days(F.col("n_day"), rules)).alias("min_span_days"),
+    pairings = (
+        with_spans(daily_totals(samples), rules)
+        .groupBy(*PAIRING)
+        .agg(F.sum("n_day").alias("n_sample"), F.min(span_days("n_day")).alias("min_span_days"))
     )
     status = (
         F.when(F.col("n_sample") < rules.min_window_samples, "TOO_FEW")
@@ -194,12 +194,6 @@ def sufficiency(samples: DataFrame, rules: Rules) -> DataFrame:
     return pairings.withColumn("status", status)
 
 
-def _last_rows(samples: DataFrame, rules: Rules, width: Column) -> DataFrame:
-    scoped = scoped_terms(samples)
-    sequenced = sequence(scoped, sampling_days(scoped, rules, LOG_TERMS), LOG_TERMS)
-    return sum_last_rows(sequenced, width, LOG_TERMS)
-
-
 def _per_sample(sequenced: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
     return sequenced.select(
         *PAIRING,

@@ -11,7 +11,6 @@ from swimmable.labels import LAKE, OLD_LAKE
 from swimmable.operators.joins import fits_broadcast, lookup_join, salted_join
 from swimmable.rules import Rules
 from swimmable.sources.tables import Monitoring
-from swimmable.workspace import materialize
 
 SAMPLE_COLUMNS = (
     "au",
@@ -70,7 +69,7 @@ def cycle_samples(monitoring: Monitoring, rules: Rules) -> DataFrame:
 
 def assessable(samples: DataFrame, rules: Rules) -> DataFrame:
     """Keep dated samples with a valid result, give lakes one label and add the ``season``."""
-    kept = samples.where(is_valid(F.col("result_value")) & F.isnotnull("collection_date"))
+    kept = samples.where(is_valid() & F.isnotnull("collection_date"))
     return kept.withColumns(
         {
             "site_type": standard_site_type("site_type"),
@@ -82,7 +81,7 @@ def assessable(samples: DataFrame, rules: Rules) -> DataFrame:
 
 def standard_site_type(name: str) -> Column:
     """The site type with the older label for lakes brought up to date."""
-    return F.when(F.col(name) == OLD_LAKE, LAKE).otherwise(F.col(name))
+    return F.expr(f"if({name} = '{OLD_LAKE}', '{LAKE}', {name})")
 
 
 def recode_site_types(sites: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -93,5 +92,5 @@ def recode_site_types(sites: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def ties_of_units(station_units: DataFrame, units: DataFrame) -> DataFrame:
-    """The rows of ``station_units`` for some distinct units, stored so that their size is known."""
-    return materialize(lookup_join(station_units, units, ["au"], "semi", spread_by=["station_id"]))
+    """The rows of ``station_units`` that belong to some distinct units."""
+    return lookup_join(station_units, units, ["au"], "semi", spread_by=["station_id"])

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import geometric_mean, log_terms
+from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
 from swimmable.functions.results import is_valid
 from swimmable.functions.seasons import instance_label, instance_of
+from swimmable.functions.sums import sums
 from swimmable.operators import individual_sample
 from swimmable.rules import Rules
 
@@ -25,21 +26,21 @@ MIN_REGRESSION_SPAN = 0.01
 
 def instance_means(samples: DataFrame, rules: Rules) -> DataFrame:
     """Each unit's geometric mean in each season instance, skipping invalid results."""
-    value = F.col("result_value")
-    valid = F.when(is_valid(value), value)
-    # Rounding must not carry the mean of equal results past those results.
-    mean = F.greatest(F.min(valid), F.least(F.max(valid), geometric_mean(F.sum)))
-    means = (
-        samples.withColumns(log_terms(value))
-        .groupBy("au", instance_of("collection_date", rules).alias("season_instance"))
+    valid = F.when(is_valid(), F.col("result_value"))
+    totals = (
+        samples.withColumns({"instance": instance_of("collection_date", rules), **log_terms()})
+        .groupBy("au", "instance")
         .agg(
             F.count("*").alias("n_rows"),
-            F.sum("n_valid").alias("n_valid"),
-            F.sum("n_zero").alias("n_zero"),
-            mean.alias("geomean"),
+            F.min(valid).alias("smallest"),
+            F.max(valid).alias("largest"),
+            *sums(*LOG_TERMS),
         )
     )
-    return means.withColumn("season_instance", instance_label(F.col("season_instance"), rules))
+    # Rounding must not carry the mean of equal results past those results.
+    mean = F.greatest("smallest", F.least("largest", mean_of_terms()))
+    label = instance_label(rules).alias("season_instance")
+    return totals.select("au", label, "n_rows", "n_valid", "n_zero", mean.alias("geomean"))
 
 
 def percentiles(samples: DataFrame) -> DataFrame:

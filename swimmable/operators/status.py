@@ -20,8 +20,7 @@ from swimmable.labels import (
     SECONDARY,
     VERDICT_KEY,
 )
-from swimmable.operators import individual_sample
-from swimmable.operators.assessment import Assessment
+from swimmable.operators import assessment, individual_sample
 from swimmable.operators.joins import null_safe_join
 from swimmable.rules import Rules
 
@@ -38,17 +37,17 @@ def known_units(station_units: DataFrame) -> DataFrame:
 
 def unit_status(verdicts: DataFrame, station_units: DataFrame) -> DataFrame:
     """Each known unit's worst verdict by method and overall, and where the methods disagree."""
-    assessment, method = F.col("assessment"), F.col("method")
+    verdict = F.col("assessment")
     pairings = verdicts.groupBy(*PAIRING).agg(
-        worst_verdict(F.when(method == INDIVIDUAL_SAMPLE, assessment)).alias("is_status"),
-        worst_verdict(F.when(method == GEOMETRIC_MEAN, assessment)).alias("gm_status"),
-        worst_verdict(assessment).alias("status"),
-        (F.bool_or(assessment == FAIL) & F.bool_or(assessment == ATTAIN)).alias("disagree"),
+        worst_verdict(among=f"method = '{INDIVIDUAL_SAMPLE}'").alias("is_status"),
+        worst_verdict(among=f"method = '{GEOMETRIC_MEAN}'").alias("gm_status"),
+        worst_verdict().alias("status"),
+        (F.bool_or(verdict == FAIL) & F.bool_or(verdict == ATTAIN)).alias("disagree"),
     )
     statuses = ("is_status", "gm_status", "status")
     failing_seasons = F.collect_set(F.when(F.col("status") == FAIL, F.col("season")))
     units = pairings.groupBy("au").agg(
-        *(worst_verdict(F.col(name)).alias(name) for name in statuses),
+        *(worst_verdict(name).alias(name) for name in statuses),
         F.bool_or("disagree").alias("methods_disagree"),
         F.array_join(F.sort_array(failing_seasons), ",").alias("failing_seasons"),
     )
@@ -63,7 +62,7 @@ def basin_rollup(verdicts: DataFrame, station_units: DataFrame) -> DataFrame:
         .unionByName(verdicts.select("au", "assessment"), allowMissingColumns=True)
         .dropna(subset="au")
         .groupBy("au")
-        .agg(worst_verdict(F.col("assessment")).alias("status"))
+        .agg(worst_verdict().alias("status"))
     )
     basin = F.regexp_extract("au", _BASIN, 1)
     codes = {"region_code": F.substring(basin, 1, _REGION_DIGITS), "basin_code": basin}
@@ -86,27 +85,30 @@ def basin_rollup(verdicts: DataFrame, station_units: DataFrame) -> DataFrame:
     return counts.select(grain.alias("grain"), "*", fail_share.alias("fail_share"))
 
 
-def data_gaps(assessment: Assessment, station_units: DataFrame) -> DataFrame:
+def data_gaps(samples: DataFrame, station_units: DataFrame, rules: Rules) -> DataFrame:
     """Each known unit's seasons without an ATTAIN or FAIL, with what stands in the way."""
-    season = calendar_season(F.col("season")).alias("season")
-    decided = assessment.verdicts().where(F.col("assessment").isin(ATTAIN, FAIL))
+    has_rate = individual_sample.has_enough_samples(rules) & F.isnotnull("n_exceed")
     effort = (
-        individual_sample.add_up(assessment.tallies, individual_sample.INSTANCE_KEY)
-        .groupBy("au", season)
-        .agg(F.sum("n_sample").alias("n_sample"), F.max("n_sample").alias("best_count"))
+        assessment.instances(samples, rules)
+        .groupBy("au", calendar_season().alias("season"))
+        .agg(
+            F.sum("n_sample").alias("n_sample"),
+            F.max("n_sample").alias("best_count"),
+            F.bool_or(has_rate | F.isnotnull("max_geomean")).alias("decided"),
+        )
     )
     reason = (
         F.when(F.col("n_sample") == 0, "NO_SAMPLES")
-        .when(F.col("best_count") < assessment.rules.min_season_samples, "TOO_FEW")
+        .when(F.col("best_count") < rules.min_season_samples, "TOO_FEW")
         .otherwise("NO_CRITERION")
     )
     return (
         known_units(station_units)
         .withColumn("season", F.explode(F.lit([PRIMARY, SECONDARY])))
-        .join(decided.select("au", season), ["au", "season"], "anti")
         .join(effort, ["au", "season"], "left")
+        .where("decided IS NOT TRUE")
         .fillna(0)
-        .withColumn("reason", reason)
+        .select("au", "season", "n_sample", "best_count", reason.alias("reason"))
     )
 
 
@@ -150,7 +152,7 @@ def late_changes(samples: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
     """The verdicts from the samples loaded before ``cutoff`` beside those from all samples."""
     on_time = f"loaded_at < TIMESTAMP_NTZ '{cutoff}'"
     views = F.explode(F.expr(f"if({on_time}, array('cutoff', 'final'), array('final'))"))
-    verdicts = Assessment.of(samples.withColumn("view", views), rules, by=["view"]).verdicts()
+    verdicts = assessment.verdicts(samples.withColumn("view", views), rules, by=["view"])
     paired = verdicts.groupBy(*VERDICT_KEY).agg(
         F.expr("max(assessment) FILTER (WHERE view = 'cutoff')").alias("cutoff_assessment"),
         F.expr("max(assessment) FILTER (WHERE view = 'final')").alias("final_assessment"),
@@ -180,13 +182,13 @@ def updated_register(register: DataFrame, verdicts: DataFrame, cycle_year: int)
     listed = register.where(~F.col("added_in").eqNullSafe(cycle_year)).selectExpr(
         "au", "first_listed", "added_in", "true AS listed"
     )
-    assessment = F.col("assessment")
+    verdict = F.col("assessment")
     results = (
         verdicts.dropna(subset="au")
         .groupBy("au")
         .agg(
-            F.count_if(assessment == FAIL).alias("n_fail"),
-            F.count_if(assessment == ATTAIN).alias("n_attain"),
+            F.count_if(verdict == FAIL).alias("n_fail"),
+            F.count_if(verdict == ATTAIN).alias("n_attain"),
         )
     )
     units = listed.join(results, "au", "full").fillna(0, ["n_fail", "n_attain"])

@@ -138,14 +138,14 @@ def without_each_station(samples: DataFrame, rules: Rules) -> DataFrame:
         spread_by=["station_id"],
         n_facts="n_stations",
     )
-    rate_without = F.expr("try_divide(all_exceed - lost_exceed, all_samples - lost_samples)")
+    rate_without = "try_divide(all_exceed - lost_exceed, all_samples - lost_samples)"
     return ranked.select(
         *PAIRING,
         "station_id",
         "n_sample",
         "n_exceed",
         "exceed_rank",
-        rate_verdict(F.expr("all_exceed / all_samples"), rules).alias("assessment"),
+        rate_verdict("all_exceed / all_samples", rules).alias("assessment"),
         rate_verdict(rate_without, rules, without_rate=NONE).alias("assessment_without"),
     )
 

@@ -38,7 +38,7 @@ def unit_trends(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RU
     """Measure whether each unit's level rises or falls over the years, comparing like months."""
     results = read_station_results(spark, data_dir, rules).where(
         is_analyte(rules)
-        & is_valid(F.col("result_value"))
+        & is_valid()
         & in_period("date_sampled", rules.history)
     )
     return trends.unit_trends(results, STATION_UNITS.read(spark, data_dir))
@@ -49,7 +49,7 @@ def iterative_outlier_screen(
 ) -> DataFrame:
     """Screen each station's results for entry errors by removing outliers until none is left."""
     results = read_station_results(spark, data_dir, rules)
-    return outliers.screen(results.where(is_analyte(rules) & is_positive(F.col("result_value"))))
+    return outliers.screen(results.where(is_analyte(rules) & is_positive()))
 
 
 def censored_geometric_means(
@@ -66,7 +66,7 @@ def censored_geometric_means(
     results = standing.withColumns(
         {"value": number_or_bound("result_text"), "side": censored_side("result_text")}
     )
-    return censored.estimate(results.where(is_positive(F.col("value"))))
+    return censored.estimate(results.where(is_positive("value")))
 
 
 def indicator_regression(
@@ -78,7 +78,7 @@ def indicator_regression(
 ) -> DataFrame:
     """Fit, per station, how the analyte follows other indicators measured on the same day."""
     results = read_station_results(spark, data_dir, rules).where(
-        is_positive(F.col("result_value")) & F.isnotnull("date_sampled")
+        is_positive() & F.isnotnull("date_sampled")
     )
     return statistics.regress_on_indicators(results, rules.parameter, indicators)
 
@@ -98,7 +98,7 @@ def exceedance_risk_model(
     scores the later visits, which are returned, and ``report`` compares it with two baselines.
     """
     results = read_station_results(spark, data_dir, rules).where(
-        is_valid(F.col("result_value")) & in_period("date_sampled", rules.history)
+        is_valid() & in_period("date_sampled", rules.history)
     )
     visits = risk.with_features(
         risk.visits(results, rules.parameter, limit),
@@ -134,7 +134,7 @@ def station_season_clusters(
     """
     results = read_station_results(spark, data_dir, rules).where(
         is_analyte(rules)
-        & is_positive(F.col("result_value"))
+        & is_positive()
         & in_period("date_sampled", rules.history)
     )
     stations = clusters.k_means(clusters.quarterly_shapes(results), clusters.QUARTERS, n_clusters)

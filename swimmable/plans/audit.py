@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swimmable.operators import as_written
-from swimmable.operators.assessment import Assessment
+from swimmable.operators import as_written, assessment
 from swimmable.operators.samples import assessable
 from swimmable.plans.cycle import extract_cycle_samples
 from swimmable.rules import DEFAULT_RULES, Rules
@@ -35,5 +34,5 @@ def rule_profile_differences(
     """List the units whose status by a method changes when the rules are corrected."""
     extracted = extract_cycle_samples(spark, data_dir, rules=rules)
     extracted = materialize(extracted.drop("site_id", "parameter_name", "usability"))
-    corrected = Assessment.of(assessable(extracted, rules), rules).verdicts()
+    corrected = assessment.verdicts(assessable(extracted, rules), rules)
     return as_written.differences(as_written.verdicts(extracted, rules), corrected)

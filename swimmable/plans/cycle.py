@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.labels import INDIVIDUAL_SAMPLE, LAKE, PAIRING, STREAM
-from swimmable.operators import individual_sample, samples
-from swimmable.operators.assessment import Assessment, in_each_cycle, spanning
+from swimmable.operators import assessment, individual_sample, samples
 from swimmable.operators.screening import exclude_failed_units
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
@@ -47,7 +46,7 @@ def assess_cycle(
         units = materialize(exclude_failed_units(monitoring.station_units, failures, rules))
         monitoring = replace(monitoring, station_units=units)
     folder = output_folder(spark, output_dir, "cycle")
-    return publish(Assessment.of_cycle(monitoring, rules), folder)
+    return publish(samples.cycle_samples(monitoring, rules), rules, folder)
 
 
 def assess_cycle_screened(
@@ -68,9 +67,9 @@ def assess_cycle_screened(
     )
 
 
-def publish(assessment: Assessment, folder: Folder) -> DataFrame:
-    """Write an assessment's verdict and rate files into ``folder``, and return its verdicts."""
-    results = materialize(assessment.results())
+def publish(assessable: DataFrame, rules: Rules, folder: Folder) -> DataFrame:
+    """Judge assessable samples, write the verdict and rate files, and return the verdicts."""
+    results = materialize(assessment.results(assessable, rules))
     files = CycleFiles(folder)
     files.write_verdicts(results)
     files.write_rates(results.where(F.col("method") == INDIVIDUAL_SAMPLE))
@@ -95,10 +94,10 @@ def backfill_cycles(
     stored = NumberedParts(folder / "cycles", "cycle_year", VERDICT_SCHEMA)
     pending = {year: Period.of_cycle(year) for year in cycle_years if not stored.is_finished(year)}
     if pending:
-        rules = spanning(rules, pending)
+        rules = assessment.spanning(rules, pending)
         all_years = samples.cycle_samples(Monitoring.read(spark, data_dir), rules)
-        assessment = Assessment.of(in_each_cycle(all_years, pending), rules, by=["cycle_year"])
-        verdicts = materialize(assessment.verdicts())
+        by_cycle = assessment.in_each_cycle(all_years, pending)
+        verdicts = materialize(assessment.verdicts(by_cycle, rules, by=["cycle_year"]))
         for year in pending:
             stored.write(year, verdicts.where(F.col("cycle_year") == year).drop("cycle_year"))
     return stored.read(cycle_years).select("cycle_year", *PAIRING, "assessment", "method")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swimmable.labels import VERDICT_KEY
 from swimmable.operators import deliveries
-from swimmable.operators.assessment import Assessment
+from swimmable.operators.assessment import cycle_verdicts
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.samples import ties_of_units
 from swimmable.operators.status import verdict_changes
@@ -82,7 +82,7 @@ def reassess_changed_units(
     folder = output_folder(spark, output_dir, "reassessment")
     table = KeyedTable(folder / "verdict_table", VERDICT_SCHEMA, VERDICT_KEY)
     if not table.versions.is_finished(0):
-        table.upsert(0, Assessment.of_cycle(monitoring, rules).verdicts())
+        table.upsert(0, cycle_verdicts(monitoring, rules))
     before = table.read(0)
 
     received = LAB_DELIVERIES.read(spark, data_dir)
@@ -95,7 +95,7 @@ def reassess_changed_units(
         measurements=deliveries.apply_changes(monitoring.measurements, changes),
         station_units=ties_of_units(monitoring.station_units, touched),
     )
-    fresh = Assessment.of_cycle(corrected, rules).verdicts()
+    fresh = cycle_verdicts(corrected, rules)
     table.update_to(materialize(null_safe_join(before, touched, ["au"], "anti").unionByName(fresh)))
     return verdict_changes(before, table.read())
 

@@ -57,7 +57,7 @@ def season_sample_counts(
     )
     return counts.select(
         *PAIRING,
-        instance_label(F.col("instance"), rules).alias("season_instance"),
+        instance_label(rules).alias("season_instance"),
         "n_sample",
         "n_stations",
         "n_dates",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.operators import legacy
-from swimmable.operators.assessment import Assessment
 from swimmable.operators.samples import assessable
 from swimmable.operators.screening import exclude_failed_units
 from swimmable.plans.cycle import publish
@@ -61,7 +60,7 @@ def assess_legacy_cycle(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
     folder = output_folder(spark, output_dir, "legacy-cycle")
-    return publish(Assessment.of(assessable(cleaned, rules), rules), folder)
+    return publish(assessable(cleaned, rules), rules, folder)
 
 
 def reconcile_legacy_samples(

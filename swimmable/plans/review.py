@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.operators import individual_sample, review, rolling
-from swimmable.operators.assessment import Assessment
+from swimmable.operators.assessment import cycle_verdicts
 from swimmable.operators.samples import cycle_samples, ties_of_units
 from swimmable.operators.windows import number_rows
 from swimmable.rules import DEFAULT_RULES, Rules
@@ -38,8 +38,7 @@ def review_listing(
         files = CycleFiles(Folder(spark, cycle_dir))
     else:
         files = CycleFiles(output_folder(spark, output_dir, "review"))
-        assessment = Assessment.of_cycle(Monitoring.read(spark, data_dir), rules)
-        files.write_verdicts(assessment.verdicts())
+        files.write_verdicts(cycle_verdicts(Monitoring.read(spark, data_dir), rules))
     if listings_csv:
         prior_listings = read_prior_listings_csv(spark, listings_csv)
     else:
@@ -92,9 +91,9 @@ def review_spot_check_sample(
 def _samples_under_review(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """Units do not affect each other, so the others are dropped before any detail is worked out."""
     monitoring = Monitoring.read(spark, data_dir)
-    verdicts = Assessment.of_cycle(monitoring, rules).verdicts()
+    verdicts = cycle_verdicts(monitoring, rules)
     units = review.units_under_review(verdicts, PRIOR_LISTINGS.read(spark, data_dir), rules)
-    ties = ties_of_units(monitoring.station_units, materialize(units))
+    ties = materialize(ties_of_units(monitoring.station_units, units))
     return cycle_samples(replace(monitoring, station_units=ties), rules)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.operators import individual_sample, status
-from swimmable.operators.assessment import Assessment, in_each_cycle, spanning
+from swimmable.operators.assessment import cycle_verdicts, in_each_cycle, spanning
 from swimmable.operators.samples import cycle_samples
 from swimmable.plans.inputs import read_samples
 from swimmable.rules import DEFAULT_RULES, Period, Rules
@@ -24,7 +24,7 @@ REGISTER_SCHEMA = (
 def unit_status(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every known unit one overall status, and show where the two methods disagree."""
     monitoring = Monitoring.read(spark, data_dir)
-    verdicts = Assessment.of_cycle(monitoring, rules).verdicts()
+    verdicts = cycle_verdicts(monitoring, rules)
     return status.unit_status(verdicts, monitoring.station_units)
 
 
@@ -33,7 +33,7 @@ def basin_attainment_rollup(
 ) -> DataFrame:
     """Count failing, attaining and unassessed units by basin, by region and in total."""
     monitoring = Monitoring.read(spark, data_dir)
-    verdicts = Assessment.of_cycle(monitoring, rules).verdicts()
+    verdicts = cycle_verdicts(monitoring, rules)
     return status.basin_rollup(verdicts, monitoring.station_units)
 
 
@@ -49,8 +49,8 @@ def data_gap_list(
     Their names are also written to the CSV folder ``gaps``.
     """
     monitoring = Monitoring.read(spark, data_dir)
-    assessment = Assessment.of_cycle(monitoring, rules)
-    gaps = materialize(status.data_gaps(assessment, monitoring.station_units))
+    samples = cycle_samples(monitoring, rules)
+    gaps = materialize(status.data_gaps(samples, monitoring.station_units, rules))
     folder = output_folder(spark, output_dir, "gaps")
     write_csv(gaps.select("au", "season"), folder / "gaps", ["AU", "Season"])
     return gaps
@@ -72,7 +72,7 @@ def update_listing_register(
     register = KeyedTable(folder / "register", REGISTER_SCHEMA, ["au"])
     if not register.versions.is_finished(0):
         register.upsert(0, status.open_register(DATED_PRIOR_LISTINGS.read(spark, data_dir)))
-    verdicts = Assessment.of_cycle(Monitoring.read(spark, data_dir), rules).verdicts()
+    verdicts = cycle_verdicts(Monitoring.read(spark, data_dir), rules)
     updated = status.updated_register(register.read(), verdicts, rules.cycle_year)
     register.update_to(materialize(updated))
     return register.read().drop("added_in")

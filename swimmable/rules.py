@@ -49,6 +49,10 @@ class Limit:
     site_type: str | None = None
     orw: str | None = None
 
+    @property
+    def covers_any_water(self) -> bool:
+        return self.site_type is None and self.orw is None
+
 
 # The E. coli standard for single samples. The first matching entry applies.
 SAMPLE_LIMITS = (
@@ -111,6 +115,11 @@ class Rules:
             raise ValueError("minimum sample counts must be at least 1")
         if self.window_days < 0:
             raise ValueError("window_days must not be negative")
+        if not self.sample_limits:
+            raise ValueError("sample_limits must hold at least one limit")
+        general = {limit.season for limit in self.geomean_limits if limit.covers_any_water}
+        if not general >= {PRIMARY, SECONDARY}:
+            raise ValueError("geomean_limits must cover every water in both seasons")
 
     @property
     def previous_cycle_year(self) -> int:

@@ -6,8 +6,10 @@ for tables registered in the session's catalog.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CATALOG_PREFIX = "catalog:"
@@ -146,7 +148,11 @@ class Monitoring:
     def read(
         cls, spark: SparkSession, data_dir: str, measurements: Table = MEASUREMENTS
     ) -> Monitoring:
-        return cls(*(table.read(spark, data_dir) for table in (measurements, SITES, STATION_UNITS)))
+        """Open the three tables side by side, since listing each one's files takes a while."""
+        tables = (measurements, SITES, STATION_UNITS)
+        readers = [inheritable_thread_target(spark)(table.read) for table in tables]
+        with ThreadPoolExecutor() as pool:
+            return cls(*pool.map(lambda read: read(spark, data_dir), readers))
 
 
 def conform_legacy_samples(flat: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swimmable.functions.geomean import LOG_TERMS
 from swimmable.functions.results import is_analyte, is_finite, is_usable
-from swimmable.functions.seasons import season_of, watershed_season
-from swimmable.functions.verdicts import matching_limit
+from swimmable.functions.seasons import calendar_season, season_of, watershed_season
+from swimmable.functions.sums import sums
+from swimmable.functions.verdicts import sample_limit
 from swimmable.labels import PAIRING, PRIMARY, SECONDARY
 from swimmable.operators import geometric_mean, individual_sample
 from swimmable.operators.geometric_mean import DAY_KEY
@@ -33,7 +34,7 @@ RATE_SCHEMA = (
 WINDOW_SCHEMA = (
     f"{_PAIRING_SCHEMA}, collection_date date,"
     " n_valid bigint, n_zero bigint, log_coarse double, log_fine double,"
-    " n_sample bigint, geomean double, assessment string"
+    " n_window bigint, geomean double"
 )
 
 
@@ -45,9 +46,9 @@ class ExceedanceAlerts(StreamJob):
 
     def process(self, arriving: DataFrame) -> DataStreamWriter:
         rules, value = self.rules, F.col("result_value")
-        lowest_limit = min((limit.value for limit in rules.sample_limits), default=0)
+        lowest_limit = min(limit.value for limit in rules.sample_limits)
         high = arriving.where(
-            is_analyte(rules) & is_usable(rules) & is_finite(value) & (value > lowest_limit)
+            is_analyte(rules) & is_usable(rules) & is_finite() & (value > lowest_limit)
         )
         dated = high.dropna(subset="date_sampled").withColumn(
             "season", season_of("date_sampled", rules)
@@ -64,15 +65,15 @@ class ExceedanceAlerts(StreamJob):
         return self.folder.spark.read.schema(ALERT_SCHEMA).parquet((self.folder / "alerts").path)
 
     def _criteria(self) -> DataFrame:
-        season = watershed_season(F.col("season"), self.rules)
         return materialize(
             self.static(SITES)
             .select("station_id", standard_site_type("station_type").alias("site_type"))
             .distinct()
             .join(self.static(STATION_UNITS), "station_id")
             .withColumn("season", F.explode(F.lit([PRIMARY, SECONDARY])))
-            .groupBy("station_id", "season", "au")
-            .agg(F.min(matching_limit(self.rules.sample_limits, season)).alias("criterion"))
+            .withColumn("season", watershed_season(self.rules))
+            .groupBy("station_id", calendar_season().alias("season"), "au")
+            .agg(F.min(sample_limit(self.rules)).alias("criterion"))
         )
 
 
@@ -129,23 +130,27 @@ class LiveWindows(StreamJob):
 
         def update(version: int, batch: DataFrame) -> None:
             samples = cycle_samples(Monitoring(batch, sites, station_units), self.rules)
-            with cached(geometric_mean.daily_totals(samples)) as arrived:
+            with cached(geometric_mean.daily_totals(samples).drop("n_day")) as arrived:
                 stored = null_safe_join(self.table.read(version - 1), arrived, PAIRING, "semi")
                 self.table.upsert(version, self._revised_windows(stored, arrived))
 
         return once_per_batch(arriving, self.table, update)
 
     def results(self) -> DataFrame:
-        valid = self.table.read().dropna(subset="assessment")
-        window_end = F.col("collection_date").alias("window_end")
-        return valid.select(*PAIRING, window_end, "n_sample", "geomean", "assessment")
+        return geometric_mean.judge(self.table.read(), self.rules).selectExpr(
+            *PAIRING,
+            "collection_date AS window_end",
+            "n_window AS n_sample",
+            "geomean",
+            "assessment",
+        )
 
     def _revised_windows(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         days = (
             arrived.withColumn("arrived", F.lit(True))
             .unionByName(stored.select(*arrived.columns), allowMissingColumns=True)
             .groupBy(*DAY_KEY)
-            .agg(*(F.sum(term).alias(term) for term in LOG_TERMS), F.max("arrived").alias("arrived"))
+            .agg(*sums(*LOG_TERMS), F.max("arrived").alias("arrived"))
         )
         revised = F.max("arrived").over(geometric_mean.trailing_days(self.rules))
         windows = geometric_mean.with_windows(days, self.rules).withColumn("revised", revised)
