@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot once it would fill a quarter of an average task, and is split into such pieces.
+# A key is hot once it is larger than one piece, a quarter of an average task. It is split finer
+# still, because hashing may send several of its parts to the same task.
 PIECES_PER_TASK = 4
+SALTS_PER_PIECE = 4
 MIN_HOT_ROWS = 5_000
 PROBE_FRACTION = 0.02
 
@@ -35,10 +37,10 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share a shuffle in this session."""
+def piece_count(spark: SparkSession) -> int:
+    """How many pieces make up one shuffle of this session."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return PIECES_PER_TASK * max(configured, spark.sparkContext.defaultParallelism)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
@@ -53,11 +55,12 @@ def hot_keys_by_count(counts: DataFrame, columns: Sequence[str], n_rows: Column)
     At most ``pieces`` keys can each hold 1/``pieces`` of all rows, so the answer is small
     whatever the size of the data.
     """
-    pieces = PIECES_PER_TASK * task_count(counts.sparkSession)
+    pieces = piece_count(counts.sparkSession)
     sizes = counts.rollup(F.xxhash64(*columns).alias("key")).agg(F.sum(n_rows).alias("size"))
     largest = dict(sizes.orderBy(F.desc("size")).take(pieces + 1))
     total = largest.pop(None, 0)
     hot = {key: size for key, size in largest.items() if size >= max(total / pieces, MIN_HOT_ROWS)}
     if not hot:
         return HotKeys(tuple(columns))
-    return HotKeys(tuple(columns), tuple(hot), math.ceil(pieces * max(hot.values()) / total))
+    n_salts = SALTS_PER_PIECE * math.ceil(pieces * max(hot.values()) / total)
+    return HotKeys(tuple(columns), tuple(hot), n_salts)

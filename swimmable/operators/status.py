@@ -69,20 +69,24 @@ def basin_rollup(verdicts: DataFrame, station_units: DataFrame) -> DataFrame:
     placed = units.withColumns(
         {name: F.when(basin == "", UNKNOWN_BASIN).otherwise(code) for name, code in codes.items()}
     )
+    # A rollup of no rows has no total, so one row that counts as nothing is always there.
+    nothing = verdicts.sparkSession.range(0, 1, numPartitions=1).drop("id")
     status = F.col("status")
-    counts = placed.rollup(*codes).agg(
-        F.count("*").alias("n_units"),
-        F.count_if(status == FAIL).alias("n_fail"),
-        F.count_if(status == ATTAIN).alias("n_attain"),
-        F.count_if(status == NONE).alias("n_unassessed"),
-    )
-    grain = (
-        F.when(F.isnull("region_code"), "ALL")
-        .when(F.isnull("basin_code"), "REGION")
-        .otherwise("BASIN")
-    )
-    fail_share = F.expr("try_divide(n_fail, n_fail + n_attain)")
-    return counts.select(grain.alias("grain"), "*", fail_share.alias("fail_share"))
+    counts = (
+        placed.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*codes)
+        .agg(
+            F.expr("decode(grouping_id(), 0, 'BASIN', 1, 'REGION', 'ALL')").alias("grain"),
+            F.count(status).alias("n_units"),
+            F.count_if(status == FAIL).alias("n_fail"),
+            F.count_if(status == ATTAIN).alias("n_attain"),
+            F.count_if(status == NONE).alias("n_unassessed"),
+        )
+    )
+    return counts.where("n_units > 0 OR grain = 'ALL'").selectExpr(
+        *("grain", *codes, "n_units", "n_fail", "n_attain", "n_unassessed"),
+        "try_divide(n_fail, n_fail + n_attain) AS fail_share",
+    )
 
 
 def data_gaps(samples: DataFrame, station_units: DataFrame, rules: Rules) -> DataFrame:

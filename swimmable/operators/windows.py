@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.operators.joins import null_safe_join
-from swimmable.operators.skew import HotKeys, task_count
+from swimmable.operators.skew import HotKeys, piece_count
 from swimmable.workspace import checkpoint, materialize
 
 
@@ -41,7 +41,7 @@ def with_running_sums(
         return rows.withColumns(_running(keys, order, terms))
 
     crowded = rows.where(hot.matches)
-    ranged = crowded.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    ranged = crowded.repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
     # Range bounds are sampled anew on every evaluation, so they are fixed before being used twice.
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
 

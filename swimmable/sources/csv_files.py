@@ -33,15 +33,16 @@ def write_csv(rows: DataFrame, folder: Folder, header: Sequence[str] | None = No
     Spark's CSV writer quotes either every field or only the awkward ones, so the lines are
     built as expressions and written as text. No rows give one file with only the header.
     """
-    heading = ",".join(f'"{name}"' for name in header or rows.columns) + "\n"
+    heading = ",".join(f'"{name}"' for name in header or rows.columns)
     line = F.concat_ws(",", *(_field(name, kind) for name, kind in rows.dtypes))
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    lines = rows.select(F.concat(F.when(opens_file, heading).otherwise(""), line))
+    # A generator always runs in the writing task; a plain column might be worked out beforehand.
+    lines = rows.select(F.explode(F.array(F.when(opens_file, heading), line))).dropna()
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder.path, "none")
     for name, size in folder.sizes().items():
         if name.endswith(".txt"):
             if size == 0:
-                folder.write_text(name, heading)
+                folder.write_text(name, f"{heading}\n")
             folder.rename(name, name.removesuffix(".txt") + ".csv")
 
 
