@@ -94,12 +94,12 @@ def means(extracted: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def verdicts(extracted: DataFrame, rules: Rules) -> DataFrame:
-    """One verdict per pairing and method."""
+def results(extracted: DataFrame, rules: Rules) -> DataFrame:
+    """One row per pairing and ``method`` that has a verdict, with that method's statistics."""
     by_rate = rates(extracted, rules).withColumn("method", F.lit(INDIVIDUAL_SAMPLE))
     by_mean = means(extracted, rules).withColumn("method", F.lit(GEOMETRIC_MEAN))
     both = by_rate.unionByName(by_mean, allowMissingColumns=True)
-    return both.dropna(subset="assessment").select(*PAIRING, "assessment", "method")
+    return both.dropna(subset="assessment")
 
 
 def differences(as_written: DataFrame, corrected: DataFrame) -> DataFrame:

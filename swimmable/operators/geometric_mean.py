@@ -70,6 +70,13 @@ def judge(windows: DataFrame, rules: Rules) -> DataFrame:
     return valid.withColumn("assessment", mean_verdict("geomean", rules))
 
 
+def window_listing(windows: DataFrame, rules: Rules) -> DataFrame:
+    """Each valid window's end date, number of samples, mean and verdict."""
+    return judge(windows, rules).selectExpr(
+        *PAIRING, "collection_date AS window_end", "n_window AS n_sample", "geomean", "assessment"
+    )
+
+
 def assess(samples: DataFrame, rules: Rules) -> DataFrame:
     """One row per pairing with a valid window: window counts, highest mean and verdict."""
     return (

@@ -23,7 +23,7 @@ from swimmable.functions.text import pairing_label
 from swimmable.functions.verdicts import rate_verdict, sample_limit
 from swimmable.labels import PAIRING
 from swimmable.operators.joins import lookup_join
-from swimmable.operators.samples import SAMPLE_COLUMNS
+from swimmable.operators.samples import SAMPLE_COLUMNS, mark_chosen
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -85,21 +85,17 @@ def assess(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
     return summarize(classify(samples, rules), rules, by)
 
 
-def samples_of(classified: DataFrame, instances: DataFrame, rules: Rules) -> DataFrame:
-    """The classified samples that belong to ``instances``, labelled for reading."""
-    wanted = materialize(instances.select(*INSTANCE_KEY, "n_sample"))
+def detail(samples: DataFrame, rules: Rules, units: DataFrame | None = None) -> DataFrame:
+    """The samples that this method pools, labelled for reading; only those of ``units`` if given."""
+    classified = classify(samples, rules)
+    instances = eligible_instances(classified, rules).selectExpr(*INSTANCE_KEY, "n_sample AS size")
+    instances = materialize(mark_chosen(instances, units))
     pooled = lookup_join(
-        classified, wanted, INSTANCE_KEY, "semi", spread_by=["measurement_id"], n_facts="n_sample"
+        classified, instances, INSTANCE_KEY, spread_by=["measurement_id"], n_facts="size"
     )
     labels = {
         "season_instance": instance_label(rules),
         "pairing": pairing_label(),
         **month_labels("collection_date"),
     }
-    return pooled.withColumns(labels).select(*DETAIL_COLUMNS)
-
-
-def detail(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The samples that this method pools."""
-    classified = classify(samples, rules)
-    return samples_of(classified, eligible_instances(classified, rules), rules)
+    return pooled.where("chosen").withColumns(labels).select(*DETAIL_COLUMNS)

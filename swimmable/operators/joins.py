@@ -76,10 +76,7 @@ def salted_join(
     if facts.isStreaming:
         n_salts = F.lit(STREAM_SALTS)
     else:
-        if n_facts:
-            hot = hot_keys_by_count(lookup, keys, F.col(n_facts))
-        else:
-            hot = find_hot_keys(facts, keys)
+        hot = hot_keys_by_count(lookup, keys, n_facts) if n_facts else find_hot_keys(facts, keys)
         if not hot:
             return null_safe_join(facts, lookup, keys, how)
         n_salts = F.when(hot.matches, hot.n_salts).otherwise(1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swimmable.functions.results import is_analyte, is_finite, nan_to_null
 from swimmable.functions.seasons import in_period
 from swimmable.functions.text import month_first_date, strip_space
+from swimmable.operators.windows import number_rows
 from swimmable.rules import Rules
 
 
@@ -25,6 +26,17 @@ def typed_samples(flat: DataFrame) -> DataFrame:
     )
 
 
+def with_row_ids(samples: DataFrame) -> DataFrame:
+    """Give flat samples what detail listings need and the flat table lacks: a key and a usability.
+
+    The key numbers the rows in the order of their values, so it is the same on every run.
+    """
+    order = ("au", "collection_date", "result_value", "site_id")
+    numbered = number_rows(samples, [*order, "site_type", "orw", "ws_sqmi", "parameter_name"])
+    keyed = numbered.withColumnRenamed("row_num", "measurement_id")
+    return keyed.withColumn("usability", F.lit(None).cast("string"))
+
+
 def reconcile(flat: DataFrame, measurements: DataFrame, rules: Rules) -> DataFrame:
     """Pair off each station's flat rows and measurements within the period of record.
 

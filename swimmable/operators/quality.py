@@ -12,7 +12,7 @@ from swimmable.functions.seasons import in_period, instance_of, season_of, water
 from swimmable.labels import LAKE, OUTSTANDING, STREAM
 from swimmable.operators.individual_sample import INSTANCE_KEY
 from swimmable.operators.samples import standard_site_type
-from swimmable.operators.skew import find_hot_keys, hot_keys_by_count
+from swimmable.operators.skew import find_hot_keys
 from swimmable.operators.windows import with_group_totals
 from swimmable.rules import Rules
 from swimmable.sources.tables import Monitoring
@@ -170,7 +170,7 @@ def _pooled(cohorts: DataFrame, monitoring: Monitoring, rules: Rules) -> DataFra
         .withColumn("season", watershed_season(rules))
         .select(*INSTANCE_KEY, "station_id", "size")
     )
-    hot = hot_keys_by_count(placed, INSTANCE_KEY, F.lit(1))
+    hot = find_hot_keys(placed, INSTANCE_KEY)
     return (
         with_group_totals(placed, hot, {"n_sample": F.sum("size")})
         .where(F.col("n_sample") >= rules.min_season_samples)

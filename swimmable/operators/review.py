@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.labels import FAIL
+from swimmable.operators import assessment, individual_sample, rolling
 from swimmable.operators.joins import null_safe_join
+from swimmable.operators.windows import number_rows
 from swimmable.rules import Rules
 
+_TIE_BREAK = ("measurement_id", "site_type", "orw", "ws_sqmi")
+
 
 def listing(verdicts: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
     """Each verdict once per reason to review it: it fails, or its unit was listed before."""
@@ -21,10 +25,25 @@ def listing(verdicts: DataFrame, prior_listings: DataFrame, rules: Rules) -> Dat
     return marked.select(*verdicts.columns, F.explode(F.array_compact(reasons)).alias("qc_type"))
 
 
-def units_under_review(verdicts: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
+def units_under_review(samples: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
+    """The units that fail on ``samples``, or that get any verdict and were listed before."""
+    verdicts = assessment.verdicts(samples, rules)
     return listing(verdicts, prior_listings, rules).select("au").distinct()
 
 
+def pooled_extract(samples: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
+    """The pooled individual samples of the units under review, numbered by unit and date."""
+    units = units_under_review(samples, prior_listings, rules)
+    detail = individual_sample.detail(samples, rules, units)
+    return number_rows(detail, ["au", "collection_date", *_TIE_BREAK])
+
+
+def window_extract(samples: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
+    """The samples and window means of the units under review, numbered by date and unit."""
+    detail = rolling.detail(samples, rules, units_under_review(samples, prior_listings, rules))
+    return number_rows(detail, ["collection_date", "au", *_TIE_BREAK, "lag_days"])
+
+
 def spot_check(samples: DataFrame, size: int) -> DataFrame:
     """Draw up to ``size`` measurements from each unit and season, the same ones on every run.
 

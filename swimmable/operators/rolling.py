@@ -25,7 +25,7 @@ from swimmable.operators.geometric_mean import (
     with_windows,
 )
 from swimmable.operators.joins import lookup_join, null_safe_join
-from swimmable.operators.samples import SAMPLE_COLUMNS
+from swimmable.operators.samples import SAMPLE_COLUMNS, mark_chosen
 from swimmable.operators.skew import hot_keys_by_count
 from swimmable.operators.windows import with_running_sums
 from swimmable.rules import Rules
@@ -84,7 +84,7 @@ def place_in_days(
     days = materialize(days)
     order = [F.asc_nulls_last(name) for name in ("measurement_id", *tie_break)]
     sums = {"place_in_day": F.lit(1), **{f"{term}_in_day": F.col(term) for term in terms}}
-    hot_days = hot_keys_by_count(days, DAY_KEY, F.col("n_day"))
+    hot_days = hot_keys_by_count(days, DAY_KEY, "n_day")
     placed = with_running_sums(samples, hot_days, order, sums)
     return lookup_join(placed, days, DAY_KEY, spread_by=["measurement_id"], n_facts="n_day")
 
@@ -133,8 +133,11 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
     return days.join(F.broadcast(counts), "collection_date")
 
 
-def detail(samples: DataFrame, rules: Rules) -> DataFrame:
-    """Every sample of the pairings that have a valid window, with its span and window mean."""
+def detail(samples: DataFrame, rules: Rules, units: DataFrame | None = None) -> DataFrame:
+    """Every sample of the pairings that have a valid window, with its span and window mean.
+
+    Given ``units``, only their samples are listed.
+    """
     dense = F.count("geomean").over(Window.partitionBy(*PAIRING)) > 0
     days = with_spans(with_windows(daily_totals(samples), rules), rules).select(
         *DAY_KEY, "n_day", "spans", "geomean", dense.alias("dense")
@@ -146,8 +149,9 @@ def detail(samples: DataFrame, rules: Rules) -> DataFrame:
         "pairing": pairing_label(),
         **month_labels("collection_date"),
     }
-    placed = place_in_days(samples.where(in_scope()), days, tie_break=["ws_sqmi"])
-    return placed.where("dense").withColumns(labels).select(*DETAIL_COLUMNS)
+    scoped = samples.where(in_scope())
+    placed = place_in_days(scoped, mark_chosen(days, units), tie_break=["ws_sqmi"])
+    return placed.where("dense AND chosen").withColumns(labels).select(*DETAIL_COLUMNS)
 
 
 def mean_by_width(samples: DataFrame, rules: Rules) -> DataFrame:

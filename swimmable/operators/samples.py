@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swimmable.functions.results import is_analyte, is_usable, is_valid, nan_to_null
 from swimmable.functions.seasons import in_period, season_of
 from swimmable.labels import LAKE, OLD_LAKE
-from swimmable.operators.joins import fits_broadcast, lookup_join, salted_join
+from swimmable.operators.joins import fits_broadcast, lookup_join, null_safe_join, salted_join
 from swimmable.rules import Rules
 from swimmable.sources.tables import Monitoring
 
@@ -94,3 +94,13 @@ def recode_site_types(sites: DataFrame, aliases: DataFrame) -> DataFrame:
 def ties_of_units(station_units: DataFrame, units: DataFrame) -> DataFrame:
     """The rows of ``station_units`` that belong to some distinct units."""
     return lookup_join(station_units, units, ["au"], "semi", spread_by=["station_id"])
+
+
+def mark_chosen(tallies: DataFrame, units: DataFrame | None) -> DataFrame:
+    """Add ``chosen``: true for the rows of some distinct ``units``, or for all if none are given.
+
+    Meant for sums by pairing and day or coarser, of which no unit has many.
+    """
+    if units is None:
+        return tallies.withColumn("chosen", F.lit(True))
+    return null_safe_join(tallies, units.withColumn("chosen", F.lit(True)), ["au"], "left")

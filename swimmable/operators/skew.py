@@ -46,21 +46,24 @@ def piece_count(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the hot values of ``columns`` from a small random share of ``rows``."""
     probe = rows.select(*columns).sample(PROBE_FRACTION, seed=0)
-    return hot_keys_by_count(probe, columns, F.lit(1 / PROBE_FRACTION))
+    sizes = probe.groupBy(*columns).agg((F.count("*") / PROBE_FRACTION).alias("estimate"))
+    return hot_keys_by_count(sizes, columns, "estimate")
 
 
-def hot_keys_by_count(counts: DataFrame, columns: Sequence[str], n_rows: Column) -> HotKeys:
-    """The hot values of ``columns``, where each row of ``counts`` stands for ``n_rows`` rows.
+def hot_keys_by_count(counts: DataFrame, columns: Sequence[str], size: str) -> HotKeys:
+    """The hot values of ``columns``, from a table with one row per key and its ``size`` in rows.
 
     At most ``pieces`` keys can each hold 1/``pieces`` of all rows, so the answer is small
     whatever the size of the data.
     """
     pieces = piece_count(counts.sparkSession)
-    sizes = counts.rollup(F.xxhash64(*columns).alias("key")).agg(F.sum(n_rows).alias("size"))
-    largest = dict(sizes.orderBy(F.desc("size")).take(pieces + 1))
-    total = largest.pop(None, 0)
-    hot = {key: size for key, size in largest.items() if size >= max(total / pieces, MIN_HOT_ROWS)}
+    # Keys too small to be hot matter only for the total, and are summed as one before the shuffle.
+    key = F.when(F.col(size) >= MIN_HOT_ROWS, F.xxhash64(*columns)).alias("key")
+    sizes = counts.rollup(key).agg(F.sum(size).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(pieces + 1)
+    total = largest[0].size if largest else 0
+    hot = [row for row in largest if row.key is not None and row.size * pieces >= total]
     if not hot:
         return HotKeys(tuple(columns))
-    n_salts = SALTS_PER_PIECE * math.ceil(pieces * max(hot.values()) / total)
-    return HotKeys(tuple(columns), tuple(hot), n_salts)
+    n_salts = SALTS_PER_PIECE * math.ceil(pieces * hot[0].size / total)
+    return HotKeys(tuple(columns), tuple(row.key for row in hot), n_salts)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.operators.joins import lookup_join
-from swimmable.operators.skew import hot_keys_by_count
+from swimmable.operators.skew import find_hot_keys
 from swimmable.operators.windows import with_group_totals, with_running_sums
 from swimmable.workspace import materialize
 
@@ -26,7 +26,7 @@ _SLOPES = """
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ceil(n/2)-th smallest ``value`` of each group, however large the group."""
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
-    hot = hot_keys_by_count(counts, keys, F.lit(1))
+    hot = find_hot_keys(counts, keys)
     sized = with_group_totals(counts, hot, {"n_all": F.sum("n_equal")})
     ranked = with_running_sums(sized, hot, [F.col(value)], {"n_so_far": F.col("n_equal")})
     middle = ranked.where("2 * n_so_far >= n_all AND 2 * (n_so_far - n_equal) < n_all")

@@ -15,7 +15,7 @@ from swimmable.labels import NONE, PAIRING
 from swimmable.operators import individual_sample
 from swimmable.operators.individual_sample import INSTANCE_KEY
 from swimmable.operators.joins import lookup_join
-from swimmable.operators.skew import hot_keys_by_count
+from swimmable.operators.skew import find_hot_keys
 from swimmable.operators.windows import with_group_totals
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
@@ -117,7 +117,7 @@ def without_each_station(samples: DataFrame, rules: Rules) -> DataFrame:
     shares = materialize(individual_sample.add_up(limited, [*INSTANCE_KEY, "site_id"]))
     pooled = with_group_totals(
         shares,
-        hot_keys_by_count(shares, INSTANCE_KEY, F.lit(1)),
+        find_hot_keys(shares, INSTANCE_KEY),
         {"instance_samples": F.sum("n_sample"), "instance_exceed": F.sum("n_exceed")},
     ).where(F.col("instance_samples") >= rules.min_season_samples)
     survives = F.col("instance_samples") - F.col("n_sample") >= rules.min_season_samples

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swimmable.operators import assessment
+from swimmable.operators.samples import cycle_samples
+from swimmable.plans.cycle import publish
+from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.archive import MeasurementArchive, analyte_of, sample_year
-from swimmable.sources.tables import WHOLE_MEASUREMENTS
+from swimmable.sources.folders import Folder
+from swimmable.sources.tables import SITES, STATION_UNITS, WHOLE_MEASUREMENTS, Monitoring
 from swimmable.workspace import materialize, output_folder
 
 
@@ -39,6 +44,29 @@ def publish_measurements_by_year(
     return inventory
 
 
+def assess_archived_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Run the cycle from the archive, opening only the folders of its analyte and years.
+
+    ``archive_dir`` is the output of ``publish_measurements_by_year``. Without one, the
+    measurements are archived first. The station tables come from ``data_dir``.
+    """
+    folder = output_folder(spark, output_dir, "archived-cycle")
+    archive = MeasurementArchive((Folder(spark, archive_dir) if archive_dir else folder) / "archive")
+    if not archive_dir:
+        archive.load_all(WHOLE_MEASUREMENTS.read(spark, data_dir))
+    monitoring = Monitoring(
+        archive.read_cycle(rules), SITES.read(spark, data_dir), STATION_UNITS.read(spark, data_dir)
+    )
+    return publish(assessment.results(cycle_samples(monitoring, rules), rules), folder)
+
+
 def _inventory(stored: DataFrame) -> DataFrame:
     return stored.groupBy("analyte", "sample_year").agg(
         F.count("*").alias("n_rows"),

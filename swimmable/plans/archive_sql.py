@@ -1,4 +1,8 @@
-"""DuckDB SQL for what the archive job returns."""
+"""DuckDB SQL for what the archive jobs return."""
+
+from swimmable.plans.cycle_sql import ASSESS_CYCLE
+
+ASSESS_ARCHIVED_CYCLE = ASSESS_CYCLE
 
 PUBLISH_MEASUREMENTS_BY_YEAR = """
 SELECT coalesce(nullif(lower(trim(parameter_name, ' ')), ''), 'unknown') AS analyte,

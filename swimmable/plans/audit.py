@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.operators import as_written, assessment
 from swimmable.operators.samples import assessable
-from swimmable.plans.cycle import extract_cycle_samples
+from swimmable.plans.cycle import extract_cycle_samples, publish
 from swimmable.rules import DEFAULT_RULES, Rules
-from swimmable.workspace import materialize
+from swimmable.workspace import materialize, output_folder
 
 
 def individual_sample_as_written(
@@ -28,11 +28,28 @@ def geometric_mean_as_written(
     return as_written.means(extract_cycle_samples(spark, data_dir, rules=rules), rules)
 
 
+def assess_cycle_as_written(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the verdict and rate files that the rules as first written give, for comparison."""
+    results = as_written.results(_extract_once(spark, data_dir, rules), rules)
+    return publish(results, output_folder(spark, output_dir, "cycle-as-written"))
+
+
 def rule_profile_differences(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """List the units whose status by a method changes when the rules are corrected."""
-    extracted = extract_cycle_samples(spark, data_dir, rules=rules)
-    extracted = materialize(extracted.drop("site_id", "parameter_name", "usability"))
+    extracted = _extract_once(spark, data_dir, rules)
     corrected = assessment.verdicts(assessable(extracted, rules), rules)
-    return as_written.differences(as_written.verdicts(extracted, rules), corrected)
+    return as_written.differences(as_written.results(extracted, rules), corrected)
+
+
+def _extract_once(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    """The columns of the extracted samples that the methods need, stored for several passes."""
+    extracted = extract_cycle_samples(spark, data_dir, rules=rules)
+    return materialize(extracted.drop("site_id", "parameter_name", "usability"))

@@ -45,8 +45,8 @@ def assess_cycle(
         failures = QC_FAILURES.read(spark, data_dir)
         units = materialize(exclude_failed_units(monitoring.station_units, failures, rules))
         monitoring = replace(monitoring, station_units=units)
-    folder = output_folder(spark, output_dir, "cycle")
-    return publish(samples.cycle_samples(monitoring, rules), rules, folder)
+    results = assessment.results(samples.cycle_samples(monitoring, rules), rules)
+    return publish(results, output_folder(spark, output_dir, "cycle"))
 
 
 def assess_cycle_screened(
@@ -67,9 +67,9 @@ def assess_cycle_screened(
     )
 
 
-def publish(assessable: DataFrame, rules: Rules, folder: Folder) -> DataFrame:
-    """Judge assessable samples, write the verdict and rate files, and return the verdicts."""
-    results = materialize(assessment.results(assessable, rules))
+def publish(results: DataFrame, folder: Folder) -> DataFrame:
+    """Write the results of both methods as the verdict and rate files, and return the verdicts."""
+    results = materialize(results)
     files = CycleFiles(folder)
     files.write_verdicts(results)
     files.write_rates(results.where(F.col("method") == INDIVIDUAL_SAMPLE))

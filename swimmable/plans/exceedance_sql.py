@@ -57,15 +57,19 @@ GROUP BY {PAIRING}
 """
 
 
+def pooled_detail(samples: str, instance: str = SEASON_INSTANCE) -> str:
+    return f"""
+SELECT {SAMPLE_COLUMNS}, season_instance, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing
+FROM ({classified(with_instances(samples, instance))})
+WHERE instance_size >= 8
+"""
+
+
 CLASSIFIED_SAMPLES = classified(with_instances(SAMPLES))
 
 INDIVIDUAL_SAMPLE_ASSESSMENT = rates(SAMPLES)
 
-INDIVIDUAL_SAMPLE_DETAIL = f"""
-SELECT {SAMPLE_COLUMNS}, season_instance, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing
-FROM ({CLASSIFIED_SAMPLES})
-WHERE instance_size >= 8
-"""
+INDIVIDUAL_SAMPLE_DETAIL = pooled_detail(SAMPLES)
 
 INDIVIDUAL_SAMPLE_BY_YEAR = f"""
 SELECT {PAIRING}, year(collection_date)::INT AS sample_year, {_JUDGEMENT}

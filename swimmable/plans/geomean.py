@@ -29,6 +29,14 @@ def geometric_mean_detail(
     return rolling.detail(read_samples(spark, data_dir, rules), rules)
 
 
+def geometric_mean_windows(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """List every valid window with its mean and its own verdict, before they are rolled up."""
+    days = geometric_mean.daily_totals(read_samples(spark, data_dir, rules))
+    return geometric_mean.window_listing(geometric_mean.with_windows(days, rules), rules)
+
+
 def gm_data_sufficiency(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -43,30 +43,38 @@ GROUP BY ALL
 """
 
 
-_SCOPED = f"SELECT * FROM ({SAMPLES}) WHERE {_IN_SCOPE}"
-
-_SEQUENCED = f"""
+def _sequenced(samples: str) -> str:
+    return f"""
 SELECT *, row_number() OVER in_order AS sample_num,
     (collection_date - lag(collection_date, 4) OVER in_order)::INT AS lag_days,
     count(*) OVER recent AS width, {geomean("OVER recent")} AS window_mean
-FROM ({_SCOPED})
+FROM ({samples})
+WHERE {_IN_SCOPE}
 WINDOW recent AS (PARTITION BY {PAIRING} {THIRTY_DAYS}),
     in_order AS (
         PARTITION BY {PAIRING} ORDER BY collection_date, measurement_id, ws_sqmi NULLS LAST
     )
 """
 
-VALID_WINDOWS = windows(SAMPLES)
 
-GEOMETRIC_MEAN_ASSESSMENT = means(SAMPLES)
-
-GEOMETRIC_MEAN_DETAIL = f"""
+def window_detail(samples: str) -> str:
+    return f"""
 SELECT {SAMPLE_COLUMNS}, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing, lag_days,
     CASE WHEN lag_days <= 30 THEN window_mean END AS roll_geo
-FROM ({_SEQUENCED})
+FROM ({_sequenced(samples)})
 QUALIFY min(lag_days) OVER (PARTITION BY {PAIRING}) <= 30
 """
 
+
+_SCOPED = f"SELECT * FROM ({SAMPLES}) WHERE {_IN_SCOPE}"
+_SEQUENCED = _sequenced(SAMPLES)
+
+GEOMETRIC_MEAN_ASSESSMENT = means(SAMPLES)
+
+GEOMETRIC_MEAN_DETAIL = window_detail(SAMPLES)
+
+GEOMETRIC_MEAN_WINDOWS = windows(SAMPLES)
+
 GM_DATA_SUFFICIENCY = f"""
 SELECT {PAIRING}, count(*) AS n_sample, min(lag_days) AS min_span_days,
     CASE
@@ -135,7 +143,7 @@ WITH marked AS (
         lag(assessment) OVER in_order = 'FAIL' AND window_end - lag(window_end) OVER in_order <= 30,
         false
     ) AS continues
-    FROM ({VALID_WINDOWS})
+    FROM ({GEOMETRIC_MEAN_WINDOWS})
     WINDOW in_order AS (PARTITION BY {PAIRING} ORDER BY window_end)
 ), started AS (
     SELECT *, max(window_end) FILTER (NOT continues) OVER (
@@ -152,7 +160,7 @@ GROUP BY ALL
 
 GM_WORST_WINDOW_SAMPLES = f"""
 WITH worst AS (
-    SELECT * FROM ({VALID_WINDOWS})
+    SELECT * FROM ({GEOMETRIC_MEAN_WINDOWS})
     QUALIFY bool_or(assessment = 'FAIL') OVER (PARTITION BY {PAIRING}) AND row_number() OVER (
         PARTITION BY {PAIRING} ORDER BY round(geomean, 6) DESC, window_end
     ) = 1

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swimmable.operators import legacy
+from swimmable.operators import assessment, legacy, review
 from swimmable.operators.samples import assessable
 from swimmable.operators.screening import exclude_failed_units
 from swimmable.plans.cycle import publish
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.csv_files import read_qc_failures_csv
+from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.tables import (
     MEASUREMENTS,
+    PRIOR_LISTINGS,
     QC_FAILURES,
     conform_legacy_samples,
     read_legacy_samples,
 )
 from swimmable.workspace import output_folder
 
+# Columns that the flat table does not have, and that its extracts therefore leave out.
+_STAND_INS = ("measurement_id", "usability")
+
 
 def clean_legacy_samples(
     spark: SparkSession,
@@ -59,8 +64,38 @@ def assess_legacy_cycle(
     cleaned = clean_legacy_samples(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
-    folder = output_folder(spark, output_dir, "legacy-cycle")
-    return publish(assessable(cleaned, rules), rules, folder)
+    results = assessment.results(assessable(cleaned, rules), rules)
+    return publish(results, output_folder(spark, output_dir, "legacy-cycle"))
+
+
+def legacy_review_extract_is(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    with_csv: bool = False,
+) -> DataFrame:
+    """Export the flat table's pooled samples for its failing or previously listed units."""
+    samples = _keyed_samples(spark, data_dir, rules)
+    extract = review.pooled_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
+    return files.write_extract("is_extract", extract.drop(*_STAND_INS), with_csv)
+
+
+def legacy_review_extract_gm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    with_csv: bool = False,
+) -> DataFrame:
+    """Export the flat table's samples and window means for its failing or listed units."""
+    samples = _keyed_samples(spark, data_dir, rules)
+    extract = review.window_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
+    return files.write_extract("gm_extract", extract.drop(*_STAND_INS), with_csv)
 
 
 def reconcile_legacy_samples(
@@ -72,3 +107,8 @@ def reconcile_legacy_samples(
         MEASUREMENTS.read(spark, data_dir),
         rules.for_cycle(rules.previous_cycle_year),
     )
+
+
+def _keyed_samples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    cleaned = clean_legacy_samples(spark, data_dir, rules=rules)
+    return legacy.with_row_ids(assessable(cleaned, rules))

@@ -1,7 +1,10 @@
 """DuckDB SQL for what the jobs on the flat sample table return."""
 
 from swimmable.plans.cycle_sql import PASSED_QUALITY_CHECK, verdicts
+from swimmable.plans.exceedance_sql import pooled_detail
+from swimmable.plans.geomean_sql import window_detail
 from swimmable.plans.inputs_sql import SEASON_INSTANCE, assessable
+from swimmable.plans.review_sql import BY_DATE, BY_UNIT, extract
 
 _TYPED = r"""
 SELECT au, site_id,
@@ -23,12 +26,28 @@ FROM (
 
 CLEAN_LEGACY_SAMPLES = f"SELECT * FROM ({_TYPED}) WHERE {PASSED_QUALITY_CHECK}"
 
-ASSESS_LEGACY_CYCLE = verdicts(
-    assessable(CLEAN_LEGACY_SAMPLES),
-    instance=f"""if(
-        collection_date BETWEEN DATE '2018-04-01' AND DATE '2023-03-31', {SEASON_INSTANCE}, 'Other'
-    )""",
-)
+_INSTANCE = f"""CASE
+    WHEN collection_date BETWEEN DATE '2018-04-01' AND DATE '2023-03-31' THEN {SEASON_INSTANCE}
+END"""
+
+ASSESS_LEGACY_CYCLE = verdicts(assessable(CLEAN_LEGACY_SAMPLES), _INSTANCE)
+
+_KEYED = f"""
+SELECT *, NULL AS usability, row_number() OVER (
+    ORDER BY result_value, site_id, site_type, orw, ws_sqmi, parameter_name
+) AS measurement_id
+FROM ({assessable(CLEAN_LEGACY_SAMPLES)})
+"""
+
+LEGACY_REVIEW_EXTRACT_IS = f"""
+SELECT * EXCLUDE (measurement_id, usability)
+FROM ({extract(pooled_detail(_KEYED, _INSTANCE), ASSESS_LEGACY_CYCLE, BY_UNIT)})
+"""
+
+LEGACY_REVIEW_EXTRACT_GM = f"""
+SELECT * EXCLUDE (measurement_id, usability)
+FROM ({extract(window_detail(_KEYED), ASSESS_LEGACY_CYCLE, BY_DATE)})
+"""
 
 RECONCILE_LEGACY_SAMPLES = f"""
 WITH kept AS (

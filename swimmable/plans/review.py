@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from swimmable.operators import individual_sample, review, rolling
+from swimmable.operators import individual_sample, review
 from swimmable.operators.assessment import cycle_verdicts
-from swimmable.operators.samples import cycle_samples, ties_of_units
-from swimmable.operators.windows import number_rows
+from swimmable.plans.inputs import read_samples
 from swimmable.rules import DEFAULT_RULES, Rules
-from swimmable.sources.csv_files import read_prior_listings_csv, write_csv
+from swimmable.sources.csv_files import read_prior_listings_csv
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
 from swimmable.sources.tables import PRIOR_LISTINGS, Monitoring
 from swimmable.workspace import materialize, output_folder
 
-_TIE_BREAK = ("measurement_id", "site_type", "orw", "ws_sqmi")
-
 
 def review_listing(
     spark: SparkSession,
@@ -58,9 +53,10 @@ def review_extract_is(
 
     The extract is stored as Parquet in that order; ``with_csv`` adds a copy for spreadsheets.
     """
-    detail = individual_sample.detail(_samples_under_review(spark, data_dir, rules), rules)
-    numbered = number_rows(detail, ["au", "collection_date", *_TIE_BREAK])
-    return _export(numbered, output_folder(spark, output_dir, "review"), "is_extract", with_csv)
+    samples = materialize(read_samples(spark, data_dir, rules))
+    extract = review.pooled_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    files = CycleFiles(output_folder(spark, output_dir, "review"))
+    return files.write_extract("is_extract", extract, with_csv)
 
 
 def review_extract_gm(
@@ -75,29 +71,16 @@ def review_extract_gm(
 
     The extract is stored as Parquet in that order; ``with_csv`` adds a copy for spreadsheets.
     """
-    detail = rolling.detail(_samples_under_review(spark, data_dir, rules), rules)
-    numbered = number_rows(detail, ["collection_date", "au", *_TIE_BREAK, "lag_days"])
-    return _export(numbered, output_folder(spark, output_dir, "review"), "gm_extract", with_csv)
+    samples = materialize(read_samples(spark, data_dir, rules))
+    extract = review.window_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    files = CycleFiles(output_folder(spark, output_dir, "review"))
+    return files.write_extract("gm_extract", extract, with_csv)
 
 
 def review_spot_check_sample(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, size: int = 10
 ) -> DataFrame:
     """Draw the same few pooled measurements on every run from each reviewed unit and season."""
-    detail = individual_sample.detail(_samples_under_review(spark, data_dir, rules), rules)
-    return review.spot_check(detail, size)
-
-
-def _samples_under_review(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """Units do not affect each other, so the others are dropped before any detail is worked out."""
-    monitoring = Monitoring.read(spark, data_dir)
-    verdicts = cycle_verdicts(monitoring, rules)
-    units = review.units_under_review(verdicts, PRIOR_LISTINGS.read(spark, data_dir), rules)
-    ties = materialize(ties_of_units(monitoring.station_units, units))
-    return cycle_samples(replace(monitoring, station_units=ties), rules)
-
-
-def _export(numbered: DataFrame, folder: Folder, name: str, with_csv: bool) -> DataFrame:
-    if with_csv:
-        write_csv(numbered, folder / f"{name}_csv")
-    return (folder / name).store(numbered)
+    samples = materialize(read_samples(spark, data_dir, rules))
+    units = review.units_under_review(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    return review.spot_check(individual_sample.detail(samples, rules, units), size)

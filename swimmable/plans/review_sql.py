@@ -6,11 +6,19 @@ from swimmable.plans.geomean_sql import GEOMETRIC_MEAN_DETAIL
 
 _LISTED = "EXISTS (FROM prior_listings p WHERE p.au IS NOT DISTINCT FROM v.au)"
 
-_UNDER_REVIEW = f"""
-SEMI JOIN (FROM ({ASSESS_CYCLE}) v WHERE assessment = 'FAIL' OR {_LISTED}) r
+BY_UNIT = "au, collection_date, measurement_id, site_type, orw, ws_sqmi"
+BY_DATE = "collection_date, au, measurement_id, site_type, orw, ws_sqmi, lag_days"
+
+
+def extract(detail: str, verdicts: str, order: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY {order}) AS row_num, *
+FROM ({detail}) d
+SEMI JOIN (FROM ({verdicts}) v WHERE assessment = 'FAIL' OR {_LISTED}) r
     ON r.au IS NOT DISTINCT FROM d.au
 """
 
+
 REVIEW_LISTING = f"""
 WITH v AS (SELECT nullif(COLUMNS(*), 'NA') AS "\\0" FROM ({ASSESS_CYCLE}))
 SELECT *, '2024 Failure' AS qc_type FROM v WHERE assessment = 'FAIL'
@@ -18,21 +26,9 @@ UNION ALL
 SELECT *, 'AUs In 2022 List' FROM v WHERE {_LISTED}
 """
 
-REVIEW_EXTRACT_IS = f"""
-SELECT row_number() OVER (
-    ORDER BY au, collection_date, measurement_id, site_type, orw, ws_sqmi
-) AS row_num, *
-FROM ({INDIVIDUAL_SAMPLE_DETAIL}) d
-{_UNDER_REVIEW}
-"""
+REVIEW_EXTRACT_IS = extract(INDIVIDUAL_SAMPLE_DETAIL, ASSESS_CYCLE, BY_UNIT)
 
-REVIEW_EXTRACT_GM = f"""
-SELECT row_number() OVER (
-    ORDER BY collection_date, au, measurement_id, site_type, orw, ws_sqmi, lag_days
-) AS row_num, *
-FROM ({GEOMETRIC_MEAN_DETAIL}) d
-{_UNDER_REVIEW}
-"""
+REVIEW_EXTRACT_GM = extract(GEOMETRIC_MEAN_DETAIL, ASSESS_CYCLE, BY_DATE)
 
 REVIEW_SPOT_CHECK_SAMPLE = f"""
 SELECT *,

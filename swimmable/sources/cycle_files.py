@@ -1,4 +1,4 @@
-"""The two files that a cycle publishes: its verdicts and its exceedance rates."""
+"""The files that a cycle publishes: its verdicts, its exceedance rates and its extracts."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ RATE_SCHEMA = (
 
 @dataclass(frozen=True)
 class CycleFiles:
-    """The ``verdicts`` and ``rates`` CSV folders of one cycle. Writing one replaces it."""
+    """One cycle's outputs, each in a folder of its own. Writing one replaces it."""
 
     folder: Folder
 
@@ -38,6 +38,12 @@ class CycleFiles:
         )
         write_csv(rows, self.folder / "rates", RATE_HEADER)
 
+    def write_extract(self, name: str, numbered: DataFrame, with_csv: bool) -> DataFrame:
+        """Store ordered rows as Parquet, and for spreadsheets as CSV too; return them as stored."""
+        if with_csv:
+            write_csv(numbered, self.folder / f"{name}_csv")
+        return (self.folder / name).store(numbered)
+
     def read_verdicts(self) -> DataFrame:
         return read_csv(self.folder / "verdicts", VERDICT_SCHEMA)
 

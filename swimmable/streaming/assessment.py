@@ -137,13 +137,7 @@ class LiveWindows(StreamJob):
         return once_per_batch(arriving, self.table, update)
 
     def results(self) -> DataFrame:
-        return geometric_mean.judge(self.table.read(), self.rules).selectExpr(
-            *PAIRING,
-            "collection_date AS window_end",
-            "n_window AS n_sample",
-            "geomean",
-            "assessment",
-        )
+        return geometric_mean.window_listing(self.table.read(), self.rules)
 
     def _revised_windows(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         days = (

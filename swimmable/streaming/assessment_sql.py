@@ -5,7 +5,7 @@ from swimmable.plans.exceedance_sql import (
     SAMPLE_LIMIT,
     WATERSHED_SEASON,
 )
-from swimmable.plans.geomean_sql import VALID_WINDOWS
+from swimmable.plans.geomean_sql import GEOMETRIC_MEAN_WINDOWS
 from swimmable.plans.inputs_sql import USABLE_E_COLI, assessable
 
 _OF_ANY_DATE = f"""
@@ -26,4 +26,4 @@ GROUP BY ALL
 
 STREAM_INDIVIDUAL_SAMPLE_ASSESSMENT = INDIVIDUAL_SAMPLE_ASSESSMENT
 
-STREAM_GEOMETRIC_MEAN_WINDOWS = VALID_WINDOWS
+STREAM_GEOMETRIC_MEAN_WINDOWS = GEOMETRIC_MEAN_WINDOWS
