@@ -145,14 +145,14 @@ def compare_with_every_window(days: DataFrame, rules: Rules) -> DataFrame:
     What a daily window holds changes only when a sampled day enters or leaves it. So only those
     days are scored, each standing for all days up to the next change.
     """
-    departures = days.withColumns(
-        {
-            "collection_date": F.date_add("collection_date", rules.window_days + 1),
-            **dict.fromkeys(LOG_TERMS, F.lit(0)),
-        }
+    days_later = F.explode(F.lit([0, rules.window_days + 1]))
+    moves = days.withColumn("days_later", days_later).selectExpr(
+        *PAIRING,
+        "date_add(collection_date, days_later) AS collection_date",
+        *(f"if(days_later = 0, {term}, 0) AS {term}" for term in LOG_TERMS),
     )
     next_change = F.lead("collection_date").over(by_date())
-    changes = days.unionByName(departures).groupBy(*DAY_KEY).agg(*sums(*LOG_TERMS))
+    changes = moves.groupBy(*DAY_KEY).agg(*sums(*LOG_TERMS))
     stretches = with_windows(changes, rules).withColumn(
         "n_days", F.datediff(next_change, "collection_date")
     )

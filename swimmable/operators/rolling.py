@@ -94,7 +94,8 @@ def sequence(samples: DataFrame, days: DataFrame, terms: Sequence[str]) -> DataF
 
     ``days`` holds the daily totals of the same terms. The sums are named ``<term>_so_far``.
     """
-    placed = place_in_days(samples, with_history(days, ["n_day", *terms]).drop(*terms), terms)
+    narrow = samples.select(*DAY_KEY, "measurement_id", *terms)
+    placed = place_in_days(narrow, with_history(days, ["n_day", *terms]).drop(*terms), terms)
     return placed.selectExpr(
         "*",
         "n_day_before + place_in_day AS sample_num",

@@ -40,6 +40,7 @@ def with_running_sums(
     if not hot:
         return rows.withColumns(_running(keys, order, terms))
 
+    rows = materialize(rows)
     crowded = rows.where(hot.matches)
     ranged = crowded.repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
     # Range bounds are sampled anew on every evaluation, so they are fixed before being used twice.

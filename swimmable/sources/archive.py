@@ -77,7 +77,7 @@ def _folder_name(parameter_name: Column) -> Column:
 
 
 def _write(rows: DataFrame, folder: Folder, levels: list[str]) -> None:
-    # Rebalancing gathers a folder's rows into few files, yet splits a large folder over tasks.
+    # Ranges of equal size gather a small folder into one file, and split a large one over tasks.
     named = rows.withColumn("analyte", _folder_name(F.col("parameter_name")))
-    writer = named.hint("rebalance", *levels).write.partitionBy(*levels)
+    writer = named.repartitionByRange(*levels, "measurement_id").write.partitionBy(*levels)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
