@@ -67,7 +67,7 @@ def seconds_to_days(name: str) -> Column:
 
 def pairing_label(columns: Sequence[str] = PAIRING) -> Column:
     """The pairing as one hyphenated text, with NA for null. For display, never for grouping."""
-    return F.array_join(F.array(*columns), "-", "NA")
+    return F.array_join(F.array(*(F.expr(f"string({name})") for name in columns)), "-", "NA")
 
 
 def split_label(name: str, into: Sequence[str]) -> dict[str, Column]:

@@ -13,8 +13,11 @@ from swimmable.workspace import materialize
 QUARTERS = ("q1", "q2", "q3", "q4")
 MIN_RESULTS_PER_QUARTER = 3
 
+# The sides of the histogram's cells that are tried, as powers of two, and about how many cells it
+# may have. The largest side exceeds any logarithm of a ratio, so some grid always qualifies.
+CELL_EXPONENTS = (-20, 10)
 MAX_CELLS = 2_000
-FINEST_CELL = 2.0**-20
+
 N_STARTS = 64
 
 # The search ends once no more than this share of the points would still change cluster.
@@ -57,15 +60,16 @@ def k_means(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
 
 def _histogram(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean and number of the points in each cell of the finest grid that needs few cells."""
-    side = FINEST_CELL
-    while True:
-        cell = F.array(*(F.rint(F.col(axis) / side) for axis in axes)).alias("cell")
-        cells = points.groupBy(cell).agg(*map(F.avg, axes), F.count("*")).drop("cell")
-        found = cells.take(MAX_CELLS + 1)
-        if len(found) <= MAX_CELLS:
-            table = np.array(sorted(found)).reshape(-1, len(axes) + 1)
-            return table[:, :-1], table[:, -1]
-        side = side * 2 if side > FINEST_CELL else max(np.std(found, axis=0)[:-1].max() / 4, 2 * side)
+    cell = F.xxhash64(*(F.expr(f"floor({axis} / side)") for axis in axes))
+    sides = F.expr(f"transform(sequence{CELL_EXPONENTS}, exponent -> pow(2, exponent))")
+    grids = points.withColumn("side", F.explode(sides)).groupBy("side")
+    small_grids = grids.agg(F.approx_count_distinct(cell).alias("n")).where(F.col("n") <= MAX_CELLS)
+    side = small_grids.agg(F.min("side")).first()[0]
+
+    gridded = points.withColumn("side", F.lit(side).cast("double"))
+    cells = gridded.groupBy(cell.alias("cell")).agg(*map(F.avg, axes), F.count("*")).drop("cell")
+    table = np.array(sorted(cells.collect())).reshape(-1, len(axes) + 1)
+    return table[:, :-1], table[:, -1]
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

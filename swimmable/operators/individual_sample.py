@@ -86,7 +86,7 @@ def assess(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
 
 
 def detail(samples: DataFrame, rules: Rules, units: DataFrame | None = None) -> DataFrame:
-    """The samples that this method pools, labelled for reading; only those of ``units`` if given."""
+    """The samples that this method pools, with their labels; only those of ``units`` if given."""
     classified = classify(samples, rules)
     instances = eligible_instances(classified, rules).selectExpr(*INSTANCE_KEY, "n_sample AS size")
     instances = materialize(mark_chosen(instances, units))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from swimmable.functions.results import is_analyte, is_finite, nan_to_null
 from swimmable.functions.seasons import in_period
 from swimmable.functions.text import month_first_date, strip_space
-from swimmable.operators.windows import number_rows
 from swimmable.rules import Rules
+from swimmable.workspace import materialize
+
+STAND_INS = ("measurement_id", "usability")
 
 
 def typed_samples(flat: DataFrame) -> DataFrame:
@@ -26,15 +28,16 @@ def typed_samples(flat: DataFrame) -> DataFrame:
     )
 
 
-def with_row_ids(samples: DataFrame) -> DataFrame:
-    """Give flat samples what detail listings need and the flat table lacks: a key and a usability.
+def with_stand_ins(samples: DataFrame) -> DataFrame:
+    """Add ``STAND_INS``, the columns that detail listings expect and the flat table lacks.
 
-    The key numbers the rows in the order of their values, so it is the same on every run.
+    The key orders samples by their values, so listings are the same on every run. Its serial
+    number only tells identical rows apart, which lets any number of them be spread over tasks.
     """
-    order = ("au", "collection_date", "result_value", "site_id")
-    numbered = number_rows(samples, [*order, "site_type", "orw", "ws_sqmi", "parameter_name"])
-    keyed = numbered.withColumnRenamed("row_num", "measurement_id")
-    return keyed.withColumn("usability", F.lit(None).cast("string"))
+    values = ("result_value", "site_id", "site_type", "orw", "ws_sqmi", "parameter_name")
+    key = F.struct(*values, F.monotonically_increasing_id().alias("serial"))
+    unknown = F.lit(None).cast("string")
+    return materialize(samples.withColumns({"measurement_id": key, "usability": unknown}))
 
 
 def reconcile(flat: DataFrame, measurements: DataFrame, rules: Rules) -> DataFrame:

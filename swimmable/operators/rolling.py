@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
+from swimmable.functions.geomean import LOG_TERMS, mean_of_terms
 from swimmable.functions.seasons import month_labels
 from swimmable.functions.text import pairing_label
 from swimmable.labels import PAIRING

@@ -58,7 +58,7 @@ def assess_archived_cycle(
     measurements are archived first. The station tables come from ``data_dir``.
     """
     folder = output_folder(spark, output_dir, "archived-cycle")
-    archive = MeasurementArchive((Folder(spark, archive_dir) if archive_dir else folder) / "archive")
+    archive = MeasurementArchive(Folder(spark, archive_dir or folder.path) / "archive")
     if not archive_dir:
         archive.load_all(WHOLE_MEASUREMENTS.read(spark, data_dir))
     monitoring = Monitoring(

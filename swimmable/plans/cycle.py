@@ -119,8 +119,8 @@ def snapshot_database(
 ) -> DataFrame:
     """Pull a cycle's data from the monitoring database, and store and return its samples.
 
-    The database is read once. The snapshot also holds the three tables, so it serves as the
-    ``data_dir`` of the cycle's jobs, and their results can be reproduced after the database moves on.
+    The database is read once. The snapshot also holds what was read of the three tables, so it
+    serves as the cycle's ``data_dir``, and the verdicts can be reproduced after the data moves on.
     """
     folder = output_folder(spark, output_dir, "snapshot")
     tables = vars(database.read_monitoring(spark, rules))

@@ -20,9 +20,6 @@ from swimmable.sources.tables import (
 )
 from swimmable.workspace import output_folder
 
-# Columns that the flat table does not have, and that its extracts therefore leave out.
-_STAND_INS = ("measurement_id", "usability")
-
 
 def clean_legacy_samples(
     spark: SparkSession,
@@ -80,7 +77,7 @@ def legacy_review_extract_is(
     samples = _keyed_samples(spark, data_dir, rules)
     extract = review.pooled_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
     files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
-    return files.write_extract("is_extract", extract.drop(*_STAND_INS), with_csv)
+    return files.write_extract("is_extract", extract.drop(*legacy.STAND_INS), with_csv)
 
 
 def legacy_review_extract_gm(
@@ -95,7 +92,7 @@ def legacy_review_extract_gm(
     samples = _keyed_samples(spark, data_dir, rules)
     extract = review.window_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
     files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
-    return files.write_extract("gm_extract", extract.drop(*_STAND_INS), with_csv)
+    return files.write_extract("gm_extract", extract.drop(*legacy.STAND_INS), with_csv)
 
 
 def reconcile_legacy_samples(
@@ -111,4 +108,4 @@ def reconcile_legacy_samples(
 
 def _keyed_samples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     cleaned = clean_legacy_samples(spark, data_dir, rules=rules)
-    return legacy.with_row_ids(assessable(cleaned, rules))
+    return legacy.with_stand_ins(assessable(cleaned, rules))

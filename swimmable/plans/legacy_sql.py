@@ -34,7 +34,8 @@ ASSESS_LEGACY_CYCLE = verdicts(assessable(CLEAN_LEGACY_SAMPLES), _INSTANCE)
 
 _KEYED = f"""
 SELECT *, NULL AS usability, row_number() OVER (
-    ORDER BY result_value, site_id, site_type, orw, ws_sqmi, parameter_name
+    ORDER BY result_value, site_id NULLS FIRST, site_type NULLS FIRST, orw NULLS FIRST,
+        ws_sqmi NULLS FIRST, parameter_name NULLS FIRST
 ) AS measurement_id
 FROM ({assessable(CLEAN_LEGACY_SAMPLES)})
 """

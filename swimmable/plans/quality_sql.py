@@ -75,7 +75,8 @@ GROUP BY au
 
 LINKED_UNIT_GROUPS = """
 WITH RECURSIVE ties AS (
-    SELECT DISTINCT station_id, au FROM station_units WHERE station_id IS NOT NULL AND au IS NOT NULL
+    SELECT DISTINCT station_id, au FROM station_units
+    WHERE station_id IS NOT NULL AND au IS NOT NULL
 ), reach(au, other) AS (
     SELECT au, au FROM ties
     UNION
@@ -142,6 +143,8 @@ LOAD_QC_FAILURES_CSV = """
 SELECT pieces[1] AS au, pieces[2] AS pollutant, count(*) AS n_rows,
     count(*) FILTER (len(pieces) > 2) AS n_cut,
     pieces[2] IS NOT DISTINCT FROM 'E. coli' AS excludes_unit
-FROM (SELECT string_split(nullif(nullif(pollutant_pairs, 'NA'), ''), '-') AS pieces FROM qc_failures)
+FROM (
+    SELECT string_split(nullif(nullif(pollutant_pairs, 'NA'), ''), '-') AS pieces FROM qc_failures
+)
 GROUP BY ALL
 """

@@ -33,8 +33,10 @@ WITH placed AS (
         if(coded, au[4:5], 'unknown') AS region_code, if(coded, au[4:11], 'unknown') AS basin_code
     FROM ({UNIT_STATUS})
 )
-SELECT CASE grouping(region_code, basin_code) WHEN 0 THEN 'BASIN' WHEN 1 THEN 'REGION' ELSE 'ALL' END
-        AS grain,
+SELECT
+    CASE grouping(region_code, basin_code)
+        WHEN 0 THEN 'BASIN' WHEN 1 THEN 'REGION' ELSE 'ALL'
+    END AS grain,
     region_code, basin_code, count(*) AS n_units, count(*) FILTER (status = 'FAIL') AS n_fail,
     count(*) FILTER (status = 'ATTAIN') AS n_attain,
     count(*) FILTER (status = 'NONE') AS n_unassessed,

@@ -87,7 +87,8 @@ def _measurements(dice: _Dice) -> list[dict]:
     for station in (*STATIONS, "unknown", None):
         month = dice.randint(1, 12)
         for year in dice.sample(range(2015, 2024), dice.randint(1, 8)):
-            start, length = date(year, dice.mostly(month, range(1, 13), 0.3), 1), dice.randint(9, 80)
+            start = date(year, dice.mostly(month, range(1, 13), 0.3), 1)
+            length = dice.randint(9, 80)
             days = dice.choices(range(length), k=dice.randint(1, 14))
             visits += [(station, start + timedelta(day)) for day in days]
 

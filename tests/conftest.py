@@ -8,9 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from swimmable.operators import components, group_fit, skew
 from tests.awkward import awkward_tables
 from tests.made_up import write_tables
+from tests.scale import as_if_huge
 
 
 @pytest.fixture(scope="session")
@@ -55,16 +55,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: nothing is broadcast and many keys are hot."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "PIECES_PER_TASK", 25)
-    monkeypatch.setattr(group_fit, "MAX_POINTS_IN_TASK", 40)
-    monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", 40)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with as_if_huge(spark):
+        yield
 
 
 @pytest.fixture(params=["in_one_piece", "at_scale"])

@@ -110,8 +110,8 @@ def test_late_and_repeated_deliveries_neither_overwrite_nor_count_twice(spark, t
     newest, rejected = delivery(1, 7, hour=5, result_text="50"), delivery(2, 7, result_text="<2")
     stream.feed(newest, rejected, delivery(3, 8, hour=5, change_kind="DELETE"))
     states = stream.feed(newest, rejected, delivery(4, 7, hour=1), delivery(5, 8, hour=1))
-    shown = states.select("measurement_id", "delivery_id", "is_deleted", "result_value", "n_changes")
-    assert_rows(shown, [(7, 1, False, 50.0, 2), (8, 3, True, None, 2)])
+    shown = ("measurement_id", "delivery_id", "is_deleted", "result_value", "n_changes")
+    assert_rows(states.select(*shown), [(7, 1, False, 50.0, 2), (8, 3, True, None, 2)])
     quarantined = stream.job.quarantined().select("delivery_id", "result_text", "status")
     assert_rows(quarantined, [(2, "<2", "CENSORED")])
 
