@@ -23,8 +23,15 @@ def quoted(text: str) -> str:
 
 
 def equals_any_case(name: str, text: str) -> Column:
-    """Whether a column is ``text`` in any letter case; the usual spelling skips case folding."""
-    return F.expr(f"{name} = {quoted(text)} OR lower({name}) = {quoted(text.lower())}")
+    """Whether a column is ``text`` in any letter case.
+
+    The test on the first letter reaches the scan, which can then skip whole blocks of other
+    values. Only the rare unusual spelling gets as far as the pattern.
+    """
+    initials = (quoted(text[:1].upper()), quoted(text[:1].lower()))
+    starts = " OR ".join(f"startswith({name}, {initial})" for initial in initials)
+    whole = quoted(rf"(?i{'' if text.isascii() else 'u'})\A\Q{text}\E\z")
+    return F.expr(f"({starts}) AND ({name} = {quoted(text)} OR {name} RLIKE {whole})")
 
 
 def strip_space(name: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -42,9 +43,20 @@ def _verdict(fails: str) -> str:
 
 
 def _first_match(limits: Sequence[Limit]) -> str:
-    cases = []
-    for limit in limits:
-        scope = {"season": limit.season, "site_type": limit.site_type, "orw": limit.orw}
-        tests = (f"{name} = {quoted(text)}" for name, text in scope.items() if text is not None)
-        cases.append(f"WHEN {' AND '.join(tests)} THEN {limit.value}D")
-    return f"CASE {' '.join(cases)} END"
+    """SQL that looks a row's limit up in a table of all combinations of the labels in ``limits``.
+
+    A chain of conditions would grow with the limits, until Spark's generated code for the scan
+    became too long for the JVM to compile. None stands for every label that no limit names.
+    """
+    choices, place = [], "0"
+    for name in ("season", "site_type", "orw"):
+        labels = sorted({getattr(limit, name) for limit in limits} - {None})
+        choices.append([None, *labels])
+        if labels:
+            position = f"array_position(array({', '.join(map(quoted, labels))}), {name})"
+            place = f"({place}) * {len(labels) + 1} + coalesce({position}, 0)"
+    table = (
+        next((f"{limit.value}D" for limit in limits if limit.covers(*combination)), "NULL")
+        for combination in itertools.product(*choices)
+    )
+    return f"get(array({', '.join(table)}), int({place}))"

@@ -49,9 +49,9 @@ class Limit:
     site_type: str | None = None
     orw: str | None = None
 
-    @property
-    def covers_any_water(self) -> bool:
-        return self.site_type is None and self.orw is None
+    def covers(self, season: str | None, site_type: str | None, orw: str | None) -> bool:
+        fits_water = self.site_type in (None, site_type) and self.orw in (None, orw)
+        return fits_water and self.season == season
 
 
 # The E. coli standard for single samples. The first matching entry applies.
@@ -117,9 +117,9 @@ class Rules:
             raise ValueError("window_days must not be negative")
         if not self.sample_limits:
             raise ValueError("sample_limits must hold at least one limit")
-        general = {limit.season for limit in self.geomean_limits if limit.covers_any_water}
-        if not general >= {PRIMARY, SECONDARY}:
-            raise ValueError("geomean_limits must cover every water in both seasons")
+        for season in (PRIMARY, SECONDARY):
+            if not any(limit.covers(season, None, None) for limit in self.geomean_limits):
+                raise ValueError(f"geomean_limits must cover every water in {season}")
 
     @property
     def previous_cycle_year(self) -> int:

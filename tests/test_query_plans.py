@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from swimmable import DEFAULT_RULES
+from swimmable import DEFAULT_RULES, Limit, Rules
 from swimmable.catalog import JOBS
 from swimmable.operators import deliveries
 from swimmable.operators.assessment import cycle_verdicts
@@ -14,6 +14,9 @@ from swimmable.sources.archive import MeasurementArchive
 from swimmable.sources.folders import Folder
 from swimmable.sources.tables import LAB_DELIVERIES, WHOLE_MEASUREMENTS, Monitoring
 
+# The JVM only interprets methods of more bytes than this.
+LONGEST_COMPILED_METHOD = 8_000
+
 
 @pytest.fixture
 def explain(capsys):
@@ -34,6 +37,7 @@ def test_both_methods_take_one_narrow_scan_and_two_shuffles(spark, small_dir, ex
     (scan,) = (step for step in steps(plan, "Scan") if "measurements" in step)
     assert "GreaterThanOrEqual(date_sampled,2018-04-01)" in scan
     assert "GreaterThanOrEqual(result_value,0.0)" in scan
+    assert "StringStartsWith(parameter_name,E)" in scan
     assert not re.search("remark|loaded_at|measurement_id", scan)
     assert len(steps(plan, "Exchange")) == 2
     assert len(steps(plan, "Sort")) == len(steps(plan, "Window")) == 1
@@ -48,6 +52,18 @@ def test_large_station_tables_are_not_broadcast(spark, small_dir, explain):
     assert len(carrying_results) == 1 and "salt" in carrying_results[0]
 
 
+def test_many_limits_do_not_make_the_scan_too_long_to_compile(spark, small_dir, capsys):
+    limits = [Limit(100 + kind, "PRIMARY", f"kind {kind}", "N") for kind in range(40)]
+    rules = Rules(sample_limits=(*limits, *DEFAULT_RULES.sample_limits))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        JOBS["threshold_sensitivity"](spark, small_dir, rules=rules).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_the_latest_delivery_is_chosen_before_the_shuffle_too(spark, small_dir, explain):
     plan = explain(deliveries.latest(LAB_DELIVERIES.read(spark, small_dir)))
     assert any("Partial" in step for step in steps(plan, "WindowGroupLimit"))
