@@ -24,7 +24,13 @@ from swimmable.sources.tables import SchemaError
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "rules" in arguments:
+        try:
+            arguments.rules = _rules(arguments)
+        except (OSError, TypeError, ValueError) as error:
+            parser.error(f"bad settings: {error}")
     spark = SparkSession.builder.appName(f"swimmable {arguments.command}").getOrCreate()
     try:
         result = arguments.run(spark, arguments)
@@ -120,15 +126,13 @@ def _rules(arguments: argparse.Namespace) -> Rules:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.command]
     settings = {name: getattr(arguments, name) for name in _settings(job)}
-    if "rules" in settings:
-        settings["rules"] = _rules(arguments)
     return job(spark, arguments.data_dir, **settings)
 
 
 def _run_watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that have landed in an inbox since its last run."""
     folder = Folder(spark, arguments.output_dir)
-    job = STREAMS[arguments.stream](folder, arguments.data_dir, _rules(arguments))
+    job = STREAMS[arguments.stream](folder, arguments.data_dir, arguments.rules)
     if not arguments.every:
         return job.catch_up(arguments.inbox, arguments.max_files_per_batch)
     writer = job.watch(arguments.inbox, arguments.max_files_per_batch)
@@ -139,5 +143,6 @@ def _run_watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _run_snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = tomllib.loads(arguments.options.read_text()) if arguments.options else {}
     database = Database(arguments.url, options, arguments.connections)
-    rules = _rules(arguments)
-    return snapshot_database(spark, database, output_dir=arguments.output_dir, rules=rules)
+    return snapshot_database(
+        spark, database, output_dir=arguments.output_dir, rules=arguments.rules
+    )

@@ -6,17 +6,16 @@ import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.labels import LAKE, OUTSTANDING
 from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import standard_site_type
-from swimmable.workspace import materialize
+from swimmable.workspace import cached, materialize
 
 TURBIDITY = "turbidity"
 TEMPERATURE = "water temperature"
@@ -98,23 +97,19 @@ def with_features(
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """A lightly regularized logistic regression of ``exceeded`` on ``FEATURES``."""
+    """A logistic regression on ``FEATURES`` that adds ``risk``, the chance of ``exceeded``."""
     examples = training.selectExpr(*FEATURES, "double(exceeded) AS label", "1D AS weight")
     # A faint prior for each outcome keeps the fit defined where history lacks one, or is empty.
     prior = training.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         *(f"0D AS {name}" for name in FEATURES), "double(id) AS label", "0.001D AS weight"
     )
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
-
-
-def score(model: PipelineModel, featured: DataFrame) -> DataFrame:
-    """Add ``risk``, the predicted chance of exceeding."""
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(featured).select(*featured.columns, risk.alias("risk"))
+    # With so few features, reweighted least squares needs far fewer passes than gradient methods.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", predictionCol="risk", regParam=1e-5, tol=1e-3
+    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    with cached(examples.unionByName(prior)) as rows:
+        return Pipeline(stages=[assembler, regression]).fit(rows)
 
 
 def evaluate(scored: DataFrame, training: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def exceedance_risk_model(
     folder = output_folder(spark, output_dir, "risk-model")
     model_path = (folder / "model").path
     risk.fit(training).write().overwrite().save(model_path)
-    scored = risk.score(PipelineModel.load(model_path), later)
+    scored = PipelineModel.load(model_path).transform(later)
     scored = (folder / "predictions").store(
         scored.select("station_id", "date_sampled", "turbidity", "exceeded", "risk")
     )

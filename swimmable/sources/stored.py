@@ -68,11 +68,17 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.versions = NumberedParts(folder, "version", f"{schema}, deleted boolean")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest. Version -1 is the empty table."""
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of a version, by default the latest. Version -1 is the empty table.
+
+        ``matching`` has some of the key columns, and selects the rows that agree with one of its
+        own. While it is small enough to broadcast, the rest of the table is not shuffled.
+        """
         version = self.versions.latest() if version is None else version
         snapshot = max(version - version % SNAPSHOT_EVERY, 0)
         rows = self.versions.read(range(snapshot, version + 1))
+        if matching is not None:
+            rows = null_safe_join(rows, matching.distinct(), matching.columns, "semi")
         if version > snapshot:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")

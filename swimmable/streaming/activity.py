@@ -72,8 +72,7 @@ class SamplingCampaigns(StreamJob):
             F.count("*").alias("n_sample"),
             F.lit(False).alias("stored"),
         )
-        stations = samples.select("station_id").distinct()
-        stored = self.table.read(version - 1).join(stations, "station_id", "semi")
+        stored = self.table.read(version - 1, matching=samples.select("station_id"))
         stretches = days.unionByName(stored.withColumn("stored", F.lit(True)))
         with cached(_join_stretches(stretches).where("changed")) as campaigns:
             absorbed = F.explode(F.array_remove("stored_starts", F.col("start_date")))

@@ -14,7 +14,7 @@ from swimmable.functions.verdicts import sample_limit
 from swimmable.labels import PAIRING, PRIMARY, SECONDARY
 from swimmable.operators import geometric_mean, individual_sample
 from swimmable.operators.geometric_mean import DAY_KEY
-from swimmable.operators.joins import lookup_join, null_safe_join
+from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import cycle_samples, standard_site_type
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.stored import KeyedTable
@@ -131,7 +131,7 @@ class LiveWindows(StreamJob):
         def update(version: int, batch: DataFrame) -> None:
             samples = cycle_samples(Monitoring(batch, sites, station_units), self.rules)
             with cached(geometric_mean.daily_totals(samples).drop("n_day")) as arrived:
-                stored = null_safe_join(self.table.read(version - 1), arrived, PAIRING, "semi")
+                stored = self.table.read(version - 1, matching=arrived.select(*PAIRING))
                 self.table.upsert(version, self._revised_windows(stored, arrived))
 
         return once_per_batch(arriving, self.table, update)

@@ -36,18 +36,19 @@ class DeliveryUpserts(StreamJob):
 
     def process(self, arriving: DataFrame) -> DataStreamWriter:
         sites = self.static(SITES)
-        receipts = NumberedParts(self.folder / "receipts", "batch", "delivery_id bigint")
+        receipts = KeyedTable(self.folder / "receipts", "delivery_id bigint", ["delivery_id"])
         sound = F.col("status") == deliveries.OK
 
         def update(version: int, batch: DataFrame) -> None:
-            seen = receipts.read(range(version))
+            seen = receipts.read(version - 1, matching=batch.select("delivery_id"))
             unseen = deliveries.collapse_copies(batch).join(seen, "delivery_id", "anti")
             with cached(deliveries.validate(unseen, sites)) as checked:
                 rejected = checked.where(~sound).select(*LAB_DELIVERIES.columns, "status")
                 self._quarantine().write(version, rejected)
-                receipts.write(version, checked.select("delivery_id"))
-                states = _next_states(self.table.read(version - 1), checked.where(sound))
-                self.table.upsert(version, states)
+                receipts.upsert(version, checked.select("delivery_id"))
+                accepted = checked.where(sound)
+                stored = self.table.read(version - 1, matching=accepted.select("measurement_id"))
+                self.table.upsert(version, _next_states(stored, accepted))
 
         return once_per_batch(arriving, self.table, update)
 
@@ -65,7 +66,7 @@ class DeliveryUpserts(StreamJob):
 
 
 def _next_states(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The new state of each measurement that the accepted deliveries concern."""
+    """The state of each measurement after its stored state has met the accepted deliveries."""
     is_deleted = F.col("change_kind") == deliveries.DELETE
     offered = accepted.select(
         "measurement_id",
@@ -75,10 +76,9 @@ def _next_states(stored: DataFrame, accepted: DataFrame) -> DataFrame:
         is_deleted.alias("is_deleted"),
         F.lit(1).alias("n_changes"),
     )
-    concerned = stored.join(accepted.select("measurement_id").distinct(), "measurement_id", "semi")
     newest = F.max(F.struct("sent_at", "delivery_id", "is_deleted", *_VALUES))
     return (
-        offered.unionByName(concerned)
+        offered.unionByName(stored)
         .groupBy("measurement_id")
         .agg(newest.alias("newest"), F.sum("n_changes").alias("n_changes"))
         .select("measurement_id", "newest.*", "n_changes")

@@ -60,3 +60,9 @@ def test_a_wrong_schema_is_reported_without_a_traceback(spark, data_dir, capsys)
     sites.write.mode("overwrite").parquet(f"{data_dir}/sites.parquet")
     assert main(["unit_status", data_dir]) == 1
     assert "sites: station_id is int, not string" in capsys.readouterr().err
+
+
+def test_bad_settings_are_refused_before_any_work(data_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["assess_cycle", data_dir, "--period", "2023-01-01", "2020-01-01"])
+    assert "bad settings: the period ends" in capsys.readouterr().err

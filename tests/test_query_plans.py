@@ -12,6 +12,7 @@ from swimmable.operators import deliveries
 from swimmable.operators.assessment import cycle_verdicts
 from swimmable.sources.archive import MeasurementArchive
 from swimmable.sources.folders import Folder
+from swimmable.sources.stored import KeyedTable
 from swimmable.sources.tables import LAB_DELIVERIES, WHOLE_MEASUREMENTS, Monitoring
 
 # The JVM only interprets methods of more bytes than this.
@@ -69,6 +70,14 @@ def test_the_latest_delivery_is_chosen_before_the_shuffle_too(spark, small_dir,
     assert any("Partial" in step for step in steps(plan, "WindowGroupLimit"))
 
 
+def test_a_few_keys_are_picked_from_a_keyed_table_before_it_is_shuffled(spark, tmp_path, explain):
+    table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
+    for version in range(2):
+        table.upsert(version, spark.range(100))
+    tree = explain(table.read(1, matching=spark.range(3))).split("\n\n")[0]
+    assert tree.index("Window") < tree.index("Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+
+
 def test_a_cycle_opens_only_its_own_folders_of_the_archive(spark, small_dir, tmp_path, explain):
     archive = MeasurementArchive(Folder(spark, str(tmp_path / "archive")))
     archive.load_all(WHOLE_MEASUREMENTS.read(spark, small_dir))
