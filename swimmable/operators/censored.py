@@ -1,8 +1,8 @@
 """Log-normal maximum likelihood for results of which some are known only by a bound.
 
-With the logarithms standardized to x, the model is written as z = precision * x - location
-(Olsen, 1978). In those two parameters the log-likelihood is concave, so Newton's method with
-step halving reaches its one maximum.
+The log-likelihood is concave in mean / deviation and 1 / deviation (Olsen, 1978), so Newton's
+method with step halving reaches its one maximum. Each step is worked out on logarithms that are
+standardized by the current estimate, which keeps it accurate however close together they lie.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from swimmable.operators.group_fit import Iteration, fit_groups
 MIN_VALUES = 8
 MIN_DISTINCT_EXACT = 3
 
-_TOLERANCE = 1e-11
-_LOG_SQRT_TAU = 0.5 * math.log(math.tau)
+# The search ends at steps of this many deviations, or at steps that are lost in rounding.
+_TOLERANCE = 1e-10
+_ROUNDING = 1e-14
 
 # Below this z the normal distribution function underflows, and its asymptotic series takes over.
 _FAR_TAIL = -30.0
@@ -37,87 +38,85 @@ def estimate(results: DataFrame) -> DataFrame:
         "n_below": F.expr("sum(if(side < 0, weight, 0))"),
         "n_above": F.expr("sum(if(side > 0, weight, 0))"),
         "n_distinct_exact": F.expr("count_if(side = 0)"),
-        "centre": F.expr("sum(weight * ln(value)) / sum(weight)"),
-        "scale": F.expr("stddev_pop(ln(value))"),
+        "log_mean": F.expr("sum(weight * ln(value)) / sum(weight)"),
+        "log_sd": F.expr("stddev_pop(ln(value))"),
         "best_fit": F.lit(-np.inf),
-        "location": F.lit(0.0),
-        "precision": F.lit(1.0),
-        "location_step": F.lit(0.0),
-        "precision_step": F.lit(0.0),
+        "slide": F.lit(0.0),
+        "stretch": F.lit(0.0),
     }
     enough = (F.col("n_values") >= MIN_VALUES) & (F.col("n_distinct_exact") >= MIN_DISTINCT_EXACT)
     return fit_groups(points, "station_id", start, enough, _NEWTON).selectExpr(
-        "station_id",
-        "n_values",
-        "n_below",
-        "n_above",
-        "exp(centre + scale * location / precision) AS geomean",
-        "scale / precision AS log_sd",
+        "station_id", "n_values", "n_below", "n_above", "exp(log_mean) AS geomean", "log_sd"
     )
 
 
-def _log_normal_cdf(z: np.ndarray) -> np.ndarray:
+def _trial(state: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
+    """The mean and deviation under which each standardized z becomes (1 + stretch) * z - slide."""
+    log_sd = state.log_sd / (1 + state.stretch)
+    return state.log_mean + state.slide * log_sd, log_sd
+
+
+def _normal_tail(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log of the standard normal chance of lying below z, and the density over that chance."""
     near, far = np.maximum(z, _FAR_TAIL), np.minimum(z, _FAR_TAIL)
-    direct = np.log(0.5 * np.vectorize(math.erfc, otypes=[float])(-near / math.sqrt(2)))
-    series = np.polyval([105, -15, 3, -1, 1], far**-2)
-    return np.where(z > _FAR_TAIL, direct, np.log(series / -far) - far**2 / 2 - _LOG_SQRT_TAU)
+    chance = np.vectorize(math.erfc, otypes=[float])(-near / math.sqrt(2)) / 2
+    log_density = -(z**2 + math.log(math.tau)) / 2
+    far_hazard = -far / np.polyval([105, -15, 3, -1, 1], far**-2)
+    return (
+        np.where(z > _FAR_TAIL, np.log(chance), log_density - np.log(far_hazard)),
+        np.where(z > _FAR_TAIL, np.exp(log_density) / chance, far_hazard),
+    )
 
 
 def _measure(points: pd.DataFrame) -> pd.DataFrame:
-    """Each point's log-likelihood at the trial parameters, with its slope and curvature in z."""
-    x = (np.log(points.value) - points.centre) / points.scale
-    precision = points.precision + points.precision_step
-    z = precision * x - (points.location + points.location_step)
-    log_density = -(z**2) / 2 - _LOG_SQRT_TAU
-
+    """Each point's log-likelihood under the trial estimate, with its slope and curvature in z."""
+    log_mean, log_sd = _trial(points)
+    z = (np.log(points.value) - log_mean) / log_sd
     inward = -points.side * z
-    log_chance = _log_normal_cdf(inward.to_numpy())
-    hazard = np.exp(log_density - log_chance)
+    log_chance, hazard = _normal_tail(inward.to_numpy())
 
     exact = points.side == 0
-    fit = np.where(exact, log_density + np.log(precision), log_chance) * points.weight
+    fit = np.where(exact, -(z**2) / 2 - np.log(log_sd), log_chance) * points.weight
     slope = np.where(exact, -z, -points.side * hazard) * points.weight
     bend = np.where(exact, 1.0, np.clip(hazard * (hazard + inward), 0, 1)) * points.weight
     return pd.DataFrame(
         {
             "fit": fit,
             "slope": slope,
-            "slope_x": slope * x,
+            "slope_z": slope * z,
             "bend": bend,
-            "bend_x": bend * x,
-            "bend_xx": bend * x**2,
+            "bend_z": bend * z,
+            "bend_zz": bend * z**2,
         }
     )
 
 
 def _climb(stations: pd.DataFrame) -> pd.DataFrame:
     """Accept each trial that fits no worse and take a new Newton step; halve the others' step."""
-    location = stations.location + stations.location_step
-    precision = stations.precision + stations.precision_step
     n_exact = stations.n_values - stations.n_below - stations.n_above
-
-    pull = stations.slope_x + n_exact / precision
-    stiffness = stations.bend_xx + n_exact / precision**2
-    determinant = stations.bend * stiffness - stations.bend_x**2
-    location_step = (stations.bend_x * pull - stiffness * stations.slope) / determinant
-    precision_step = (stations.bend * pull - stations.bend_x * stations.slope) / determinant
-    # No step may take away more than half of the precision, which must stay positive.
-    shorten = np.maximum(1, -2 * precision_step / precision)
-
-    better = stations.fit >= stations.best_fit - _TOLERANCE * stations.fit.abs()
+    pull, stiffness = stations.slope_z + n_exact, stations.bend_zz + n_exact
+    determinant = stations.bend * stiffness - stations.bend_z**2
+    slide = (stations.bend_z * pull - stiffness * stations.slope) / determinant
+    stretch = (stations.bend * pull - stations.bend_z * stations.slope) / determinant
+    # No step may more than double the deviation, which thereby stays positive.
+    shorten = np.maximum(1, -2 * stretch)
+
+    log_mean, log_sd = _trial(stations)
+    better = stations.fit >= stations.best_fit - _ROUNDING * stations.fit.abs()
     moved = stations.assign(
         best_fit=stations.fit.where(better, stations.best_fit),
-        location=location.where(better, stations.location),
-        precision=precision.where(better, stations.precision),
-        location_step=(location_step / shorten).where(better, stations.location_step / 2),
-        precision_step=(precision_step / shorten).where(better, stations.precision_step / 2),
+        log_mean=log_mean.where(better, stations.log_mean),
+        log_sd=log_sd.where(better, stations.log_sd),
+        slide=(slide / shorten).where(better, stations.slide / 2),
+        stretch=(stretch / shorten).where(better, stations.stretch / 2),
     )
-    stride = np.hypot(moved.location_step, moved.precision_step)
-    return moved.assign(done=~stride.between(_TOLERANCE * moved.precision, np.inf, "neither"))
+    negligible = _TOLERANCE + _ROUNDING * moved.log_mean.abs() / moved.log_sd
+    stride = np.hypot(moved.slide, moved.stretch)
+    return moved.assign(done=~stride.between(negligible, np.inf, "neither"))
 
 
 _NEWTON = Iteration(
     _measure,
-    dict.fromkeys(["fit", "slope", "slope_x", "bend", "bend_x", "bend_xx"], "sum"),
+    dict.fromkeys(["fit", "slope", "slope_z", "bend", "bend_z", "bend_zz"], "sum"),
     _climb,
 )

@@ -21,6 +21,8 @@ from swimmable.plans.inputs_sql import POSITIVE_RESULT, SAMPLES, USABLE_E_COLI
 from tests.compare import assert_rows, sql_rows
 from tests.made_up import delivery, frame, write_tables
 
+RESULT_SCHEMA = "station_id string, value double, side int"
+
 
 def by_first(rows) -> dict:
     groups = defaultdict(list)
@@ -101,12 +103,20 @@ def test_censored_estimates_maximize_the_likelihood(spark):
     }
     unfit = {"too few": three + [(2.0, -1)] * 4, "too alike": three[:2] * 4 + [(2.0, -1)]}
     rows = [(name, *result) for name, results in (stations | unfit).items() for result in results]
-    estimates = censored.estimate(frame(spark, "station_id string, value double, side int", rows))
+    estimates = censored.estimate(frame(spark, RESULT_SCHEMA, rows))
     expected = [(name, *impute_by_hand(results)) for name, results in stations.items()]
     assert expected[0][4] == pytest.approx(statistics.geometric_mean(drawn[:8]))
     assert_rows(estimates, expected, tolerance=1e-7)
 
 
+def test_a_censored_estimate_settles_on_nearly_equal_results(spark):
+    exact = [1e6 + 0.001, 1e6 + 0.002, 1e6 + 0.004]
+    rows = [("S1", value, 0) for value in exact] + [("S1", 2.0, 1)] * 5
+    (row,) = censored.estimate(frame(spark, RESULT_SCHEMA, rows)).collect()
+    assert row.geomean == pytest.approx(statistics.geometric_mean(exact), rel=1e-12)
+    assert row.log_sd / statistics.pstdev(map(math.log, exact)) == pytest.approx(1, rel=1e-3)
+
+
 def test_censored_means_use_each_measurements_latest_delivery(spark, tmp_path):
     texts = ["10", " 20.5 ", "30", "40", "50", "<10", " <2", ">99", "0", "<0", "< 5", "1e2", None]
     rows = [delivery(number, number, result_text=text) for number, text in enumerate(texts)]
