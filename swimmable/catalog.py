@@ -42,8 +42,21 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = _jobs_in(
-    *(cycle, exceedance, geomean, legacy, review, audit, deliveries, archive),
-    *(status, seasons, quality, analysis, assessment, activity, change_feed),
+    cycle,
+    exceedance,
+    geomean,
+    legacy,
+    review,
+    audit,
+    deliveries,
+    archive,
+    status,
+    seasons,
+    quality,
+    analysis,
+    assessment,
+    activity,
+    change_feed,
 )
 
 STREAMS: dict[str, type[StreamJob]] = {

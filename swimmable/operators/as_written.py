@@ -57,20 +57,15 @@ def rates(extracted: DataFrame, rules: Rules) -> DataFrame:
 def means(extracted: DataFrame, rules: Rules) -> DataFrame:
     """The geometric-mean results of each pairing that has a sample with a full window."""
     samples = _with_season(extracted.where(in_scope(OLD_LAKE)), rules)
-    value = F.col("result_value")
-    samples = samples.withColumns(
-        {**log_terms(), "n_infinite": F.when(value == _INFINITY, 1).otherwise(0)}
-    )
-    days = rolling.with_network_counts(materialize(_dense_days(samples, rules)), rules)
-    pairings = materialize(
-        days.groupBy(*PAIRING).agg(
-            F.sum("n_dense").alias("n_dense"),
-            F.expr("bool_or(n_dense > 0 AND n_so_far >= n_all)").alias("long_enough"),
-        )
-    )
+    n_infinite = F.when(F.col("result_value") == _INFINITY, 1).otherwise(0)
+    samples = samples.withColumns({**log_terms(), "n_infinite": n_infinite})
+    dense_days = materialize(_dense_days(samples, rules))
+    pairings = dense_days.groupBy(*PAIRING).agg(*sums("n_dense"))
+    days = rolling.with_network_counts(dense_days, rules)
 
     # In a large network few pairings have as many samples as the width. Only they need ranking.
-    long_enough = pairings.where("long_enough").select(*PAIRING)
+    reaching = days.where("n_dense > 0 AND n_so_far >= n_all")
+    long_enough = materialize(reaching.select(*PAIRING).distinct())
     sequenced = rolling.sequence(
         lookup_join(samples, long_enough, PAIRING, "semi", spread_by=["measurement_id"]),
         null_safe_join(days, long_enough, PAIRING, "semi"),

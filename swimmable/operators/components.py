@@ -25,10 +25,8 @@ def linked_units(station_units: DataFrame) -> DataFrame:
     links = ties.where("au != first_au").selectExpr("first_au AS node", "au AS neighbour")
 
     units = ties.groupBy("au").agg(F.expr("count_if(au = first_au)").alias("n_own_stations"))
-    labelled = materialize(
-        units.join(connected_components(links).withColumnRenamed("node", "au"), "au", "left")
-        .withColumn("component", F.coalesce("component", "au"))
-    )
+    labelled = units.join(connected_components(links).toDF("au", "component"), "au", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "au")))
     groups = labelled.groupBy("component").agg(
         F.min("au").alias("group_au"),
         F.count("*").alias("n_units"),
@@ -42,15 +40,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the (node, neighbour) links with one node of its ``component``.
 
     In each pass every task merges the links it holds into clusters. The clusters that share a
-    node are the links of the next pass. Links that meet at a node are sent to the same task where
-    that node has the lower hash, so even a bare chain shrinks by a third or more per pass.
+    node are the links of the next pass. The first pass shares the links out by name, since the
+    reaches of a river are named alike. Later ones send each link to its end with the lower hash,
+    so that any chain, however named, shrinks by about a third per pass.
     """
     levels = []
     min_tasks = links.sparkSession.sparkContext.defaultParallelism
     links = materialize(links.distinct())
     while n_links := links.count():
         n_tasks = max(math.ceil(n_links / MAX_LINKS_PER_TASK), 1 if levels else min_tasks)
-        ends = [F.xxhash64(end, F.lit(len(levels))) for end in ("node", "neighbour")]
+        ends = [F.xxhash64(end, F.lit(len(levels))) if levels else end for end in links.columns]
         shared_out = links.repartitionByRange(n_tasks, F.least(*ends), F.greatest(*ends))
         clusters = materialize(shared_out.mapInPandas(_merge, "node string, cluster string"))
         level = clusters.groupBy("node").agg(F.min("cluster").alias("component"))

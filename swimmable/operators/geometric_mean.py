@@ -121,14 +121,17 @@ def worst_window_samples(samples: DataFrame, rules: Rules) -> DataFrame:
         {
             "place": F.row_number().over(pairing.orderBy(highest, "collection_date")),
             "fails": F.bool_or(F.col("assessment") == FAIL).over(pairing),
+            "size": F.sum("n_day").over(pairing),
         }
     )
-    worst = ranked.where("fails AND place = 1").select(
-        *PAIRING, F.col("collection_date").alias("window_end"), "geomean"
+    worst = materialize(
+        ranked.where("place = 1").selectExpr(
+            *PAIRING, "collection_date AS window_end", "geomean", "fails", "size"
+        )
     )
     matched = lookup_join(
-        samples.where(in_scope()), materialize(worst), PAIRING, spread_by=["measurement_id"]
-    )
+        samples.where(in_scope()), worst, PAIRING, spread_by=["measurement_id"], n_facts="size"
+    ).where("fails")
     measurement = [*PAIRING, "measurement_id", "site_id", "collection_date", "result_value"]
     return (
         matched.where(F.datediff("window_end", "collection_date").between(0, rules.window_days))

@@ -70,8 +70,8 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. The deal is a hash of the ``spread_by`` columns,
     which should vary within a key, so a task that is run again sends every row the same way.
-    ``how`` is inner, left, semi or anti. Where the lookup has a row for every key of the facts
-    and counts them in a column, naming it as ``n_facts`` saves the probe for hot keys.
+    ``how`` is inner, left, semi or anti. Where the lookup has one row for every common key and
+    counts that key's facts in a column, naming it as ``n_facts`` saves the probe for hot keys.
     """
     if facts.isStreaming:
         n_salts = F.lit(STREAM_SALTS)

@@ -11,6 +11,7 @@ from swimmable.functions.results import holds_for_all, is_analyte, is_finite, is
 from swimmable.functions.seasons import in_period, instance_of, season_of, watershed_season
 from swimmable.labels import LAKE, OUTSTANDING, STREAM
 from swimmable.operators.individual_sample import INSTANCE_KEY
+from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import standard_site_type
 from swimmable.operators.skew import find_hot_keys
 from swimmable.operators.windows import with_group_totals
@@ -92,8 +93,12 @@ def station_audit(monitoring: Monitoring) -> DataFrame:
 
 def unit_attributes(sites: DataFrame, station_units: DataFrame, rules: Rules) -> DataFrame:
     """Whether all stations of each unit agree on the attributes that select its limit."""
-    kinds = sites.groupBy("station_id", standard_site_type("station_type").alias("site_type"))
-    joined = station_units.join(kinds.agg(F.count("*").alias("n_rows")), "station_id")
+    kinds = (
+        sites.dropna(subset="station_id")
+        .groupBy("station_id", standard_site_type("station_type").alias("site_type"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    joined = lookup_join(station_units, kinds, ["station_id"], spread_by=["au", "ws_sqmi"])
     small = F.nanvl("ws_sqmi", F.lit(None)) < rules.small_watershed_sqmi
     return joined.groupBy("au").agg(
         F.sum("n_rows").alias("n_rows"),

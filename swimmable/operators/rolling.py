@@ -33,7 +33,12 @@ from swimmable.workspace import materialize
 
 DETAIL_COLUMNS = (
     *SAMPLE_COLUMNS,
-    *("month_num", "month_day", "season", "pairing", "lag_days", "roll_geo"),
+    "month_num",
+    "month_day",
+    "season",
+    "pairing",
+    "lag_days",
+    "roll_geo",
 )
 
 

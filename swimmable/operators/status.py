@@ -1,9 +1,7 @@
-"""From the verdicts of pairings to the standing of units, basins and the list of failing waters."""
+"""From the verdicts of pairings to the standing of units and basins."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +16,8 @@ from swimmable.labels import (
     PAIRING,
     PRIMARY,
     SECONDARY,
-    VERDICT_KEY,
 )
 from swimmable.operators import assessment, individual_sample
-from swimmable.operators.joins import null_safe_join
 from swimmable.rules import Rules
 
 UNKNOWN_BASIN = "unknown"
@@ -84,7 +80,8 @@ def basin_rollup(verdicts: DataFrame, station_units: DataFrame) -> DataFrame:
         )
     )
     return counts.where("n_units > 0 OR grain = 'ALL'").selectExpr(
-        *("grain", *codes, "n_units", "n_fail", "n_attain", "n_unassessed"),
+        "grain",
+        "* EXCEPT (grain)",
         "try_divide(n_fail, n_fail + n_attain) AS fail_share",
     )
 
@@ -114,100 +111,3 @@ def data_gaps(samples: DataFrame, station_units: DataFrame, rules: Rules) -> Dat
         .fillna(0)
         .select("au", "season", "n_sample", "best_count", reason.alias("reason"))
     )
-
-
-def rate_changes(rates: DataFrame, previous_year: int, current_year: int) -> DataFrame:
-    """Each pairing's individual-sample result in two cycles side by side, and how it moved."""
-    sides = []
-    for side, year in (("previous", previous_year), ("current", current_year)):
-        of_side = F.col("cycle_year") == year
-        sides.append(F.max(F.when(of_side, F.col("exceed_rate"))).alias(f"{side}_rate"))
-        sides.append(F.max(F.when(of_side, F.col("assessment"))).alias(f"{side}_assessment"))
-    previous, current = F.col("previous_assessment"), F.col("current_assessment")
-    outcome = (
-        F.when(previous.isNull(), "NEW")
-        .when(current.isNull(), "LAPSED")
-        .when(previous == current, "SAME")
-        .when(current == FAIL, "DEGRADED")
-        .otherwise("IMPROVED")
-    )
-    decided = rates.where(F.col("assessment").isin(ATTAIN, FAIL))
-    return decided.groupBy(*PAIRING).agg(*sides).withColumn("outcome", outcome)
-
-
-def verdict_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Two sets of verdicts side by side, each pair marked ADDED, REMOVED, CHANGED or SAME."""
-    paired = null_safe_join(
-        old.select(*VERDICT_KEY, F.col("assessment").alias("old_assessment")),
-        new.select(*VERDICT_KEY, F.col("assessment").alias("new_assessment")),
-        VERDICT_KEY,
-        "full",
-    )
-    outcome = (
-        F.when(F.isnull("old_assessment"), "ADDED")
-        .when(F.isnull("new_assessment"), "REMOVED")
-        .when(F.col("old_assessment") != F.col("new_assessment"), "CHANGED")
-        .otherwise("SAME")
-    )
-    return paired.withColumn("outcome", outcome)
-
-
-def late_changes(samples: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
-    """The verdicts from the samples loaded before ``cutoff`` beside those from all samples."""
-    on_time = f"loaded_at < TIMESTAMP_NTZ '{cutoff}'"
-    views = F.explode(F.expr(f"if({on_time}, array('cutoff', 'final'), array('final'))"))
-    verdicts = assessment.verdicts(samples.withColumn("view", views), rules, by=["view"])
-    paired = verdicts.groupBy(*VERDICT_KEY).agg(
-        F.expr("max(assessment) FILTER (WHERE view = 'cutoff')").alias("cutoff_assessment"),
-        F.expr("max(assessment) FILTER (WHERE view = 'final')").alias("final_assessment"),
-    )
-    return paired.withColumn("differs", F.expr("NOT cutoff_assessment <=> final_assessment"))
-
-
-def open_register(prior_listings: DataFrame) -> DataFrame:
-    """A hand-kept list as a register: one row per unit, before any cycle has been applied."""
-    units = prior_listings.dropna(subset="au").groupBy("au")
-    return units.agg(F.min("first_listed").alias("first_listed")).selectExpr(
-        "au",
-        "'CARRIED' AS status",
-        "first_listed",
-        "0L AS n_fail",
-        "0L AS n_attain",
-        "cast(NULL AS int) AS added_in",
-    )
-
-
-def updated_register(register: DataFrame, verdicts: DataFrame, cycle_year: int) -> DataFrame:
-    """The register after a cycle. No listed unit is dropped; taking one off is a human decision.
-
-    ``added_in`` is the cycle that put a unit on the register. Units that this very cycle added
-    do not count as listed before, so applying the cycle again gives the same register.
-    """
-    listed = register.where(~F.col("added_in").eqNullSafe(cycle_year)).selectExpr(
-        "au", "first_listed", "added_in", "true AS listed"
-    )
-    verdict = F.col("assessment")
-    results = (
-        verdicts.dropna(subset="au")
-        .groupBy("au")
-        .agg(
-            F.count_if(verdict == FAIL).alias("n_fail"),
-            F.count_if(verdict == ATTAIN).alias("n_attain"),
-        )
-    )
-    units = listed.join(results, "au", "full").fillna(0, ["n_fail", "n_attain"])
-    is_new, fails = F.isnull("listed"), F.col("n_fail") > 0
-    status = (
-        F.when(is_new, "NEW")
-        .when(fails, "RETAINED")
-        .when(F.col("n_attain") > 0, "DELIST_CANDIDATE")
-        .otherwise("CARRIED")
-    )
-    return units.where(fails | ~is_new).select(
-        "au",
-        status.alias("status"),
-        F.when(is_new, cycle_year).otherwise(F.col("first_listed")).alias("first_listed"),
-        "n_fail",
-        "n_attain",
-        F.when(is_new, cycle_year).otherwise(F.col("added_in")).alias("added_in"),
-    )

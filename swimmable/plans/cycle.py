@@ -43,7 +43,7 @@ def assess_cycle(
         monitoring = replace(monitoring, sites=sites)
     if exclude_qc_failures:
         failures = QC_FAILURES.read(spark, data_dir)
-        units = materialize(exclude_failed_units(monitoring.station_units, failures, rules))
+        units = exclude_failed_units(monitoring.station_units, failures, rules)
         monitoring = replace(monitoring, station_units=units)
     results = assessment.results(samples.cycle_samples(monitoring, rules), rules)
     return publish(results, output_folder(spark, output_dir, "cycle"))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from swimmable.labels import VERDICT_KEY
 from swimmable.operators import deliveries
 from swimmable.operators.assessment import cycle_verdicts
+from swimmable.operators.changes import verdict_changes
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.samples import ties_of_units
-from swimmable.operators.status import verdict_changes
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA
 from swimmable.sources.stored import KeyedTable, NumberedParts

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swimmable.operators import individual_sample, status
+from swimmable.operators import changes, individual_sample, status
 from swimmable.operators.assessment import cycle_verdicts, in_each_cycle, spanning
+from swimmable.operators.register import REGISTER_SCHEMA, open_register, updated_register
 from swimmable.operators.samples import cycle_samples
 from swimmable.plans.inputs import read_samples
 from swimmable.rules import DEFAULT_RULES, Period, Rules
@@ -16,10 +17,6 @@ from swimmable.sources.stored import KeyedTable
 from swimmable.sources.tables import DATED_PRIOR_LISTINGS, LOADED_MEASUREMENTS, Monitoring
 from swimmable.workspace import materialize, output_folder
 
-REGISTER_SCHEMA = (
-    "au string, status string, first_listed int, n_fail bigint, n_attain bigint, added_in int"
-)
-
 
 def unit_status(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every known unit one overall status, and show where the two methods disagree."""
@@ -71,9 +68,9 @@ def update_listing_register(
     folder = output_folder(spark, output_dir, "register")
     register = KeyedTable(folder / "register", REGISTER_SCHEMA, ["au"])
     if not register.versions.is_finished(0):
-        register.upsert(0, status.open_register(DATED_PRIOR_LISTINGS.read(spark, data_dir)))
+        register.upsert(0, open_register(DATED_PRIOR_LISTINGS.read(spark, data_dir)))
     verdicts = cycle_verdicts(Monitoring.read(spark, data_dir), rules)
-    updated = status.updated_register(register.read(), verdicts, rules.cycle_year)
+    updated = updated_register(register.read(), verdicts, rules.cycle_year)
     register.update_to(materialize(updated))
     return register.read().drop("added_in")
 
@@ -87,7 +84,7 @@ def cycle_verdict_changes(
     rules = spanning(rules, periods)
     samples = in_each_cycle(read_samples(spark, data_dir, rules), periods)
     rates = individual_sample.assess(samples, rules, by=["cycle_year"])
-    return status.rate_changes(rates, previous, current)
+    return changes.rate_changes(rates, previous, current)
 
 
 def late_data_verdict_changes(
@@ -99,4 +96,4 @@ def late_data_verdict_changes(
 ) -> DataFrame:
     """Show which verdicts changed through results loaded on or after the cycle's cut-off date."""
     samples = cycle_samples(Monitoring.read(spark, data_dir, LOADED_MEASUREMENTS), rules)
-    return status.late_changes(samples, cutoff, rules)
+    return changes.late_changes(samples, cutoff, rules)
