@@ -52,7 +52,10 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, description: str, run: Job) -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=layout
+        )
         command.add_argument("--save", metavar="DIR", help=f"store the result in DIR/{name}")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         command.set_defaults(run=run)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -44,12 +43,12 @@ class StreamJob(ABC):
         """The result of all rows processed so far."""
 
     def watch(self, inbox: str, max_files_per_batch: int | None = None) -> DataStreamWriter:
-        """The job on ``inbox``, ready to be given a trigger and started."""
+        """The job on ``inbox`` and its subfolders, ready to be given a trigger and started."""
         reader = self.folder.spark.readStream.schema(self.source.schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # By default Spark skips files that are a week older than the newest one it has seen.
-        arriving = reader.option("maxFileAge", "36500d").parquet(inbox)
+        arriving = reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(inbox)
         checkpoint = self.folder / "checkpoint"
         return self.process(arriving).option("checkpointLocation", checkpoint.path)
 
@@ -67,10 +66,13 @@ class StreamJob(ABC):
         if self.folder.has("inbox"):
             raise ValueError(f"{self.folder.path} has been replayed into; its rows would repeat")
         history, inbox = self.static(self.source), self.folder / "inbox"
+        batched = history.withColumn("batch", _batch_of(history, self.arrival_order, n_batches))
+        batched.write.partitionBy("batch").parquet((self.folder / "waiting").path)
         inbox.create()
         writer = self.watch(inbox.path)
-        for batch in _in_order_of_arrival(history, self.arrival_order, n_batches):
-            history.where(batch).write.mode("append").parquet(inbox.path)
+        for batch in range(n_batches):
+            if self.folder.has(f"waiting/batch={batch}"):
+                self.folder.rename(f"waiting/batch={batch}", f"inbox/batch-{batch}")
             _drain(writer)
         return self.results()
 
@@ -101,11 +103,10 @@ def _drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _in_order_of_arrival(history: DataFrame, order: str, n_batches: int) -> list[Column]:
-    """Conditions that split all of ``history`` into consecutive batches of about equal size."""
+def _batch_of(history: DataFrame, order: str, n_batches: int) -> Column:
+    """Each row's number among consecutive batches of ``order`` that are about equally large."""
     arrival, kind = F.col(order), history.schema[order].dataType
-    shares = [step / n_batches for step in range(n_batches)]
+    shares = [step / n_batches for step in range(1, n_batches + 1)]
     quantiles = history.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>"))
-    cuts = [F.lit(text).cast(kind) for text in (quantiles.first()[0] or [])[1:]]
-    reached = [F.lit(True), *(arrival >= cut for cut in cuts), F.lit(False)]
-    return [this & ~following for this, following in pairwise(reached)]
+    cuts = [F.lit(text).cast(kind) for text in (quantiles.first()[0] or [])[:-1]]
+    return sum(((arrival >= cut).cast("int") for cut in cuts), F.lit(0))
