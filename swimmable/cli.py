@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 import tomllib
 from collections.abc import Sequence
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             arguments.rules = _rules(arguments)
         except (OSError, TypeError, ValueError) as error:
             parser.error(f"bad settings: {error}")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"swimmable {arguments.command}").getOrCreate()
     try:
         result = arguments.run(spark, arguments)

@@ -5,6 +5,7 @@ What is found here only decides how rows are spread over tasks. Results never de
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A key is hot once it is larger than one piece, a quarter of an average task. It is split finer
 # still, because hashing may send several of its parts to the same task.
 PIECES_PER_TASK = 4
@@ -66,4 +69,5 @@ def hot_keys_by_count(counts: DataFrame, columns: Sequence[str], size: str) -> H
     if not hot:
         return HotKeys(tuple(columns))
     n_salts = SALTS_PER_PIECE * math.ceil(pieces * hot[0].size / total)
+    log.info("%d hot values of %s will be split", len(hot), ", ".join(columns))
     return HotKeys(tuple(columns), tuple(row.key for row in hot), n_salts)

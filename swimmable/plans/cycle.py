@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -19,6 +20,8 @@ from swimmable.sources.stored import NumberedParts
 from swimmable.sources.tables import QC_FAILURES, SITE_TYPE_ALIASES, SITES, Monitoring
 from swimmable.workspace import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 
 def assess_cycle(
     spark: SparkSession,
@@ -93,6 +96,7 @@ def backfill_cycles(
     folder = output_folder(spark, output_dir, "backfill")
     stored = NumberedParts(folder / "cycles", "cycle_year", VERDICT_SCHEMA)
     pending = {year: Period.of_cycle(year) for year in cycle_years if not stored.is_finished(year)}
+    log.info("of the cycles %s, %s are still to be assessed", cycle_years, list(pending))
     if pending:
         rules = assessment.spanning(rules, pending)
         all_years = samples.cycle_samples(Monitoring.read(spark, data_dir), rules)

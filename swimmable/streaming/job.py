@@ -23,7 +23,7 @@ class StreamJob(ABC):
 
     Attributes:
         folder: Holds the job's results and checkpoint. A job on the same folder carries on where
-            the last one stopped.
+            the last one stopped, so other rules need another folder.
         data_dir: Holds the station tables, which are read when the job starts.
     """
 

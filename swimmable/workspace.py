@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may leave it unset."""
@@ -30,7 +33,9 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     """Where a job writes: ``output_dir`` if the caller gave one, else a new workspace folder."""
-    return Folder(spark, output_dir) if output_dir else new_folder(spark, job)
+    folder = Folder(spark, output_dir) if output_dir else new_folder(spark, job)
+    log.info("writing to %s", folder.path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_dir(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(Folder(spark, str(tmp_path)), PAIRS, ["name"])
