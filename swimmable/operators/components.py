@@ -46,12 +46,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     levels = []
     min_tasks = links.sparkSession.sparkContext.defaultParallelism
+    node_type = links.dtypes[0][1]
     links = materialize(links.distinct())
     while n_links := links.count():
         n_tasks = max(math.ceil(n_links / MAX_LINKS_PER_TASK), 1 if levels else min_tasks)
         ends = [F.xxhash64(end, F.lit(len(levels))) if levels else end for end in links.columns]
         shared_out = links.repartitionByRange(n_tasks, F.least(*ends), F.greatest(*ends))
-        clusters = materialize(shared_out.mapInPandas(_merge, "node string, cluster string"))
+        clusters = materialize(
+            shared_out.mapInPandas(_merge, f"node {node_type}, cluster {node_type}")
+        )
         level = clusters.groupBy("node").agg(F.min("cluster").alias("component"))
         levels.append(level)
         if n_tasks == 1:
@@ -69,13 +72,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each node of one task's links with the smallest node that it reaches through them."""
-    held = list(batches)
-    if not held:
-        return
-    links = pd.concat(held)
-    codes, nodes = pd.factorize(links.to_numpy().ravel(), sort=True)
+def smallest_reachable(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of an array of pairs, and the smallest node that each reaches through them."""
+    codes, nodes = pd.factorize(links.ravel(), sort=True)
     ends = codes.reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
@@ -84,4 +83,10 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "cluster": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if held := list(batches):
+        nodes, clusters = smallest_reachable(pd.concat(held).to_numpy())
+        yield pd.DataFrame({"node": nodes, "cluster": clusters})

@@ -45,7 +45,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     n_facts: str | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` that has few rows per key; null matches null.
@@ -63,13 +63,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     n_facts: str | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the facts of each hot key out over several tasks.
 
     Only the lookup rows of hot keys are copied. The deal is a hash of the ``spread_by`` columns,
     which should vary within a key, so a task that is run again sends every row the same way.
+    Without such columns it goes by the partition a fact comes from, which parts identical rows too.
     ``how`` is inner, left, semi or anti. Where the lookup has one row for every common key and
     counts that key's facts in a column, naming it as ``n_facts`` saves the probe for hot keys.
     """
@@ -80,6 +81,7 @@ def salted_join(
         if not hot:
             return null_safe_join(facts, lookup, keys, how)
         n_salts = F.when(hot.matches, hot.n_salts).otherwise(1)
-    dealt = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_salts).cast("int"))
+    spread = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+    dealt = facts.withColumn("salt", F.pmod(spread, n_salts).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return null_safe_join(dealt, copied, [*keys, "salt"], how).drop("salt")

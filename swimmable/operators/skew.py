@@ -40,10 +40,15 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share one shuffle of this session."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def piece_count(spark: SparkSession) -> int:
     """How many pieces make up one shuffle of this session."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return PIECES_PER_TASK * max(configured, spark.sparkContext.defaultParallelism)
+    return PIECES_PER_TASK * task_count(spark)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:

@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that lack Spark's default file system."""
+        return self._files().makeQualified(self._locate(".")).toUri().toASCIIString().rstrip("/")
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the folder's Parquet table, and return them as stored."""
         rows.write.mode("overwrite").parquet(self.path)
@@ -35,6 +40,13 @@ class Folder:
         entries = self._files().listStatus(self._locate("."))
         return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
+    def read_text(self, name: str) -> str:
+        stream = self._files().open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._files().create(self._locate(name))
         try:
