@@ -38,16 +38,20 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder in the shared workspace that is removed when the application ends."""
+    scratch = new_folder(spark, "scratch")
+    scratch.create()
+    scratch.discard_at_exit()
+    return scratch
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a scratch table that is removed when the application ends.
 
     Later steps read only the columns they need, and joins see the table's true size.
     """
-    spark = rows.sparkSession
-    scratch = new_folder(spark, "scratch")
-    rows.write.parquet(scratch.path)
-    scratch.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return scratch_folder(rows.sparkSession).store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
