@@ -43,8 +43,9 @@ def reversed_host_key(url: Column | str) -> Column:
 
     All URLs that are null or have no ``://`` share the key ``)/``.
     """
-    labels = F.reverse(F.split(_site(url), r"\."))
-    return F.concat(F.array_join(labels, ","), F.lit(")"), _resource(url))
+    labels = F.array_join(F.reverse(F.split(_site(url), r"\.")), ",")
+    port_last = F.regexp_replace(labels, r"^([^,:]*)(:\d+)(.*)", "$1$3$2")
+    return F.concat(port_last, F.lit(")"), _resource(url))
 
 
 def _site(url: Column | str) -> Column:
