@@ -5,3 +5,4 @@ from swimmable.sources.tables import Table
 TEXTS = Table("documents", {"doc_id": "bigint", "text": "string"})
 DOCUMENTS = TEXTS.with_columns(lang="string", source="string", n_chars="bigint")
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+LABELS = Table("labels", {"doc_id": "bigint", "toxic": "int"})
