@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.llm import pieces
+from swimmable.llm.exact_dedup import find_copies
+from swimmable.llm.main_text import main_text
 from swimmable.llm.mixing import Mixture, mix_sources
-from swimmable.llm.tables import DOCUMENTS, TEXTS
+from swimmable.llm.simhash import find_near_copies
+from swimmable.llm.tables import DOCUMENTS, LABELS, PAGES, TEXTS
 from swimmable.llm.token_counts import count_tokens
+from swimmable.llm.toxicity import THRESHOLD, ToxicityTagger
+from swimmable.llm.warc import WebArchive
+from swimmable.sources.folders import Folder
+from swimmable.workspace import scratch_folder
+
+N_FOLDS = 5
 
 
 def piece_round_trip(
@@ -35,3 +44,67 @@ def token_counts(spark: SparkSession, data_dir: str, *, model_path: str | None =
 def mixed_sources(spark: SparkSession, data_dir: str, *, mixture: Mixture = Mixture()) -> DataFrame:
     """Draw one shuffled epoch in which a source's share follows the square root of its size."""
     return mix_sources(DOCUMENTS.read(spark, data_dir), mixture)
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
+    """Store every page as a WARC record, fetch each by its URL and give the digest of what came back.
+
+    The archive stays in the new folder ``archive_dir`` if one is given.
+    """
+    pages = PAGES.read(spark, data_dir)
+    archive = WebArchive(Folder(spark, archive_dir) if archive_dir else scratch_folder(spark))
+    archive.write(pages)
+    return archive.fetch(pages).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without the menus, adverts and comments around it."""
+    pages = PAGES.read(spark, data_dir)
+    extracted = pages.select("page_id", "url", main_text("html").alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id among its near copies."""
+    return find_near_copies(TEXTS.read(spark, data_dir)).select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+        "group_size",
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
+    """Give every document the largest id among those with the very same text."""
+    return find_copies(TEXTS.read(spark, data_dir), index_dir=index_dir).drop("text_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document and locate its toxic spans; held-out rows show how well that works."""
+    tagger = fit_toxicity(spark, data_dir)
+    tagged = TEXTS.read(spark, data_dir).withColumn("tags", tagger.tag("text"))
+    return tagged.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "tags.score",
+        (F.col("tags.score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("tags.spans").alias("spans"),
+    )
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityTagger:
+    """Learn toxicity from the labelled documents, except for one fold that is held out."""
+    labels = LABELS.read(spark, data_dir).where(~_held_out())
+    return ToxicityTagger.fit_to_labels(TEXTS.read(spark, data_dir), labels)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
