@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The tail is summed term by term up to this many terms; beyond, the normal curve is close enough.
-MAX_EXACT_TERMS = 1_000
 
-# Logistic approximation of the normal curve by Bowling and others (2009), good to 0.00015.
-_LINEAR, _CUBIC = 1.5976, 0.07056
+def chance_of_at_least(successes: Column, trials: Column, chance: Column) -> Column:
+    """The probability of 1 <= ``successes`` <= ``trials`` or more, each trial having ``chance``.
+
+    The terms are summed outwards from the likeliest count, as multiples of its own, until the rest
+    is too small for a double to show. That takes steps in proportion to the square root of the
+    trials, and is equally accurate for any number of them.
+    """
+    odds = chance / (1 - chance)
+    mode = F.floor(trials * chance)
+    reach = F.ceil(9 * F.sqrt(trials * chance * (1 - chance))) + 20
 
+    def add_terms(sums: Column, counts: Column, ratio: Callable[[Column], Column]) -> Column:
+        def add_term(so_far: Column, count: Column) -> Column:
+            term = so_far["term"] * ratio(count)
+            return _sums(term, so_far["total"] + term, so_far["tail"] + term * reaches(count))
 
-def chance_of_at_least(successes: Column, trials: Column, chance: Column) -> Column:
-    """The probability of 1 <= ``successes`` <= ``trials`` or more, each trial having ``chance``."""
-    log_odds = F.ln(chance) - F.log1p(-chance)
-
-    def add_term(so_far: Column, count: Column) -> Column:
-        next_log = so_far.log_term + F.ln((trials - count) / (count + 1)) + log_odds
-        below = so_far.below + F.exp(so_far.log_term)
-        return F.struct(next_log.alias("log_term"), below.alias("below"))
-
-    none = F.struct((trials * F.log1p(-chance)).alias("log_term"), F.lit(0.0).alias("below"))
-    fewer = F.aggregate(F.sequence(F.lit(0), successes - 1), none, add_term).below
-
-    z = (trials * chance - successes + 0.5) / F.sqrt(trials * chance * (1 - chance))
-    return (
-        F.when(chance.isin(0.0, 1.0), chance)
-        .when(successes <= MAX_EXACT_TERMS, F.greatest(1 - fewer, F.lit(0.0)))
-        .otherwise(1 / (1 + F.exp(-z * (_LINEAR + _CUBIC * z * z))))
-    )
+        return F.aggregate(counts, sums, add_term, lambda last: last.withField("term", F.lit(1.0)))
+
+    def reaches(count: Column) -> Column:
+        return (count >= successes).cast("double")
+
+    sums = _sums(F.lit(1.0), F.lit(1.0), reaches(mode))
+    # The first count past either end has the ratio 0, which makes all further terms 0.
+    upwards, downwards = F.sequence(mode + 1, mode + reach), F.sequence(mode - 1, mode - reach)
+    sums = add_terms(sums, upwards, lambda count: (trials - count + 1) / count * odds)
+    sums = add_terms(sums, downwards, lambda count: (count + 1) / (trials - count) / odds)
+    share = F.transform(F.array(sums), lambda whole: whole["tail"] / whole["total"])[0]
+    return F.when(chance.isin(0.0, 1.0), chance).otherwise(share)
+
+
+def _sums(term: Column, total: Column, tail: Column) -> Column:
+    return F.struct(term.alias("term"), total.alias("total"), tail.alias("tail"))

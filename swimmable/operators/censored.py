@@ -23,8 +23,9 @@ MIN_DISTINCT_EXACT = 3
 _TOLERANCE = 1e-10
 _ROUNDING = 1e-14
 
-# Below this z the normal distribution function underflows, and its asymptotic series takes over.
-_FAR_TAIL = -30.0
+# The midpoints of a quadrature that gives the normal tail to the precision of a double.
+_SPACING = 0.5
+_NODES = _SPACING * (np.arange(13) + 0.5)
 
 
 def estimate(results: DataFrame) -> DataFrame:
@@ -56,15 +57,20 @@ def _trial(state: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
     return state.log_mean + state.slide * log_sd, log_sd
 
 
+def _scaled_erfc(x: np.ndarray) -> np.ndarray:
+    """exp(x^2) erfc(x) for x >= 0, which never underflows (Matta and Reichel, 1971)."""
+    series = (np.exp(-(_NODES**2)) / (_NODES**2 + x[:, None] ** 2)).sum(axis=1)
+    near = np.minimum(x, math.pi / _SPACING)
+    pole = np.where(x == near, 2 * np.exp(near**2) / (1 + np.exp(math.tau * near / _SPACING)), 0)
+    return 2 * _SPACING / math.pi * x * series + pole
+
+
 def _normal_tail(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log of the standard normal chance of lying below z, and the density over that chance."""
-    near, far = np.maximum(z, _FAR_TAIL), np.minimum(z, _FAR_TAIL)
-    chance = np.vectorize(math.erfc, otypes=[float])(-near / math.sqrt(2)) / 2
-    log_density = -(z**2 + math.log(math.tau)) / 2
-    far_hazard = -far / np.polyval([105, -15, 3, -1, 1], far**-2)
+    scaled, decay = _scaled_erfc(np.abs(z) / math.sqrt(2)) / 2, np.exp(-(z**2) / 2)
     return (
-        np.where(z > _FAR_TAIL, np.log(chance), log_density - np.log(far_hazard)),
-        np.where(z > _FAR_TAIL, np.exp(log_density) / chance, far_hazard),
+        np.where(z < 0, np.log(scaled) - z**2 / 2, np.log1p(-scaled * decay)),
+        np.where(z < 0, 1 / scaled, decay / (1 - scaled * decay)) / math.sqrt(math.tau),
     )
 
 
@@ -73,9 +79,10 @@ def _measure(points: pd.DataFrame) -> pd.DataFrame:
     log_mean, log_sd = _trial(points)
     z = (np.log(points.value) - log_mean) / log_sd
     inward = -points.side * z
-    log_chance, hazard = _normal_tail(inward.to_numpy())
+    exact = (points.side == 0).to_numpy()
+    log_chance, hazard = np.zeros((2, len(points)))
+    log_chance[~exact], hazard[~exact] = _normal_tail(inward.to_numpy()[~exact])
 
-    exact = points.side == 0
     fit = np.where(exact, -(z**2) / 2 - np.log(log_sd), log_chance) * points.weight
     slope = np.where(exact, -z, -points.side * hazard) * points.weight
     bend = np.where(exact, 1.0, np.clip(hazard * (hazard + inward), 0, 1)) * points.weight
@@ -112,7 +119,9 @@ def _climb(stations: pd.DataFrame) -> pd.DataFrame:
     )
     negligible = _TOLERANCE + _ROUNDING * moved.log_mean.abs() / moved.log_sd
     stride = np.hypot(moved.slide, moved.stretch)
-    return moved.assign(done=~stride.between(negligible, np.inf, "neither"))
+    if len(lost := moved.station_id[~np.isfinite(stride)]):
+        raise ArithmeticError(f"the estimate for station {lost.iloc[0]} has no finite step")
+    return moved.assign(done=stride <= negligible)
 
 
 _NEWTON = Iteration(

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+import json
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swimmable.workspace import materialize
+from swimmable.workspace import cached, materialize
 
 QUARTERS = ("q1", "q2", "q3", "q4")
 MIN_RESULTS_PER_QUARTER = 3
 
-# The sides of the histogram's cells that are tried, as powers of two, and about how many cells it
-# may have. The largest side exceeds any logarithm of a ratio, so some grid always qualifies.
-CELL_EXPONENTS = (-20, 10)
-MAX_CELLS = 2_000
-
+# A single run of k-means often settles far from the best split.
 N_STARTS = 64
 
-# The search ends once no more than this share of the points would still change cluster.
-SETTLED_SHARE = 0.002
+Centres = list[list[float]]
 
 
 def quarterly_shapes(results: DataFrame) -> DataFrame:
@@ -39,65 +36,72 @@ def quarterly_shapes(results: DataFrame) -> DataFrame:
 
 
 def k_means(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Add ``cluster_num``, from 0 to ``k`` - 1, by Lloyd's algorithm over all ``points``.
+    """Add ``cluster_num``, from 0 to ``k`` - 1, by the best of many runs of Lloyd's algorithm.
 
-    A single run of k-means often settles far from the best split. So many starts are tried on a
-    histogram of the points, whose size is bounded, and only the best is carried on by Spark.
+    All runs advance together over all ``points``, in one aggregation per pass, until no point
+    changes cluster. Only their centres are collected. Fewer than ``k`` distinct points each get a
+    cluster of their own.
     """
     points = materialize(points)
-    cells, weights = _histogram(points, axes)
-    if not len(cells):
+    with cached(points.select(*axes)) as positions:
+        runs, settled = _spread_starts(positions, k), {}
+        while runs:
+            runs = _improve(positions, runs, settled)
+    if not settled:
         return points.withColumn("cluster_num", F.lit(0))
-
-    previous, current = F.lit(-1), _nearest(axes, _best_start(cells, weights, min(k, len(cells))))
-    while True:
-        moved = F.count_if(current != previous)
-        means = points.groupBy(current).agg(moved, *map(F.avg, axes)).collect()
-        if sum(row[1] for row in means) <= SETTLED_SHARE * weights.sum():
-            return points.withColumn("cluster_num", previous)
-        previous, current = current, _nearest(axes, np.array(sorted(means))[:, 2:])
-
-
-def _histogram(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and number of the points in each cell of the finest grid that needs few cells."""
-    cell = F.xxhash64(*(F.expr(f"floor({axis} / side)") for axis in axes))
-    sides = F.expr(f"transform(sequence{CELL_EXPONENTS}, exponent -> pow(2, exponent))")
-    grids = points.withColumn("side", F.explode(sides)).groupBy("side")
-    small_grids = grids.agg(F.approx_count_distinct(cell).alias("n")).where(F.col("n") <= MAX_CELLS)
-    side = small_grids.agg(F.min("side")).first()[0]
-
-    gridded = points.withColumn("side", F.lit(side).cast("double"))
-    cells = gridded.groupBy(cell.alias("cell")).agg(*map(F.avg, axes), F.count("*")).drop("cell")
-    table = np.array(sorted(cells.collect())).reshape(-1, len(axes) + 1)
-    return table[:, :-1], table[:, -1]
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    def descend() -> np.ndarray:
-        centres = random.choice(cells, 1, p=weights / weights.sum())
-        while len(centres) < k:
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
-        cost = np.inf
-        while (lower := weights @ (apart := distances(centres)).min(axis=1)) < cost:
-            cost, members = lower, np.eye(k)[apart.argmin(axis=1)].T * weights
-            mass = members.sum(axis=1, keepdims=True)
-            centres = np.divide(members @ cells, mass, out=centres, where=mass > 0)
-        return centres
-
-    starts = (descend() for _ in range(N_STARTS))
-    return min(starts, key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    squares = (
-        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre, strict=True))
-        for centre in centres.tolist()
+    _, best = min(settled.values())
+    return _assign(points, axes, {0: sorted(best)}).select(*points.columns, "cluster_num")
+
+
+def _spread_starts(positions: DataFrame, k: int) -> dict[int, Centres]:
+    """k-means++: each run draws its next centre by the squared distance from those it has."""
+    axes, runs = positions.columns, defaultdict(list)
+    every_run = F.explode(F.sequence(F.lit(0), F.lit(N_STARTS - 1)))
+    placed = positions.withColumn("run", every_run).withColumn("distance", F.lit(1.0))
+    for turn in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*axes, "run", F.lit(turn)), 12) + 0.5) / 2**52
+        # Of exponential waiting times, each is the shortest in proportion to its rate.
+        drawn = F.min_by(F.array(*axes), -F.log(uniform) / F.col("distance"))
+        if not (found := placed.where("distance > 0").groupBy("run").agg(drawn).collect()):
+            break
+        for run, centre in found:
+            runs[run].append(centre)
+        placed = _assign(positions, axes, runs)
+    return runs
+
+
+def _improve(
+    positions: DataFrame, runs: dict[int, Centres], settled: dict[int, tuple[float, Centres]]
+) -> dict[int, Centres]:
+    """Note in ``settled`` each run whose centres cost less than its last, and return their means."""
+    axes, clusters = positions.columns, defaultdict(list)
+    totals = _assign(positions, axes, runs).groupBy("run", "cluster_num")
+    for run, _, *sums in sorted(totals.agg(F.sum("distance"), F.array(*map(F.avg, axes))).collect()):
+        clusters[run].append(sums)
+
+    moved = {}
+    for run, centres in runs.items():
+        costs, means = zip(*clusters[run], strict=True)
+        cost, (last_cost, _) = math.fsum(costs), settled.get(run, (math.inf, None))
+        # The margin is for rounding, as the order of a distributed sum varies.
+        if cost < last_cost * (1 - 1e-12) and len(means) == len(centres):
+            settled[run], moved[run] = (cost, centres), list(means)
+    return moved
+
+
+def _assign(points: DataFrame, axes: Sequence[str], runs: dict[int, Centres]) -> DataFrame:
+    """Each point once per ``run``, with its ``cluster_num`` there and squared ``distance``."""
+    listed = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
+    every_run = F.from_json(F.lit(listed), "array<struct<run: int, centres: array<array<double>>>>")
+
+    def squared_distance(cluster: int) -> Column:
+        gaps = (f"pow({axis} - centres[{cluster}][{n}], 2)" for n, axis in enumerate(axes))
+        return F.expr(" + ".join(gaps))
+
+    distances = F.array(*map(squared_distance, range(min(map(len, runs.values())))))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return (
+        points.select("*", F.inline(every_run))
+        .withColumn("distances", distances)
+        .withColumns({"cluster_num": nearest.cast("int"), "distance": F.array_min("distances")})
     )
-    distances = F.array(*map(F.expr, squares))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -133,6 +133,14 @@ def test_censored_means_use_each_measurements_latest_delivery(spark, tmp_path):
     assert_rows(result, [("S1", *impute_by_hand(kept))], tolerance=1e-7)
 
 
+def test_the_normal_tail_has_full_precision():
+    z = np.linspace(-37, 8, 901)
+    chances = np.array([math.erfc(-value / math.sqrt(2)) / 2 for value in z])
+    log_chance, hazard = censored._normal_tail(z)
+    assert np.exp(log_chance) == pytest.approx(chances, rel=1e-12, abs=0)
+    assert hazard * chances == pytest.approx(np.exp(-(z**2) / 2) / math.sqrt(math.tau), rel=1e-12)
+
+
 def binomial_tail(n: int, k: int, failing_rate: Fraction) -> float:
     if k in (0, n):
         return k / n
@@ -141,13 +149,15 @@ def binomial_tail(n: int, k: int, failing_rate: Fraction) -> float:
         ways = math.lgamma(n + 1) - math.lgamma(count + 1) - math.lgamma(n - count + 1)
         return ways + count * math.log(k / n) + (n - count) * math.log1p(-k / n)
 
-    return sum(math.exp(log_chance(count)) for count in range(math.ceil(n * failing_rate), n + 1))
+    likely = range(max(math.ceil(n * failing_rate), k - 30_000), min(n, k + 30_000) + 1)
+    return sum(math.exp(log_chance(count)) for count in likely)
 
 
 @pytest.mark.parametrize("failing_rate", [Fraction(1, 4), Fraction(7, 100)])
 def test_failure_probabilities_are_binomial_tails(spark, failing_rate):
     counts = [(n, k) for n in (8, 9, 11, 100) for k in range(n + 1)]
-    counts += [(n, n // 4 + off) for n in (4000, 4001, 90_000) for off in (-999, -40, -1, 0, 25)]
+    counts += [(n, n // 4 + off) for n in (4000, 4004, 90_000) for off in (-999, -40, -1, 0, 25)]
+    counts += [(10**7, k) for k in (1, 699_000, 2_499_000, 2_500_000, 10**7 - 1)]
     schema = (
         "au string, season string, site_type string, orw string,"
         " n_sample bigint, n_exceed bigint, exceed_rate double, assessment string"
@@ -156,7 +166,8 @@ def test_failure_probabilities_are_binomial_tails(spark, failing_rate):
     rules = replace(DEFAULT_RULES, failing_rate=float(failing_rate))
     for row in what_if.with_failure_probability(frame(spark, schema, rates), rules).collect():
         exact = binomial_tail(row.n_sample, row.n_exceed, failing_rate)
-        allowed = 0 if row.n_exceed in (0, row.n_sample) else 1e-9 if row.n_sample <= 4000 else 2e-3
+        # The sum above loses digits of its own in the large logarithms of factorials.
+        allowed = 0 if row.n_exceed in (0, row.n_sample) else 1e-12 + row.n_sample * 1e-14
         assert 0 <= row.fail_probability <= 1
         assert abs(row.fail_probability - exact) <= allowed
 
@@ -230,12 +241,12 @@ def test_clustering_uses_no_more_clusters_than_there_are_distinct_points(spark):
     assert set(clustered(spark, [(0.0, 0.0)] * 5)[1]) == {0}
     assert set(clustered(spark, [(0.0, 0.0)] * 5 + [(1.0, 0.0)])[1]) == {0, 1}
     assert set(clustered(spark, [(0.0, 0.0)] * 50 + [(1e-4, 0.0), (900.0, 0.0)])[1]) == {0, 1, 2}
+    assert set(clustered(spark, [(0.5, 0.0), (0.5 + 1e-8, 0.0), (0.5, 1e-12)])[1]) == {0, 1, 2}
 
 
-def test_clustering_settles_from_a_coarse_histogram(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_CELLS", 30)
+def test_clustering_goes_on_until_no_point_would_move(spark):
     points, labels = clustered(spark, np.random.default_rng(0).normal(size=(3000, 2)).tolist())
-    assert (squared_distances(points, labels).argmin(axis=1) == labels).mean() >= 0.99
+    assert (squared_distances(points, labels).argmin(axis=1) == labels).all()
 
 
 def test_stations_are_clustered_by_their_quarterly_ratios(spark, data_dir, tmp_path):
