@@ -23,9 +23,6 @@ TEMPERATURE = "water temperature"
 # A station's own history outweighs the network's once it has more visits than this.
 PRIOR_VISITS = 3
 
-# Warmer readings are entry errors, which would otherwise dominate the fit.
-MAX_CELSIUS = 40.0
-
 FEATURES = (
     "log_turbidity",
     "celsius",
@@ -55,7 +52,11 @@ def visits(results: DataFrame, analyte: str, limit: float) -> DataFrame:
 
 
 def with_features(
-    all_visits: DataFrame, sites: DataFrame, station_units: DataFrame, split: date
+    all_visits: DataFrame,
+    sites: DataFrame,
+    station_units: DataFrame,
+    split: date,
+    max_celsius: float,
 ) -> DataFrame:
     """Add ``FEATURES``, and mark the visits before ``split`` as ``training``.
 
@@ -83,7 +84,7 @@ def with_features(
 
     return joined.fillna(0, stations.drop("station_id").columns).withColumns(
         {
-            "celsius": F.least(F.coalesce("temperature", F.lit(0.0)), F.lit(MAX_CELSIUS)),
+            "celsius": F.least(F.coalesce("temperature", F.lit(0.0)), F.lit(max_celsius)),
             "has_celsius": F.isnotnull("temperature").cast("double"),
             "year_sine": F.sin(angle),
             "year_cosine": F.cos(angle),
@@ -122,8 +123,8 @@ def evaluate(scored: DataFrame, training: DataFrame) -> DataFrame:
     labelled = scored.withColumn("label", outcome)
 
     def roc_area(ranking: str) -> Column:
-        area = BinaryClassificationEvaluator(rawPredictionCol=ranking).evaluate(labelled)
-        return F.when(F.min(outcome) < F.max(outcome), area)
+        exact = BinaryClassificationEvaluator(rawPredictionCol=ranking, numBins=0)
+        return F.when(F.min(outcome) < F.max(outcome), exact.evaluate(labelled))
 
     return scored.agg(
         F.count("*").alias("n_visits"),

@@ -91,11 +91,13 @@ def exceedance_risk_model(
     rules: Rules = DEFAULT_RULES,
     limit: float = 410.0,
     split: date = date(2022, 4, 1),
+    max_celsius: float = 40.0,
 ) -> DataFrame:
     """Learn to tell from field readings whether a visit's result will be above ``limit``.
 
     The model learns from the visits before ``split`` and is saved in ``model``. The saved model
     scores the later visits, which are returned, and ``report`` compares it with two baselines.
+    Water warmer than ``max_celsius`` is taken for an entry error and counts as that temperature.
     """
     results = read_station_results(spark, data_dir, rules).where(
         is_valid() & in_period("date_sampled", rules.history)
@@ -105,6 +107,7 @@ def exceedance_risk_model(
         SITES.read(spark, data_dir),
         STATION_UNITS.read(spark, data_dir),
         split,
+        max_celsius,
     )
     training, later = visits.where("training"), visits.where("NOT training")
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from swimmable.operators import risk
 from swimmable.plans.analysis import exceedance_risk_model
 from swimmable.plans.inputs_sql import VALID_RESULT
 from tests.compare import assert_rows, sql_rows
@@ -60,7 +63,16 @@ def test_the_model_beats_both_baselines_and_reports_so(spark, medium_dir, tmp_pa
     assert measured["squared_error"] < measured["constant_squared_error"]
     assert measured["roc_area"] > measured["turbidity_roc_area"]
     (report,) = (tmp_path / "report").glob("*.csv")
-    assert pd.read_csv(report).iloc[0].to_dict() == pytest.approx(measured, abs=1e-3)
+    assert pd.read_csv(report).iloc[0].to_dict() == pytest.approx(measured, abs=1e-9)
+
+
+def test_the_roc_area_is_exact_for_many_distinct_scores(spark):
+    chances, noise, draws = np.random.default_rng(0).random((3, 50_000))
+    rows = pd.DataFrame({"risk": chances, "turbidity": chances + noise, "exceeded": draws < chances})
+    scored = spark.createDataFrame(pa.table(rows))
+    report = risk.evaluate(scored, scored).first()
+    expected = [roc_area(rows[ranking], rows.exceeded) for ranking in ("risk", "turbidity")]
+    assert [report.roc_area, report.turbidity_roc_area] == pytest.approx(expected, abs=1e-10)
 
 
 def test_later_laboratory_results_do_not_reach_the_predictions(spark, tmp_path):
