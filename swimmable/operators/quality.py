@@ -98,7 +98,7 @@ def unit_attributes(sites: DataFrame, station_units: DataFrame, rules: Rules) ->
         .groupBy("station_id", standard_site_type("station_type").alias("site_type"))
         .agg(F.count("*").alias("n_rows"))
     )
-    joined = lookup_join(station_units, kinds, ["station_id"], spread_by=["au", "ws_sqmi"])
+    joined = lookup_join(station_units, kinds, ["station_id"])
     small = F.nanvl("ws_sqmi", F.lit(None)) < rules.small_watershed_sqmi
     return joined.groupBy("au").agg(
         F.sum("n_rows").alias("n_rows"),
