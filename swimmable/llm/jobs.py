@@ -25,12 +25,13 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the text they yield."""
     docs = TEXTS.read(spark, data_dir)
-    encoded = docs.select("doc_id", pieces.encode("text", model_path).alias("ids"))
+    encoded = docs.select("doc_id", pieces.round_trip("text", model_path).alias("pieces"))
+    decimal_ids = F.concat_ws(" ", F.col("pieces.ids").cast("array<string>"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model_path), 256).alias("decoded_sha256"),
+        F.size("pieces.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,6 +13,8 @@ import itertools
 import math
 import re
 from array import array
+from collections import defaultdict
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -23,8 +25,8 @@ from swimmable.llm.columns import map_slices, or_empty
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
 # How many encoded words and checked pairs of pieces a Python worker remembers.
-REMEMBERED_WORDS = 1 << 18
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_WORDS = 1 << 20
+REMEMBERED_PAIRS = 1 << 20
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -36,17 +38,7 @@ def encode(
 
     Null and empty texts have no ids of their own. Special tokens' names are ordinary text.
     """
-    model = read_model(model_path)
-    vocabulary = Vocabulary.parse(model)
-    if vocabulary.model_type != ModelType.BPE:
-        raise ValueError(f"a merge-type model is needed, not {vocabulary.model_type.name}")
-    opening = array("i", [vocabulary.bos_id] * bos).tobytes()
-    closing = array("i", [vocabulary.eos_id] * eos).tobytes()
-
-    def convert(texts: pa.Array) -> pa.Array:
-        packed = (opening + ids + closing for ids in map(_encoder(model).encode, texts.to_pylist()))
-        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
-
+    convert = functools.partial(_encode_all, read_model(model_path), bos, eos)
     return map_slices(or_empty(text), convert, "array<int>")
 
 
@@ -56,25 +48,30 @@ def decode(ids: Column | str, model_path: str | None = None) -> Column:
     Control ids give no text, and each byte that is not part of a character gives U+FFFD. A null id,
     or one outside the vocabulary, counts as the unknown piece.
     """
+    return map_slices(ids, functools.partial(_decode_all, read_model(model_path)), "string")
+
+
+def round_trip(
+    text: Column | str, model_path: str | None = None, *, bos: bool = False, eos: bool = True
+) -> Column:
+    """A struct of a text's ``ids`` and the text they are ``decoded`` to, in one pass."""
     model = read_model(model_path)
 
-    def convert(rows: pa.Array) -> pa.Array:
-        decoder = _decoder(model)
-        texts = [
-            decoder.decode(row.values.fill_null(-1).to_numpy()) if row.is_valid else ""
-            for row in rows
-        ]
-        return pa.array(texts, pa.string())
+    def convert(texts: pa.Array) -> pa.Array:
+        ids = _encode_all(model, bos, eos, texts)
+        return pa.StructArray.from_arrays([ids, _decode_all(model, ids)], ["ids", "decoded"])
 
-    return map_slices(ids, convert, "string")
+    return map_slices(or_empty(text), convert, "ids array<int>, decoded string")
 
 
 class Encoder:
     """Backtracking encoder for one merge-type vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        if vocabulary.model_type != ModelType.BPE:
+            raise ValueError(f"a merge-type model is needed, not {vocabulary.model_type.name}")
         normal = vocabulary.of_kind(Kind.NORMAL)
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
         self._scores = {piece.text: piece.score for piece in normal}
         self._ids = {piece.text: array("i", [piece.id]).tobytes() for piece in normal}
         self._byte_ids = vocabulary.byte_ids()
@@ -83,12 +80,14 @@ class Encoder:
         for text in self._shorter:
             self._matcher.add_word(text, (len(text) - 1, text))
         self._matcher.make_automaton()
-        self._compatible = functools.lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
-        self._encoded = functools.lru_cache(REMEMBERED_WORDS)(self._encode_word)
+        self._words = _Memo(self._encode_word, REMEMBERED_WORDS)
+        # For each piece, whether each of the pieces tried after it was compatible.
+        self._checked: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._n_checked = 0
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as 32-bit integers."""
-        return b"".join(map(self._encoded, self._vocabulary.pre_tokens(text)))
+        return b"".join(map(self._words.__getitem__, self.vocabulary.pre_tokens(text)))
 
     def _encode_word(self, word: str) -> bytes:
         return b"".join([self._ids.get(part) or self._spell(part) for part in self._split(word)])
@@ -104,10 +103,12 @@ class Encoder:
             longest[end - reach] = piece
         # What comes before a position has only one valid encoding, so a dead end stays one.
         failed = bytearray(len(word) // 8 + 1)
-        taken, at, piece = [""], 0, longest[0]
+        taken, at, piece, checked = [""], 0, longest[0], self._checked
         while piece:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self._compatible(taken[-1], piece):
+            if (compatible := checked[taken[-1]].get(piece)) is None:
+                compatible = self._check(taken[-1], piece)
+            if compatible and not failed[end >> 3] >> (end & 7) & 1:
                 taken.append(piece)
                 at, piece = end, longest[end]
             elif len(piece) > 1:
@@ -118,16 +119,25 @@ class Encoder:
                 at -= len(piece)
         return taken[1:]
 
-    def _survive_merging(self, left: str, right: str) -> bool:
+    def _check(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces gives them back; ``left`` may be empty."""
-        parts = [*left, *right]
+        self._n_checked += 1
+        if self._n_checked % REMEMBERED_PAIRS == 0:
+            self._checked.clear()
+        compatible = self._merge(left + right) == ([left, right] if left else [right])
+        self._checked[left][right] = compatible
+        return compatible
+
+    def _merge(self, text: str) -> list[str]:
+        """Encode by the definition: join the best-scoring neighbours, the leftmost of equals."""
+        parts = list(text)
         while len(parts) > 1:
             scores = [self._scores.get(a + b, -math.inf) for a, b in itertools.pairwise(parts)]
             if (best := max(scores)) == -math.inf:
                 break
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        return parts
 
     def _longest_prefix(self, piece: str) -> str:
         prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
@@ -168,6 +178,33 @@ class Decoder:
             return _ESCAPED_BYTE.sub("�", str(joined, "utf-8", "surrogateescape"))
 
 
+class _Memo(dict):
+    """The results of a function, computed on demand and all forgotten when there are too many."""
+
+    def __init__(self, compute: Callable[[str], bytes], capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self._capacity:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
+def _encode_all(model: bytes, bos: bool, eos: bool, texts: pa.Array) -> pa.Array:
+    encoder = _encoder(model)
+    opening = array("i", [encoder.vocabulary.bos_id] * bos).tobytes()
+    closing = array("i", [encoder.vocabulary.eos_id] * eos).tobytes()
+    packed = (opening + encoder.encode(text) + closing for text in texts.to_pylist())
+    return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+
+
+def _decode_all(model: bytes, rows: pa.Array) -> pa.Array:
+    decoder = _decoder(model)
+    texts = [decoder.decode(r.values.fill_null(-1).to_numpy()) if r.is_valid else "" for r in rows]
+    return pa.array(texts, pa.string())
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(model: bytes) -> Encoder:
     return Encoder(Vocabulary.parse(model))

@@ -6,6 +6,7 @@ import enum
 import functools
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +17,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Model files write a space as this character, and so cannot tell the two apart in a text.
 _SPACE_MARK = "▁"
-_WORD = re.compile(r" *[^ \n]+| +|\n")
 
 # Field numbers of the model file's protocol buffer, by message.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -101,15 +101,18 @@ class Vocabulary:
         return {int(piece.text[1:-1], 16): piece.id for piece in self.of_kind(Kind.BYTE)}
 
     def pre_tokens(self, text: str) -> list[str]:
-        """Cut a text into words with their leading spaces, unless some piece spans two of those."""
+        """Cut a text into stretches, each with its leading spaces, that no piece reaches across."""
         if not text:
             return []
-        text = " " * self.leading_space + text.replace(_SPACE_MARK, " ")
-        return _WORD.findall(text) if self._stays_within_words else [text]
+        return self._stretch.findall(" " * self.leading_space + text.replace(_SPACE_MARK, " "))
 
     @functools.cached_property
-    def _stays_within_words(self) -> bool:
-        return all(_WORD.fullmatch(piece.text) for piece in self.of_kind(Kind.NORMAL))
+    def _stretch(self) -> re.Pattern:
+        """The finest cut that splits no piece: letters from the rest, word from word, or none."""
+        texts = [piece.text for piece in self.of_kind(Kind.NORMAL) if len(piece.text) > 1]
+        letters = "".join(sorted(filter(str.isalpha, set(string.ascii_letters).union(*texts))))
+        cuts = (f" *[{letters}]+| *[^ \n{letters}]+| +|\n", " *[^ \n]+| +|\n", "(?s).+")
+        return next(cut for cut in map(re.compile, cuts) if all(map(cut.fullmatch, texts)))
 
 
 def read_model(path: str | None = None) -> bytes:

@@ -55,6 +55,8 @@ def test_odd_and_long_texts_on_spark(spark):
     expected = [LIBRARY.encode(text or "", add_eos=True) for text in texts]
     assert evaluate(spark, texts, pieces.encode("text")) == expected
     assert evaluate(spark, texts, pieces.decode(pieces.encode("text"))) == LIBRARY.decode(expected)
+    both = evaluate(spark, texts, pieces.round_trip("text"))
+    assert list(map(tuple, both)) == [(ids, LIBRARY.decode(ids)) for ids in expected]
 
 
 def test_start_and_end_ids_are_optional(spark):
