@@ -8,7 +8,7 @@ import logging
 import sys
 import tomllib
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import is_dataclass, replace
 from datetime import date
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from swimmable.plans.cycle import snapshot_database
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.csv_files import write_csv
 from swimmable.sources.database import Database
-from swimmable.sources.folders import Folder
+from swimmable.sources.folders import Folder, UnfinishedError
 from swimmable.sources.tables import SchemaError
 
 
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"swimmable {arguments.command}").getOrCreate()
     try:
         result = arguments.run(spark, arguments)
-    except SchemaError as error:
+    except (SchemaError, UnfinishedError) as error:
         print(f"swimmable: {error}", file=sys.stderr)
         return 1
     if not arguments.save:
@@ -97,10 +97,13 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: object) -
     flag, usual = f"--{name.replace('_', '-')}", "default: %(default)s"
     if isinstance(default, Rules):
         _add_rules(command)
+    elif is_dataclass(default):
+        for setting, value in vars(default).items():
+            _add_setting(command, setting, value)
     elif default is None:
         command.add_argument(flag, metavar="PATH")
     elif isinstance(default, bool):
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="*", type=type(default[0]), default=default, help=usual)
     else:
@@ -131,7 +134,13 @@ def _rules(arguments: argparse.Namespace) -> Rules:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.command]
-    settings = {name: getattr(arguments, name) for name in _settings(job)}
+
+    def chosen(name: str, default: object) -> object:
+        if name in arguments:
+            return getattr(arguments, name)
+        return replace(default, **{field: getattr(arguments, field) for field in vars(default)})
+
+    settings = {name: chosen(name, default) for name, default in _settings(job).items()}
     return job(spark, arguments.data_dir, **settings)
 
 

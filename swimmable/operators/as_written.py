@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
-from swimmable.functions.seasons import season_of
+from swimmable.functions.seasons import month_labels, season_of
 from swimmable.functions.sums import sums
+from swimmable.functions.text import pairing_label
 from swimmable.functions.verdicts import mean_verdict, rate_verdict, worst_verdict
 from swimmable.labels import (
     ATTAIN,
@@ -30,6 +31,7 @@ from swimmable.labels import (
 from swimmable.operators import individual_sample, rolling
 from swimmable.operators.geometric_mean import DAY_KEY, by_date, in_scope, trailing_days
 from swimmable.operators.joins import lookup_join, null_safe_join
+from swimmable.operators.samples import SAMPLE_COLUMNS
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -56,9 +58,7 @@ def rates(extracted: DataFrame, rules: Rules) -> DataFrame:
 
 def means(extracted: DataFrame, rules: Rules) -> DataFrame:
     """The geometric-mean results of each pairing that has a sample with a full window."""
-    samples = _with_season(extracted.where(in_scope(OLD_LAKE)), rules)
-    n_infinite = F.when(F.col("result_value") == _INFINITY, 1).otherwise(0)
-    samples = samples.withColumns({**log_terms(), "n_infinite": n_infinite})
+    samples = _scoped_terms(extracted.drop("site_id", "parameter_name", "usability"), rules)
     dense_days = materialize(_dense_days(samples, rules))
     pairings = dense_days.groupBy(*PAIRING).agg(*sums("n_dense"))
     days = rolling.with_network_counts(dense_days, rules)
@@ -71,8 +71,7 @@ def means(extracted: DataFrame, rules: Rules) -> DataFrame:
         null_safe_join(days, long_enough, PAIRING, "semi"),
         _TERMS,
     )
-    infinite = F.expr("n_infinite > 0 AND n_zero = 0")
-    mean = F.when(infinite, _INFINITY).otherwise(mean_of_terms())
+    mean = _mean()
     found = (
         rolling.sum_last_rows(sequenced, "n_all", _TERMS)
         .where("place_in_day > n_day - n_dense")
@@ -89,6 +88,26 @@ def means(extracted: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def mean_detail(extracted: DataFrame, rules: Rules) -> DataFrame:
+    """Every sample of the pairings in ``means``, with its span, and if dense its width and mean."""
+    samples = _scoped_terms(extracted, rules)
+    days = rolling.with_network_counts(materialize(_dense_days(samples, rules)), rules)
+    sequenced = rolling.sequence(samples, rolling.with_spans(days, rules), _TERMS, ["ws_sqmi"])
+    lag_days = rolling.span_days("place_in_day")
+    is_dense = lag_days <= rules.window_days
+    labels = {
+        **month_labels("collection_date"),
+        "season": F.col("season"),
+        "pairing": pairing_label(),
+        "sample_num": F.col("sample_num"),
+        "lag_days": lag_days,
+        "width": F.when(is_dense, F.col("n_all")),
+        "roll_geo": F.when(is_dense, _mean()),
+    }
+    framed = rolling.sum_last_rows(sequenced, "n_all", _TERMS)
+    return framed.withColumns(labels).select(*SAMPLE_COLUMNS, *labels)
+
+
 def results(extracted: DataFrame, rules: Rules) -> DataFrame:
     """One row per pairing and ``method`` that has a verdict, with that method's statistics."""
     by_rate = rates(extracted, rules).withColumn("method", F.lit(INDIVIDUAL_SAMPLE))
@@ -111,6 +130,17 @@ def _with_season(extracted: DataFrame, rules: Rules) -> DataFrame:
     return extracted.withColumn("season", F.when(~leap_day, season_of("collection_date", rules)))
 
 
+def _scoped_terms(extracted: DataFrame, rules: Rules) -> DataFrame:
+    """The samples that the geometric mean covers, stored once, with their season and terms."""
+    samples = _with_season(materialize(extracted.where(in_scope(OLD_LAKE))), rules)
+    n_infinite = F.when(F.col("result_value") == _INFINITY, 1).otherwise(0)
+    return samples.withColumns({**log_terms(), "n_infinite": n_infinite})
+
+
+def _mean() -> Column:
+    return F.when(F.expr("n_infinite > 0 AND n_zero = 0"), _INFINITY).otherwise(mean_of_terms())
+
+
 def _strict_counts() -> tuple[Column, Column]:
     """Sums of the two counts, where one unknown exceedance makes the whole sum unknown."""
     all_known = F.count("n_exceed") == F.count("*")

@@ -49,6 +49,23 @@ def verdict_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.withColumn("outcome", outcome)
 
 
+def history_changes(history: DataFrame, verdicts: DataFrame, day: date) -> DataFrame:
+    """The rows that some units' ``history`` gains or closes by that day's new ``verdicts``."""
+    run = F.struct("version_num", "assessment", "valid_from", "valid_to")
+    last_runs = history.groupBy(*VERDICT_KEY).agg(F.max(run).alias("last"))
+    held, new = F.when(F.isnull("last.valid_to"), F.col("last.assessment")), F.col("assessment")
+    closed = F.col("last").withField("valid_to", F.lit(day))
+    opened = F.struct(
+        (F.coalesce("last.version_num", F.lit(0)) + 1).alias("version_num"),
+        new,
+        F.lit(day).alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+    )
+    runs = F.array(F.when(held.isNotNull(), closed), F.when(new.isNotNull(), opened))
+    changed = null_safe_join(last_runs, verdicts, VERDICT_KEY, "full").where(~held.eqNullSafe(new))
+    return changed.select(*VERDICT_KEY, F.inline(F.array_compact(runs)))
+
+
 def late_changes(samples: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
     """The verdicts from the samples loaded before ``cutoff`` beside those from all samples."""
     on_time = f"loaded_at < TIMESTAMP_NTZ '{cutoff}'"

@@ -73,10 +73,11 @@ def _spread_starts(positions: DataFrame, k: int) -> dict[int, Centres]:
 def _improve(
     positions: DataFrame, runs: dict[int, Centres], settled: dict[int, tuple[float, Centres]]
 ) -> dict[int, Centres]:
-    """Note in ``settled`` each run whose centres cost less than its last, and return their means."""
+    """Note in ``settled`` each run whose cost has fallen, and return those runs' new centres."""
     axes, clusters = positions.columns, defaultdict(list)
     totals = _assign(positions, axes, runs).groupBy("run", "cluster_num")
-    for run, _, *sums in sorted(totals.agg(F.sum("distance"), F.array(*map(F.avg, axes))).collect()):
+    totals = totals.agg(F.sum("distance"), F.array(*map(F.avg, axes)))
+    for run, _, *sums in sorted(totals.collect()):
         clusters[run].append(sums)
 
     moved = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.functions.text import censored_side, plain_number, seconds_to_days, year_first_date
@@ -86,15 +86,15 @@ def apply_changes(measurements: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(delivered)
 
 
-def touched_units(
-    measurements: DataFrame, changes: DataFrame, station_units: DataFrame
-) -> DataFrame:
-    """The units that a changed measurement leaves or enters."""
-    left = replaced_rows(measurements, changes).select("station_id")
-    entered = changes.where(F.col("change_kind") == UPSERT).select("station_id")
-    stations = left.unionByName(entered).distinct()
-    ties = station_units.select("station_id", "au").distinct()
-    return ties.join(stations, "station_id", "semi").select("au").distinct()
+def overlay(measurements: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``apply_changes`` without their origin, which saves a pass over the table."""
+    kept = measurements.join(changes, "measurement_id", "anti")
+    return kept.unionByName(changes.where(F.col("change_kind") == UPSERT).select(*kept.columns))
+
+
+def month_sent() -> Column:
+    """The first day of the month in which a delivery was sent."""
+    return F.trunc(F.to_date("sent_at"), "month")
 
 
 def hold_times(deliveries: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from swimmable.functions.text import pairing_label
 from swimmable.functions.verdicts import rate_verdict, sample_limit
 from swimmable.labels import PAIRING
 from swimmable.operators.joins import lookup_join
-from swimmable.operators.samples import SAMPLE_COLUMNS, mark_chosen
+from swimmable.operators.samples import SAMPLE_COLUMNS
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -85,17 +85,14 @@ def assess(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
     return summarize(classify(samples, rules), rules, by)
 
 
-def detail(samples: DataFrame, rules: Rules, units: DataFrame | None = None) -> DataFrame:
-    """The samples that this method pools, with their labels; only those of ``units`` if given."""
-    classified = classify(samples, rules)
+def detail(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The samples that this method pools, with their labels."""
+    classified = classify(materialize(samples), rules)
     instances = eligible_instances(classified, rules).selectExpr(*INSTANCE_KEY, "n_sample AS size")
-    instances = materialize(mark_chosen(instances, units))
-    pooled = lookup_join(
-        classified, instances, INSTANCE_KEY, spread_by=["measurement_id"], n_facts="size"
-    )
+    pooled = lookup_join(classified, materialize(instances), INSTANCE_KEY, n_facts="size")
     labels = {
         "season_instance": instance_label(rules),
         "pairing": pairing_label(),
         **month_labels("collection_date"),
     }
-    return pooled.where("chosen").withColumns(labels).select(*DETAIL_COLUMNS)
+    return pooled.withColumns(labels).select(*DETAIL_COLUMNS)

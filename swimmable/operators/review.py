@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.labels import FAIL
-from swimmable.operators import assessment, individual_sample, rolling
+from swimmable.operators import individual_sample, rolling
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.windows import number_rows
 from swimmable.rules import Rules
@@ -25,22 +25,24 @@ def listing(verdicts: DataFrame, prior_listings: DataFrame, rules: Rules) -> Dat
     return marked.select(*verdicts.columns, F.explode(F.array_compact(reasons)).alias("qc_type"))
 
 
-def units_under_review(samples: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
-    """The units that fail on ``samples``, or that get any verdict and were listed before."""
-    verdicts = assessment.verdicts(samples, rules)
-    return listing(verdicts, prior_listings, rules).select("au").distinct()
+def units_under_review(verdicts: DataFrame, prior_listings: DataFrame) -> DataFrame:
+    """The units that fail, or that have any verdict and were listed before."""
+    judged = verdicts.select("au", F.col("assessment").eqNullSafe(FAIL).alias("fails"))
+    listed = prior_listings.select("au", F.lit(True).alias("listed"))
+    units = judged.unionByName(listed, allowMissingColumns=True).groupBy("au")
+    reviewed = F.expr("bool_or(fails) OR bool_or(listed) AND count(fails) > 0")
+    return units.agg(reviewed.alias("reviewed")).where("reviewed").select("au")
 
 
-def pooled_extract(samples: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
-    """The pooled individual samples of the units under review, numbered by unit and date."""
-    units = units_under_review(samples, prior_listings, rules)
-    detail = individual_sample.detail(samples, rules, units)
+def pooled_extract(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The pooled individual samples of some units, numbered by unit and date."""
+    detail = individual_sample.detail(samples, rules)
     return number_rows(detail, ["au", "collection_date", *_TIE_BREAK])
 
 
-def window_extract(samples: DataFrame, prior_listings: DataFrame, rules: Rules) -> DataFrame:
-    """The samples and window means of the units under review, numbered by date and unit."""
-    detail = rolling.detail(samples, rules, units_under_review(samples, prior_listings, rules))
+def window_extract(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The samples and window means of some units, numbered by date and unit."""
+    detail = rolling.detail(samples, rules)
     return number_rows(detail, ["collection_date", "au", *_TIE_BREAK, "lag_days"])
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, mean_of_terms
+from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
 from swimmable.functions.seasons import month_labels
 from swimmable.functions.text import pairing_label
 from swimmable.labels import PAIRING
@@ -24,13 +24,15 @@ from swimmable.operators.geometric_mean import (
     trailing_days,
     with_windows,
 )
-from swimmable.operators.joins import lookup_join, null_safe_join
-from swimmable.operators.samples import SAMPLE_COLUMNS, mark_chosen
+from swimmable.operators.joins import null_safe_join
+from swimmable.operators.samples import SAMPLE_COLUMNS
 from swimmable.operators.skew import hot_keys_by_count
-from swimmable.operators.windows import with_running_sums
+from swimmable.operators.windows import running_sums, sum_across_ranges
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
+STRETCH_ROWS = 4_000
+
 DETAIL_COLUMNS = (
     *SAMPLE_COLUMNS,
     "month_num",
@@ -83,42 +85,52 @@ def place_in_days(
 ) -> DataFrame:
     """Join each sample to its row of ``days``, and add its ``place_in_day`` from 1.
 
-    Each of ``terms`` is also summed over the day up to the sample, as ``<term>_in_day``.
-    ``days`` must hold ``n_day`` for every day of the samples.
+    Each of ``terms`` is also summed over the day up to the sample, as ``<term>_in_day``. Samples
+    of other days drop out before they are ranked. ``days`` must count each day's in ``n_day``.
     """
-    days = materialize(days)
+    # As one struct, the key matches nulls and lets the join and the ranking share their shuffle.
+    day = F.struct(*DAY_KEY)
+    samples = samples.withColumn("day", day)
+    days = materialize(days).withColumn("day", day).drop(*DAY_KEY)
     order = [F.asc_nulls_last(name) for name in ("measurement_id", *tie_break)]
     sums = {"place_in_day": F.lit(1), **{f"{term}_in_day": F.col(term) for term in terms}}
-    hot_days = hot_keys_by_count(days, DAY_KEY, "n_day")
-    placed = with_running_sums(samples, hot_days, order, sums)
-    return lookup_join(placed, days, DAY_KEY, spread_by=["measurement_id"], n_facts="n_day")
+
+    hot = hot_keys_by_count(days, ["day"], "n_day")
+    placed = samples.where(~hot.matches).join(days, "day")
+    placed = placed.withColumns(running_sums(["day"], order, sums))
+    if hot:
+        crowded = samples.where(hot.matches).join(F.broadcast(days.where(hot.matches)), "day")
+        placed = placed.unionByName(sum_across_ranges(crowded, ["day"], order, sums))
+    return placed.drop("day")
 
 
-def sequence(samples: DataFrame, days: DataFrame, terms: Sequence[str]) -> DataFrame:
+def sequence(
+    samples: DataFrame, days: DataFrame, terms: Sequence[str] = (), tie_break: Sequence[str] = ()
+) -> DataFrame:
     """Number each pairing's samples as ``sample_num``, and sum ``terms`` up to each one.
 
     ``days`` holds the daily totals of the same terms. The sums are named ``<term>_so_far``.
     """
-    narrow = samples.select(*DAY_KEY, "measurement_id", *terms)
-    placed = place_in_days(narrow, with_history(days, ["n_day", *terms]).drop(*terms), terms)
+    days = with_history(days, ["n_day", *terms]).drop(*terms)
+    placed = place_in_days(samples, days, terms, tie_break)
     return placed.selectExpr(
         "*",
         "n_day_before + place_in_day AS sample_num",
         *(f"{term}_before + {term}_in_day AS {term}_so_far" for term in terms),
-    )
+    ).drop(*(f"{term}_{part}" for term in terms for part in ("before", "in_day")))
 
 
-def sum_last_rows(sequenced: DataFrame, width: str | int, terms: Sequence[str]) -> DataFrame:
+def sum_last_rows(sequenced: DataFrame, width: str, terms: Sequence[str]) -> DataFrame:
     """Replace each of ``terms`` by its sum over the pairing's last ``width`` samples.
 
-    ``first_date`` is the date of the first of them. It and the sums are null where the pairing
-    does not reach that far back. Spark's window frames have one width for all rows, so this takes
-    the difference of two running sums instead. Its cost does not depend on the width.
+    The sums are null where the pairing does not reach that far back. Spark's window frames have one
+    width for all rows, so this takes the difference of two running sums instead. Its cost does not
+    depend on the width.
     """
+    sequenced = materialize(sequenced)
     openings = sequenced.selectExpr(
         *PAIRING,
         "sample_num AS first_num",
-        "collection_date AS first_date",
         *(f"{term}_so_far - {term} AS {term}_opening" for term in terms),
     )
     framed = sequenced.withColumn("first_num", F.expr(f"sample_num - {width} + 1"))
@@ -139,15 +151,12 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
     return days.join(F.broadcast(counts), "collection_date")
 
 
-def detail(samples: DataFrame, rules: Rules, units: DataFrame | None = None) -> DataFrame:
-    """Every sample of the pairings that have a valid window, with its span and window mean.
-
-    Given ``units``, only their samples are listed.
-    """
+def detail(samples: DataFrame, rules: Rules) -> DataFrame:
+    """Every sample of the pairings that have a valid window, with its span and window mean."""
+    scoped = materialize(samples.where(in_scope()))
     dense = F.count("geomean").over(Window.partitionBy(*PAIRING)) > 0
-    days = with_spans(with_windows(daily_totals(samples), rules), rules).select(
-        *DAY_KEY, "n_day", "spans", "geomean", dense.alias("dense")
-    )
+    days = with_spans(with_windows(daily_totals(scoped), rules), rules).withColumn("dense", dense)
+    days = days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")
     lag_days = span_days("place_in_day")
     labels = {
         "lag_days": lag_days,
@@ -155,22 +164,34 @@ def detail(samples: DataFrame, rules: Rules, units: DataFrame | None = None) ->
         "pairing": pairing_label(),
         **month_labels("collection_date"),
     }
-    scoped = samples.where(in_scope())
-    placed = place_in_days(scoped, mark_chosen(days, units), tie_break=["ws_sqmi"])
-    return placed.where("dense AND chosen").withColumns(labels).select(*DETAIL_COLUMNS)
+    placed = place_in_days(scoped, days, tie_break=["ws_sqmi"])
+    return placed.withColumns(labels).select(*DETAIL_COLUMNS)
 
 
 def mean_by_width(samples: DataFrame, rules: Rules) -> DataFrame:
     """Each sample's mean over as many rows, ending with itself, as its window holds samples."""
-    days = daily_totals(samples).withColumn("width", F.sum("n_day").over(trailing_days(rules)))
-    framed = sum_last_rows(sequence(scoped_terms(samples), days, LOG_TERMS), "width", LOG_TERMS)
+    results = _results_in_scope(samples)
+    days = daily_totals(results).withColumn("width", F.sum("n_day").over(trailing_days(rules)))
+    framed = sum_last_rows(sequence(scoped_terms(results), days, LOG_TERMS), "width", LOG_TERMS)
     return _per_sample(framed, {"width": F.col("width"), "roll_geo": mean_of_terms()})
 
 
 def mean_of_minimum_count(samples: DataFrame, rules: Rules) -> DataFrame:
-    """Each sample's mean with just the four before it, where those five fit into one window."""
-    sequenced = sequence(scoped_terms(samples), daily_totals(samples), LOG_TERMS)
-    framed = sum_last_rows(sequenced, rules.min_window_samples, LOG_TERMS)
+    """Each sample's mean with just the four before it, where those five fit into one window.
+
+    A pairing's sequence is cut into stretches, and the last four of each also open the next.
+    """
+    results, reach = _results_in_scope(samples), rules.min_window_samples - 1
+    sequenced = sequence(results, daily_totals(results).select(*DAY_KEY, "n_day"))
+    own, reached = (F.expr(f"(sample_num + {ahead}) div {STRETCH_ROWS}") for ahead in (0, reach))
+    in_order = Window.partitionBy(*PAIRING, "stretch").orderBy("sample_num")
+    last_rows = in_order.rowsBetween(-reach, 0)
+    framed = (
+        sequenced.withColumn("stretch", F.explode(F.sequence(own, reached)))
+        .withColumn("first_date", F.lag("collection_date", reach).over(in_order))
+        .withColumns({name: F.sum(term).over(last_rows) for name, term in log_terms().items()})
+        .where(F.col("stretch") == own)
+    )
     lag_days = F.datediff("collection_date", "first_date")
     mean = F.when(lag_days <= rules.window_days, mean_of_terms())
     return _per_sample(framed, {"lag_days": lag_days, "last5_geo": mean})
@@ -204,6 +225,11 @@ def sufficiency(samples: DataFrame, rules: Rules) -> DataFrame:
     return pairings.withColumn("status", status)
 
 
+def _results_in_scope(samples: DataFrame) -> DataFrame:
+    """Just what orders and averages the samples, stored so that stations are joined only once."""
+    return materialize(samples.where(in_scope()).select(*DAY_KEY, "measurement_id", "result_value"))
+
+
 def _per_sample(sequenced: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
     return sequenced.select(
         *PAIRING,

@@ -11,6 +11,7 @@ from swimmable.labels import LAKE, OLD_LAKE
 from swimmable.operators.joins import fits_broadcast, lookup_join, null_safe_join, salted_join
 from swimmable.rules import Rules
 from swimmable.sources.tables import Monitoring
+from swimmable.workspace import materialize
 
 SAMPLE_COLUMNS = (
     "au",
@@ -91,16 +92,14 @@ def recode_site_types(sites: DataFrame, aliases: DataFrame) -> DataFrame:
     return matched.withColumn("site_type", F.coalesce("site_type", "station_type"))
 
 
-def ties_of_units(station_units: DataFrame, units: DataFrame) -> DataFrame:
-    """The rows of ``station_units`` that belong to some distinct units."""
-    return lookup_join(station_units, units, ["au"], "semi", spread_by=["station_id"])
+def narrow_to_units(monitoring: Monitoring, units: DataFrame) -> Monitoring:
+    """Keep only the ties of some distinct ``units``, and the site rows of those stations.
 
-
-def mark_chosen(tallies: DataFrame, units: DataFrame | None) -> DataFrame:
-    """Add ``chosen``: true for the rows of some distinct ``units``, or for all if none are given.
-
-    Meant for sums by pairing and day or coarser, of which no unit has many.
+    The ties are stored at their true size, so a few units are picked out of any number of
+    measurements by a broadcast, without a shuffle.
     """
-    if units is None:
-        return tallies.withColumn("chosen", F.lit(True))
-    return null_safe_join(tallies, units.withColumn("chosen", F.lit(True)), ["au"], "left")
+    ties = materialize(null_safe_join(monitoring.station_units, units, ["au"], "semi"))
+    sites = monitoring.sites
+    if not fits_broadcast(sites):
+        sites = materialize(sites.join(ties, "station_id", "semi"))
+    return Monitoring(monitoring.measurements, sites, ties)

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.functions.text import split_label
+from swimmable.labels import NONE
 from swimmable.operators.joins import lookup_join
 from swimmable.rules import Rules
 
 
 @dataclass(frozen=True)
 class Spread:
-    """How widely a unit's samples must be spread in time to stand for the whole period."""
+    """How widely a unit's samples must be spread in time to stand for the whole period.
 
-    min_dates: int
-    min_years: int
-    max_month_share: float
+    A unit needs ``min_dates`` sampling dates in ``min_years`` calendar years, and no single month
+    may hold more than ``max_month_share`` of its samples.
+    """
+
+    min_dates: int = 5
+    min_years: int = 2
+    max_month_share: float = 0.5
 
 
 def split_failures(qc_failures: DataFrame, rules: Rules) -> DataFrame:
@@ -41,14 +46,28 @@ def count_failures(qc_failures: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def exclude_failed_units(rows: DataFrame, qc_failures: DataFrame, rules: Rules) -> DataFrame:
-    """The rows whose ``au`` did not fail the quality check for the assessed pollutant."""
-    failed = split_failures(qc_failures, rules).where("excludes_unit").select("au").distinct()
-    return lookup_join(rows, failed, ["au"], "anti", spread_by=rows.columns)
+def failed_units(qc_failures: DataFrame, rules: Rules) -> DataFrame:
+    """The units that failed the quality check for the assessed pollutant, once per entry."""
+    return split_failures(qc_failures, rules).where("excludes_unit").select("au")
+
 
+def without_units(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows whose ``au`` is null or not among ``units``."""
+    return lookup_join(rows, units.dropna().distinct(), ["au"], "anti")
 
-def poorly_spread_units(samples: DataFrame, spread: Spread, rules: Rules) -> DataFrame:
-    """The units that fall short of ``spread``, as quality-check failures with their evidence."""
+
+def with_exclusions(results: DataFrame, screened_out: DataFrame, outside: DataFrame) -> DataFrame:
+    """Add ``excluded_by``: which of two lists of failing units hold each result's ``au``."""
+    entries = screened_out.selectExpr("au", "'SCREEN' AS list").union(
+        outside.selectExpr("au", "'OUTSIDE'")
+    )
+    lists = F.when(F.min("list") == F.max("list"), F.min("list")).otherwise("BOTH")
+    excluded = entries.groupBy("au").agg(lists.alias("excluded_by"))
+    return results.join(excluded, "au", "left").fillna({"excluded_by": NONE})
+
+
+def screen_spread(samples: DataFrame, spread: Spread, rules: Rules) -> DataFrame:
+    """Whether each unit's samples are ``adequate``; if not, its failure entry and the reason."""
     months = (
         samples.dropna(subset="au")
         .groupBy("au", F.trunc("collection_date", "month").alias("month"))
@@ -60,7 +79,6 @@ def poorly_spread_units(samples: DataFrame, spread: Spread, rules: Rules) -> Dat
     units = months.groupBy("au").agg(
         F.sum("n_sample").alias("n_sample"),
         F.sum("n_dates").alias("n_dates"),
-        F.count("*").alias("n_months"),
         F.count_distinct(F.year("month")).alias("n_years"),
         (F.max("n_sample") / F.sum("n_sample")).alias("top_month_share"),
     )
@@ -69,6 +87,7 @@ def poorly_spread_units(samples: DataFrame, spread: Spread, rules: Rules) -> Dat
         .when(F.col("top_month_share") > spread.max_month_share, "bunched in one month")
         .when(F.col("n_years") < spread.min_years, "too few years")
     )
-    entry = F.concat("au", F.lit(f"-{rules.qc_pollutant}"))
-    failures = units.select(entry.alias("pollutant_pairs"), reason.alias("qc_reason"), "*")
-    return failures.dropna(subset="qc_reason")
+    entry = F.when(reason.isNotNull(), F.concat("au", F.lit(f"-{rules.qc_pollutant}")))
+    return units.withColumns(
+        {"adequate": reason.isNull(), "pollutant_pairs": entry, "qc_reason": reason}
+    )

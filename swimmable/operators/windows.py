@@ -33,16 +33,29 @@ def with_running_sums(
 ) -> DataFrame:
     """Give each row the sums of ``terms`` over its group by ``hot.columns``, up to itself.
 
-    Ordinary groups use a window. Hot groups are cut into ranges of ``order``, and each range
-    starts from the total of those before it. The terms must not be null.
+    Ordinary groups use a window, and hot ones are cut into ranges. The terms must not be null.
     """
     keys = hot.columns
     if not hot:
-        return rows.withColumns(_running(keys, order, terms))
-
+        return rows.withColumns(running_sums(keys, order, terms))
     rows = materialize(rows)
-    crowded = rows.where(hot.matches)
-    ranged = crowded.repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
+    ordinary = rows.where(~hot.matches).withColumns(running_sums(keys, order, terms))
+    return ordinary.unionByName(sum_across_ranges(rows.where(hot.matches), keys, order, terms))
+
+
+def running_sums(
+    keys: Sequence[str], order: Sequence[Column], terms: Mapping[str, Column]
+) -> dict[str, Column]:
+    """Plain window sums up to each row, for groups that fit into a task."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return {name: F.sum(term).over(so_far) for name, term in terms.items()}
+
+
+def sum_across_ranges(
+    crowded: DataFrame, keys: Sequence[str], order: Sequence[Column], terms: Mapping[str, Column]
+) -> DataFrame:
+    """Running sums for a few huge groups: each range of ``order`` starts from those before it."""
+    ranged = crowded.repartitionByRange(piece_count(crowded.sparkSession), *keys, *order)
     # Range bounds are sampled anew on every evaluation, so they are fixed before being used twice.
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
 
@@ -53,12 +66,11 @@ def with_running_sums(
     )
     # There are at most as many starts as ranges and hot keys together.
     started = null_safe_join(ranged, F.broadcast(starts), [*keys, "range"])
-    within = _running([*keys, "range"], order, terms)
+    within = running_sums([*keys, "range"], order, terms)
     summed = started.withColumns(
         {name: within[name] + F.coalesce(carried[name], F.lit(0)) for name in terms}
     )
-    ordinary = rows.where(~hot.matches).withColumns(_running(keys, order, terms))
-    return ordinary.unionByName(summed.drop("range", *carried.values()))
+    return summed.drop("range", *carried.values())
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -80,10 +92,3 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         next_number += size
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("range")]
     return ordered.select((F.col("serial") + shift).alias("row_num"), *rows.columns)
-
-
-def _running(
-    keys: Sequence[str], order: Sequence[Column], terms: Mapping[str, Column]
-) -> dict[str, Column]:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return {name: F.sum(term).over(so_far) for name, term in terms.items()}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from swimmable.operators import assessment
 from swimmable.operators.samples import cycle_samples
-from swimmable.plans.cycle import publish
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.archive import MeasurementArchive, analyte_of, sample_year
+from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
 from swimmable.sources.tables import SITES, STATION_UNITS, WHOLE_MEASUREMENTS, Monitoring
 from swimmable.workspace import materialize, output_folder
@@ -31,13 +31,14 @@ def publish_measurements_by_year(
     """Store all measurements by year and analyte, and return what each folder holds.
 
     The first run loads everything. Every run loads ``reload_years`` again, the years still being
-    corrected, and leaves the others untouched. It fails if any row count differs from the input's.
+    corrected, and any year whose last reload was stopped. It leaves the others untouched, and fails
+    if any row count differs from the input's.
     """
     measurements = WHOLE_MEASUREMENTS.read(spark, data_dir)
     archive = MeasurementArchive(output_folder(spark, output_dir, "archive") / "archive")
     if not archive.is_loaded():
         archive.load_all(measurements)
-    for year in reload_years:
+    for year in sorted({*reload_years, *archive.unfinished_years()}):
         archive.load_year(measurements, year)
     inventory = materialize(_inventory(archive.read()))
     _check_counts(inventory, measurements)
@@ -55,7 +56,8 @@ def assess_archived_cycle(
     """Run the cycle from the archive, opening only the folders of its analyte and years.
 
     ``archive_dir`` is the output of ``publish_measurements_by_year``. Without one, the
-    measurements are archived first. The station tables come from ``data_dir``.
+    measurements are archived first. The station tables come from ``data_dir``. The job stops if
+    the load of the archive, or of one of the period's years, is unfinished.
     """
     folder = output_folder(spark, output_dir, "archived-cycle")
     archive = MeasurementArchive(Folder(spark, archive_dir or folder.path) / "archive")
@@ -64,7 +66,7 @@ def assess_archived_cycle(
     monitoring = Monitoring(
         archive.read_cycle(rules), SITES.read(spark, data_dir), STATION_UNITS.read(spark, data_dir)
     )
-    return publish(assessment.results(cycle_samples(monitoring, rules), rules), folder)
+    return CycleFiles(folder).publish(assessment.results(cycle_samples(monitoring, rules), rules))
 
 
 def _inventory(stored: DataFrame) -> DataFrame:

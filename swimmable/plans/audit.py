@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.operators import as_written, assessment
 from swimmable.operators.samples import assessable
-from swimmable.plans.cycle import extract_cycle_samples, publish
+from swimmable.plans.cycle import extract_cycle_samples
 from swimmable.rules import DEFAULT_RULES, Rules
+from swimmable.sources.cycle_files import CycleFiles
 from swimmable.workspace import materialize, output_folder
 
 
@@ -28,6 +29,13 @@ def geometric_mean_as_written(
     return as_written.means(extract_cycle_samples(spark, data_dir, rules=rules), rules)
 
 
+def geometric_mean_detail_as_written(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Reproduce each sample's day span and mean as first written, to check an issued sheet."""
+    return as_written.mean_detail(extract_cycle_samples(spark, data_dir, rules=rules), rules)
+
+
 def assess_cycle_as_written(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +45,7 @@ def assess_cycle_as_written(
 ) -> DataFrame:
     """Write the verdict and rate files that the rules as first written give, for comparison."""
     results = as_written.results(_extract_once(spark, data_dir, rules), rules)
-    return publish(results, output_folder(spark, output_dir, "cycle-as-written"))
+    return CycleFiles(output_folder(spark, output_dir, "cycle-as-written")).publish(results)
 
 
 def rule_profile_differences(

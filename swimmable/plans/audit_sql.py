@@ -3,7 +3,14 @@
 from swimmable.plans.cycle_sql import ASSESS_CYCLE
 from swimmable.plans.exceedance_sql import classified, with_instances
 from swimmable.plans.geomean_sql import THIRTY_DAYS, geomean
-from swimmable.plans.inputs_sql import EXTRACTED, PAIRING, SEASON
+from swimmable.plans.inputs_sql import (
+    EXTRACTED,
+    MONTH_LABELS,
+    PAIRING,
+    PAIRING_LABEL,
+    SAMPLE_COLUMNS,
+    SEASON,
+)
 
 _SAMPLES = f"""
 SELECT *, CASE WHEN strftime(collection_date, '%m-%d') != '02-29' THEN {SEASON} END AS season
@@ -23,13 +30,16 @@ FROM pooled
 GROUP BY {PAIRING}
 """
 
-GEOMETRIC_MEAN_AS_WRITTEN = f"""
+_ROLLED = f"""
 WITH sequenced AS (
     SELECT *, row_number() OVER in_order AS sample_num,
-        collection_date - lag(collection_date, 4) OVER in_order <= 30 AS dense
+        (collection_date - lag(collection_date, 4) OVER in_order)::INT AS lag_days,
+        lag_days <= 30 AS dense
     FROM ({_SAMPLES})
     WHERE site_type = 'LAKES' OR orw = 'Y'
-    WINDOW in_order AS (PARTITION BY {PAIRING} ORDER BY collection_date, measurement_id)
+    WINDOW in_order AS (
+        PARTITION BY {PAIRING} ORDER BY collection_date, measurement_id, ws_sqmi NULLS LAST
+    )
 ), sized AS (
     SELECT *, count(*) OVER ({THIRTY_DAYS}) AS width
     FROM (FROM sequenced QUALIFY bool_or(dense) OVER (PARTITION BY {PAIRING}))
@@ -40,6 +50,15 @@ WITH sequenced AS (
         PARTITION BY {PAIRING} ORDER BY sample_num ROWS BETWEEN width - 1 PRECEDING AND CURRENT ROW
     )
 )
+"""
+
+GEOMETRIC_MEAN_DETAIL_AS_WRITTEN = f"""{_ROLLED}
+SELECT {SAMPLE_COLUMNS}, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing, sample_num, lag_days,
+    CASE WHEN dense THEN width END AS width, CASE WHEN dense THEN geomean END AS roll_geo
+FROM rolled
+"""
+
+GEOMETRIC_MEAN_AS_WRITTEN = f"""{_ROLLED}
 SELECT {PAIRING}, count(*) AS n_dense, count(geomean) AS n_means, max(geomean) AS max_geomean,
     CASE WHEN season = 'PRIMARY' AND n_means > 0
         THEN if(round(max_geomean, 9) >= 126, 'FAIL', 'ATTAIN')

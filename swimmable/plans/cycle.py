@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swimmable.labels import INDIVIDUAL_SAMPLE, LAKE, PAIRING, STREAM
+from swimmable.labels import LAKE, PAIRING, STREAM
 from swimmable.operators import assessment, individual_sample, samples
-from swimmable.operators.screening import exclude_failed_units
+from swimmable.plans.inputs import SCREENED, CleanUp, read_monitoring
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
 from swimmable.sources.database import Database
-from swimmable.sources.folders import Folder
 from swimmable.sources.stored import NumberedParts
-from swimmable.sources.tables import QC_FAILURES, SITE_TYPE_ALIASES, SITES, Monitoring
+from swimmable.sources.tables import SITE_TYPE_ALIASES, SITES, Monitoring
 from swimmable.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -29,27 +27,18 @@ def assess_cycle(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    recode_aliases: bool = False,
-    exclude_qc_failures: bool = False,
+    clean_up: CleanUp = CleanUp(),
 ) -> DataFrame:
     """Judge every unit and season by both methods, and write the verdict and rate files.
 
     Returns one verdict per pairing and method with enough samples. ``rules`` holds the period of
-    record. ``recode_aliases`` first maps other spellings of site types to the standard ones, and
-    ``exclude_qc_failures`` leaves out the units whose data failed the quality check.
+    record. Of the clean-ups, ``recode_aliases`` maps other spellings of site types to the standard
+    ones. The rest leave out the units that failed a quality check: by the stored table, by a CSV
+    file like it, or by the ``failure_list`` of ``distribution_qc_screen``.
     """
-    monitoring = Monitoring.read(spark, data_dir)
-    if recode_aliases:
-        aliases = SITE_TYPE_ALIASES.read(spark, data_dir)
-        sites = samples.recode_site_types(monitoring.sites, aliases)
-        sites = materialize(sites.selectExpr("station_id", "site_type AS station_type"))
-        monitoring = replace(monitoring, sites=sites)
-    if exclude_qc_failures:
-        failures = QC_FAILURES.read(spark, data_dir)
-        units = exclude_failed_units(monitoring.station_units, failures, rules)
-        monitoring = replace(monitoring, station_units=units)
+    monitoring = read_monitoring(spark, data_dir, rules, clean_up)
     results = assessment.results(samples.cycle_samples(monitoring, rules), rules)
-    return publish(results, output_folder(spark, output_dir, "cycle"))
+    return CycleFiles(output_folder(spark, output_dir, "cycle")).publish(results)
 
 
 def assess_cycle_screened(
@@ -60,23 +49,7 @@ def assess_cycle_screened(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the cycle with site-type aliases recoded and quality-check failures left out."""
-    return assess_cycle(
-        spark,
-        data_dir,
-        output_dir=output_dir,
-        rules=rules,
-        recode_aliases=True,
-        exclude_qc_failures=True,
-    )
-
-
-def publish(results: DataFrame, folder: Folder) -> DataFrame:
-    """Write the results of both methods as the verdict and rate files, and return the verdicts."""
-    results = materialize(results)
-    files = CycleFiles(folder)
-    files.write_verdicts(results)
-    files.write_rates(results.where(F.col("method") == INDIVIDUAL_SAMPLE))
-    return results.select(*PAIRING, "assessment", "method")
+    return assess_cycle(spark, data_dir, output_dir=output_dir, rules=rules, clean_up=SCREENED)
 
 
 def backfill_cycles(

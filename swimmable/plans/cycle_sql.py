@@ -46,7 +46,9 @@ _SCREENED = extracted(
     station_units=f"(FROM station_units WHERE {PASSED_QUALITY_CHECK})",
 )
 
-ASSESS_CYCLE_SCREENED = verdicts(assessable(_SCREENED))
+SCREENED_SAMPLES = assessable(_SCREENED)
+
+ASSESS_CYCLE_SCREENED = verdicts(SCREENED_SAMPLES)
 
 BACKFILL_CYCLES = " UNION ALL ".join(
     f"SELECT {year} AS cycle_year, * FROM ({verdicts(assessable(extracted(cycle_year=year)))})"

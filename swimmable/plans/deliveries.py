@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from swimmable.labels import VERDICT_KEY
 from swimmable.operators import deliveries
 from swimmable.operators.assessment import cycle_verdicts
 from swimmable.operators.changes import verdict_changes
-from swimmable.operators.joins import null_safe_join
-from swimmable.operators.samples import ties_of_units
+from swimmable.plans.corrections import Corrections, VerdictHistory
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA
 from swimmable.sources.stored import KeyedTable, NumberedParts
@@ -75,29 +74,45 @@ def reassess_changed_units(
 ) -> DataFrame:
     """Bring stored verdicts up to date with the deliveries, and report what that changed.
 
-    The first run stores the verdicts from before any delivery as version 0 of the table. Every
-    run then assesses only the units that a delivery takes a sample from or gives one to.
+    The first run stores the verdicts from before any delivery. Each run then adds the deliveries
+    not seen before to the stored corrections, and assesses only the units that they take a sample
+    from or give one to. Repeating the last run changes nothing and gives its report again.
     """
     monitoring = Monitoring.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "reassessment")
     table = KeyedTable(folder / "verdict_table", VERDICT_SCHEMA, VERDICT_KEY)
-    if not table.versions.is_finished(0):
+    if table.versions.latest() < 0:
         table.upsert(0, cycle_verdicts(monitoring, rules))
-    before = table.read(0)
 
-    received = LAB_DELIVERIES.read(spark, data_dir)
-    changes = materialize(deliveries.net_changes(received, monitoring.sites))
-    touched = materialize(
-        deliveries.touched_units(monitoring.measurements, changes, monitoring.station_units)
-    )
-    corrected = replace(
-        monitoring,
-        measurements=deliveries.apply_changes(monitoring.measurements, changes),
-        station_units=ties_of_units(monitoring.station_units, touched),
-    )
-    fresh = cycle_verdicts(corrected, rules)
-    table.update_to(materialize(null_safe_join(before, touched, ["au"], "anti").unionByName(fresh)))
-    return verdict_changes(before, table.read())
+    corrections = Corrections(folder, monitoring, rules)
+    own_batch = corrections.record(LAB_DELIVERIES.read(spark, data_dir))
+    for batch in corrections.batches_missing_from(table):
+        touched, fresh = corrections.reassess(batch)
+        table.update_to(fresh, matching=touched)
+    return verdict_changes(table.read(own_batch - 1 if own_batch else None), table.read())
+
+
+def verdict_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    through: date = date.max,
+) -> DataFrame:
+    """Apply the deliveries month by month, and return every verdict with the time it held.
+
+    The months up to that of ``through`` are taken in order; one applied before changes nothing. A
+    row is ``valid_from`` the first day of the month that brought it, or null if it held from the
+    start, and ``valid_to`` that of the month that changed or removed it.
+    """
+    folder = output_folder(spark, output_dir, "history")
+    corrections = Corrections(folder, Monitoring.read(spark, data_dir), rules)
+    history = VerdictHistory(corrections)
+    received, month = LAB_DELIVERIES.read(spark, data_dir), deliveries.month_sent()
+    for first_day in sorted(received.where(month <= through).agg(F.collect_set(month)).first()[0]):
+        history.apply(received.where(month == first_day))
+    return history.read()
 
 
 def hold_time_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,50 @@ FROM (
 GROUP BY {PAIRING}, method
 """
 
+# Each state is assessed as a network of its own, whose stations and units carry its number.
+VERDICT_HISTORY = f"""
+WITH states AS (
+    SELECT batch, row_number() OVER in_order AS state, lead(batch) OVER in_order AS next_batch
+    FROM (SELECT date_trunc('month', sent_at)::DATE AS batch FROM lab_deliveries UNION SELECT NULL)
+    WINDOW in_order AS (ORDER BY batch NULLS FIRST)
+), changes AS (
+    FROM ({CHECKED_DELIVERIES}) JOIN states ON date_trunc('month', sent_at) <= batch
+    WHERE status = 'OK'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY state, measurement_id ORDER BY sent_at DESC, delivery_id DESC
+    )
+), state_measurements AS (
+    SELECT * REPLACE (state || ':' || station_id AS station_id)
+    FROM (
+        SELECT state, {_MEASUREMENT}
+        FROM (FROM measurements, states) ANTI JOIN changes USING (state, measurement_id)
+        UNION ALL
+        SELECT state, {_MEASUREMENT} FROM changes WHERE change_kind = 'UPSERT'
+    )
+), state_sites AS (
+    SELECT state || ':' || station_id AS station_id, station_type FROM sites, states
+), state_ties AS (
+    SELECT state || ':' || station_id AS station_id, {{'state': state, 'unit': au}} AS au,
+        ws_sqmi, orw
+    FROM station_units, states
+), judged AS (
+    SELECT au.unit AS unit, season, site_type, orw, method, assessment, states.*,
+        state - row_number() OVER (
+            PARTITION BY au.unit, season, site_type, orw, method, assessment ORDER BY state
+        ) AS run
+    FROM ({verdicts(assessable(extracted("state_measurements", "state_sites", "state_ties")))})
+    JOIN states ON state = au.state
+)
+SELECT unit AS au, season, site_type, orw, method,
+    row_number() OVER (
+        PARTITION BY unit, season, site_type, orw, method ORDER BY min(state)
+    )::INT AS version_num,
+    assessment, first(batch ORDER BY state) AS valid_from,
+    last(next_batch ORDER BY state) AS valid_to
+FROM judged
+GROUP BY unit, season, site_type, orw, method, assessment, run
+"""
+
 HOLD_TIME_DAYS = r"""
 SELECT lab_code, count(*) AS n_deliveries, count(held) AS n_readable, avg(held) AS mean_days,
     max(held) AS max_days

@@ -2,13 +2,87 @@
 
 from __future__ import annotations
 
+import functools
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.functions.results import is_usable
-from swimmable.operators.samples import cycle_samples
+from swimmable.operators.samples import cycle_samples, recode_site_types
+from swimmable.operators.screening import failed_units, without_units
 from swimmable.rules import Rules
-from swimmable.sources.tables import MEASUREMENTS, Monitoring
+from swimmable.sources.csv_files import read_prior_listings_csv, read_qc_failures_csv
+from swimmable.sources.tables import (
+    FAILURE_LIST,
+    MEASUREMENTS,
+    QC_FAILURES,
+    SITE_TYPE_ALIASES,
+    Monitoring,
+    Table,
+)
+from swimmable.workspace import materialize
+
+
+@dataclass(frozen=True)
+class CleanUp:
+    """Optional changes to a cycle's input.
+
+    Attributes:
+        recode_aliases: Map other spellings of site types to the standard ones.
+        exclude_qc_failures: Leave out the units that fail in the table ``qc_failures``.
+        failures_csv: Leave out the units that fail in this CSV file of the same entries.
+        failure_list: Leave out the units on this list from ``distribution_qc_screen``.
+    """
+
+    recode_aliases: bool = False
+    exclude_qc_failures: bool = False
+    failures_csv: str | None = None
+    failure_list: str | None = None
+
+
+SCREENED = CleanUp(recode_aliases=True, exclude_qc_failures=True)
+
+
+def read_monitoring(
+    spark: SparkSession, data_dir: str, rules: Rules, clean_up: CleanUp
+) -> Monitoring:
+    """The three tables that a cycle starts from, after the clean-ups asked for."""
+    monitoring = Monitoring.read(spark, data_dir)
+    if clean_up.recode_aliases:
+        sites = recode_site_types(monitoring.sites, SITE_TYPE_ALIASES.read(spark, data_dir))
+        sites = materialize(sites.selectExpr("station_id", "site_type AS station_type"))
+        monitoring = replace(monitoring, sites=sites)
+
+    lists = []
+    if clean_up.exclude_qc_failures:
+        lists.append(read_failed_units(spark, data_dir, rules))
+    if clean_up.failures_csv:
+        lists.append(read_failed_units(spark, data_dir, rules, clean_up.failures_csv))
+    if clean_up.failure_list:
+        lists.append(FAILURE_LIST.conform(spark.read.parquet(clean_up.failure_list)))
+    if not lists:
+        return monitoring
+    cleared = without_units(monitoring.station_units, functools.reduce(DataFrame.union, lists))
+    return replace(monitoring, station_units=cleared)
+
+
+def read_failed_units(
+    spark: SparkSession, data_dir: str, rules: Rules, failures_csv: str | None = None
+) -> DataFrame:
+    """The units that failed the outside quality check, by a CSV file or else the stored table."""
+    if failures_csv:
+        return failed_units(read_qc_failures_csv(spark, failures_csv), rules)
+    return failed_units(QC_FAILURES.read(spark, data_dir), rules)
+
+
+def read_listings(
+    spark: SparkSession, data_dir: str, table: Table, listings_csv: str | None
+) -> DataFrame:
+    """The units listed as failing before, from a CSV file or else the stored ``table``."""
+    if listings_csv:
+        return read_prior_listings_csv(spark, listings_csv)
+    return table.read(spark, data_dir)
 
 
 def read_samples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:

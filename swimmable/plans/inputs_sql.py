@@ -23,7 +23,7 @@ MONTH_LABELS = """
     strftime(collection_date, '%b') || '-' || day(collection_date) AS month_day"""
 
 PAIRING_LABEL = """concat_ws(
-    '-', coalesce(au, 'NA'), season, coalesce(site_type, 'NA'), coalesce(orw, 'NA')
+    '-', coalesce(au, 'NA'), coalesce(season, 'NA'), coalesce(site_type, 'NA'), coalesce(orw, 'NA')
 )"""
 
 SAMPLE_COLUMNS = """

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
 from swimmable.operators import assessment, legacy, review
+from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import assessable
-from swimmable.operators.screening import exclude_failed_units
-from swimmable.plans.cycle import publish
+from swimmable.operators.screening import without_units
+from swimmable.plans.inputs import read_failed_units, read_listings
 from swimmable.rules import DEFAULT_RULES, Rules
-from swimmable.sources.csv_files import read_qc_failures_csv
 from swimmable.sources.cycle_files import CycleFiles
+from swimmable.sources.folders import Folder
 from swimmable.sources.tables import (
+    LEGACY_LISTINGS,
     MEASUREMENTS,
-    PRIOR_LISTINGS,
-    QC_FAILURES,
     conform_legacy_samples,
     read_legacy_samples,
 )
-from swimmable.workspace import output_folder
+from swimmable.workspace import materialize, output_folder
 
 
 def clean_legacy_samples(
@@ -37,11 +38,8 @@ def clean_legacy_samples(
         flat = conform_legacy_samples(spark.read.parquet(flat_table))
     else:
         flat = read_legacy_samples(spark, data_dir)
-    if failures_csv:
-        failures = read_qc_failures_csv(spark, failures_csv)
-    else:
-        failures = QC_FAILURES.read(spark, data_dir)
-    return legacy.typed_samples(exclude_failed_units(flat, failures, rules))
+    failed = read_failed_units(spark, data_dir, rules, failures_csv)
+    return legacy.typed_samples(without_units(flat, failed))
 
 
 def assess_legacy_cycle(
@@ -62,7 +60,7 @@ def assess_legacy_cycle(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
     results = assessment.results(assessable(cleaned, rules), rules)
-    return publish(results, output_folder(spark, output_dir, "legacy-cycle"))
+    return CycleFiles(output_folder(spark, output_dir, "legacy-cycle")).publish(results)
 
 
 def legacy_review_extract_is(
@@ -71,13 +69,24 @@ def legacy_review_extract_is(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    flat_table: str | None = None,
+    failures_csv: str | None = None,
+    cycle_dir: str | None = None,
+    listings_csv: str | None = None,
     with_csv: bool = False,
 ) -> DataFrame:
-    """Export the flat table's pooled samples for its failing or previously listed units."""
-    samples = _keyed_samples(spark, data_dir, rules)
-    extract = review.pooled_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    """Export the flat table's pooled samples for its failing or previously listed units.
+
+    The inputs are those of ``clean_legacy_samples``, and the list that stood before that cycle or
+    ``listings_csv``. The units follow the verdict file in ``cycle_dir``, or else a new assessment.
+    """
+    cleaned = clean_legacy_samples(
+        spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
+    )
+    samples = _reviewed_samples(cleaned, data_dir, rules, cycle_dir, listings_csv)
+    extracts = {INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules).drop(*legacy.STAND_INS)}
     files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
-    return files.write_extract("is_extract", extract.drop(*legacy.STAND_INS), with_csv)
+    return files.write_extracts(extracts, with_csv)[INDIVIDUAL_SAMPLE]
 
 
 def legacy_review_extract_gm(
@@ -86,13 +95,23 @@ def legacy_review_extract_gm(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    flat_table: str | None = None,
+    failures_csv: str | None = None,
+    cycle_dir: str | None = None,
+    listings_csv: str | None = None,
     with_csv: bool = False,
 ) -> DataFrame:
-    """Export the flat table's samples and window means for its failing or listed units."""
-    samples = _keyed_samples(spark, data_dir, rules)
-    extract = review.window_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    """Export the flat table's samples and window means for its failing or listed units.
+
+    The settings are those of ``legacy_review_extract_is``.
+    """
+    cleaned = clean_legacy_samples(
+        spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
+    )
+    samples = _reviewed_samples(cleaned, data_dir, rules, cycle_dir, listings_csv)
+    extracts = {GEOMETRIC_MEAN: review.window_extract(samples, rules).drop(*legacy.STAND_INS)}
     files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
-    return files.write_extract("gm_extract", extract.drop(*legacy.STAND_INS), with_csv)
+    return files.write_extracts(extracts, with_csv)[GEOMETRIC_MEAN]
 
 
 def reconcile_legacy_samples(
@@ -106,6 +125,14 @@ def reconcile_legacy_samples(
     )
 
 
-def _keyed_samples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    cleaned = clean_legacy_samples(spark, data_dir, rules=rules)
-    return legacy.with_stand_ins(assessable(cleaned, rules))
+def _reviewed_samples(
+    cleaned: DataFrame, data_dir: str, rules: Rules, cycle_dir: str | None, listings_csv: str | None
+) -> DataFrame:
+    spark, samples = cleaned.sparkSession, assessable(cleaned, rules)
+    if cycle_dir:
+        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
+    else:
+        verdicts = assessment.verdicts(samples, rules)
+    listings = read_listings(spark, data_dir, LEGACY_LISTINGS, listings_csv)
+    units = materialize(review.units_under_review(verdicts, listings))
+    return legacy.with_stand_ins(lookup_join(samples, units, ["au"], "semi"))

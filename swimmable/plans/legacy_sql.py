@@ -40,15 +40,15 @@ SELECT *, NULL AS usability, row_number() OVER (
 FROM ({assessable(CLEAN_LEGACY_SAMPLES)})
 """
 
-LEGACY_REVIEW_EXTRACT_IS = f"""
-SELECT * EXCLUDE (measurement_id, usability)
-FROM ({extract(pooled_detail(_KEYED, _INSTANCE), ASSESS_LEGACY_CYCLE, BY_UNIT)})
-"""
 
-LEGACY_REVIEW_EXTRACT_GM = f"""
-SELECT * EXCLUDE (measurement_id, usability)
-FROM ({extract(window_detail(_KEYED), ASSESS_LEGACY_CYCLE, BY_DATE)})
-"""
+def _extract(detail: str, order: str) -> str:
+    numbered = extract(detail, ASSESS_LEGACY_CYCLE, order, "legacy_listings")
+    return f"SELECT * EXCLUDE (measurement_id, usability) FROM ({numbered})"
+
+
+LEGACY_REVIEW_EXTRACT_IS = _extract(pooled_detail(_KEYED, _INSTANCE), BY_UNIT)
+
+LEGACY_REVIEW_EXTRACT_GM = _extract(window_detail(_KEYED), BY_DATE)
 
 RECONCILE_LEGACY_SAMPLES = f"""
 WITH kept AS (

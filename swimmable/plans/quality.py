@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swimmable.operators import components, quality, screening
-from swimmable.plans.inputs import read_samples
+from swimmable.labels import NONE, PAIRING, VERDICT_KEY
+from swimmable.operators import assessment, components, quality, screening
+from swimmable.operators.screening import Spread
+from swimmable.plans.inputs import read_failed_units, read_samples
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.csv_files import read_qc_failures_csv, write_csv
+from swimmable.sources.cycle_files import CycleFiles
+from swimmable.sources.folders import Folder
 from swimmable.sources.tables import (
     EXPLAINED_QC_FAILURES,
+    FAILURE_LIST,
     LOADED_MEASUREMENTS,
     SITES,
     STATION_UNITS,
     Monitoring,
 )
-from swimmable.workspace import output_folder
+from swimmable.workspace import materialize, output_folder
 
 
 def measurement_profile(
@@ -61,22 +67,49 @@ def distribution_qc_screen(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    min_dates: int = 5,
-    min_years: int = 2,
-    max_month_share: float = 0.5,
+    spread: Spread = Spread(),
 ) -> DataFrame:
-    """List the units whose samples are too bunched in time to stand for the period of record.
+    """Screen every unit for samples too bunched in time to stand for the period of record.
 
     A unit needs ``min_dates`` sampling dates in ``min_years`` calendar years, and no single month
-    may hold more than ``max_month_share`` of its samples. The failures are stored as the table
-    and the CSV file from which the cycle jobs take the units to leave out.
+    may hold more than ``max_month_share`` of its samples. The failing units are stored in the
+    subfolder ``failure_list``, which a cycle takes as its setting of that name.
     """
-    spread = screening.Spread(min_dates, min_years, max_month_share)
-    failures = screening.poorly_spread_units(read_samples(spark, data_dir, rules), spread, rules)
     folder = output_folder(spark, output_dir, "distribution-screen")
-    stored = (folder / "qc_failures.parquet").store(failures)
-    write_csv(EXPLAINED_QC_FAILURES.conform(stored), folder / "qc_failures_csv")
-    return stored
+    return _screen(read_samples(spark, data_dir, rules), spread, rules, folder)[0]
+
+
+def qc_gated_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    spread: Spread = Spread(),
+    failures_csv: str | None = None,
+) -> DataFrame:
+    """Screen the units, publish the verdicts of those cleared, and account for those withheld.
+
+    A unit is withheld if it fails ``distribution_qc_screen`` or the outside check in
+    ``failures_csv``, by default the stored table. Returns every verdict of the cycle, as published
+    or withheld, and which of the two lists excluded it.
+    """
+    outside = read_failed_units(spark, data_dir, rules, failures_csv)
+    samples = read_samples(spark, data_dir, rules)
+    samples = materialize(samples.select(*PAIRING, "ws_sqmi", "collection_date", "result_value"))
+    folder = output_folder(spark, output_dir, "gated-cycle")
+    _, screened_out = _screen(samples, spread, rules, folder)
+
+    results = assessment.results(samples, rules)
+    gated = materialize(screening.with_exclusions(results, screened_out, outside))
+    cleared = F.col("excluded_by") == NONE
+    CycleFiles(folder).publish(gated.where(cleared))
+    return gated.select(
+        *VERDICT_KEY,
+        "excluded_by",
+        F.when(cleared, F.col("assessment")).alias("published_assessment"),
+        F.when(~cleared, F.col("assessment")).alias("withheld_assessment"),
+    )
 
 
 def load_qc_failures_csv(
@@ -96,3 +129,12 @@ def load_qc_failures_csv(
         write_csv(EXPLAINED_QC_FAILURES.read(spark, data_dir), exported)
         failures_csv = exported.path
     return screening.count_failures(read_qc_failures_csv(spark, failures_csv), rules)
+
+
+def _screen(
+    samples: DataFrame, spread: Spread, rules: Rules, folder: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """Every unit's standing, and the list of the failing ones as stored in ``folder``."""
+    units = materialize(screening.screen_spread(samples, spread, rules))
+    failing = units.where("NOT adequate").select("au", "pollutant_pairs", "qc_reason")
+    return units, (folder / FAILURE_LIST.name).store(failing)

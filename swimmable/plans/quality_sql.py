@@ -1,7 +1,8 @@
 """DuckDB SQL for what the checks on the input tables return."""
 
+from swimmable.plans.cycle_sql import ASSESS_CYCLE, PASSED_QUALITY_CHECK
 from swimmable.plans.exceedance_sql import INDIVIDUAL_SAMPLE_DETAIL
-from swimmable.plans.inputs_sql import SAMPLES, VALID_RESULT
+from swimmable.plans.inputs_sql import PAIRING, SAMPLES, VALID_RESULT
 
 MEASUREMENT_PROFILE = """
 SELECT parameter_name, count(*) AS n_rows,
@@ -119,7 +120,7 @@ GROUP BY ALL
 DISTRIBUTION_QC_SCREEN = f"""
 WITH units AS (
     SELECT au, count(*) AS n_sample, count(DISTINCT collection_date) AS n_dates,
-        count(DISTINCT month) AS n_months, count(DISTINCT year(collection_date)) AS n_years,
+        count(DISTINCT year(collection_date)) AS n_years,
         max(month_size) / count(*) AS top_month_share
     FROM (
         SELECT *, strftime(collection_date, '%Y-%m') AS month,
@@ -129,14 +130,31 @@ WITH units AS (
     WHERE au IS NOT NULL
     GROUP BY au
 )
-SELECT au || '-E. coli' AS pollutant_pairs,
+SELECT *, n_dates >= 5 AND n_years >= 2 AND top_month_share <= 0.5 AS adequate,
+    CASE WHEN NOT adequate THEN au || '-E. coli' END AS pollutant_pairs,
     CASE
         WHEN n_dates < 5 THEN 'too few dates'
         WHEN top_month_share > 0.5 THEN 'bunched in one month'
         WHEN n_years < 2 THEN 'too few years'
-    END AS qc_reason, *
+    END AS qc_reason
 FROM units
-WHERE qc_reason IS NOT NULL
+"""
+
+QC_GATED_CYCLE = f"""
+SELECT {PAIRING}, method,
+    CASE
+        WHEN screened_out AND failed_outside THEN 'BOTH'
+        WHEN screened_out THEN 'SCREEN'
+        WHEN failed_outside THEN 'OUTSIDE'
+        ELSE 'NONE'
+    END AS excluded_by,
+    CASE WHEN excluded_by = 'NONE' THEN assessment END AS published_assessment,
+    CASE WHEN excluded_by != 'NONE' THEN assessment END AS withheld_assessment
+FROM (
+    SELECT *, au IN (SELECT au FROM ({DISTRIBUTION_QC_SCREEN}) WHERE NOT adequate) AS screened_out,
+        NOT {PASSED_QUALITY_CHECK} AS failed_outside
+    FROM ({ASSESS_CYCLE})
+)
 """
 
 LOAD_QC_FAILURES_CSV = """

@@ -1,17 +1,24 @@
-"""Material for checking a cycle by hand: the verdicts to look at and the samples behind them."""
+"""Material for checking a cycle by hand: the verdicts to look at and the samples behind them.
+
+A unit is under review if it fails, or if it has any verdict and was listed before. The units are
+chosen first, and only their stations' measurements go through the detailed steps.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
 from swimmable.operators import individual_sample, review
 from swimmable.operators.assessment import cycle_verdicts
-from swimmable.plans.inputs import read_samples
+from swimmable.operators.samples import cycle_samples, narrow_to_units
+from swimmable.plans.cycle import assess_cycle
+from swimmable.plans.inputs import SCREENED, CleanUp, read_listings, read_monitoring
 from swimmable.rules import DEFAULT_RULES, Rules
-from swimmable.sources.csv_files import read_prior_listings_csv
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
-from swimmable.sources.tables import PRIOR_LISTINGS, Monitoring
+from swimmable.sources.tables import PRIOR_LISTINGS
 from swimmable.workspace import materialize, output_folder
 
 
@@ -21,24 +28,21 @@ def review_listing(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    clean_up: CleanUp = CleanUp(),
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
 ) -> DataFrame:
     """List the published verdicts to review: failures, and all those of units listed before.
 
     The verdict file is read from ``cycle_dir``, the output of an earlier cycle run; without one,
-    the cycle is assessed and the file written first. ``listings_csv`` replaces the stored list.
+    the cycle is run and published first. ``listings_csv`` replaces the stored list.
     """
-    if cycle_dir:
-        files = CycleFiles(Folder(spark, cycle_dir))
-    else:
-        files = CycleFiles(output_folder(spark, output_dir, "review"))
-        files.write_verdicts(cycle_verdicts(Monitoring.read(spark, data_dir), rules))
-    if listings_csv:
-        prior_listings = read_prior_listings_csv(spark, listings_csv)
-    else:
-        prior_listings = PRIOR_LISTINGS.read(spark, data_dir)
-    return review.listing(files.read_verdicts(), prior_listings, rules)
+    if not cycle_dir:
+        cycle_dir = output_folder(spark, output_dir, "review").path
+        assess_cycle(spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up)
+    verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
+    listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
+    return review.listing(verdicts, listings, rules)
 
 
 def review_extract_is(
@@ -47,16 +51,21 @@ def review_extract_is(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    clean_up: CleanUp = CleanUp(),
+    cycle_dir: str | None = None,
+    listings_csv: str | None = None,
     with_csv: bool = False,
 ) -> DataFrame:
     """Export the pooled samples of the units under review, numbered by unit and date.
 
-    The extract is stored as Parquet in that order; ``with_csv`` adds a copy for spreadsheets.
+    The units follow the verdict file in ``cycle_dir``, or else a new assessment; give the clean-ups
+    that the cycle was run with. ``listings_csv`` replaces the stored list. The extract is stored as
+    Parquet in its order, and ``with_csv`` adds a copy for spreadsheets.
     """
-    samples = materialize(read_samples(spark, data_dir, rules))
-    extract = review.pooled_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    extracts = {INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules)}
     files = CycleFiles(output_folder(spark, output_dir, "review"))
-    return files.write_extract("is_extract", extract, with_csv)
+    return files.write_extracts(extracts, with_csv)[INDIVIDUAL_SAMPLE]
 
 
 def review_extract_gm(
@@ -65,22 +74,86 @@ def review_extract_gm(
     *,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    clean_up: CleanUp = CleanUp(),
+    cycle_dir: str | None = None,
+    listings_csv: str | None = None,
     with_csv: bool = False,
 ) -> DataFrame:
     """Export the samples and window means of the units under review, numbered by date.
 
-    The extract is stored as Parquet in that order; ``with_csv`` adds a copy for spreadsheets.
+    The settings are those of ``review_extract_is``.
     """
-    samples = materialize(read_samples(spark, data_dir, rules))
-    extract = review.window_extract(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
+    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    extracts = {GEOMETRIC_MEAN: review.window_extract(samples, rules)}
     files = CycleFiles(output_folder(spark, output_dir, "review"))
-    return files.write_extract("gm_extract", extract, with_csv)
+    return files.write_extracts(extracts, with_csv)[GEOMETRIC_MEAN]
+
+
+def review_published_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    clean_up: CleanUp = SCREENED,
+    cycle_dir: str | None = None,
+    listings_csv: str | None = None,
+    with_csv: bool = False,
+) -> DataFrame:
+    """Export both extracts for a cycle as it was published, and return them by ``method``.
+
+    The verdict file in ``cycle_dir`` chooses the units as it stands, even if the data has moved on,
+    and the job stops if that file is missing or unfinished. Without ``cycle_dir`` the cycle is
+    first published to the subfolder ``cycle``. Other settings are as for ``review_extract_is``.
+    """
+    folder = output_folder(spark, output_dir, "review")
+    if not cycle_dir:
+        cycle_dir = (folder / "cycle").path
+        assess_cycle(spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up)
+    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    samples = materialize(samples)
+    extracts = {
+        INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules),
+        GEOMETRIC_MEAN: review.window_extract(samples, rules),
+    }
+    pooled, windows = (
+        rows.select(F.lit(method).alias("method"), "*")
+        for method, rows in CycleFiles(folder).write_extracts(extracts, with_csv).items()
+    )
+    return pooled.unionByName(windows, allowMissingColumns=True)
 
 
 def review_spot_check_sample(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    clean_up: CleanUp = CleanUp(),
+    cycle_dir: str | None = None,
+    listings_csv: str | None = None,
+    size: int = 10,
 ) -> DataFrame:
-    """Draw the same few pooled measurements on every run from each reviewed unit and season."""
-    samples = materialize(read_samples(spark, data_dir, rules))
-    units = review.units_under_review(samples, PRIOR_LISTINGS.read(spark, data_dir), rules)
-    return review.spot_check(individual_sample.detail(samples, rules, units), size)
+    """Draw the same few pooled measurements on every run from each reviewed unit and season.
+
+    The units are chosen as by ``review_extract_is``.
+    """
+    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    return review.spot_check(individual_sample.detail(samples, rules), size)
+
+
+def _reviewed_samples(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules,
+    clean_up: CleanUp,
+    cycle_dir: str | None,
+    listings_csv: str | None,
+) -> DataFrame:
+    monitoring = read_monitoring(spark, data_dir, rules, clean_up)
+    if cycle_dir:
+        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
+    else:
+        verdicts = cycle_verdicts(monitoring, rules)
+    listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
+    units = review.units_under_review(verdicts, listings)
+    return cycle_samples(narrow_to_units(monitoring, units), rules)

@@ -1,29 +1,43 @@
 """DuckDB SQL for what the review jobs return."""
 
-from swimmable.plans.cycle_sql import ASSESS_CYCLE
-from swimmable.plans.exceedance_sql import INDIVIDUAL_SAMPLE_DETAIL
-from swimmable.plans.geomean_sql import GEOMETRIC_MEAN_DETAIL
-
-_LISTED = "EXISTS (FROM prior_listings p WHERE p.au IS NOT DISTINCT FROM v.au)"
+from swimmable.plans.cycle_sql import ASSESS_CYCLE, ASSESS_CYCLE_SCREENED, SCREENED_SAMPLES
+from swimmable.plans.exceedance_sql import INDIVIDUAL_SAMPLE_DETAIL, pooled_detail
+from swimmable.plans.geomean_sql import GEOMETRIC_MEAN_DETAIL, window_detail
 
 BY_UNIT = "au, collection_date, measurement_id, site_type, orw, ws_sqmi"
 BY_DATE = "collection_date, au, measurement_id, site_type, orw, ws_sqmi, lag_days"
 
 
-def extract(detail: str, verdicts: str, order: str) -> str:
+def _listed(listings: str) -> str:
+    return f"EXISTS (FROM {listings} p WHERE p.au IS NOT DISTINCT FROM v.au)"
+
+
+def _read_back(verdicts: str) -> str:
+    return f"""SELECT nullif(COLUMNS(*), 'NA') AS "\\0" FROM ({verdicts})"""
+
+
+def extract(detail: str, verdicts: str, order: str, listings: str = "prior_listings") -> str:
     return f"""
 SELECT row_number() OVER (ORDER BY {order}) AS row_num, *
 FROM ({detail}) d
-SEMI JOIN (FROM ({verdicts}) v WHERE assessment = 'FAIL' OR {_LISTED}) r
+SEMI JOIN (FROM ({verdicts}) v WHERE assessment = 'FAIL' OR {_listed(listings)}) r
     ON r.au IS NOT DISTINCT FROM d.au
 """
 
 
 REVIEW_LISTING = f"""
-WITH v AS (SELECT nullif(COLUMNS(*), 'NA') AS "\\0" FROM ({ASSESS_CYCLE}))
+WITH v AS ({_read_back(ASSESS_CYCLE)})
 SELECT *, '2024 Failure' AS qc_type FROM v WHERE assessment = 'FAIL'
 UNION ALL
-SELECT *, 'AUs In 2022 List' FROM v WHERE {_LISTED}
+SELECT *, 'AUs In 2022 List' FROM v WHERE {_listed("prior_listings")}
+"""
+
+_PUBLISHED = _read_back(ASSESS_CYCLE_SCREENED)
+
+REVIEW_PUBLISHED_CYCLE = f"""
+SELECT 'IS' AS method, * FROM ({extract(pooled_detail(SCREENED_SAMPLES), _PUBLISHED, BY_UNIT)})
+UNION ALL BY NAME
+SELECT 'GM' AS method, * FROM ({extract(window_detail(SCREENED_SAMPLES), _PUBLISHED, BY_DATE)})
 """
 
 REVIEW_EXTRACT_IS = extract(INDIVIDUAL_SAMPLE_DETAIL, ASSESS_CYCLE, BY_UNIT)

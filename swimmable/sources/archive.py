@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.rules import Rules
-from swimmable.sources.folders import Folder
-from swimmable.sources.stored import FINISHED
+from swimmable.sources.folders import Folder, Mark
 from swimmable.sources.tables import WHOLE_MEASUREMENTS
+from swimmable.workspace import materialize
 
 UNKNOWN_ANALYTE = "unknown"
 UNKNOWN_YEAR = -1
 
-_MAX_FOLDER_CHARS = 60
+_YEAR_MARK = "year_"
 
 
 def analyte_of(parameter_name: Column) -> Column:
@@ -32,28 +32,41 @@ class MeasurementArchive:
     """A Parquet table laid out as ``sample_year=<year>/analyte=<name>``.
 
     The year comes first so that loading it again replaces one folder, and with it any analyte
-    that the year no longer has.
+    that the year no longer has. A year is marked while it is being replaced, and nothing can be
+    read from an archive, or from a year, whose load has not run to its end.
     """
 
     folder: Folder
 
     def is_loaded(self) -> bool:
         """Whether a load of everything has run to its end."""
-        return self.folder.has(FINISHED)
+        return self._whole.is_finished()
+
+    def unfinished_years(self) -> list[int]:
+        """The years whose reload stopped midway."""
+        stopped = (mark.output for mark in Mark.all_in(self.folder) if not mark.is_finished())
+        return [int(name[len(_YEAR_MARK) :]) for name in stopped if name.startswith(_YEAR_MARK)]
 
     def load_all(self, measurements: DataFrame) -> None:
         """Replace the whole archive."""
+        self._whole.withdraw()
         rows = measurements.withColumn("sample_year", sample_year())
         _write(rows, self.folder, ["sample_year", "analyte"])
-        self.folder.write_text(FINISHED, "")
+        self._whole.finish()
 
     def load_year(self, measurements: DataFrame, year: int) -> None:
-        """Replace one year with its rows of ``measurements``, leaving the others untouched."""
+        """Replace one year with its rows of ``measurements``, leaving the others untouched.
+
+        The rows are staged first, so the stored year stays readable if they cannot all be read.
+        """
         if year == UNKNOWN_YEAR:
             of_year = "date_sampled IS NULL"
         else:
             of_year = f"date_sampled BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)"
-        _write(measurements.where(of_year), self.folder / f"sample_year={year}", ["analyte"])
+        staged = materialize(measurements.where(of_year))
+        self._year(year).withdraw()
+        _write(staged, self.folder / f"sample_year={year}", ["analyte"])
+        self._year(year).finish()
 
     def read(self) -> DataFrame:
         """Every stored measurement, with its ``sample_year`` and its ``analyte`` in full."""
@@ -61,19 +74,33 @@ class MeasurementArchive:
 
     def read_cycle(self, rules: Rules) -> DataFrame:
         """The measurements in the folders of the analyte and of the period's years."""
-        years = F.col("sample_year").between(rules.period.start.year, rules.period.end.year)
+        first, last = rules.period.start.year, rules.period.end.year
+        years = F.col("sample_year").between(first, last)
         analyte = F.col("analyte") == _folder_name(F.lit(rules.parameter))
-        return self._scan().where(years & analyte).drop("sample_year", "analyte")
-
-    def _scan(self) -> DataFrame:
+        needed = self._scan(range(first, last + 1)).where(years & analyte)
+        return needed.drop("sample_year", "analyte")
+
+    def _scan(self, years: range | None = None) -> DataFrame:
+        self._whole.require()
+        for year in self.unfinished_years():
+            if years is None or year in years:
+                self._year(year).require()
         schema = f"{WHOLE_MEASUREMENTS.schema}, sample_year int, analyte string"
         return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
+    @property
+    def _whole(self) -> Mark:
+        return Mark(self.folder, "archive")
+
+    def _year(self, year: int) -> Mark:
+        return Mark(self.folder, f"{_YEAR_MARK}{year}")
+
 
 def _folder_name(parameter_name: Column) -> Column:
-    """The analyte, cut to what any file system accepts. Odd names may share a folder."""
-    short = F.substring(analyte_of(parameter_name), 1, _MAX_FOLDER_CHARS)
-    return F.regexp_replace(short, "[^ -~]", "_")
+    """The analyte if any file system accepts it, and else a readable part of it and its digest."""
+    analyte = analyte_of(parameter_name)
+    plain = F.substring(F.regexp_replace(analyte, "[^a-z0-9 ]", "_"), 1, 60)
+    return F.when(plain == analyte, plain).otherwise(F.concat_ws("-", plain, F.sha2(analyte, 256)))
 
 
 def _write(rows: DataFrame, folder: Folder, levels: list[str]) -> None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.sources.folders import Folder
-from swimmable.sources.tables import EXPLAINED_QC_FAILURES, PRIOR_LISTINGS
+from swimmable.sources.tables import EXPLAINED_QC_FAILURES, PRIOR_LISTINGS, SchemaError
 
 NULL_TEXT = "NA"
 
@@ -20,6 +22,9 @@ _READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Each partition is one file, and success is declared only once the files have their names.
+_WRITE_OPTIONS = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 # Enough optional places for the smallest double.
 _PLAIN_NUMBER = "0." + "#" * 340
 
@@ -38,12 +43,17 @@ def write_csv(rows: DataFrame, folder: Folder, header: Sequence[str] | None = No
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     # A generator always runs in the writing task; a plain column might be worked out beforehand.
     lines = rows.select(F.explode(F.array(F.when(opens_file, heading), line))).dropna()
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder.path, "none")
-    for name, size in folder.sizes().items():
-        if name.endswith(".txt"):
-            if size == 0:
-                folder.write_text(name, f"{heading}\n")
-            folder.rename(name, name.removesuffix(".txt") + ".csv")
+    lines.write.mode("overwrite").options(**_WRITE_OPTIONS).text(folder.path, "none")
+    sizes = {name: size for name, size in folder.sizes().items() if name.endswith(".txt")}
+
+    def finish(name: str) -> None:
+        if sizes[name] == 0:
+            folder.write_text(name, f"{heading}\n")
+        folder.rename(name, name.removesuffix(".txt") + ".csv")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(finish, sizes))
+    folder.write_text("_SUCCESS", "")
 
 
 def read_csv(folder: Folder, schema: str) -> DataFrame:
@@ -52,9 +62,23 @@ def read_csv(folder: Folder, schema: str) -> DataFrame:
 
 
 def read_qc_failures_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The quality-check failures from CSV with any line ends; NA and empty text are null."""
-    failures = spark.read.csv(path, EXPLAINED_QC_FAILURES.schema, **_READ_OPTIONS)
-    return failures.withColumns({name: F.nullif(name, F.lit("")) for name in failures.columns})
+    """The quality-check failures from CSV with any line ends; NA and empty text are null.
+
+    The entries are found by a heading such as ``Pollutant.Pairs``, in any column, and so is their
+    ``qc_reason`` if there is one. A file without that heading raises ``SchemaError``.
+    """
+    headings = spark.read.csv(path, **_READ_OPTIONS).columns
+    names = ["_".join(re.findall("[a-z0-9]+", heading.lower())) for heading in headings]
+    if (n_found := names.count("pollutant_pairs")) != 1:
+        raise SchemaError(f"{path}: {n_found} columns are headed pollutant_pairs, not one")
+    schema = ", ".join(f"column_{place} string" for place in range(len(names)))
+    return spark.read.csv(path, schema, **_READ_OPTIONS).select(
+        *(
+            F.nullif(f"column_{names.index(name)}", F.lit("")).alias(name)
+            for name in EXPLAINED_QC_FAILURES.columns
+            if name in names
+        )
+    )
 
 
 def read_prior_listings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swimmable.functions.text import pairing_label
-from swimmable.labels import PAIRING
+from swimmable.labels import INDIVIDUAL_SAMPLE, PAIRING
 from swimmable.sources.csv_files import read_csv, write_csv
-from swimmable.sources.folders import Folder
+from swimmable.sources.folders import Folder, Mark
+from swimmable.workspace import materialize
 
 VERDICT_HEADER = ("AU", "Season", "SiteType", "ORW", "ASSESSMENT", "method")
 VERDICT_SCHEMA = (
@@ -24,28 +28,65 @@ RATE_SCHEMA = (
 
 @dataclass(frozen=True)
 class CycleFiles:
-    """One cycle's outputs, each in a folder of its own. Writing one replaces it."""
+    """One cycle's outputs, each in a folder of its own and with a mark that says it is whole.
+
+    Outputs that are written together replace the earlier ones together. After a stop midway none
+    of them is marked, and the files that are there all come from the same run.
+    """
 
     folder: Folder
 
-    def write_verdicts(self, verdicts: DataFrame) -> None:
-        rows = verdicts.select(*PAIRING, "assessment", "method")
-        write_csv(rows, self.folder / "verdicts", VERDICT_HEADER)
+    def publish(self, results: DataFrame) -> DataFrame:
+        """Write the results of both methods as the verdict and rate files; return the verdicts."""
+        # The earlier files stay in force until all the costly work is done.
+        results = materialize(results)
+        verdicts = results.select(*PAIRING, "assessment", "method")
+        with self._replacing("verdicts", "rates"):
+            write_csv(verdicts, self.folder / "verdicts", VERDICT_HEADER)
+            self._write_rates(results.where(F.col("method") == INDIVIDUAL_SAMPLE))
+        return verdicts
 
     def write_rates(self, rates: DataFrame) -> None:
-        rows = rates.select(
-            pairing_label().alias("pairing"), "n_sample", "n_exceed", "exceed_rate", "assessment"
-        )
-        write_csv(rows, self.folder / "rates", RATE_HEADER)
+        with self._replacing("rates"):
+            self._write_rates(rates)
+
+    def write_extracts(
+        self, extracts: Mapping[str, DataFrame], with_csv: bool
+    ) -> dict[str, DataFrame]:
+        """Store each method's ordered rows as Parquet, and as CSV if asked; return the stored rows.
 
-    def write_extract(self, name: str, numbered: DataFrame, with_csv: bool) -> DataFrame:
-        """Store ordered rows as Parquet, and for spreadsheets as CSV too; return them as stored."""
-        if with_csv:
-            write_csv(numbered, self.folder / f"{name}_csv")
-        return (self.folder / name).store(numbered)
+        CSV copies of earlier extracts are blanked even if no new ones are asked for.
+        """
+        names = {method: f"{method.lower()}_extract" for method in extracts}
+        copies = [f"{name}_csv" for name in names.values()]
+        with self._replacing(*names.values(), *filter(self.folder.has, copies)):
+            if with_csv:
+                for rows, copy in zip(extracts.values(), copies, strict=True):
+                    write_csv(rows, self.folder / copy)
+            return {key: (self.folder / name).store(extracts[key]) for key, name in names.items()}
 
     def read_verdicts(self) -> DataFrame:
+        Mark(self.folder, "verdicts").require()
         return read_csv(self.folder / "verdicts", VERDICT_SCHEMA)
 
     def read_rates(self) -> DataFrame:
+        Mark(self.folder, "rates").require()
         return read_csv(self.folder / "rates", RATE_SCHEMA)
+
+    def _write_rates(self, rates: DataFrame) -> None:
+        rows = rates.select(
+            pairing_label().alias("pairing"), "n_sample", "n_exceed", "exceed_rate", "assessment"
+        )
+        write_csv(rows, self.folder / "rates", RATE_HEADER)
+
+    @contextmanager
+    def _replacing(self, *names: str) -> Iterator[None]:
+        for name in names:
+            Mark(self.folder, name).withdraw()
+        # Each is first written as a blank, so that old rows never stand beside new ones.
+        for name in filter(self.folder.has, names):
+            blank = self.folder.spark.range(0).select(F.lit(""))
+            blank.write.mode("overwrite").text((self.folder / name).path)
+        yield
+        for name in names:
+            Mark(self.folder, name).finish()

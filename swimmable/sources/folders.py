@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class UnfinishedError(RuntimeError):
+    """An output is missing, or the job that was writing it stopped midway."""
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder's path, with the few file operations that DataFrames do not offer."""
@@ -58,6 +63,11 @@ class Folder:
         if not self._files().rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def discard(self) -> None:
+        """Remove the folder. Only for one that this run made."""
+        self._files().delete(self._locate("."), True)
+        self._files().cancelDeleteOnExit(self._locate("."))
+
     def discard_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for scratch that this run made."""
         self._files().deleteOnExit(self._locate("."))
@@ -67,3 +77,33 @@ class Folder:
 
     def _files(self):
         return self._locate(".").getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@dataclass(frozen=True)
+class Mark:
+    """A small file in a folder that says whether the ``output`` there is whole."""
+
+    folder: Folder
+    output: str
+
+    @classmethod
+    def all_in(cls, folder: Folder) -> list[Mark]:
+        names = (re.fullmatch(r"_(.+)\.state", name) for name in folder.sizes())
+        return [cls(folder, found[1]) for found in names if found]
+
+    def withdraw(self) -> None:
+        self.folder.write_text(self._file, "writing")
+
+    def finish(self) -> None:
+        self.folder.write_text(self._file, "finished")
+
+    def is_finished(self) -> bool:
+        return self.folder.has(self._file) and self.folder.read_text(self._file) == "finished"
+
+    def require(self) -> None:
+        if not self.is_finished():
+            raise UnfinishedError(f"{self.output} in {self.folder.path}: missing or unfinished")
+
+    @property
+    def _file(self) -> str:
+        return f"_{self.output}.state"

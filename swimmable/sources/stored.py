@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.operators.joins import null_safe_join
@@ -17,8 +17,15 @@ from swimmable.sources.folders import Folder
 
 FINISHED = "_FINISHED"
 
-# Every this many versions a keyed table is written whole, which bounds the work of reading it.
-SNAPSHOT_EVERY = 16
+# The changes of this many versions of a keyed table are merged into one folder, this many such
+# folders into one again, and so on. So a row is rewritten, and folders are read, only a few times.
+MERGE_EVERY = 16
+
+# Rows are stored in the order of a hash bucket, so that a reader can skip all buckets but its own.
+N_BUCKETS = 4_096
+
+# The parts written by this run, which alone it may remove again.
+_written_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -45,6 +52,14 @@ class NumberedParts:
             part = self._part(number)
             rows.write.mode("overwrite").parquet(part.path)
             part.write_text(FINISHED, "")
+            _written_here.add(part.path)
+
+    def release(self, numbers: Iterable[int]) -> None:
+        """Remove those of the given parts that this run wrote."""
+        for part in map(self._part, numbers):
+            if part.path in _written_here:
+                part.discard()
+                _written_here.remove(part.path)
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given parts, with each part's number in the column ``label``."""
@@ -61,28 +76,29 @@ class NumberedParts:
 class KeyedTable:
     """A table with one row per key, where an update writes only the rows that it changes.
 
-    Versions count from 0, and one writer adds them in turn. Null is a key value like any other.
+    Versions count from 0, and one writer adds them in turn. At least the last ``MERGE_EVERY`` stay
+    readable. Null is a key value like any other.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
         self.keys = tuple(keys)
-        self.versions = NumberedParts(folder, "version", f"{schema}, deleted boolean")
+        self.versions = NumberedParts(folder, "version", f"{schema}, deleted boolean, bucket int")
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as of a version, by default the latest. Version -1 is the empty table.
 
-        ``matching`` has some of the key columns, and selects the rows that agree with one of its
-        own. While it is small enough to broadcast, the rest of the table is not shuffled.
+        ``matching`` has the first key column and maybe more, and selects the rows that agree with
+        one of its own. Only the buckets of those rows are read.
         """
-        version = self.versions.latest() if version is None else version
-        snapshot = max(version - version % SNAPSHOT_EVERY, 0)
-        rows = self.versions.read(range(snapshot, version + 1))
-        if matching is not None:
+        parts = _parts_of(self.versions.latest() if version is None else version)
+        rows = self.versions.read(parts)
+        if matching is not None and parts:
+            buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
             rows = null_safe_join(rows, matching.distinct(), matching.columns, "semi")
-        if version > snapshot:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where("NOT deleted").drop("deleted", "version", "age")
+        if len(parts) > 1:
+            rows = self._newest(rows)
+        return rows.where("NOT deleted").drop("deleted", "bucket", "version")
 
     def upsert(self, version: int, rows: DataFrame, deletions: DataFrame | None = None) -> None:
         """Add or replace ``rows`` and remove the other keys in ``deletions``, as ``version``.
@@ -97,17 +113,44 @@ class KeyedTable:
         if deletions is not None:
             removed = deletions.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        if version > 0 and version % SNAPSHOT_EVERY == 0:
-            untouched = null_safe_join(self.read(version - 1), changes, self.keys, "anti")
-            changes = changes.unionByName(untouched.withColumn("deleted", F.lit(False)))
-        self.versions.write(version, changes)
+        changes = changes.withColumns({"bucket": self._bucket(), "version": F.lit(version)})
+
+        in_use = set(_parts_of(version - 1))
+        if merged := in_use - set(_parts_of(version)):
+            changes = self._newest(changes.unionByName(self.versions.read(merged)))
+        in_order = changes.repartition("bucket").sortWithinPartitions("bucket", *self.keys)
+        self.versions.write(version, in_order.drop("version"))
+        if merged:
+            self.versions.release(set(range(version)) - in_use)
+
+    def update_to(self, wanted: DataFrame, matching: DataFrame | None = None) -> None:
+        """Make the table, or its rows ``matching`` some keys, equal ``wanted``.
 
-    def update_to(self, wanted: DataFrame) -> None:
-        """Make the table equal ``wanted``: upsert the rows that differ, delete those it lacks."""
+        Only the rows that differ are written, and the keys that ``wanted`` lacks are deleted.
+        """
         latest = self.versions.latest()
-        current = self.read(latest)
+        current = self.read(latest, matching)
         self.upsert(
             latest + 1,
             null_safe_join(wanted, current, current.columns, "anti"),
             deletions=null_safe_join(current, wanted, self.keys, "anti"),
         )
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(N_BUCKETS)).cast("int")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        aged = rows.withColumn("age", F.row_number().over(newest_first))
+        return aged.where("age = 1").drop("age")
+
+
+def _parts_of(version: int) -> list[int]:
+    """The folders that make up a version, newest first; each holds the changes since the next."""
+    parts, span = [], 1
+    while version > 0:
+        while version % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        parts.append(version)
+        version -= span
+    return [*parts, 0] if version == 0 else []

@@ -116,9 +116,11 @@ LEGACY_POSITIONS = {1: "au", 3: "date_text", 7: "orw"}
 
 QC_FAILURES = Table("qc_failures", {"pollutant_pairs": "string"})
 EXPLAINED_QC_FAILURES = QC_FAILURES.with_columns(qc_reason="string")
+FAILURE_LIST = Table("failure_list", {"au": "string"})
 
 PRIOR_LISTINGS = Table("prior_listings", {"au": "string"})
 DATED_PRIOR_LISTINGS = PRIOR_LISTINGS.with_columns(first_listed="int")
+LEGACY_LISTINGS = Table("legacy_listings", {"au": "string"})
 
 SITE_TYPE_ALIASES = Table("site_type_aliases", {"alias_text": "string", "site_type": "string"})
 

@@ -41,7 +41,7 @@ class WeeklyLoads(StreamJob):
             F.count_if(F.datediff(loaded, "date_sampled") > LATE_AFTER_DAYS).alias("n_late"),
             F.count_if(F.isnull("date_sampled")).alias("n_undated"),
         )
-        return once_per_batch(weeks, self.table, self.table.upsert)
+        return once_per_batch(weeks, self.table.versions, self.table.upsert)
 
     def results(self) -> DataFrame:
         return self.table.read()
@@ -61,7 +61,7 @@ class SamplingCampaigns(StreamJob):
     def process(self, arriving: DataFrame) -> DataStreamWriter:
         samples = arriving.where(is_analyte(self.rules) & is_usable(self.rules))
         placed = samples.select("station_id", "date_sampled").dropna()
-        return once_per_batch(placed, self.table, self._update)
+        return once_per_batch(placed, self.table.versions, self._update)
 
     def results(self) -> DataFrame:
         return self.table.read()

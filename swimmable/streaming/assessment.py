@@ -14,10 +14,11 @@ from swimmable.functions.verdicts import sample_limit
 from swimmable.labels import PAIRING, PRIMARY, SECONDARY
 from swimmable.operators import geometric_mean, individual_sample
 from swimmable.operators.geometric_mean import DAY_KEY
+from swimmable.operators.individual_sample import INSTANCE_KEY, add_up
 from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import cycle_samples, standard_site_type
 from swimmable.rules import DEFAULT_RULES, Rules
-from swimmable.sources.stored import KeyedTable
+from swimmable.sources.stored import KeyedTable, NumberedParts
 from swimmable.sources.tables import SITES, STATION_UNITS, Monitoring
 from swimmable.streaming.job import StreamJob, once_per_batch
 from swimmable.workspace import cached, materialize, new_folder
@@ -31,6 +32,7 @@ ALERT_SCHEMA = (
 RATE_SCHEMA = (
     f"{_PAIRING_SCHEMA}, n_sample bigint, n_exceed bigint, exceed_rate double, assessment string"
 )
+INSTANCE_SCHEMA = f"{_PAIRING_SCHEMA}, instance int, n_sample bigint, n_exceed bigint"
 WINDOW_SCHEMA = (
     f"{_PAIRING_SCHEMA}, collection_date date,"
     " n_valid bigint, n_zero bigint, log_coarse double, log_fine double,"
@@ -53,16 +55,25 @@ class ExceedanceAlerts(StreamJob):
         dated = high.dropna(subset="date_sampled").withColumn(
             "season", season_of("date_sampled", rules)
         )
-        limited = lookup_join(
-            dated, self._criteria(), ["station_id", "season"], spread_by=["measurement_id"]
-        )
-        alerts = limited.where(value > F.col("criterion")).select(
-            "measurement_id", "au", "station_id", "date_sampled", "result_value", "criterion"
-        )
-        return alerts.writeStream.format("parquet").option("path", (self.folder / "alerts").path)
+        criteria = self._criteria()
+
+        def append(number: int, batch: DataFrame) -> None:
+            limited = lookup_join(
+                batch, criteria, ["station_id", "season"], spread_by=["measurement_id"]
+            )
+            alerts = limited.where(value > F.col("criterion")).select(
+                "measurement_id", "au", "station_id", "date_sampled", "result_value", "criterion"
+            )
+            self._alerts.write(number, alerts)
+
+        return once_per_batch(dated, self._alerts, append)
 
     def results(self) -> DataFrame:
-        return self.folder.spark.read.schema(ALERT_SCHEMA).parquet((self.folder / "alerts").path)
+        return self._alerts.read(range(self._alerts.latest() + 1)).drop("batch")
+
+    @property
+    def _alerts(self) -> NumberedParts:
+        return NumberedParts(self.folder / "alerts", "batch", ALERT_SCHEMA)
 
     def _criteria(self) -> DataFrame:
         return materialize(
@@ -80,8 +91,8 @@ class ExceedanceAlerts(StreamJob):
 class LiveRates(StreamJob):
     """Keep each pairing's individual-sample counts and verdict current.
 
-    A pairing's state is two counts for each year of the period. So the samples of a thin season
-    are remembered, and begin to count as soon as it reaches the minimum.
+    The two counts of every season instance are kept as well. So the samples of a thin season are
+    remembered, and begin to count as soon as it reaches the minimum.
     """
 
     @property
@@ -89,26 +100,18 @@ class LiveRates(StreamJob):
         return KeyedTable(self.folder / "verdicts", RATE_SCHEMA, PAIRING)
 
     def process(self, arriving: DataFrame) -> DataStreamWriter:
-        rules = self.rules
-        monitoring = Monitoring(arriving, self.static(SITES), self.static(STATION_UNITS))
-        classified = individual_sample.classify(cycle_samples(monitoring, rules), rules)
-        # Half an instance's number is the year in which it ends; a pairing has one in each.
-        yearly_counts = (
-            F.expr(
-                f"struct(sum(n_sample) FILTER (WHERE instance div 2 = {year}) AS n_sample,"
-                f" sum(n_exceed) FILTER (WHERE instance div 2 = {year}) AS n_exceed)"
-            )
-            for year in range(rules.period.start.year, rules.period.end.year + 2)
-        )
-        changed = classified.groupBy(*PAIRING).agg(F.array(*yearly_counts).alias("instances"))
+        rules, sites, station_units = self.rules, self.static(SITES), self.static(STATION_UNITS)
+        instances = KeyedTable(self.folder / "instances", INSTANCE_SCHEMA, INSTANCE_KEY)
 
-        def update(version: int, pairings: DataFrame) -> None:
-            instances = pairings.select(*PAIRING, F.inline("instances"))
-            eligible = instances.where(individual_sample.has_enough_samples(rules))
-            pooled = individual_sample.add_up(eligible, PAIRING)
-            self.table.upsert(version, individual_sample.with_verdict(pooled, rules))
+        def update(version: int, batch: DataFrame) -> None:
+            samples = cycle_samples(Monitoring(batch, sites, station_units), rules)
+            arrived = materialize(add_up(individual_sample.classify(samples, rules), INSTANCE_KEY))
+            stored = instances.read(version - 1, matching=arrived.select(*PAIRING))
+            counts = add_up(arrived.unionByName(stored), INSTANCE_KEY)
+            instances.upsert(version, counts)
+            self.table.upsert(version, individual_sample.summarize(counts, rules))
 
-        return once_per_batch(changed, self.table, update)
+        return once_per_batch(arriving, self.table.versions, update)
 
     def results(self) -> DataFrame:
         return self.table.read()
@@ -134,7 +137,7 @@ class LiveWindows(StreamJob):
                 stored = self.table.read(version - 1, matching=arrived.select(*PAIRING))
                 self.table.upsert(version, self._revised_windows(stored, arrived))
 
-        return once_per_batch(arriving, self.table, update)
+        return once_per_batch(arriving, self.table.versions, update)
 
     def results(self) -> DataFrame:
         return geometric_mean.window_listing(self.table.read(), self.rules)

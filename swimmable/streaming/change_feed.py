@@ -50,7 +50,7 @@ class DeliveryUpserts(StreamJob):
                 stored = self.table.read(version - 1, matching=accepted.select("measurement_id"))
                 self.table.upsert(version, _next_states(stored, accepted))
 
-        return once_per_batch(arriving, self.table, update)
+        return once_per_batch(arriving, self.table.versions, update)
 
     def results(self) -> DataFrame:
         states = self.table.read()

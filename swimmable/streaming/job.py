@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.folders import Folder
-from swimmable.sources.stored import KeyedTable
+from swimmable.sources.stored import NumberedParts
 from swimmable.sources.tables import LOADED_MEASUREMENTS, Table
+from swimmable.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -81,20 +82,21 @@ class StreamJob(ABC):
 
 
 def once_per_batch(
-    stream: DataFrame, table: KeyedTable, update: Callable[[int, DataFrame], None]
+    stream: DataFrame, parts: NumberedParts, update: Callable[[int, DataFrame], None]
 ) -> DataStreamWriter:
-    """Call ``update(version, batch)`` for each batch that ``table`` has not taken yet.
+    """Call ``update(number, batch)`` for each batch that has no part in ``parts`` yet.
 
-    ``update`` must end by writing that version. Spark offers the last batch again if it stopped
-    before noting the batch as done, and the table's version tells whether it counts already.
+    ``update`` must end by writing that part. Spark offers the last batch again if it stopped
+    before noting the batch as done, and the latest part tells whether it counts already.
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == table.versions.latest():
+        if batch_id == parts.latest():
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            update(batch_id, batch)
+            with scratch_scope():
+                update(batch_id, batch)
 
     return stream.writeStream.outputMode("update").foreachBatch(take)
 

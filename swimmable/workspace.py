@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from swimmable.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+_scratch_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_in_scope")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may leave it unset."""
@@ -38,16 +41,30 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove a block's scratch when it ends. Its results must have been stored by then."""
+    made: list[Folder] = []
+    outer = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for scratch in made:
+            scratch.discard()
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder in the shared workspace that is removed when the application ends."""
+    """A new, empty folder that lasts until its ``scratch_scope``, or else the application, ends."""
     scratch = new_folder(spark, "scratch")
     scratch.create()
     scratch.discard_at_exit()
+    _scratch_in_scope.get([]).append(scratch)
     return scratch
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a scratch table that is removed when the application ends.
+    """Compute ``rows`` once, as a table in a ``scratch_folder``.
 
     Later steps read only the columns they need, and joins see the table's true size.
     """

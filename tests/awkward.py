@@ -52,6 +52,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             (unit, dice.choice([2018, 2022, 2024, None]))
             for unit in [*dice.choices(UNITS, k=9), "retired", None, None]
         ],
+        "legacy_listings": [(unit,) for unit in [*UNITS[::2], UNITS[0], "retired"]],
         "site_type_aliases": [("Stream", STREAM), ("Spring", LAKE), (OLD_LAKE, LAKE)],
         "draft_criteria": [
             (30, "tight", E_COLI, None, None, None, 298.0),

@@ -26,6 +26,7 @@ SCHEMAS = {
         tables.LEGACY_SAMPLES,
         tables.EXPLAINED_QC_FAILURES,
         tables.DATED_PRIOR_LISTINGS,
+        tables.LEGACY_LISTINGS,
         tables.SITE_TYPE_ALIASES,
         tables.DRAFT_CRITERIA,
     )

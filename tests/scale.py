@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from swimmable.operators import components, group_fit, skew
+from swimmable.operators import components, group_fit, rolling, skew
 
 
 @contextmanager
@@ -20,6 +20,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "PIECES_PER_TASK", 25)
         patch.setattr(group_fit, "MAX_POINTS_IN_TASK", 40)
         patch.setattr(components, "MAX_LINKS_PER_TASK", 40)
+        patch.setattr(rolling, "STRETCH_ROWS", 3)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield

@@ -102,6 +102,27 @@ def test_failures_may_have_windows_line_ends(spark, tmp_path):
     assert_rows(load_qc_failures_csv(spark, str(tmp_path), failures_csv=str(path)), expected)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Pollutant.Pairs\nA-E. coli\n",
+        '"","Pollutant.Pairs"\n"1","A-E. coli"\n',
+        "\ufeffNote,qc_reason,POLLUTANT_PAIRS,Note\nB-E. coli,few,A-E. coli,C-E. coli\n",
+    ],
+    ids=["alone", "after row numbers", "among others"],
+)
+def test_failures_are_found_by_their_heading(spark, tmp_path, text):
+    (path := tmp_path / "failures.csv").write_text(text)
+    assert_rows(read_qc_failures_csv(spark, str(path)).select("pollutant_pairs"), [("A-E. coli",)])
+
+
+@pytest.mark.parametrize("text", ["Unit,Reason\nA-E. coli,few\n", ""])
+def test_failures_without_their_heading_are_refused(spark, tmp_path, text):
+    (path := tmp_path / "failures.csv").write_text(text)
+    with pytest.raises(SchemaError, match="0 columns are headed pollutant_pairs"):
+        read_qc_failures_csv(spark, str(path))
+
+
 def test_a_header_alone_is_no_failures(spark, tmp_path):
     path = tmp_path / "failures.csv"
     path.write_bytes(b"pollutant_pairs,qc_reason\r\n")

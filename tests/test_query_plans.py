@@ -53,6 +53,36 @@ def test_large_station_tables_are_not_broadcast(spark, small_dir, explain):
     assert len(carrying_results) == 1 and "salt" in carrying_results[0]
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "individual_sample_detail",
+        "geometric_mean_detail",
+        "rolling_geomean_by_width",
+        "rolling_geomean_last5",
+    ],
+)
+def test_sample_listings_join_the_stations_once(spark, small_dir, monkeypatch, name):
+    plans, store = [], Folder.store
+    monkeypatch.setattr(Folder, "store", lambda self, rows: plans.append(rows) or store(self, rows))
+    plans.append(JOBS[name](spark, small_dir))
+    assert sum("measurements.parquet" in "".join(rows.inputFiles()) for rows in plans) == 1
+
+
+def test_ranking_shares_the_shuffle_of_its_one_join(spark, small_dir, explain):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        detail, last_five = (
+            explain(JOBS[name](spark, small_dir))
+            for name in ("geometric_mean_detail", "rolling_geomean_last5")
+        )
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(steps(detail, r"\w*Join")) == len(steps(last_five, r"\w*Join")) == 1
+    assert (len(steps(detail, "Exchange")), len(steps(last_five, "Exchange"))) == (2, 3)
+
+
 def test_many_limits_do_not_make_the_scan_too_long_to_compile(spark, small_dir, capsys):
     limits = [Limit(100 + kind, "PRIMARY", f"kind {kind}", "N") for kind in range(40)]
     rules = Rules(sample_limits=(*limits, *DEFAULT_RULES.sample_limits))

@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from swimmable import DEFAULT_RULES
-from swimmable.labels import STREAM
-from swimmable.plans import archive, cycle, deliveries, quality, review, status
+from swimmable.labels import LAKE, STREAM, VERDICT_KEY
+from swimmable.plans import archive, corrections, cycle, deliveries, quality, review, status
 from swimmable.plans.cycle_sql import BACKFILL_CYCLES
-from swimmable.sources.folders import Folder
-from swimmable.sources.stored import NumberedParts
+from swimmable.plans.inputs import SCREENED, CleanUp
+from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
+from swimmable.sources.folders import Folder, Mark, UnfinishedError
+from swimmable.sources.stored import KeyedTable, NumberedParts
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import daily, delivery, write_tables
 
@@ -127,19 +129,71 @@ def test_a_moved_sample_reassesses_both_its_units_and_no_others(spark, tmp_path,
         ("C", "ATTAIN", "ATTAIN", "SAME"),
         ("D", "ATTAIN", "ATTAIN", "SAME"),
     ]
-    assessed, cycle_verdicts = [], deliveries.cycle_verdicts
+    assessed, cycle_verdicts = [], corrections.cycle_verdicts
 
     def recording(monitoring, rules):
-        assessed.append("".join(sorted(row.au for row in monitoring.station_units.collect())))
+        assessed.append({row.au for row in monitoring.station_units.collect()})
+        assessed.append({row.station_id for row in monitoring.measurements.collect()})
         return cycle_verdicts(monitoring, rules)
 
-    monkeypatch.setattr(deliveries, "cycle_verdicts", recording)
+    monkeypatch.setattr(corrections, "cycle_verdicts", recording)
     for _ in range(2):
         report = deliveries.reassess_changed_units(spark, data_dir, output_dir=str(tmp_path))
         assert_rows(report.select("au", "old_assessment", "new_assessment", "outcome"), expected)
-    assert assessed == ["ABCD", "ABC", "ABC"]
-    written = [pq.read_table(tmp_path / "verdict_table" / f"version={n}") for n in range(3)]
-    assert [version.num_rows for version in written] == [4, 2, 0]
+    assert assessed == [set("ABC"), {"SA", "SB", "SC"}]
+    written = map(pq.read_table, sorted((tmp_path / "verdict_table").iterdir()))
+    assert [version.num_rows for version in written] == [4, 2]
+
+
+@pytest.mark.parametrize("merged_first", [True, False], ids=["merged input", "original input"])
+def test_a_second_batch_keeps_the_corrections_of_the_first(spark, tmp_path, merged_first):
+    def reassess(name: str, **tables):
+        data_dir = write_tables(tmp_path / name, **NETWORK | tables)
+        return deliveries.reassess_changed_units(spark, data_dir, output_dir=str(tmp_path))
+
+    def merge(name: str, received: list[dict]) -> list[dict]:
+        data_dir = write_tables(tmp_path / name, **NETWORK, lab_deliveries=received)
+        return [row.asDict() for row in deliveries.merge_lab_deliveries(spark, data_dir).collect()]
+
+    # Two results of D go up, and a stale delivery tries to take back what the first batch did to B.
+    second = [delivery(5 + n, 400 + n, 1, station_id="SD", result_text="500") for n in range(2)]
+    second.append(delivery(7, 201, hour=-1, station_id="SB"))
+    reassess("first", lab_deliveries=CORRECTIONS)
+    measurements = merge("once", CORRECTIONS) if merged_first else NETWORK["measurements"]
+    report = reassess("second", measurements=measurements, lab_deliveries=second)
+    assert_rows(
+        report.select("au", "new_assessment", "outcome"),
+        [("B", "FAIL", "SAME"), ("C", "ATTAIN", "SAME"), ("D", "FAIL", "CHANGED")],
+    )
+    whole = NETWORK | {"measurements": merge("twice", CORRECTIONS + second)}
+    rerun = cycle.assess_cycle(spark, write_tables(tmp_path / "whole", **whole))
+    stored = KeyedTable(Folder(spark, f"{tmp_path}/verdict_table"), VERDICT_SCHEMA, VERDICT_KEY)
+    assert_rows(stored.read(), rerun.collect())
+
+
+def test_a_history_dates_every_change_across_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
+    april, may = date(2024, 4, 1), date(2024, 5, 1)
+    moved_back = delivery(5, 100, hour=24 * 35, station_id="SA", result_text="500")
+    data_dir = write_tables(tmp_path / "in", **NETWORK, lab_deliveries=[*CORRECTIONS, moved_back])
+    shown = ("au", "version_num", "assessment", "valid_from", "valid_to")
+
+    def history(**settings):
+        rows = deliveries.verdict_history(spark, data_dir, output_dir=str(tmp_path), **settings)
+        return rows.select(*shown)
+
+    after_april = [
+        ("A", 1, "FAIL", None, april),
+        ("B", 1, "ATTAIN", None, april),
+        ("B", 2, "FAIL", april, None),
+        ("C", 1, "ATTAIN", None, None),
+        ("D", 1, "ATTAIN", None, None),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_marking(patch, "history/version=2")
+        history()
+    assert_rows(history(through=date(2024, 3, 1)), after_april)
+    assert_rows(history(), [*after_april, ("A", 2, "FAIL", may, None)])
+    assert len(list((tmp_path / "history").iterdir())) == 3
 
 
 def test_the_register_takes_a_cycle_once_and_carries_it_into_the_next(spark, tmp_path):
@@ -190,11 +244,98 @@ def test_a_review_can_start_from_the_files_of_an_earlier_run(spark, tmp_path):
     assert_rows(listing.select("au", "qc_type"), expected)
 
 
-def test_the_cycle_leaves_out_what_the_distribution_screen_lists(spark, tmp_path):
-    second_summer = daily(500, "SD", [10.0] * 8, start=date(2022, 6, 1))
-    tables = NETWORK | {"measurements": NETWORK["measurements"] + second_summer}
-    data_dir = write_tables(tmp_path, **tables)
-    failures = quality.distribution_qc_screen(spark, data_dir, output_dir=data_dir)
-    expected = [(f"{unit}-E. coli", "bunched in one month") for unit in "ABC"]
-    assert_rows(failures.select("pollutant_pairs", "qc_reason"), expected)
-    assert_rows(cycle.assess_cycle_screened(spark, data_dir).select("au"), [("D",)])
+def test_the_extracts_follow_the_verdicts_as_they_were_published(spark, tmp_path):
+    lakes = NETWORK | {"sites": [(f"S{unit}", "Pond") for unit in "ABCD"]}
+    lakes |= {"site_type_aliases": [("Pond", LAKE)], "qc_failures": [("C-E. coli", None)]}
+    published, out = str(tmp_path / "cycle"), str(tmp_path / "review")
+    data_dir = write_tables(tmp_path / "then", **lakes)
+    cycle.assess_cycle_screened(spark, data_dir, output_dir=published)
+
+    # Since then A's results have come down and B's gone up. C and D are on the earlier list.
+    since = [*daily(100, "SA", [10.0] * 8), *daily(200, "SB", [900.0] * 8)]
+    lakes["measurements"] = since + NETWORK["measurements"][16:]
+    data_dir = write_tables(tmp_path / "now", **lakes)
+    (listed := tmp_path / "listed.csv").write_text("AU\nC\nD\n")
+    inputs = {"cycle_dir": published, "listings_csv": str(listed), "clean_up": SCREENED}
+    both = review.review_published_cycle(spark, data_dir, output_dir=out, **inputs)
+    expected = [(method, unit, 8) for method in ("IS", "GM") for unit in "AD"]
+    assert_rows(both.groupBy("method", "au").count(), expected)
+    for job in review.review_extract_is, review.review_extract_gm, review.review_spot_check_sample:
+        assert_rows(job(spark, data_dir, **inputs).groupBy("au").count(), [("A", 8), ("D", 8)])
+    with pytest.raises(UnfinishedError):
+        review.review_published_cycle(spark, data_dir, cycle_dir=out)
+
+
+def test_a_stopped_publication_is_refused_and_never_mixes_two_runs(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    cycle.assess_cycle(spark, write_tables(tmp_path / "first", **NETWORK), output_dir=out)
+    data_dir = write_tables(tmp_path / "second", **NETWORK | {"sites": [("SD", STREAM)]})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_marking(patch, "verdicts")
+        cycle.assess_cycle(spark, data_dir, output_dir=out)
+    assert len(csv_lines(tmp_path / "out" / "verdicts")) == 2
+    assert csv_lines(tmp_path / "out" / "rates") == []
+    with pytest.raises(UnfinishedError):
+        review.review_listing(spark, data_dir, cycle_dir=out)
+    cycle.assess_cycle(spark, data_dir, output_dir=out)
+    assert_rows(review.review_listing(spark, data_dir, cycle_dir=out), [])
+
+
+def test_no_cycle_is_run_from_an_unfinished_archive_or_year(spark, tmp_path, monkeypatch):
+    data_dir, out = write_tables(tmp_path / "in", **NETWORK), str(tmp_path / "out")
+
+    def publish(reload_years: list[int]) -> None:
+        job = archive.publish_measurements_by_year
+        job(spark, data_dir, output_dir=out, reload_years=reload_years)
+
+    def stop(mark: Mark) -> None:
+        raise Stopped
+
+    for unfinished in ("archive", "year_2021"):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Mark, "finish", stop)
+            publish(reload_years=[2021])
+        with pytest.raises(UnfinishedError, match=f"^{unfinished}"):
+            archive.assess_archived_cycle(spark, data_dir, archive_dir=out)
+        publish(reload_years=[])
+    assert archive.assess_archived_cycle(spark, data_dir, archive_dir=out).count() == 4
+
+
+@pytest.fixture
+def bunched_dir(tmp_path) -> str:
+    """Only C and D are sampled in two summers, and one of the other units is named after D."""
+    june = date(2022, 6, 1)
+    more = [*daily(500, "SC", [10.0] * 8, start=june), *daily(600, "SD", [10.0] * 8, start=june)]
+    ties = [("SA", "D-B", 50.0, "N"), ("SA", None, 50.0, "N"), *NETWORK["station_units"][1:]]
+    tables = NETWORK | {"measurements": NETWORK["measurements"] + more, "station_units": ties}
+    return write_tables(tmp_path / "in", **tables)
+
+
+def test_the_cycle_leaves_out_exactly_what_the_screen_lists(spark, bunched_dir, tmp_path):
+    units = quality.distribution_qc_screen(spark, bunched_dir, output_dir=str(tmp_path))
+    bunched = [(au, 8, 8, 1, 1.0, False, f"{au}-E. coli") for au in ("D-B", "B")]
+    spread = [(au, 16, 16, 2, 0.5, True, None) for au in "CD"]
+    assert_rows(units.drop("qc_reason"), bunched + spread)
+    clean_up = CleanUp(failure_list=str(tmp_path / "failure_list"))
+    verdicts = cycle.assess_cycle(spark, bunched_dir, clean_up=clean_up)
+    assert_rows(verdicts.select("au"), [("C",), ("D",), (None,)])
+
+
+def test_a_gated_cycle_publishes_only_what_both_checks_clear(spark, bunched_dir, tmp_path):
+    outside = tmp_path / "outside.csv"
+    outside.write_text('"","Pollutant.Pairs"\n1,B-E. coli\n2,C-E. coli\n3,C-E. coli\n4,D-pH\n')
+    gated = quality.qc_gated_cycle(
+        spark, bunched_dir, output_dir=str(tmp_path), failures_csv=str(outside)
+    )
+    assert_rows(
+        gated.select("au", "excluded_by", "published_assessment", "withheld_assessment"),
+        [
+            ("D-B", "SCREEN", None, "FAIL"),
+            ("B", "BOTH", None, "ATTAIN"),
+            ("C", "OUTSIDE", None, "ATTAIN"),
+            ("D", "NONE", "ATTAIN", None),
+            (None, "NONE", "FAIL", None),
+        ],
+    )
+    published = CycleFiles(Folder(spark, str(tmp_path))).read_verdicts()
+    assert_rows(published.select("au"), [("D",), (None,)])

@@ -68,7 +68,7 @@ def test_the_model_beats_both_baselines_and_reports_so(spark, medium_dir, tmp_pa
 
 def test_the_roc_area_is_exact_for_many_distinct_scores(spark):
     chances, noise, draws = np.random.default_rng(0).random((3, 50_000))
-    rows = pd.DataFrame({"risk": chances, "turbidity": chances + noise, "exceeded": draws < chances})
+    rows = pd.DataFrame({"risk": chances, "turbidity": noise, "exceeded": draws < chances})
     scored = spark.createDataFrame(pa.table(rows))
     report = risk.evaluate(scored, scored).first()
     expected = [roc_area(rows[ranking], rows.exceeded) for ranking in ("risk", "turbidity")]

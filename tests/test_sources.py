@@ -58,6 +58,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_scratch_goes_with_its_scope(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope():
+        passing = workspace.scratch_folder(spark)
+        assert passing.has(".")
+    assert not passing.has(".") and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
@@ -72,8 +80,8 @@ def table(spark, tmp_path):
     return KeyedTable(Folder(spark, str(tmp_path)), PAIRS, ["name"])
 
 
-def test_a_keyed_table_takes_upserts_and_deletions_across_snapshots(spark, table, monkeypatch):
-    monkeypatch.setattr(stored, "SNAPSHOT_EVERY", 3)
+def test_upserts_and_deletions_hold_across_merges(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_EVERY", 2)
     assert_rows(table.read(), [])
     steps = [
         ({"a": 1, "b": 1, None: 1}, []),
@@ -81,6 +89,8 @@ def test_a_keyed_table_takes_upserts_and_deletions_across_snapshots(spark, table
         ({None: 3}, []),
         ({"c": 4}, ["b"]),
         ({"a": 5}, [None]),
+        ({"d": 6}, []),
+        ({}, ["c"]),
     ]
     expected = {}
     for version, (upserts, deletions) in enumerate(steps):
@@ -90,7 +100,30 @@ def test_a_keyed_table_takes_upserts_and_deletions_across_snapshots(spark, table
         expected |= upserts
         assert_rows(table.read(), expected.items())
     assert_rows(table.read(0), steps[0][0].items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=3", "version=4"}
+    read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert read == {"version=0", "version=4", "version=6"}
+    assert {path.name for path in tmp_path.iterdir()} == read | {"version=5"}
+    assert_rows(table.versions.read([6]).select("name", "deleted"), [("d", False), ("c", True)])
+
+
+def test_versions_from_an_earlier_run_are_never_removed(spark, table, tmp_path, monkeypatch):
+    table.upsert(0, frame(spark, PAIRS, [("a", 1)]))
+    monkeypatch.setattr(stored, "_written_here", set())
+    table.versions.release([0])
+    assert_rows(table.read(), [("a", 1)])
+
+
+def test_one_key_is_read_from_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
+    table.upsert(0, spark.range(400_000))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = table.read(matching=spark.range(7, 8))
+        assert found.collect() == [(7,)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
 
 
 def test_a_half_written_version_is_unseen_and_written_over(spark, table, tmp_path):
@@ -115,7 +148,7 @@ def test_an_update_writes_only_what_differs(spark, table):
     table.update_to(frame(spark, PAIRS, [("a", 1), ("b", None), ("c", 3)]))
     table.update_to(frame(spark, PAIRS, [("a", 2), ("b", None)]))
     assert_rows(table.read(), [("a", 2), ("b", None)])
-    assert_rows(table.versions.read([1]), [("a", 2, False, 1), ("c", None, True, 1)])
+    assert_rows(table.versions.read([1]).drop("bucket"), [("a", 2, False, 1), ("c", None, True, 1)])
 
 
 def test_loading_a_year_again_replaces_all_of_it_and_nothing_else(spark, tmp_path):
@@ -136,3 +169,11 @@ def test_loading_a_year_again_replaces_all_of_it_and_nothing_else(spark, tmp_pat
     assert_rows(archive.read().select("measurement_id"), [(1,), (3,), (4,)])
     assert sorted((tmp_path / "archive" / "sample_year=2021").rglob("*")) == untouched
     assert_rows(archive.read_cycle(DEFAULT_RULES).select("measurement_id"), [(1,), (4,)])
+
+
+def test_every_analyte_has_a_folder_of_its_own(spark, tmp_path):
+    names = ["é", "è", "_", "x" * 300 + "a", "x" * 300 + "b"]
+    rows = [measurement(n, "S1", None, 1.0, parameter_name=name) for n, name in enumerate(names)]
+    archive = MeasurementArchive(Folder(spark, str(tmp_path / "archive")))
+    archive.load_all(frame(spark, SCHEMAS["measurements"], rows))
+    assert len(list(tmp_path.glob("archive/sample_year=-1/analyte=*"))) == len(names)

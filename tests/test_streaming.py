@@ -92,7 +92,7 @@ def test_a_week_keeps_counting_however_late_its_rows_come(spark, tmp_path):
 
 
 def test_a_late_sample_joins_two_campaigns_into_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(stored, "MERGE_EVERY", 2)
     stream = Harness(spark, tmp_path, SamplingCampaigns)
 
     def sample_on(*days: int) -> DataFrame:
