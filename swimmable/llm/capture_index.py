@@ -65,7 +65,7 @@ class CaptureIndex:
         (self.folder / "shards").store(shards)
 
     def find(self, urls: DataFrame, schema: str) -> DataFrame:
-        """Once each, the captures that have the key of some ``url``, with the columns of ``schema``.
+        """Once each, the captures with the key of some ``url``, in the columns of ``schema``.
 
         Only the bounds of the shards are collected: one row per task that built the index.
         """

@@ -73,7 +73,7 @@ def _signature(kmers: Column, tuple_length: int, n_tuples: int) -> Column:
 
 @evaluated_once
 def _rank_by_occurrence(by_kmer: Column) -> Column:
-    """Hash each k-mer anew, together with its number among the equal ones that it is sorted with."""
+    """Hash each of the sorted k-mers anew, together with its number among its equals."""
     ends = F.filter(
         F.sequence(F.lit(1), F.size(by_kmer)),
         lambda at: ~_rank(F.get(by_kmer, at - 1)).eqNullSafe(_rank(F.get(by_kmer, at))),

@@ -50,7 +50,7 @@ def mixed_sources(spark: SparkSession, data_dir: str, *, mixture: Mixture = Mixt
 def archived_pages(
     spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
 ) -> DataFrame:
-    """Store every page as a WARC record, fetch each by its URL and give the digest of what came back.
+    """Store every page as a WARC record, fetch each by its URL and digest what came back.
 
     The archive stays in the new folder ``archive_dir`` if one is given.
     """

@@ -11,7 +11,7 @@ Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def minimize(loss: Loss, point: np.ndarray) -> np.ndarray:
-    """Descend from ``point`` until a step gains next to nothing; ``loss`` gives value and slopes."""
+    """Descend from ``point`` until steps gain next to nothing. ``loss`` gives its slopes too."""
     value, slopes = loss(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
     while True:

@@ -28,7 +28,7 @@ _CONTAINERS = ("article", "center", "div", "form", "main", "section", "td")
 
 @dataclass(frozen=True)
 class BlockWeights:
-    """The classifier's log odds of content for each feature, and the costs of the two edge kinds."""
+    """The classifier's log odds of content for each feature, and the weights of the edges."""
 
     bias: float = -3.5
     full_length: float = 2.4

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 
 def source_side(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
-    """Whether each node is on the source's side of the minimum cut; of tied cuts, the smallest side.
+    """Whether each node is on the source's side of the minimum cut that has the fewest there.
 
     A positive terminal is the capacity from the source to the node, a negative one that from the
     node to the sink. ``edges`` are undirected, as (node, node, capacity).

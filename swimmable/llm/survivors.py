@@ -18,7 +18,7 @@ def keep_one_per_group(
     """The documents, with all their columns, that a report on their duplicates marks as ``kept``.
 
     ``report`` comes from ``find_copies`` or ``find_near_copies``. Rows are told apart by id and
-    text, so ids may be null or repeat. Of rows alike in both, the one that reads first as text stays.
+    text, so ids may be null or repeat. Of rows alike in both, the first by its other values stays.
     """
     tallies = report.groupBy(F.col(id_col).alias("id"), "text_key", "kept").count()
     affected = materialize(tallies.where("count > 1 OR NOT kept"))

@@ -86,9 +86,8 @@ class ToxicityTagger:
 
     @classmethod
     def load(cls, folder: Folder) -> ToxicityTagger:
-        crf, intercept, slope = json.loads(folder.read_text(_MODEL_FILE))
-        features, weights, *rest = crf
-        return cls(ChainCrf(np.array(features, np.int64), np.array(weights), *rest), intercept, slope)
+        (features, weights, *chain), *curve = json.loads(folder.read_text(_MODEL_FILE))
+        return cls(ChainCrf(np.array(features, np.int64), np.array(weights), *chain), *curve)
 
     def save(self, folder: Folder) -> None:
         folder.write_text(_MODEL_FILE, json.dumps(astuple(self), default=np.ndarray.tolist))
@@ -98,7 +97,7 @@ class ToxicityTagger:
 
         The evidence is the logarithm of one plus the words' squared marginals. So an insult is not
         diluted by a long text, nor do the tiny marginals of many clean words add up to one. Spans
-        are the runs of words that reach ``THRESHOLD``. Null and wordless texts get the lowest score.
+        are the runs of words that reach ``THRESHOLD``. Null and wordless texts score lowest.
         """
         result = f"score double, evidence double, spans {_SPANS}"
         return map_slices(or_empty(text), self._tag, result)
@@ -160,7 +159,7 @@ def _spans(words: Words, flagged: np.ndarray) -> pa.Array:
 
 
 def _fit_chain(marked: DataFrame, l2: float) -> ChainCrf:
-    """Fit one model per shard of the texts, and average each weight over the models that have it."""
+    """Fit one model per shard of the texts, and average each weight over those that have it."""
     n_shards = math.ceil((marked.agg(F.sum(F.length("text"))).first()[0] or 1) / CHARS_PER_SHARD)
     sharded = marked.withColumn("shard", hash_range(text_key("text"), n_shards))
     fitted = (

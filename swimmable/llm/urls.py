@@ -39,7 +39,7 @@ def canonical_url(url: Column | str) -> Column:
 
 
 def reversed_host_key(url: Column | str) -> Column:
-    """The canonical URL as ``org,example)/a?x=1``, which sorts a domain and its subdomains together.
+    """The canonical URL as ``org,example)/a?x=1``, which sorts subdomains beside their domain.
 
     All URLs that are null or have no ``://`` share the key ``)/``.
     """

@@ -117,7 +117,9 @@ def _with_responses(captures: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.min("record").alias("response"), F.max("n_pages").alias("n_visits"))
     )
-    resolved = lookup_join(revisits, revisited, ["digest"], spread_by=["record"], n_facts="n_visits")
+    resolved = lookup_join(
+        revisits, revisited, ["digest"], spread_by=["record"], n_facts="n_visits"
+    )
     together = responses.unionByName(materialize(resolved), allowMissingColumns=True)
     return together.select("url", "digest", "record", "response")
 

@@ -54,7 +54,9 @@ def pack_warcinfo(file_name: str, date: str) -> bytes:
     return _pack(headers, b"software: swimmable\r\nformat: WARC File Format 1.1\r\n")
 
 
-def pack_capture(page: Page, payload: bytes, digest: str, date: str, original: Page | None) -> bytes:
+def pack_capture(
+    page: Page, payload: bytes, digest: str, date: str, original: Page | None
+) -> bytes:
     """A response, or a revisit without the payload if that is stored for an ``original``."""
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
@@ -71,7 +73,8 @@ def pack_capture(page: Page, payload: bytes, digest: str, date: str, original: P
             "WARC-Refers-To-Target-URI": original.target,
             "WARC-Refers-To-Date": date,
         }
-    return _pack(headers, _HTTP_HEADER % len(payload) + _BLANK_LINE + (b"" if original else payload))
+    http_header = _HTTP_HEADER % len(payload) + _BLANK_LINE
+    return _pack(headers, http_header if original else http_header + payload)
 
 
 def unpack_capture(member: bytes) -> Record:

@@ -66,7 +66,7 @@ def test_near_copies(spark, small_dir):
 def test_page_texts_are_the_articles(spark, medium_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(filter(None, (" ".join(html.unescape(text).split()) for text in blocks)))
 
     texts = {n: article(page) for n, page in column_by_id(medium_dir, "pages", "html").items()}
     found = jobs.page_texts(spark, medium_dir).drop("url")

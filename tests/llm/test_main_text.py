@@ -33,7 +33,7 @@ LAYOUTS = {
         f'<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{ARTICLE}</div>'
         f'<div class="x4"><p>{ASIDE}</p><p>{ASIDE}</p></div></div><div class="x5">{ASIDE}</div>'
     ),
-    "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{ASIDE}<tr><td>All rights reserved.</table>",
+    "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{ASIDE}<tr><td>Est. 1999.</table>",
     "a form around everything": f"<form>{LINKS}<div>{ARTICLE}</div><footer>{ASIDE}</footer></form>",
     "a misleading wrapper": (
         f'<div class="content-sidebar"><main>{ARTICLE}</main><div class="widget">{ASIDE * 9}</div>'
@@ -44,8 +44,9 @@ LAYOUTS = {
     "adverts and hidden text inside": "<article>"
     + ARTICLE.replace(
         "</p><h2>",
-        f'<span class="ad">Buy!</span></p><div class="ad-slot"><p>{ASIDE}</p></div><p hidden>No.</p>'
-        '<p style="DISPLAY: none">No.</p><script>w("</p><p>No.")</script><!-- <p>No. --><h2>',
+        f'<span class="ad">Buy!</span></p><div class="ad-slot"><p>{ASIDE}</p></div>'
+        '<p hidden>No.</p><p style="DISPLAY: none">No.</p>'
+        '<script>w("</p><p>No.")</script><!-- <p>No. --><h2>',
     ),
 }
 
@@ -57,7 +58,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings(terminals, data):
     edges = data.draw(st.lists(st.builds(lambda pair, c: (*pair, c), pairs, st.integers(0, 6))))
 
     def cost(labels: tuple[bool, ...]) -> tuple[int, int]:
-        against = sum(abs(t) for t, label in zip(terminals, labels, strict=True) if label != (t > 0))
+        against = sum(abs(t) for t, own in zip(terminals, labels, strict=True) if own != (t > 0))
         return against + sum(c for a, b, c in edges if labels[a] != labels[b]), sum(labels)
 
     best = min(itertools.product([False, True], repeat=len(terminals)), key=cost)
@@ -88,7 +89,7 @@ def test_a_tiny_article_beats_long_furniture_and_none_gives_nothing():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< </ > <p> </p> <li> <td> <div <a <![ <!-- &# = \" x nav".split())))
+@given(st.lists(st.sampled_from('< </ > <p> </p> <li> <td> <div <a <![ <!-- &# = " x nav'.split())))
 def test_no_markup_is_too_broken(parts):
     text = extract(" ".join(parts))
     assert text == text.strip()

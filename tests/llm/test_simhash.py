@@ -60,7 +60,7 @@ def test_some_mask_hides_any_bits_within_the_radius(radius):
 
 
 @pytest.mark.parametrize(("radius", "max_bucket"), [(2, 1_024), (2, 8), (3, 1_024)])
-def test_links_span_every_close_pair_even_in_crowded_buckets(spark, monkeypatch, radius, max_bucket):
+def test_links_span_all_close_pairs_in_crowded_buckets_too(spark, monkeypatch, radius, max_bucket):
     monkeypatch.setattr(simhash, "MAX_BUCKET", max_bucket)
     draw, values = random.Random(radius), set()
     for centre in (0, -1, draw.getrandbits(63)):

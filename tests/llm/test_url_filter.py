@@ -40,7 +40,7 @@ def test_the_parts_of_odd_urls(spark):
             "test,a)/p?a=1&b=2",
         ),
     }
-    parts = F.array(*(part("text") for part in (host_of, path_of, canonical_url, reversed_host_key)))
+    parts = F.array(*(of("text") for of in (host_of, path_of, canonical_url, reversed_host_key)))
     assert evaluate(spark, list(cases), parts) == [list(found) for found in cases.values()]
 
 

@@ -55,7 +55,7 @@ def test_equal_payloads_from_100_bytes_are_stored_once(spark, tmp_path):
         ],
     )
 
-    records = {h["WARC-Target-URI"]: (h, block) for h, block in scan(tmp_path) if "WARC-Target-URI" in h}
+    records = {head.get("WARC-Target-URI"): (head, block) for head, block in scan(tmp_path)}
     (response, stored), (revisit, empty) = records["http://a.test/3"], records["http://a.test/9"]
     assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"]
     assert revisit["WARC-Date"] == "2024-05-06T07:08:09Z"
@@ -82,7 +82,7 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
 def test_a_hot_url_spans_blocks_and_shards(spark, tmp_path, monkeypatch, at_scale):
     monkeypatch.setattr(capture_index, "LINES_PER_BLOCK", 7)
     rows = [
-        (n, "http://m.hot.test/", LONG) if n % 3 == 0 else (n, f"http://h{n}.test:81/", prose(n, 30))
+        (n, f"http://h{n}.test:81/", prose(n, 30)) if n % 3 else (n, "http://m.hot.test/", LONG)
         for n in range(300)
     ]
     archive = archived(spark, tmp_path, rows)
