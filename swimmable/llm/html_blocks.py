@@ -41,6 +41,8 @@ _FURNITURE = frozenset(
     " sharing side sidebar signup social sponsor sponsored submenu subnav subscribe toolbar topbar"
     " topnav widget".split()
 )
+# Those by which they name the article itself.
+_ARTICLE = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _REMARK = re.compile(r"\b(has|with|without|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -76,18 +78,19 @@ class _Open(NamedTuple):
     linked: bool
 
 
-def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """A page's blocks, and its elements from the root on, both in page order."""
+def split_blocks(html: str) -> tuple[str, list[Block], list[Element]]:
+    """A page's title, and in page order its blocks and its elements from the root on."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks, parser.elements
+    return parser.title, parser.blocks, parser.elements
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
+        self.title = ""
         self.blocks: list[Block] = []
         self.elements = [Element("html")]
         self._stack = [_Open("", self.elements[0], unseen=False, linked=False)]
@@ -108,11 +111,12 @@ class _BlockParser(HTMLParser):
 
         given = {name: value or "" for name, value in attrs}
         _, element, unseen, linked = self._stack[-1]
-        names = _furniture_names(tag, given)
+        names = _names(tag, given)
         if is_block:
             element = self._add_element(tag, given, names, element)
-        elif names and tag != "a" and not (self._n_open["pre"] or self._n_open["code"]):
-            unseen = True
+        elif names & _FURNITURE and tag != "a":
+            # In highlighted source code, a span named "comment" is part of the text.
+            unseen = unseen or not (self._n_open["pre"] or self._n_open["code"])
         unseen = unseen or tag in _UNSEEN_TAGS or _is_hidden(given)
         self._stack.append(_Open(tag, element, unseen, linked or "href" in given))
         self._n_open[tag] += 1
@@ -130,6 +134,8 @@ class _BlockParser(HTMLParser):
         if not current.unseen:
             self._texts.append(data)
             self._n_linked += len(" ".join(data.split())) if current.linked else 0
+        elif current.tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def parse_marked_section(self, start: int) -> int:
         """Skip ``<![ ... >`` as browsers do; the inherited method raises on most such markup."""
@@ -144,21 +150,22 @@ class _BlockParser(HTMLParser):
     def _add_element(self, tag: str, given: dict, names: set[str], parent: Element) -> Element:
         if tag in ("div", "section") and given.get("role") in ("article", "main"):
             tag = given["role"]
+        in_article = parent.in_article or tag == "main" or bool(names & _ARTICLE)
         # An article's own header holds its headline.
-        furniture = bool(names - {"header"} if parent.in_article else names)
-        in_article = parent.in_article or tag in ("article", "main")
+        furniture = bool(_FURNITURE & (names - {"header"} if in_article else names))
         classes = given.get("class", "")
         self.elements.append(Element(tag, parent, parent.depth + 1, classes, furniture, in_article))
         return self.elements[-1]
 
 
-def _furniture_names(tag: str, given: dict[str, str]) -> set[str]:
+def _names(tag: str, given: dict[str, str]) -> set[str]:
+    """The words in an element's tag, role, id and classes."""
     if not given and "-" not in tag:
-        return {tag} & _FURNITURE
+        return {tag}
     # A heading's id is usually made from its text.
     own_id = "" if tag in HEADINGS else given.get("id", "")
     names = " ".join([tag, given.get("role", ""), own_id, _REMARK.sub("", given.get("class", ""))])
-    return {part.lower() for part in _NAME_PART.findall(names)} & _FURNITURE
+    return {part.lower() for part in _NAME_PART.findall(names)}
 
 
 def _is_hidden(given: dict[str, str]) -> bool:

@@ -68,9 +68,10 @@ def main_text(html: Column | str, weights: BlockWeights = BlockWeights()) -> Col
 
 def extract(html: str, weights: BlockWeights = BlockWeights()) -> str:
     """The main text of one page."""
-    blocks, elements = split_blocks(html)
+    title, blocks, elements = split_blocks(html)
     furniture = _furniture(blocks, elements)
-    area = _main_area([block for block in blocks if block.element not in furniture], elements)
+    candidates = [block for block in blocks if block.element not in furniture]
+    area = _main_area(candidates, elements, _headline(candidates, title))
     terminals = [
         round(_UNITS * weights.log_odds(block, block.element in area, block.element in furniture))
         for block in blocks
@@ -113,13 +114,25 @@ def _furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Elem
     return _subtrees(elements, {e for e in elements if e.furniture and not wraps_article(e)})
 
 
-def _main_area(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
+def _headline(blocks: Sequence[Block], title: str) -> Element | None:
+    """The likeliest headline: in an article, else repeating most of the title, else first."""
+
+    def repeats(block: Block) -> int:
+        return len(block.text) * (len(block.text) > len(title) / 2 and block.text in title)
+
+    headings = (block for block in blocks if block.element.tag in HEADINGS)
+    fitting = [b for b in headings if repeats(b) or (b.element.tag == "h1" and _prose(b))]
+    best = max(fitting, key=lambda b: (b.element.in_article, repeats(b)), default=None)
+    return best and best.element
+
+
+def _main_area(
+    blocks: Sequence[Block], elements: Sequence[Element], headline: Element | None
+) -> set[Element]:
     """Everything inside the element that most likely holds the article, and its like siblings."""
     body = [block for block in blocks if block.element.tag not in HEADINGS]
     prose = _totals(elements, ((block.element, _prose(block)) for block in body))
     total = prose[elements[0]]
-    titles = [block.element for block in blocks if block.element.tag == "h1" and _prose(block)]
-    headline = max(titles, key=lambda title: title.in_article, default=None)
     around_headline = list(_ancestors(headline))
     articles = [element for element in elements if element.tag == "article"]
     containers = [element for element in elements if element.tag in _CONTAINERS]
@@ -136,8 +149,10 @@ def _main_area(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Elem
         )
     )
     kind = (main.parent, main.tag, main.classes)
-    like = {e for e in elements if main.classes and (e.parent, e.tag, e.classes) == kind}
-    return _subtrees(elements, {main, *like})
+    parts = {e for e in elements if main.classes and (e.parent, e.tag, e.classes) == kind}
+    if headline and (headline.in_article or headline.parent is main.parent):
+        parts.add(headline)
+    return _subtrees(elements, {main, *parts})
 
 
 def _prose(block: Block) -> float:

@@ -41,6 +41,13 @@ LAYOUTS = {
     "a header in the article": "<article>"
     + ARTICLE.replace("<h1>", "<header><h1>").replace("</h1>", '</h1><p class="byline">Me</header>')
     + "</article>",
+    "a headline above the article": "<main>"
+    + ARTICLE.replace("</h1>", "</h1><article>")
+    + f"</article></main>{ASIDE}",
+    "a header in a named division": f'{LINKS}<div class="entry">'
+    + ARTICLE.replace("<h1>", '<div class="entry-header"><h1>').replace("</h1>", "</h1></div>"),
+    "an article in two parts": f'{LINKS}<div class="x1">'
+    + ARTICLE.replace("<h2>", f'</div><div class="x2">{LINKS}</div><div class="x1"><h2>'),
     "adverts and hidden text inside": "<article>"
     + ARTICLE.replace(
         "</p><h2>",
@@ -71,6 +78,14 @@ def test_the_article_is_found_in(layout):
     assert extract(page) == ARTICLE_TEXT
 
 
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    page = (
+        f"<title>A long headline | Site</title><div><h1>Site</h1><p>{ASIDE}</div>"
+        f"<div><h2>A long headline</h2><p>{FIRST}<p>{SECOND}</div><div>{f'<p>{ASIDE}' * 4}</div>"
+    )
+    assert extract(page) == f"A long headline\n{FIRST}\n{SECOND}"
+
+
 def test_neighbours_keep_a_lone_link_but_not_a_list_of_links():
     page = f'<article><p>{FIRST}<p><a href="/r">The report</a><p>{SECOND}</p>{LINKS}</article>'
     assert extract(page) == f"{FIRST}\nThe report\n{SECOND}"
