@@ -20,6 +20,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can take it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def text_key(text: Column | str) -> Column:
     """A 64-bit hash of the text, with null as the empty text."""
     return F.xxhash64(or_empty(text))

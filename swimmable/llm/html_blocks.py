@@ -47,6 +47,8 @@ _ARTICLE = frozenset("article entry post story".split())
 _REMARK = re.compile(r"\b(has|with|without|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits, and eight are beyond Unicode already.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -81,7 +83,7 @@ class _Open(NamedTuple):
 def split_blocks(html: str) -> tuple[str, list[Block], list[Element]]:
     """A page's title, and in page order its blocks and its elements from the root on."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_NUMBER.sub(r"&#\1", html))
     parser.close()
     parser.end_block()
     return parser.title, parser.blocks, parser.elements

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column
 
-from swimmable.llm.columns import map_slices, or_empty
+from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.html_blocks import HEADINGS, Block, Element, split_blocks
 from swimmable.llm.min_cut import source_side
 
@@ -63,7 +63,7 @@ def main_text(html: Column | str, weights: BlockWeights = BlockWeights()) -> Col
     def convert(pages: pa.Array) -> pa.Array:
         return pa.array([extract(page, weights) for page in pages.to_pylist()], pa.string())
 
-    return map_slices(or_empty(html), convert, "string")
+    return map_slices(readable(html), convert, "string")
 
 
 def extract(html: str, weights: BlockWeights = BlockWeights()) -> str:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from swimmable.llm.columns import map_slices, or_empty
+from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
 # How many encoded words and checked pairs of pieces a Python worker remembers.
@@ -39,7 +39,7 @@ def encode(
     Null and empty texts have no ids of their own. Special tokens' names are ordinary text.
     """
     convert = functools.partial(_encode_all, read_model(model_path), bos, eos)
-    return map_slices(or_empty(text), convert, "array<int>")
+    return map_slices(readable(text), convert, "array<int>")
 
 
 def decode(ids: Column | str, model_path: str | None = None) -> Column:
@@ -61,7 +61,7 @@ def round_trip(
         ids = _encode_all(model, bos, eos, texts)
         return pa.StructArray.from_arrays([ids, _decode_all(model, ids)], ["ids", "decoded"])
 
-    return map_slices(or_empty(text), convert, "ids array<int>, decoded string")
+    return map_slices(readable(text), convert, "ids array<int>, decoded string")
 
 
 class Encoder:

@@ -13,7 +13,7 @@ import math
 import pyarrow as pa
 from pyspark.sql import Column
 
-from swimmable.llm.columns import map_slices, or_empty
+from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
 # A full trie is started afresh. That bounds a worker's memory and changes no count.
@@ -42,7 +42,7 @@ def count_tokens(text: Column | str, model_path: str | None = None) -> Column:
         split = map(vocabulary.pre_tokens, texts.to_pylist())
         return pa.array([(len(words), trie.total(words)) for words in split], _COUNTS)
 
-    return map_slices(or_empty(text), convert, "n_pre_tokens bigint, n_tokens bigint")
+    return map_slices(readable(text), convert, "n_pre_tokens bigint, n_tokens bigint")
 
 
 def log_probabilities(vocabulary: Vocabulary) -> dict[str, float]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.llm.columns import hash_range, map_slices, or_empty, text_key
+from swimmable.llm.columns import hash_range, map_slices, readable, text_key
 from swimmable.llm.crf import ChainCrf
 from swimmable.llm.fingerprints import order_minhash
 from swimmable.llm.lbfgs import minimize
@@ -48,7 +48,7 @@ class ToxicityTagger:
         Every word that a span touches is labelled toxic, and so is its text. Repeated rows count
         once. Without any toxic word, all texts will score 0.
         """
-        marked = marked.select(or_empty("text").alias("text"), F.col("spans").cast(_SPANS))
+        marked = marked.select(readable("text").alias("text"), F.col("spans").cast(_SPANS))
         marked = materialize(marked.repartition(task_count(marked.sparkSession), "text").distinct())
         tagger = cls(_fit_chain(marked, l2))
         if not len(tagger.crf.features):
@@ -77,7 +77,7 @@ class ToxicityTagger:
         with both labels is toxic.
         """
         sample = _sample(
-            docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text")),
+            docs.select(F.col(id_col).alias("id"), readable(text_col).alias("text")),
             labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")),
             docs_per_label,
         )
@@ -100,7 +100,7 @@ class ToxicityTagger:
         are the runs of words that reach ``THRESHOLD``. Null and wordless texts score lowest.
         """
         result = f"score double, evidence double, spans {_SPANS}"
-        return map_slices(or_empty(text), self._tag, result)
+        return map_slices(readable(text), self._tag, result)
 
     def keep_clean(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """The rows, with all their columns, whose texts score below ``THRESHOLD``."""

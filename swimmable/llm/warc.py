@@ -69,7 +69,7 @@ class WebArchive:
         payload = or_empty("html").cast("binary")
         rows = pages.select(
             F.col("page_id").cast("bigint"),
-            "url",
+            F.make_valid_utf8("url").alias("url"),
             payload.alias("payload"),
             F.sha2(payload, 256).alias("digest"),
         )

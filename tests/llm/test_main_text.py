@@ -95,6 +95,7 @@ def test_neighbours_keep_a_lone_link_but_not_a_list_of_links():
 def test_references_white_space_and_sloppy_markup():
     page = "<article><p><b> a &amp;amp;\n\t<i>b</i>c&nbsp;&#233;&am<br>d</span><p>1 < 2</p></p><p> "
     assert extract(page) == "a &amp; bc é&am\nd\n1 < 2"
+    assert extract(f"&#{'0' * 5_000}65;&#{'9' * 5_000};") == "A\ufffd"
 
 
 def test_a_tiny_article_beats_long_furniture_and_none_gives_nothing():
