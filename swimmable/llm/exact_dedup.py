@@ -69,7 +69,7 @@ def find_copies(
     spark = docs.sparkSession
     folder = Folder(spark, index_dir) if index_dir else scratch_folder(spark)
     texts = _hashed(docs, id_col, text_col)
-    summaries = materialize(texts.drop("text"))
+    summaries = _summaries(texts)
     _build(folder, texts, summaries)
     return _look_up(folder, summaries, id_col)
 
@@ -78,7 +78,7 @@ def find_in_index(
     docs: DataFrame, index_dir: str, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The columns of ``find_copies`` against an indexed corpus; an unseen text has group_size 0."""
-    summaries = materialize(_hashed(docs, id_col, text_col).drop("text"))
+    summaries = _summaries(_hashed(docs, id_col, text_col))
     return _look_up(Folder(docs.sparkSession, index_dir), summaries, id_col).drop("kept")
 
 
@@ -93,6 +93,11 @@ def _hashed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _summaries(texts: DataFrame) -> DataFrame:
+    """All but the texts, stored with a ``serial`` number that tells identical rows apart."""
+    return materialize(texts.drop("text").withColumn("serial", F.monotonically_increasing_id()))
+
+
 def _address(owner_bits: int) -> list[Column]:
     """A hash's leading bits as its ``owner``, and the rest as its ``key`` in that owner's table."""
     return [
@@ -160,9 +165,10 @@ def _look_up(folder: Folder, summaries: DataFrame, id_col: str) -> DataFrame:
     if not folder.has(_MANIFEST):
         raise FileNotFoundError(f"{folder.path} holds no finished index")
     address = _address(int(folder.read_text(_MANIFEST)))
-    probes = summaries.select(*address, "digest", "id", "text_key")
-    # Sorted probes read each page about once, and ranges that go on by id part a hot text's rows.
-    probes = probes.repartitionByRange(task_count(folder.spark), "owner", "key", "id")
+    probes = summaries.select(*address, "serial", "digest", "id", "text_key")
+    # Sorted probes read each page about once, and the serial number parts a hot text's rows.
+    n_tasks = task_count(folder.spark)
+    probes = probes.repartitionByRange(n_tasks, "owner", "key", "serial").drop("serial")
     found = probes.sortWithinPartitions("owner", "key").mapInArrow(
         functools.partial(_probe, folder.uri),
         "digest binary, id bigint, text_key bigint, keep_id bigint, group_size bigint",

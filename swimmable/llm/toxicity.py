@@ -126,12 +126,8 @@ def _sample(texts: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     chosen = pa.concat_tables(drawn)
     chosen = chosen.append_column("number", pa.array(np.arange(len(chosen))))
     joined = texts.join(F.broadcast(texts.sparkSession.createDataFrame(chosen)), "id")
-    sample = (
-        joined.repartition(task_count(texts.sparkSession), "number")
-        .groupBy("number", "toxic")
-        .agg(F.max("text").alias("text"))
-    )
-    return _without_near_copies(sample)
+    sample = joined.groupBy("number", "toxic").agg(F.max("text").alias("text"))
+    return _without_near_copies(sample.repartition(task_count(texts.sparkSession), "number"))
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
