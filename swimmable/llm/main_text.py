@@ -10,46 +10,86 @@ list of links goes.
 from __future__ import annotations
 
 import itertools
+import operator
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.html_blocks import HEADINGS, Block, Element, split_blocks
 from swimmable.llm.min_cut import source_side
+from swimmable.workspace import materialize
 
 # Capacities are whole hundredths of the log odds, so that flows add up exactly.
 _UNITS = 100
+# A block with this many characters outside links is as much like prose as any longer one.
+_FULL_LENGTH = 200
 _CONTAINERS = ("article", "center", "div", "form", "main", "section", "td")
 
 
+class Features(NamedTuple):
+    """What the classifier sees of a block, each from 0 to 1; or the weight of each of these."""
+
+    length: float
+    ends_sentence: float
+    link_share: float
+    headline: float
+    in_main_area: float
+    in_furniture: float
+
+
 @dataclass(frozen=True)
 class BlockWeights:
-    """The classifier's log odds of content for each feature, and the weights of the edges."""
+    """The classifier's log odds of content, and the weights of the two kinds of edges.
+
+    The defaults need no labelled pages: they trust the page's structure first and its text second.
+    """
 
     bias: float = -3.5
-    full_length: float = 2.4
-    ends_sentence: float = 0.5
-    all_links: float = -5.0
-    headline: float = 2.5
-    in_main_area: float = 6.5
-    in_furniture: float = -15.0
+    features: Features = Features(
+        length=2.4,
+        ends_sentence=0.5,
+        link_share=-5.0,
+        headline=2.5,
+        in_main_area=6.5,
+        in_furniture=-15.0,
+    )
     adjacency: float = 1.0
     same_parent: float = 0.5
 
-    def log_odds(self, block: Block, in_main_area: bool, in_furniture: bool) -> float:
-        return (
-            self.bias
-            + self.full_length * min(_prose(block) / 200, 1)
-            + self.ends_sentence * (block.text[-1] in ".!?…。！？")
-            + self.all_links * block.link_share
-            + self.headline * (block.element.tag == "h1")
-            + self.in_main_area * in_main_area
-            + self.in_furniture * in_furniture
+    @classmethod
+    def fit(cls, examples: DataFrame) -> BlockWeights:
+        """Learn the classifier from the ``html`` of pages and their known main ``text``."""
+
+        def describe(pages: pa.Array) -> pa.Array:
+            found = [_describe(page) for page in pages.to_pylist()]
+            listed = [[(block.text, seen) for block, seen in page] for page in found]
+            fields = {"line": pa.string(), "seen": pa.list_(pa.float64())}
+            return pa.array(listed, pa.list_(pa.struct(fields)))
+
+        layout = "array<struct<line: string, seen: array<double>>>"
+        blocks = examples.select(
+            F.split(readable("text"), "\n").alias("lines"),
+            F.inline(map_slices(readable("html"), describe, layout)),
         )
+        labelled = blocks.select(
+            array_to_vector("seen").alias("features"),
+            F.array_contains("lines", F.col("line")).cast("double").alias("label"),
+        )
+        if len((labelled := materialize(labelled)).select("label").distinct().collect()) < 2:
+            raise ValueError("the examples must have both content and boilerplate")
+        model = LogisticRegression(regParam=1e-3).fit(labelled)
+        return cls(model.intercept, Features(*model.coefficients.toArray().tolist()))
+
+    def log_odds(self, seen: Features) -> float:
+        return self.bias + sum(map(operator.mul, self.features, seen))
 
 
 def main_text(html: Column | str, weights: BlockWeights = BlockWeights()) -> Column:
@@ -68,16 +108,30 @@ def main_text(html: Column | str, weights: BlockWeights = BlockWeights()) -> Col
 
 def extract(html: str, weights: BlockWeights = BlockWeights()) -> str:
     """The main text of one page."""
+    described = _describe(html)
+    blocks = [block for block, _ in described]
+    terminals = [round(_UNITS * weights.log_odds(seen)) for _, seen in described]
+    is_content = source_side(terminals, _edges(blocks, weights))
+    return "\n".join(block.text for block in itertools.compress(blocks, is_content))
+
+
+def _describe(html: str) -> list[tuple[Block, Features]]:
     title, blocks, elements = split_blocks(html)
     furniture = _furniture(blocks, elements)
     candidates = [block for block in blocks if block.element not in furniture]
     area = _main_area(candidates, elements, _headline(candidates, title))
-    terminals = [
-        round(_UNITS * weights.log_odds(block, block.element in area, block.element in furniture))
-        for block in blocks
-    ]
-    is_content = source_side(terminals, _edges(blocks, weights))
-    return "\n".join(block.text for block in itertools.compress(blocks, is_content))
+
+    def features(block: Block) -> Features:
+        return Features(
+            length=min(_prose(block) / _FULL_LENGTH, 1.0),
+            ends_sentence=float(block.text[-1] in ".!?…。！？"),
+            link_share=block.link_share,
+            headline=float(block.element.tag == "h1"),
+            in_main_area=float(block.element in area),
+            in_furniture=float(block.element in furniture),
+        )
+
+    return [(block, features(block)) for block in blocks]
 
 
 def _edges(blocks: Sequence[Block], weights: BlockWeights) -> Iterator[tuple[int, int, int]]:

@@ -111,6 +111,19 @@ def test_no_markup_is_too_broken(parts):
     assert text == text.strip()
 
 
+def test_the_classifier_learns_a_site_whose_link_lists_are_content(spark):
+    def page(seed: int) -> tuple[str, str]:
+        lines = [prose(seed, 30), *(f"Section {n}" for n in range(5))]
+        html = f"<nav><a href=/>Home</a></nav><article><p>{lines[0]}{LINKS}</article><p>{ASIDE}"
+        return html, "\n".join(lines)
+
+    examples = spark.createDataFrame([*map(page, range(20)), (None, None)], ["html", "text"])
+    html, text = page(99)
+    assert extract(html, BlockWeights.fit(examples)) == text != extract(html)
+    with pytest.raises(ValueError, match="both content and boilerplate"):
+        BlockWeights.fit(examples.limit(0))
+
+
 def test_odd_deep_and_long_pages_on_spark(spark):
     plain = [text for text in ODD_TEXTS if "<" not in (text or "")]
     deep = "<div>" * 20_000 + FIRST
