@@ -55,14 +55,14 @@ class CycleFiles:
     ) -> dict[str, DataFrame]:
         """Store each method's ordered rows as Parquet, and as CSV if asked; return the stored rows.
 
-        CSV copies of earlier extracts are blanked even if no new ones are asked for.
+        An extract that had a CSV copy before gets a new one, so the two never disagree.
         """
         names = {method: f"{method.lower()}_extract" for method in extracts}
-        copies = [f"{name}_csv" for name in names.values()]
-        with self._replacing(*names.values(), *filter(self.folder.has, copies)):
-            if with_csv:
-                for rows, copy in zip(extracts.values(), copies, strict=True):
-                    write_csv(rows, self.folder / copy)
+        copies = {f"{name}_csv": extracts[method] for method, name in names.items()}
+        copies = {name: rows for name, rows in copies.items() if with_csv or self.folder.has(name)}
+        with self._replacing(*names.values(), *copies):
+            for name, rows in copies.items():
+                write_csv(rows, self.folder / name)
             return {key: (self.folder / name).store(extracts[key]) for key, name in names.items()}
 
     def read_verdicts(self) -> DataFrame:

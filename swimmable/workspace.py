@@ -58,8 +58,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that lasts until its ``scratch_scope``, or else the application, ends."""
     scratch = new_folder(spark, "scratch")
     scratch.create()
-    scratch.discard_at_exit()
-    _scratch_in_scope.get([]).append(scratch)
+    _discard_later(scratch)
     return scratch
 
 
@@ -74,7 +73,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and, unlike ``materialize``, keep their partitions and order."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    files = fixed._jdf.logicalPlan().rdd().getCheckpointFile()
+    if files.isDefined():
+        _discard_later(Folder(rows.sparkSession, files.get()))
+    return fixed
 
 
 @contextmanager
@@ -84,3 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _discard_later(scratch: Folder) -> None:
+    scratch.discard_at_exit()
+    _scratch_in_scope.get([]).append(scratch)

@@ -62,8 +62,10 @@ def test_scratch_goes_with_its_scope(spark):
     lasting = workspace.materialize(spark.range(3))
     with workspace.scratch_scope():
         passing = workspace.scratch_folder(spark)
-        assert passing.has(".")
-    assert not passing.has(".") and lasting.count() == 3
+        fixed = workspace.checkpoint(spark.range(3))._jdf.logicalPlan().rdd()
+        made = [passing, Folder(spark, fixed.getCheckpointFile().get())]
+        assert all(folder.has(".") for folder in made)
+    assert not any(folder.has(".") for folder in made) and lasting.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
