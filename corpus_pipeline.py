@@ -10,6 +10,8 @@ further columns along unchanged.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
             with scratch_scope():
                 docs = stored.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    encoded = run(spark, arguments.data_dir, output_dir=arguments.output_dir)
+    encoded.agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
