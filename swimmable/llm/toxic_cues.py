@@ -9,82 +9,83 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from swimmable.llm.columns import map_slices
-from swimmable.llm.words import KIND_BITS, Words
+from swimmable.llm.words import Words
 
-# A cue is at least this many times as common among toxic documents as among clean ones.
+# A cue is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT = 20
-# The log-likelihood ratio that a cue needs; chance reaches it about once in 20,000 times.
-MIN_EVIDENCE = 10.0
+# The log-likelihood ratios that a cue needs. Chance reaches the first once in 20,000 times or less.
+# The second is higher because the uses within one document are not independent.
+MIN_EVIDENCE_FROM_DOCUMENTS = 10.0
+MIN_EVIDENCE_FROM_USES = 20.0
 
 
 def find_cues(sample: DataFrame) -> np.ndarray:
     """The hashed cues of a bounded sample of (``number``, ``text``, ``toxic``) without near copies.
 
-    Clean documents may mention what toxic ones dwell on, so each form is judged both by the
-    documents that have it and by those that repeat it. Only the forms with enough lift are
-    collected, and of those in the very same documents only one.
+    Most cues show in how many toxic documents have them. The documents that none of those explain,
+    such as the few in a rare language, then give away theirs by using them again and again. Only
+    the sample's sizes and the forms with enough lift are collected.
     """
-    totals = dict(sample.groupBy("toxic").count().collect())
-    n_toxic, n_clean = totals.get(True, 0), totals.get(False, 0)
-    uses = map_slices("text", _uses, "array<struct<form: bigint, repeated: boolean>>")
+    sizes = sample.select("number", "toxic", F.length("text")).collect()
+    toxic_chars = {number: length for number, toxic, length in sizes if toxic}
+    n_clean, clean_chars = len(sizes) - len(toxic_chars), sum(n for _, t, n in sizes if not t)
+    forms = _frequent_in_toxic(sample, sum(toxic_chars.values()), clean_chars).collect()
+
+    def is_widespread(form: Row) -> bool:
+        found = _evidence(len(form.in_toxic), form.clean_docs, len(toxic_chars), n_clean)
+        return found >= MIN_EVIDENCE_FROM_DOCUMENTS
+
+    explained = {number for form in filter(is_widespread, forms) for number in form.in_toxic}
+    open_chars = sum(toxic_chars[number] for number in toxic_chars.keys() - explained)
+
+    def is_dwelt_on(form: Row) -> bool:
+        uses = [form.in_toxic[number] for number in form.in_toxic.keys() - explained]
+        found = _evidence(sum(uses), form.clean_uses, open_chars, clean_chars)
+        return len(uses) > 1 and found >= MIN_EVIDENCE_FROM_USES
+
+    return np.array([f.form for f in forms if is_widespread(f) or is_dwelt_on(f)], np.int64)
+
+
+def _frequent_in_toxic(sample: DataFrame, toxic_chars: int, clean_chars: int) -> DataFrame:
+    """The forms with enough lift, their uses in each toxic document and their clean totals."""
+    uses = map_slices("text", _uses, "array<struct<form: bigint, uses: bigint>>")
     forms = (
         sample.select("number", "toxic", F.inline(uses))
-        .groupBy("form", "repeated")
+        .groupBy("form")
         .agg(
-            F.expr("sort_array(collect_list(number) FILTER (WHERE toxic)) AS in_toxic"),
-            F.expr("count_if(NOT toxic) AS in_clean"),
+            F.expr("collect_list(struct(number, uses)) FILTER (WHERE toxic) AS in_toxic"),
+            F.expr("sum(if(toxic, uses, 0)) AS toxic_uses"),
+            F.expr("sum(if(toxic, 0, uses)) AS clean_uses"),
+            F.expr("count_if(NOT toxic) AS clean_docs"),
         )
     )
-    support = F.size("in_toxic").cast("bigint")
-    most_specific = F.struct(F.pmod("form", F.lit(1 << KIND_BITS)), "form")
-    candidates = (
-        forms.where((support > 1) & (support * n_clean >= F.col("in_clean") * n_toxic * MIN_LIFT))
-        .groupBy("in_toxic", "in_clean")
-        .agg(F.min(most_specific)["form"])
-    )
-    return _choose(candidates.collect(), n_toxic, n_clean)
-
-
-def _choose(
-    candidates: Iterable[tuple[list[int], int, int]], n_toxic: int, n_clean: int
-) -> np.ndarray:
-    """Strongest first, take each form that convinces on its own or by the documents still open."""
-    ranked = sorted(candidates, key=lambda c: (-_evidence(len(c[0]), c[1], n_toxic, n_clean), c))
-    cues, explained = [], set()
-    for in_toxic, in_clean, form in ranked:
-        news = len(set(in_toxic) - explained)
-        if MIN_EVIDENCE <= max(
-            _evidence(len(in_toxic), in_clean, n_toxic, n_clean),
-            _evidence(news if news > 1 else 0, in_clean, n_toxic - len(explained), n_clean),
-        ):
-            cues.append(form)
-            explained.update(in_toxic)
-    return np.array(cues, np.int64)
-
-
-def _evidence(in_toxic: int, in_clean: int, n_toxic: int, n_clean: int) -> float:
-    """The log-likelihood ratio for a form's documents being toxic more often than others are."""
-    if in_toxic * n_clean <= in_clean * n_toxic:
+    has_lift = F.col("toxic_uses") * clean_chars >= F.col("clean_uses") * toxic_chars * MIN_LIFT
+    frequent = forms.where(has_lift & (F.size("in_toxic") > 1) & (F.col("toxic_uses") > 2))
+    return frequent.withColumn("in_toxic", F.map_from_entries("in_toxic"))
+
+
+def _evidence(in_toxic: int, in_clean: int, all_toxic: int, all_clean: int) -> float:
+    """The log-likelihood ratio for a form being more frequent in the toxic of two amounts."""
+    if in_toxic * all_clean <= in_clean * all_toxic:
         return 0.0
-    share = (in_toxic + in_clean) / (n_toxic + n_clean)
-    counts = ((in_toxic, n_toxic), (in_clean, n_clean))
+    share = (in_toxic + in_clean) / (all_toxic + all_clean)
+    counts = ((in_toxic, all_toxic), (in_clean, all_clean))
     return sum(seen * math.log(seen / (share * total)) for seen, total in counts if seen)
 
 
 def _uses(texts: pa.Array) -> pa.Array:
-    """Each text's distinct forms, and then once more those that it repeats."""
-    words, uses = Words.of(texts.to_pylist()), []
+    """Each text's forms and how often it uses them; a repeated pair of words counts once."""
+    words, found = Words.of(texts.to_pylist()), []
+    pairs = words.forms[0] + 3 * np.roll(words.forms[0], 1) * words.follows
     for first, beyond in itertools.pairwise(words.offsets()):
-        forms, counts = np.unique(words.forms[:, first:beyond], return_counts=True)
-        listed = np.append(forms, forms[counts > 1])
-        repeated = np.arange(len(listed)) >= len(forms)
-        uses.append(pa.StructArray.from_arrays([listed, repeated], ["form", "repeated"]))
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, uses)]), pa.concat_arrays(uses))
+        _, distinct = np.unique(pairs[first:beyond], return_index=True)
+        counted = np.unique(words.forms[:, first + distinct], return_counts=True)
+        found.append(pa.StructArray.from_arrays(counted, ["form", "uses"]))
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))

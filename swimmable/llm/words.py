@@ -17,7 +17,7 @@ PREFIX_LENGTHS = (8, 7, 6, 5, 4)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # The lowest bits of a feature say which kind it is; whole words are kind 0.
-KIND_BITS = 3
+_KIND_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Words:
         before, unshift = sums[start - 1], _powers(_INVERSE, len(folded))[start - 1]
         stops = [end, *(np.minimum(start + length, end) for length in PREFIX_LENGTHS)]
         hashes = np.stack([(sums[stop - 1] - before) * unshift for stop in stops])
-        forms = hashes.view(np.int64) << KIND_BITS | np.arange(len(stops))[:, None]
+        forms = hashes.view(np.int64) << _KIND_BITS | np.arange(len(stops))[:, None]
 
         origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
         text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, origins)))

@@ -80,11 +80,11 @@ def test_mixed_sources_hold_about_one_epoch(spark, medium_dir):
     assert len(mixed) == pytest.approx(len(texts), rel=0.1)
 
 
-def test_toxicity_on_documents_whose_labels_were_held_out(spark):
-    # The smaller tables hold out six toxic documents at most, too few to measure anything.
-    large_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    toxic = column_by_id(large_dir, "labels", "toxic")
-    rows = jobs.toxicity_scores(spark, large_dir).collect()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_toxicity_on_documents_whose_labels_were_held_out(spark, size):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    toxic = column_by_id(data_dir, "labels", "toxic")
+    rows = jobs.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     outcomes = [(toxic[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in toxic]
