@@ -21,6 +21,7 @@ from swimmable.sources.csv_files import write_csv
 from swimmable.sources.database import Database
 from swimmable.sources.folders import Folder, UnfinishedError
 from swimmable.sources.tables import SchemaError
+from swimmable.streaming.job import StreamJob
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -77,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--output-dir", required=True, help="folder of the results and checkpoint")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     watch.add_argument("--max-files-per-batch", type=int)
+    watch.add_argument(
+        "--max-file-age",
+        default=StreamJob.max_file_age,
+        help="forget, and skip, files this much older than the newest; default: %(default)s",
+    )
     _add_rules(watch)
 
     snapshot = add_command("snapshot_database", inspect.getdoc(snapshot_database), _run_snapshot)
@@ -147,7 +153,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _run_watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that have landed in an inbox since its last run."""
     folder = Folder(spark, arguments.output_dir)
-    job = STREAMS[arguments.stream](folder, arguments.data_dir, arguments.rules)
+    kind = STREAMS[arguments.stream]
+    job = kind(folder, arguments.data_dir, arguments.rules, arguments.max_file_age)
     if not arguments.every:
         return job.catch_up(arguments.inbox, arguments.max_files_per_batch)
     writer = job.watch(arguments.inbox, arguments.max_files_per_batch)

@@ -26,11 +26,14 @@ class StreamJob(ABC):
         folder: Holds the job's results and checkpoint. A job on the same folder carries on where
             the last one stopped, so other rules need another folder.
         data_dir: Holds the station tables, which are read when the job starts.
+        max_file_age: How long the names of processed files are remembered, such as ``"90d"``. A
+            file that lands with a time stamp that much older than the newest is skipped.
     """
 
     folder: Folder
     data_dir: str
     rules: Rules = DEFAULT_RULES
+    max_file_age: str = "36500d"
 
     source: ClassVar[Table] = LOADED_MEASUREMENTS
     arrival_order: ClassVar[str] = "loaded_at"
@@ -48,10 +51,9 @@ class StreamJob(ABC):
         reader = self.folder.spark.readStream.schema(self.source.schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # By default Spark skips files that are a week older than the newest one it has seen.
-        arriving = reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(inbox)
+        reader = reader.options(maxFileAge=self.max_file_age, recursiveFileLookup=True)
         checkpoint = self.folder / "checkpoint"
-        return self.process(arriving).option("checkpointLocation", checkpoint.path)
+        return self.process(reader.parquet(inbox)).option("checkpointLocation", checkpoint.path)
 
     def catch_up(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
         """Process what has landed since the last run, stop, and return the results."""
