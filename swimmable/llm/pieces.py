@@ -25,8 +25,8 @@ from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
 # How many encoded words and checked pairs of pieces a Python worker remembers.
-REMEMBERED_WORDS = 1 << 20
-REMEMBERED_PAIRS = 1 << 20
+REMEMBERED_WORDS = 650_000
+REMEMBERED_PAIRS = 650_000
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
