@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-import math
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +28,8 @@ from swimmable.operators.skew import task_count
 from swimmable.sources.folders import Folder
 from swimmable.workspace import materialize, scratch_folder
 
-# There are enough owners for each to hold about this much, counting its texts and its entries.
+# Ranges are made small enough to hold about this much, counting their texts and their entries. A
+# task that owns several takes them one after another.
 BYTES_PER_OWNER = 64 << 20
 _BYTES_PER_ENTRY = 400
 
@@ -116,7 +116,8 @@ def _build(folder: Folder, texts: DataFrame, summaries: DataFrame) -> None:
 
     held = F.when(F.col("suspect"), F.col("size")).otherwise(0) + _BYTES_PER_ENTRY
     total_bytes = suspects(hashes).agg(F.sum(held)).first()[0] or 0
-    owner_bits = math.ceil(math.log2(max(total_bytes / BYTES_PER_OWNER, task_count(spark), 2)))
+    task_bits = max(task_count(spark) - 1, 1).bit_length()
+    owner_bits = max((total_bytes // BYTES_PER_OWNER).bit_length(), task_bits)
 
     address = _address(owner_bits)
     lone = suspects(summaries).where("NOT suspect")
@@ -131,7 +132,7 @@ def _build(folder: Folder, texts: DataFrame, summaries: DataFrame) -> None:
     for more in (lone, everyone):
         entries = entries.unionByName(more, allowMissingColumns=True)
 
-    owned = entries.repartitionById(1 << owner_bits, "owner")
+    owned = entries.repartitionById(1 << task_bits, "owner").sortWithinPartitions("owner")
     owned.mapInArrow(functools.partial(_index_range, folder_uri), "owner bigint").count()
     folder.write_text(_MANIFEST, str(owner_bits))
 

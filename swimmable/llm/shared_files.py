@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 import uuid
@@ -73,6 +74,7 @@ def _runs(ascending: Iterator[Extent]) -> Iterator[list[Extent]]:
     yield run
 
 
+@functools.lru_cache(maxsize=16)
 def _locate(uri: str) -> tuple[FileSystem, str]:
     # Hadoop's name for the S3 scheme is not Arrow's.
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
