@@ -61,10 +61,10 @@ def find_copies(
 ) -> DataFrame:
     """For each row: its integer id, keep_id, group_size, kept, text_sha256 and text_key.
 
-    Texts are equal if their bytes are, and null equals the empty text. Of equal texts the one with
-    the largest id is kept. A null id counts as the smallest. Repeated rows each count and get the
-    same result, and other columns are ignored. The index is left in the new folder ``index_dir``
-    if one is given, for ``find_in_index``.
+    Texts of any length are equal if their bytes are, and null equals the empty text. Of equal texts
+    the one with the largest id is kept. A null id counts as the smallest. Repeated rows each count
+    and get the same result, other columns are ignored, and an empty table gives no rows. The index
+    is left in the new folder ``index_dir`` if one is given, for ``find_in_index``.
     """
     spark = docs.sparkSession
     folder = Folder(spark, index_dir) if index_dir else scratch_folder(spark)

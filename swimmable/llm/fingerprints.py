@@ -30,7 +30,11 @@ def order_minhash(
 
     A k-mer is ``kmer_words`` consecutive words, which are separated by ASCII white space and keep
     their case. A shorter text is one k-mer; null and blank texts are the k-mer of no words. A text
-    with fewer than ``tuple_length`` k-mers puts all of them into every tuple.
+    with fewer than ``tuple_length`` k-mers puts all of them into every tuple. Of two k-mers with
+    the same rank the earlier is the smaller.
+
+    Rows are handled one by one: repeated ones get the same result, other columns play no part,
+    and an empty table stays empty.
     """
     if min(kmer_words, tuple_length, n_tuples) < 1:
         raise ValueError("kmer_words, tuple_length and n_tuples must be positive")

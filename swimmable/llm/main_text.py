@@ -97,7 +97,11 @@ def main_text(html: Column | str, weights: BlockWeights = BlockWeights()) -> Col
 
     Character references are decoded and white space within a block becomes one space. The text is
     empty for null or empty html and for a page without content. Unclosed and stray tags are
-    tolerated, and text without any markup is one block.
+    tolerated, and text without any markup is one block. A block that costs the same either way is
+    left out. No page is too long or too deeply nested.
+
+    Rows are handled one by one: repeated ones get the same result, other columns play no part,
+    and an empty table stays empty.
     """
 
     def convert(pages: pa.Array) -> pa.Array:

@@ -36,7 +36,11 @@ def encode(
 ) -> Column:
     """The ids of a whole text, between the start and end ids that were asked for.
 
-    Null and empty texts have no ids of their own. Special tokens' names are ordinary text.
+    Null and empty texts have no ids of their own. Special tokens' names are ordinary text, and of
+    merges with tied scores the leftmost goes first. Time grows in step with the text's length.
+
+    Rows are handled one by one: repeated ones get the same result, other columns play no part,
+    and an empty table stays empty.
     """
     convert = functools.partial(_encode_all, read_model(model_path), bos, eos)
     return map_slices(readable(text), convert, "array<int>")

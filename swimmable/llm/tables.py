@@ -1,8 +1,23 @@
 """The corpus tables and the columns that the jobs need from them."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
 from swimmable.sources.tables import Table
 
-TEXTS = Table("documents", {"doc_id": "bigint", "text": "string"})
-DOCUMENTS = TEXTS.with_columns(lang="string", source="string", n_chars="bigint")
-PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
-LABELS = Table("labels", {"doc_id": "bigint", "toxic": "int"})
+
+class CorpusTable(Table):
+    """A table whose columns are cast to the declared types, as corpora differ in integer widths."""
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        casts = [rows[name].cast(self.columns[name]) for name in self.columns.keys() & rows.columns]
+        return super().conform(rows.select(casts))
+
+
+TEXTS = CorpusTable("documents", {"doc_id": "bigint", "text": "string"})
+DOCUMENTS = CorpusTable(
+    "documents", TEXTS.columns | {"lang": "string", "source": "string", "n_chars": "bigint"}
+)
+PAGES = CorpusTable("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+LABELS = CorpusTable("labels", {"doc_id": "bigint", "toxic": "int"})

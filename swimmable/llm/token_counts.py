@@ -33,7 +33,11 @@ _COUNTS = pa.struct({"n_pre_tokens": pa.int64(), "n_tokens": pa.int64()})
 def count_tokens(text: Column | str, model_path: str | None = None) -> Column:
     """A struct of ``n_pre_tokens`` and ``n_tokens`` for a whole text; zeros if null or empty.
 
-    A character that the vocabulary lacks counts as its UTF-8 bytes. No special token is added.
+    A character that the vocabulary lacks counts as its UTF-8 bytes. No special token is added. Of
+    equally likely segmentations the one with fewer tokens counts.
+
+    Rows are handled one by one: repeated ones get the same result, other columns play no part,
+    and an empty table stays empty.
     """
     model = read_model(model_path)
 

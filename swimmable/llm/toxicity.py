@@ -98,6 +98,9 @@ class ToxicityTagger:
         The evidence is the logarithm of one plus the words' squared marginals. So an insult is not
         diluted by a long text, nor do the tiny marginals of many clean words add up to one. Spans
         are the runs of words that reach ``THRESHOLD``. Null and wordless texts score lowest.
+
+        Rows are handled one by one: repeated ones get the same result, other columns play no part,
+        and an empty table stays empty.
         """
         result = f"score double, evidence double, spans {_SPANS}"
         return map_slices(readable(text), self._tag, result)

@@ -56,6 +56,7 @@ def judge_urls(
 
     A URL that is null or has no host fits no rule, is never listed and so is allowed. Repeated
     pages each get their row, repeated list entries change nothing, and other columns are ignored.
+    URLs may be of any length. An empty list blocks nothing, and no pages give no rows.
     """
     entries = blocklist.select(canonical_url("url").alias("canonical_url"))
     entries = materialize(entries.distinct().dropna())

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from swimmable.llm import jobs, jobs_sql
+from swimmable.llm.tables import LABELS
+from swimmable.sources.tables import SchemaError
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.test_pieces import LIBRARY
 from tests.llm.test_simhash import close_pairs, fingerprint_of, groups_of
@@ -26,6 +28,13 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_integer_widths_are_converted_but_missing_columns_are_refused(spark):
+    labels = spark.createDataFrame([(1, 1, "x")], "doc_id int, toxic bigint, note string")
+    assert LABELS.conform(labels).dtypes == [("doc_id", "bigint"), ("toxic", "int")]
+    with pytest.raises(SchemaError, match="toxic is missing"):
+        LABELS.conform(labels.drop("toxic"))
+
+
 def test_archived_pages(spark, medium_dir):
     assert_matches_sql(jobs.archived_pages(spark, medium_dir), jobs_sql.ARCHIVED_PAGES, medium_dir)
 
