@@ -4,8 +4,9 @@ Toxic documents go first, then exact and near copies. What is left is mixed to t
 and encoded. Every stage's result is stored as Parquet and read back for the next one, so a lost
 executor costs at most part of one stage.
 
-All stages take null or repeated ids, null texts as empty ones, and empty tables. They carry any
-further columns along unchanged.
+Every stage reads whole texts of any length, with null as the empty text. Ids and sources may be
+null, and ids may repeat. Repeated rows pass the first stage alike and become one in the second. An
+empty table stays empty, and further columns are carried along whatever their names.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     stopped goes on after the last stage that it finished.
     """
     folder = Folder(spark, output_dir) if output_dir else scratch_folder(spark)
-    docs, resuming = DOCUMENTS.read(spark, sf_dir), True
+    docs, resuming = DOCUMENTS.read_unchecked(spark, sf_dir), True
     for name, stage in STAGES:
         stored = folder / name
         if resuming := resuming and stored.has("_SUCCESS"):
