@@ -58,8 +58,8 @@ def find_near_copies(
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and a group holds
     all that links reach. Its smallest id is the ``component_id``, and that document is ``kept``.
     A null id counts as the largest. Of different texts under that one id the lowest ``text_key``
-    is kept, and identical rows get identical results. Texts of any length count in full, and null as empty.
-    Other columns are ignored, and an empty table gives no rows.
+    is kept, and identical rows get identical results. Texts of any length count in full, and null
+    as empty. Other columns are ignored, and an empty table gives no rows.
     """
     signed = docs.select(
         F.col(id_col).alias("id"),
