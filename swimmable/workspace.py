@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from swimmable.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 _scratch_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_in_scope")
+_scratch_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,11 +65,14 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a table in a ``scratch_folder``.
+    """Compute ``rows`` once, as a table in a ``scratch_folder``, unless they are one already.
 
     Later steps read only the columns they need, and joins see the table's true size.
     """
-    return scratch_folder(rows.sparkSession).store(rows)
+    if rows not in _scratch_tables:
+        rows = scratch_folder(rows.sparkSession).store(rows)
+        _scratch_tables.add(rows)
+    return rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
