@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.labels import VERDICT_KEY
@@ -20,9 +21,10 @@ from swimmable.sources.stored import KeyedTable
 from swimmable.sources.tables import MEASUREMENTS, Monitoring
 from swimmable.workspace import materialize, scratch_scope
 
+# ``left_station`` is where the correction that a row replaced had put the measurement.
 CORRECTION_SCHEMA = (
     "delivery_id bigint, sent_at timestamp_ntz, lab_code string, change_kind string,"
-    f" {MEASUREMENTS.schema}, batch int"
+    f" {MEASUREMENTS.schema}, batch int, left_station string"
 )
 HISTORY_SCHEMA = (
     "au string, season string, site_type string, orw string, method string,"
@@ -30,6 +32,14 @@ HISTORY_SCHEMA = (
 )
 
 
+class Revision(NamedTuple):
+    """The units that a batch touched, all their verdicts after it, and the month it reaches."""
+
+    units: DataFrame
+    verdicts: DataFrame
+    month: date
+
+
 @dataclass(frozen=True)
 class Corrections:
     """The deciding delivery of every corrected measurement, taken in batches that count from 1.
@@ -49,47 +59,52 @@ class Corrections:
         If there are none, that is the latest batch where this repeats it, and otherwise None.
         """
         table, latest = self._table, self._n_batches
-        offered = deliveries.net_changes(received, self.monitoring.sites)
-        offered = materialize(offered.withColumn("batch", F.lit(latest + 1)))
         turn = F.struct("sent_at", "delivery_id")
-        stored = table.read(latest - 1, matching=offered.select("measurement_id")).select(
-            "measurement_id", turn.alias("stored_turn"), F.col("batch").alias("stored_batch")
+        stored = table.read(latest - 1, matching=received.select("measurement_id")).select(
+            "measurement_id",
+            turn.alias("stored_turn"),
+            F.col("batch").alias("stored_batch"),
+            self._sampled_station().alias("left_station"),
         )
-        compared = offered.join(stored, "measurement_id", "left")
+        offered = deliveries.net_changes(received, self.monitoring.sites)
+        compared = materialize(offered.join(stored, "measurement_id", "left"))
         is_newer = F.isnull("stored_turn") | (turn > F.col("stored_turn"))
         is_repeat = (turn == F.col("stored_turn")) & (F.col("stored_batch") == latest)
         any_newer, any_repeat = compared.agg(F.bool_or(is_newer), F.bool_or(is_repeat)).first()
         if not any_newer:
             return latest if any_repeat else None
-        table.upsert(latest, compared.where(is_newer).select(*offered.columns))
+        newer = compared.where(is_newer).drop("stored_turn", "stored_batch")
+        table.upsert(latest, newer.withColumn("batch", F.lit(latest + 1)))
         return latest + 1
 
     def batches_missing_from(self, results: KeyedTable) -> range:
         """The recorded batches that a table has yet to take; more than one only after a stop."""
         return range(results.versions.latest() + 1, self._n_batches + 1)
 
-    def reassess(self, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The units that a batch takes a sample from or gives one to, and their new verdicts."""
+    def reassess(self, batch: int) -> Revision:
+        """Assess anew the units that a batch takes a sample from or gives one to."""
         monitoring, rules = self.monitoring, self.rules
         so_far = materialize(self._table.read(batch - 1))
         changes = so_far.where(F.col("batch") == batch)
-        overridden = self._table.read(batch - 2, matching=changes.select("measurement_id"))
-        delivered = overridden.unionByName(changes).where(F.col("change_kind") == deliveries.UPSERT)
-        replaced = deliveries.replaced_rows(monitoring.measurements, changes)
-        affected = replaced.unionByName(delivered.select(*replaced.columns))
-        stations = affected.where(in_cycle(rules)).select("station_id").distinct()
+        counted = monitoring.measurements.where(in_cycle(rules))
+        stations = deliveries.replaced_rows(counted, changes).select("station_id")
+        stations = stations.union(
+            changes.select(F.explode(F.array("left_station", self._sampled_station())))
+        )
         ties = monitoring.station_units.select("station_id", "au").distinct()
-        touched = materialize(ties.join(stations, "station_id", "semi").select("au").distinct())
+        touched = ties.join(stations.distinct(), "station_id", "semi").select("au").distinct()
 
         narrowed = narrow_to_units(monitoring, touched)
-        own = monitoring.measurements.where(in_cycle(rules))
-        own = lookup_join(own, narrowed.station_units.select("station_id"), ["station_id"], "semi")
+        own_stations = narrowed.station_units.select("station_id")
+        own = lookup_join(counted, own_stations, ["station_id"], "semi")
         current = replace(narrowed, measurements=deliveries.overlay(own, so_far))
-        return touched, materialize(cycle_verdicts(current, rules))
+        month = so_far.agg(F.max(deliveries.month_sent())).first()[0]
+        return Revision(narrowed.station_units.select("au"), cycle_verdicts(current, rules), month)
 
-    def month_of(self, batch: int) -> date:
-        """The first day of the month in which the latest delivery up to a batch was sent."""
-        return self._table.read(batch - 1).agg(F.max(deliveries.month_sent())).first()[0]
+    def _sampled_station(self) -> Column:
+        """The station that a correction gives a sample of the cycle to, if any."""
+        is_upsert = F.col("change_kind") == deliveries.UPSERT
+        return F.when(is_upsert & in_cycle(self.rules), F.col("station_id"))
 
     @property
     def _table(self) -> KeyedTable:
@@ -122,10 +137,9 @@ class VerdictHistory:
         with scratch_scope():
             corrections.record(received)
             for batch in corrections.batches_missing_from(self._table):
-                touched, fresh = corrections.reassess(batch)
-                earlier = self._table.read(batch - 1, matching=touched)
-                day = corrections.month_of(batch)
-                self._table.upsert(batch, history_changes(earlier, fresh, day))
+                units, verdicts, month = corrections.reassess(batch)
+                earlier = self._table.read(batch - 1, matching=units)
+                self._table.upsert(batch, history_changes(earlier, verdicts, month))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -87,8 +87,8 @@ def reassess_changed_units(
     corrections = Corrections(folder, monitoring, rules)
     own_batch = corrections.record(LAB_DELIVERIES.read(spark, data_dir))
     for batch in corrections.batches_missing_from(table):
-        touched, fresh = corrections.reassess(batch)
-        table.update_to(fresh, matching=touched)
+        revision = corrections.reassess(batch)
+        table.update_to(materialize(revision.verdicts), matching=revision.units)
     return verdict_changes(table.read(own_batch - 1 if own_batch else None), table.read())
 
 
