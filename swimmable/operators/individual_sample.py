@@ -86,8 +86,8 @@ def assess(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
 
 
 def detail(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The samples that this method pools, with their labels."""
-    classified = classify(materialize(samples), rules)
+    """The samples that this method pools, with their labels. ``samples`` are read twice."""
+    classified = classify(samples, rules)
     instances = eligible_instances(classified, rules).selectExpr(*INSTANCE_KEY, "n_sample AS size")
     pooled = lookup_join(classified, materialize(instances), INSTANCE_KEY, n_facts="size")
     labels = {

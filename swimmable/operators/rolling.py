@@ -152,8 +152,11 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
 
 
 def detail(samples: DataFrame, rules: Rules) -> DataFrame:
-    """Every sample of the pairings that have a valid window, with its span and window mean."""
-    scoped = materialize(samples.where(in_scope()))
+    """Every sample of the pairings that have a valid window, with its span and window mean.
+
+    ``samples`` are read twice.
+    """
+    scoped = samples.where(in_scope())
     dense = F.count("geomean").over(Window.partitionBy(*PAIRING)) > 0
     days = with_spans(with_windows(daily_totals(scoped), rules), rules).withColumn("dense", dense)
     days = days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")

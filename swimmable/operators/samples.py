@@ -47,7 +47,7 @@ def locate(monitoring: Monitoring, wanted: Column) -> DataFrame:
     """
     measurements = monitoring.measurements.where(wanted & F.isnotnull("station_id"))
     sites, units = monitoring.sites, monitoring.station_units
-    if fits_broadcast(sites) and fits_broadcast(units):
+    if _has_few_stations(monitoring):
         located = measurements.join(F.broadcast(sites), "station_id")
         located = located.join(F.broadcast(units), "station_id")
     else:
@@ -68,6 +68,14 @@ def cycle_samples(monitoring: Monitoring, rules: Rules) -> DataFrame:
     return assessable(locate(monitoring, in_cycle(rules)), rules)
 
 
+def rereadable_samples(
+    monitoring: Monitoring, rules: Rules, wanted: Column | str = "true"
+) -> DataFrame:
+    """The ``wanted`` rows of ``cycle_samples``, stored if joining them takes a shuffle."""
+    samples = cycle_samples(monitoring, rules).where(wanted)
+    return samples if _has_few_stations(monitoring) else materialize(samples)
+
+
 def assessable(samples: DataFrame, rules: Rules) -> DataFrame:
     """Keep dated samples with a valid result, give lakes one label and add the ``season``."""
     kept = samples.where(is_valid() & F.isnotnull("collection_date"))
@@ -103,3 +111,7 @@ def narrow_to_units(monitoring: Monitoring, units: DataFrame) -> Monitoring:
     if not fits_broadcast(sites):
         sites = materialize(sites.join(ties, "station_id", "semi"))
     return Monitoring(monitoring.measurements, sites, ties)
+
+
+def _has_few_stations(monitoring: Monitoring) -> bool:
+    return fits_broadcast(monitoring.sites) and fits_broadcast(monitoring.station_units)

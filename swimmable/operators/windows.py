@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.skew import HotKeys, piece_count
-from swimmable.workspace import checkpoint, materialize
+from swimmable.workspace import materialize, pinned
 
 
 def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column]) -> DataFrame:
@@ -82,7 +82,7 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     ordered = rows.orderBy(*map(F.asc_nulls_last, order)).withColumns(
         {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     )
-    ordered = checkpoint(ordered)
+    ordered = pinned(ordered)
     ranges = sorted(ordered.groupBy("range").agg(F.min("serial"), F.count("*")).collect())
 
     shifts = [0] * (ranges[-1].range + 1 if ranges else 1)

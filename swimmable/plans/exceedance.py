@@ -9,7 +9,7 @@ from swimmable.functions.results import is_usable
 from swimmable.functions.seasons import in_period, instance_label
 from swimmable.labels import PAIRING
 from swimmable.operators import individual_sample, statistics, what_if
-from swimmable.operators.samples import assessable, locate
+from swimmable.operators.samples import assessable, locate, rereadable_samples
 from swimmable.plans.inputs import read_samples
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.tables import DRAFT_CRITERIA, Monitoring
@@ -30,7 +30,8 @@ def individual_sample_detail(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """List the samples that the individual-sample method pools, with their season labels."""
-    return individual_sample.detail(read_samples(spark, data_dir, rules), rules)
+    samples = rereadable_samples(Monitoring.read(spark, data_dir), rules)
+    return individual_sample.detail(samples, rules)
 
 
 def individual_sample_by_year(

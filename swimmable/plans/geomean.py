@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from swimmable.labels import PAIRING
 from swimmable.operators import geometric_mean, rolling
+from swimmable.operators.samples import rereadable_samples
 from swimmable.plans.inputs import read_samples
 from swimmable.rules import DEFAULT_RULES, Rules
+from swimmable.sources.tables import Monitoring
 
 
 def geometric_mean_assessment(
@@ -26,7 +28,8 @@ def geometric_mean_detail(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """List each sample of the judged waters with its span in days and its window's mean."""
-    return rolling.detail(read_samples(spark, data_dir, rules), rules)
+    samples = rereadable_samples(Monitoring.read(spark, data_dir), rules, geometric_mean.in_scope())
+    return rolling.detail(samples, rules)
 
 
 def geometric_mean_windows(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
 from swimmable.operators import individual_sample, review
 from swimmable.operators.assessment import cycle_verdicts
-from swimmable.operators.samples import cycle_samples, narrow_to_units
+from swimmable.operators.samples import narrow_to_units, rereadable_samples
 from swimmable.plans.cycle import assess_cycle
 from swimmable.plans.inputs import SCREENED, CleanUp, read_listings, read_monitoring
 from swimmable.rules import DEFAULT_RULES, Rules
@@ -156,4 +156,4 @@ def _reviewed_samples(
         verdicts = cycle_verdicts(monitoring, rules)
     listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
     units = review.units_under_review(verdicts, listings)
-    return cycle_samples(narrow_to_units(monitoring, units), rules)
+    return rereadable_samples(narrow_to_units(monitoring, units), rules)

@@ -60,7 +60,8 @@ def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that lasts until its ``scratch_scope``, or else the application, ends."""
     scratch = new_folder(spark, "scratch")
     scratch.create()
-    _discard_later(scratch)
+    scratch.discard_at_exit()
+    _scratch_in_scope.get([]).append(scratch)
     return scratch
 
 
@@ -75,14 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and, unlike ``materialize``, keep their partitions and order."""
-    shared_dir(rows.sparkSession)
-    fixed = rows.checkpoint()
-    files = fixed._jdf.logicalPlan().rdd().getCheckpointFile()
-    if files.isDefined():
-        _discard_later(Folder(rows.sparkSession, files.get()))
-    return fixed
+def pinned(rows: DataFrame) -> DataFrame:
+    """Plan and shuffle ``rows`` once, so that every later use sees the same partitions and order.
+
+    Nothing is stored but the shuffle's own files, which Spark computes again if they are lost.
+    """
+    spark = rows.sparkSession
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(planned, spark)
 
 
 @contextmanager
@@ -92,8 +93,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _discard_later(scratch: Folder) -> None:
-    scratch.discard_at_exit()
-    _scratch_in_scope.get([]).append(scratch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swimmable.operators import joins, windows
 from swimmable.operators.skew import find_hot_keys
-from swimmable.workspace import checkpoint, materialize
+from swimmable.workspace import materialize, pinned
 from tests.compare import assert_rows
 from tests.made_up import frame
 
@@ -82,7 +82,7 @@ def test_running_sums_equal_a_plain_window_but_split_the_hot_keys(facts):
     )
     so_far = F.sum("amount").over(Window.partitionBy("key").orderBy(*order))
     assert_rows(summed, facts.withColumn("so_far", so_far).collect())
-    assert largest_share_in_one_task(checkpoint(summed)) < 0.25
+    assert largest_share_in_one_task(pinned(summed)) < 0.25
 
 
 @pytest.mark.usefixtures("fixed_partitions")
