@@ -14,7 +14,7 @@ import math
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import ahocorasick
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from swimmable.llm.columns import map_slices, readable
+from swimmable.llm.pre_tokens import PreTokenizer
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
 # How many encoded words and checked pairs of pieces a Python worker remembers.
@@ -29,6 +30,8 @@ REMEMBERED_WORDS = 650_000
 REMEMBERED_PAIRS = 650_000
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
+# Two bytes that UTF-8 never uses. The first stands for a control id, and the second for the first.
+_CONTROL_BYTE, _INVALID_BYTE = b"\xff", b"\xfe"
 
 
 def encode(
@@ -76,6 +79,7 @@ class Encoder:
             raise ValueError(f"a merge-type model is needed, not {vocabulary.model_type.name}")
         normal = vocabulary.of_kind(Kind.NORMAL)
         self.vocabulary = vocabulary
+        self._pre_tokenizer = PreTokenizer(vocabulary)
         self._scores = {piece.text: piece.score for piece in normal}
         self._ids = {piece.text: array("i", [piece.id]).tobytes() for piece in normal}
         self._byte_ids = vocabulary.byte_ids()
@@ -89,9 +93,11 @@ class Encoder:
         self._checked: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self._n_checked = 0
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, self.vocabulary.pre_tokens(text)))
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, packed as 32-bit integers."""
+        distinct, codes, offsets = self._pre_tokenizer.split(texts)
+        packed = pa.array([self._words[word] for word in distinct], pa.large_binary())
+        return _join_rows(packed, codes, offsets)
 
     def _encode_word(self, word: str) -> bytes:
         return b"".join([self._ids.get(part) or self._spell(part) for part in self._split(word)])
@@ -152,34 +158,32 @@ class Decoder:
     """Turns ids back into text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        texts = {Kind.CONTROL: "", Kind.UNKNOWN: vocabulary.unknown_text}
-        spellings = [texts.get(piece.kind, piece.text).encode() for piece in vocabulary.pieces]
+        special = {Kind.CONTROL: _CONTROL_BYTE, Kind.UNKNOWN: vocabulary.unknown_text.encode()}
+        spellings = [special.get(piece.kind, piece.text.encode()) for piece in vocabulary.pieces]
         for byte, piece_id in vocabulary.byte_ids().items():
-            spellings[piece_id] = bytes([byte])
+            spellings[piece_id] = bytes([byte]).replace(_CONTROL_BYTE, _INVALID_BYTE)
         self._spellings = pa.array(spellings, pa.large_binary())
         self._kinds = np.array([piece.kind for piece in vocabulary.pieces], np.int8)
         self._unknown_id = vocabulary.of_kind(Kind.UNKNOWN)[0].id
         self._leading_space = vocabulary.leading_space
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, rows: pa.Array) -> list[str]:
+        """The text of each list of ids."""
+        offsets = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
+        ids = rows.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown_id)
-        kinds = self._kinds[ids]
-        controls = kinds == Kind.CONTROL
-        if controls.all():
-            return ""
+        spelled = _join_rows(self._spellings, ids, offsets)
         # The bytes on the two sides of a control id never form one character.
-        text = "".join(map(self._decode_run, np.split(ids, np.flatnonzero(controls))))
-        if self._leading_space and kinds[controls.argmin()] == Kind.NORMAL:
-            return text.removeprefix(" ")
-        return text
+        texts = ["".join(map(_read_utf8, row.split(_CONTROL_BYTE))) for row in spelled]
+        return [
+            text.removeprefix(" ") if text and self._opens_with_space(ids[start:]) else text
+            for text, start in zip(texts, offsets[:-1], strict=True)
+        ]
 
-    def _decode_run(self, ids: np.ndarray) -> str:
-        spelled = self._spellings.take(ids)
-        joined = memoryview(spelled.buffers()[2] or b"")[: spelled.total_values_length]
-        try:
-            return str(joined, "utf-8")
-        except UnicodeDecodeError:
-            return _ESCAPED_BYTE.sub("�", str(joined, "utf-8", "surrogateescape"))
+    def _opens_with_space(self, ids: np.ndarray) -> bool:
+        """Whether a space at the start of these ids' text is the one that encoding added."""
+        shown = (kind for kind in map(self._kinds.item, ids) if kind != Kind.CONTROL)
+        return self._leading_space and next(shown) == Kind.NORMAL
 
 
 class _Memo(dict):
@@ -195,18 +199,30 @@ class _Memo(dict):
         return value
 
 
+def _join_rows(parts: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """For each row of ``codes`` between two ``offsets``, the ``parts`` it names, end to end."""
+    _, ends, data = parts.take(codes).buffers()
+    bounds = np.frombuffer(ends, np.int64)[offsets].tolist()
+    return [data[start:end].to_pybytes() for start, end in itertools.pairwise(bounds)]
+
+
+def _read_utf8(raw: bytes) -> str:
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+
+
 def _encode_all(model: bytes, bos: bool, eos: bool, texts: pa.Array) -> pa.Array:
     encoder = _encoder(model)
     opening = array("i", [encoder.vocabulary.bos_id] * bos).tobytes()
     closing = array("i", [encoder.vocabulary.eos_id] * eos).tobytes()
-    packed = (opening + encoder.encode(text) + closing for text in texts.to_pylist())
+    packed = (opening + ids + closing for ids in encoder.encode(texts.to_pylist()))
     return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
 
 
 def _decode_all(model: bytes, rows: pa.Array) -> pa.Array:
-    decoder = _decoder(model)
-    texts = [decoder.decode(r.values.fill_null(-1).to_numpy()) if r.is_valid else "" for r in rows]
-    return pa.array(texts, pa.string())
+    return pa.array(_decoder(model).decode(rows), pa.string())
 
 
 @functools.lru_cache(maxsize=1)

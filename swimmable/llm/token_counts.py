@@ -10,10 +10,12 @@ from __future__ import annotations
 import functools
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from swimmable.llm.columns import map_slices, readable
+from swimmable.llm.pre_tokens import PreTokenizer
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
 # A full trie is started afresh. That bounds a worker's memory and changes no count.
@@ -27,8 +29,6 @@ _UNITS_PER_NAT = 1_000_000
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
 
-_COUNTS = pa.struct({"n_pre_tokens": pa.int64(), "n_tokens": pa.int64()})
-
 
 def count_tokens(text: Column | str, model_path: str | None = None) -> Column:
     """A struct of ``n_pre_tokens`` and ``n_tokens`` for a whole text; zeros if null or empty.
@@ -42,9 +42,10 @@ def count_tokens(text: Column | str, model_path: str | None = None) -> Column:
     model = read_model(model_path)
 
     def convert(texts: pa.Array) -> pa.Array:
-        vocabulary, trie = _load(model)
-        split = map(vocabulary.pre_tokens, texts.to_pylist())
-        return pa.array([(len(words), trie.total(words)) for words in split], _COUNTS)
+        pre_tokenizer, trie = _load(model)
+        words = pre_tokenizer.split(texts.to_pylist())
+        counts = [np.diff(words.offsets), words.totals(trie.counts(words.distinct))]
+        return pa.StructArray.from_arrays(counts, ["n_pre_tokens", "n_tokens"])
 
     return map_slices(readable(text), convert, "n_pre_tokens bigint, n_tokens bigint")
 
@@ -82,10 +83,10 @@ class PrefixTrie:
         """The number of prefixes that have been scored."""
         return len(self._edges)
 
-    def total(self, pre_tokens: list[str]) -> int:
-        """The number of tokens of all the ``pre_tokens``; new ones are inserted."""
+    def counts(self, pre_tokens: list[str]) -> list[int]:
+        """The number of tokens of each of the ``pre_tokens``; new ones are inserted."""
         known = self._terminals.get
-        return sum([known(word) or self._insert(word) for word in pre_tokens])
+        return [known(word) or self._insert(word) for word in pre_tokens]
 
     def _insert(self, word: str) -> int:
         edges, forward = self._edges, self._forward
@@ -120,6 +121,6 @@ def _cost(log_probability: float) -> int:
 
 
 @functools.lru_cache(maxsize=1)
-def _load(model: bytes) -> tuple[Vocabulary, PrefixTrie]:
+def _load(model: bytes) -> tuple[PreTokenizer, PrefixTrie]:
     vocabulary = Vocabulary.parse(model)
-    return vocabulary, PrefixTrie(log_probabilities(vocabulary))
+    return PreTokenizer(vocabulary), PrefixTrie(log_probabilities(vocabulary))

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import enum
-import functools
 import os
-import re
-import string
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +13,7 @@ from typing import NamedTuple
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Model files write a space as this character, and so cannot tell the two apart in a text.
-_SPACE_MARK = "▁"
+SPACE_MARK = "▁"
 
 # Field numbers of the model file's protocol buffer, by message.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -100,20 +97,6 @@ class Vocabulary:
         """The id of each byte's piece, which is named like ``<0x0A>``."""
         return {int(piece.text[1:-1], 16): piece.id for piece in self.of_kind(Kind.BYTE)}
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """Cut a text into stretches, each with its leading spaces, that no piece reaches across."""
-        if not text:
-            return []
-        return self._stretch.findall(" " * self.leading_space + text.replace(_SPACE_MARK, " "))
-
-    @functools.cached_property
-    def _stretch(self) -> re.Pattern:
-        """The finest cut that splits no piece: letters from the rest, word from word, or none."""
-        texts = [piece.text for piece in self.of_kind(Kind.NORMAL) if len(piece.text) > 1]
-        letters = "".join(sorted(filter(str.isalpha, set(string.ascii_letters).union(*texts))))
-        cuts = (f" *[{letters}]+| *[^ \n{letters}]+| +|\n", " *[^ \n]+| +|\n", "(?s).+")
-        return next(cut for cut in map(re.compile, cuts) if all(map(cut.fullmatch, texts)))
-
 
 def read_model(path: str | None = None) -> bytes:
     """A model file's content; by default that of ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
@@ -125,7 +108,7 @@ def read_model(path: str | None = None) -> bytes:
 
 def _piece(piece_id: int, entry: dict) -> Piece:
     (score,) = struct.unpack("<f", entry.get(_SCORE, bytes(4)))
-    text = entry[_TEXT].decode().replace(_SPACE_MARK, " ")
+    text = entry[_TEXT].decode().replace(SPACE_MARK, " ")
     return Piece(piece_id, text, score, Kind(entry.get(_KIND, Kind.NORMAL)))
 
 

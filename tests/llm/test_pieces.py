@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -17,10 +18,13 @@ LIBRARY = sentencepiece.SentencePieceProcessor(model_proto=read_model())
 VOCABULARY = Vocabulary.parse(read_model())
 ENCODER, DECODER = pieces.Encoder(VOCABULARY), pieces.Decoder(VOCABULARY)
 PIECES = [piece.text for piece in VOCABULARY.of_kind(Kind.NORMAL)]
+ANY_IDS = st.lists(
+    st.integers(0, 270) | st.sampled_from([1, 2, 28705, 229, 153, 132, 257, 258]), max_size=12
+)
 
 
-def ids_of(text: str) -> list[int]:
-    return np.frombuffer(ENCODER.encode(text), np.int32).tolist()
+def ids_of(texts: list[str]) -> list[list[int]]:
+    return [np.frombuffer(packed, np.int32).tolist() for packed in ENCODER.encode(texts)]
 
 
 @settings(max_examples=1_500, deadline=None)
@@ -30,24 +34,25 @@ def ids_of(text: str) -> list[int]:
     | st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 )
 def test_any_text_gets_the_ids_of_the_library(text):
-    assert ids_of(text) == LIBRARY.encode(text)
+    assert ids_of([text]) == LIBRARY.encode([text])
 
 
 def test_every_piece_and_every_run_with_tied_scores():
     runs = [f"a{mark * length}b" for mark in " =-.a" for length in range(70)]
     texts = [*PIECES, *(f"\n{piece}" for piece in PIECES), *runs]
-    assert list(map(ids_of, texts)) == LIBRARY.encode(texts)
+    assert ids_of(texts) == LIBRARY.encode(texts)
 
 
 def test_a_whole_corpus(medium_dir):
     texts = pq.read_table(f"{medium_dir}/documents.parquet")["text"].to_pylist()
-    assert list(map(ids_of, texts)) == LIBRARY.encode(texts)
+    assert ids_of(texts) == LIBRARY.encode(texts)
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(st.lists(st.integers(0, 270) | st.sampled_from([1, 2, 28705, 229, 153, 132]), max_size=12))
-def test_any_ids_get_the_text_of_the_library(ids):
-    assert DECODER.decode(np.array(ids, np.int32)) == LIBRARY.decode(ids)
+@given(st.lists(ANY_IDS, max_size=4))
+def test_any_ids_get_the_text_of_the_library(rows):
+    batch = pa.array([[5], *rows], pa.list_(pa.int32()))[1:]
+    assert DECODER.decode(batch) == [LIBRARY.decode(ids) for ids in rows]
 
 
 def test_odd_and_long_texts_on_spark(spark):
