@@ -85,14 +85,23 @@ def assess(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
     return summarize(classify(samples, rules), rules, by)
 
 
-def detail(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The samples that this method pools, with their labels. ``samples`` are read twice."""
+def pooled_samples(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The samples of eligible instances, with their season. ``samples`` are read twice."""
     classified = classify(samples, rules)
     instances = eligible_instances(classified, rules).selectExpr(*INSTANCE_KEY, "n_sample AS size")
-    pooled = lookup_join(classified, materialize(instances), INSTANCE_KEY, n_facts="size")
-    labels = {
+    pooled = lookup_join(classified, materialize(instances), INSTANCE_KEY, "semi", n_facts="size")
+    return pooled.select(*SAMPLE_COLUMNS, "season", "instance")
+
+
+def detail_labels(rules: Rules) -> dict[str, Column]:
+    """The columns that describe a pooled sample to a reader."""
+    return {
         "season_instance": instance_label(rules),
         "pairing": pairing_label(),
         **month_labels("collection_date"),
     }
-    return pooled.withColumns(labels).select(*DETAIL_COLUMNS)
+
+
+def detail(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The samples that this method pools, with their labels. ``samples`` are read twice."""
+    return pooled_samples(samples, rules).withColumns(detail_labels(rules)).select(*DETAIL_COLUMNS)

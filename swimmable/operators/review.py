@@ -35,15 +35,21 @@ def units_under_review(verdicts: DataFrame, prior_listings: DataFrame) -> DataFr
 
 
 def pooled_extract(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The pooled individual samples of some units, numbered by unit and date."""
-    detail = individual_sample.detail(samples, rules)
-    return number_rows(detail, ["au", "collection_date", *_TIE_BREAK])
+    """The pooled individual samples of some units, numbered by unit and date.
+
+    Labels are added last, so that they are neither shuffled nor sorted.
+    """
+    pooled = individual_sample.pooled_samples(samples, rules)
+    numbered = number_rows(pooled, ["au", "collection_date", *_TIE_BREAK])
+    labelled = numbered.withColumns(individual_sample.detail_labels(rules))
+    return labelled.select("row_num", *individual_sample.DETAIL_COLUMNS)
 
 
 def window_extract(samples: DataFrame, rules: Rules) -> DataFrame:
     """The samples and window means of some units, numbered by date and unit."""
-    detail = rolling.detail(samples, rules)
-    return number_rows(detail, ["collection_date", "au", *_TIE_BREAK, "lag_days"])
+    dense = rolling.dense_samples(samples, rules)
+    numbered = number_rows(dense, ["collection_date", "au", *_TIE_BREAK, "lag_days"])
+    return numbered.withColumns(rolling.detail_labels()).select("row_num", *rolling.DETAIL_COLUMNS)
 
 
 def spot_check(samples: DataFrame, size: int) -> DataFrame:

@@ -151,7 +151,7 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
     return days.join(F.broadcast(counts), "collection_date")
 
 
-def detail(samples: DataFrame, rules: Rules) -> DataFrame:
+def dense_samples(samples: DataFrame, rules: Rules) -> DataFrame:
     """Every sample of the pairings that have a valid window, with its span and window mean.
 
     ``samples`` are read twice.
@@ -161,14 +161,20 @@ def detail(samples: DataFrame, rules: Rules) -> DataFrame:
     days = with_spans(with_windows(daily_totals(scoped), rules), rules).withColumn("dense", dense)
     days = days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")
     lag_days = span_days("place_in_day")
-    labels = {
-        "lag_days": lag_days,
-        "roll_geo": F.when(lag_days <= rules.window_days, F.col("geomean")),
-        "pairing": pairing_label(),
-        **month_labels("collection_date"),
-    }
-    placed = place_in_days(scoped, days, tie_break=["ws_sqmi"])
-    return placed.withColumns(labels).select(*DETAIL_COLUMNS)
+    roll_geo = F.when(lag_days <= rules.window_days, F.col("geomean"))
+    return place_in_days(scoped, days, tie_break=["ws_sqmi"]).select(
+        *SAMPLE_COLUMNS, "season", lag_days.alias("lag_days"), roll_geo.alias("roll_geo")
+    )
+
+
+def detail_labels() -> dict[str, Column]:
+    """The columns that describe one of the ``dense_samples`` to a reader."""
+    return {"pairing": pairing_label(), **month_labels("collection_date")}
+
+
+def detail(samples: DataFrame, rules: Rules) -> DataFrame:
+    """The ``dense_samples`` with their labels."""
+    return dense_samples(samples, rules).withColumns(detail_labels()).select(*DETAIL_COLUMNS)
 
 
 def mean_by_width(samples: DataFrame, rules: Rules) -> DataFrame:

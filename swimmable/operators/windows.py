@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from swimmable.operators.joins import null_safe_join
 from swimmable.operators.skew import HotKeys, piece_count
 from swimmable.workspace import materialize, pinned
 
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column]) -> DataFrame:
     """Give each row the aggregates ``totals`` of its group by ``hot.columns``.
@@ -76,19 +80,14 @@ def sum_across_ranges(
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ``rows`` ascending with nulls last, and number them from 1 in a leading ``row_num``.
 
-    Each partition of the sort numbers its own rows; only the partitions' sizes are collected.
-    The result stays in order, so files written from it are in order too.
+    The rows are shuffled into ranges once. Each range is counted as it is, then sorted and numbered
+    on from those before it; only the ranges' sizes are collected. The result stays in order, so
+    files written from it are in order too.
     """
-    ordered = rows.orderBy(*map(F.asc_nulls_last, order)).withColumns(
-        {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    )
-    ordered = pinned(ordered)
-    ranges = sorted(ordered.groupBy("range").agg(F.min("serial"), F.count("*")).collect())
-
-    shifts = [0] * (ranges[-1].range + 1 if ranges else 1)
-    next_number = 1
-    for index, first_serial, size in ranges:
-        shifts[index] = next_number - first_serial
-        next_number += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("range")]
-    return ordered.select((F.col("serial") + shift).alias("row_num"), *rows.columns)
+    ascending = [F.asc_nulls_last(name) for name in order]
+    ranged = pinned(rows.repartitionByRange(*ascending))
+    sizes = dict(ranged.groupBy(F.spark_partition_id()).count().collect())
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    firsts = F.from_json(F.lit(str([*itertools.accumulate(earlier, initial=1)])), "array<bigint>")
+    row_num = firsts[F.spark_partition_id()] + F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return ranged.sortWithinPartitions(*ascending).select(row_num.alias("row_num"), *rows.columns)
