@@ -76,12 +76,20 @@ def map_slices(
     @F.arrow_udf(return_type)
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(convert, _slices(batch))
+            yield from map(convert, slices(batch))
+        release_memory()
 
     return converted(column)
 
 
-def _slices(batch: pa.Array) -> Iterator[pa.Array]:
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task, since the Python worker lives on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def slices(batch: pa.Array) -> Iterator[pa.Array]:
+    """Cut a batch of texts or lists into runs of whole rows of about ``SLICE_SIZE``."""
     measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
     filled = np.cumsum(measure(batch).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
     _, starts, lengths = np.unique(filled, return_index=True, return_counts=True)
