@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.llm import pieces
+from swimmable.llm.conversations import repair_conversations, repair_report
 from swimmable.llm.exact_dedup import find_copies
 from swimmable.llm.main_text import main_text
+from swimmable.llm.minhash_dedup import find_similar
 from swimmable.llm.mixing import Mixture, mix_sources
 from swimmable.llm.simhash import find_near_copies
-from swimmable.llm.tables import DOCUMENTS, LABELS, PAGES, TEXTS
+from swimmable.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, TEXTS
 from swimmable.llm.token_counts import count_tokens
 from swimmable.llm.toxicity import THRESHOLD, ToxicityTagger
 from swimmable.llm.warc import WebArchive
+from swimmable.llm.whitening import Whitening, is_complete
 from swimmable.sources.folders import Folder
-from swimmable.workspace import scratch_folder
+from swimmable.workspace import materialize, scratch_folder
 
 N_FOLDS = 5
 
@@ -83,6 +89,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str, *, min_percent: int = 85) -> DataFrame:
+    """Give every document the smallest id among those that chains of shared shingles reach."""
+    return find_similar(TEXTS.read(spark, data_dir), min_percent=min_percent).drop("text_key")
+
+
 def exact_copies(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Give every document the largest id among those with the very same text."""
     return find_copies(TEXTS.read(spark, data_dir), index_dir=index_dir).drop("text_key")
@@ -107,5 +118,50 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityTagger:
     return ToxicityTagger.fit_to_labels(TEXTS.read(spark, data_dir), labels)
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation, and report its faults, its edits and a digest of the outcome."""
+    return repair_report(repair_conversations(CONVERSATIONS.read(spark, data_dir)))
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, *, n_components: int = 4, steps_per_unit: int = 256
+) -> DataFrame:
+    """Give every complete embedding's whitened coordinate on each leading component.
+
+    Entries are rounded down to a grid, and vectors that then coincide count once in the fit, so
+    that masses of copies do not tilt it. ``deviation`` is a vector's squared distance from the mean
+    of those ``n``, times n squared to make it a whole number; it is null if 64 bits cannot hold it.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry * steps_per_unit))
+    complete = EMBEDDINGS.read(spark, data_dir).where(is_complete("embedding"))
+    rows = complete.select("vec_id", on_grid.alias("vector"))
+    distinct = materialize(rows.select("vector").distinct())
+    fitted = Whitening.fit(distinct, n_components, "vector")
+
+    measured = rows.withColumn("deviation", _scaled_square_distance(distinct, fitted.n_rows))
+    return measured.select("vec_id", "deviation", F.posexplode(fitted.whiten("vector"))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n_rows).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(np.array(fitted.explained))[F.col("pos")].alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def _scaled_square_distance(distinct: DataFrame, n_rows: int) -> Column:
+    """The exact sum of (n x - S)² over a ``vector``, where S holds the sums of ``distinct``."""
+    totals = distinct.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col"))
+    listed = json.dumps([total for _, total in sorted(totals.collect())])
+    offsets = F.zip_with(
+        "vector",
+        F.from_json(F.lit(listed), "array<bigint>"),
+        lambda x, total: F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(n_rows)), total),
+    )
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    return F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0

@@ -19,3 +19,49 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+SIMILAR_DOCUMENTS = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, shingle
+    FROM (
+        SELECT doc_id, place, n_words, string_agg(word, ' ') OVER next_five AS shingle
+        FROM (
+            SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+                   generate_subscripts(words, 1) AS place
+            FROM worded
+        )
+        WINDOW next_five AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+        )
+    )
+    WHERE place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
+        FROM shingles a JOIN shingles b USING (shingle)
+        GROUP BY ALL
+    )
+    JOIN sizes a ON a.doc_id = one
+    JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 85 * (a.n_shingles + b.n_shingles - n_shared)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id AS kept,
+       count(*) AS group_size
+FROM sizes JOIN reach USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""

@@ -21,3 +21,7 @@ DOCUMENTS = CorpusTable(
 )
 PAGES = CorpusTable("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 LABELS = CorpusTable("labels", {"doc_id": "bigint", "toxic": "int"})
+CONVERSATIONS = CorpusTable(
+    "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+)
+EMBEDDINGS = CorpusTable("embeddings", {"vec_id": "bigint", "embedding": "array<double>"})

@@ -8,6 +8,7 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +16,7 @@ from swimmable.llm import jobs, jobs_sql
 from swimmable.llm.tables import LABELS
 from swimmable.sources.tables import SchemaError
 from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.test_conversations import expected_reports
 from tests.llm.test_pieces import LIBRARY
 from tests.llm.test_simhash import close_pairs, fingerprint_of, groups_of
 
@@ -72,6 +74,50 @@ def test_near_copies(spark, small_dir):
     )
 
 
+def test_similar_documents(spark, medium_dir):
+    found = jobs.similar_documents(spark, medium_dir)
+    assert_matches_sql(found, jobs_sql.SIMILAR_DOCUMENTS, medium_dir)
+
+
+def test_conversation_repairs(spark, medium_dir):
+    turns = pq.read_table(f"{medium_dir}/conversations.parquet").to_pylist()
+    expected = expected_reports([tuple(turn.values()) for turn in turns])
+    assert_rows(jobs.conversation_repairs(spark, medium_dir), expected)
+
+
+def test_whitened_embeddings_with_copies_and_broken_vectors(spark, small_dir, tmp_path):
+    vectors = column_by_id(small_dir, "embeddings", "embedding")
+    vectors |= dict.fromkeys(range(-200, 0), vectors[0])
+    rows = [*vectors.items(), (-300, None), (-301, [None] * 64), (-302, [float("nan")] * 64)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.whitened_embeddings(spark, str(tmp_path))
+
+    grid = np.floor(256 * np.array(list(vectors.values()))).astype(int)
+    distinct = np.unique(grid, axis=0)
+    variances, axes = np.linalg.eigh(np.cov(distinct.T, bias=True))
+    axes *= np.sign([max(axis, key=abs) for axis in axes.T])
+    whitened = (grid - distinct.mean(axis=0)) @ axes / np.sqrt(variances)
+    deviations = np.square(len(distinct) * grid - distinct.sum(axis=0)).sum(axis=1).tolist()
+    expected = [
+        (vec_id, k, len(distinct), deviation, own[-k], variances[-k] / variances.sum(), 0.0)
+        for vec_id, deviation, own in zip(vectors, deviations, whitened, strict=True)
+        for k in (1, 2, 3, 4)
+    ]
+    assert_rows(found, expected, tolerance=1e-11)
+
+
+@pytest.mark.parametrize(
+    ("vectors", "expected"),
+    [([], []), ([[0.5], [0.501]], []), ([[0.0], [1e12]], [(None, -1.0), (None, 1.0)])],
+)
+def test_whitened_embeddings_without_variance_or_beyond_64_bits(spark, tmp_path, vectors, expected):
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.whitened_embeddings(spark, str(tmp_path))
+    assert_rows(found.select("deviation", "whitened"), expected)
+
+
 def test_page_texts_are_the_articles(spark, medium_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
