@@ -1,5 +1,7 @@
 """Decide, from monitoring samples, whether lakes and streams meet their bacteria standards."""
 
+from swimmable.calendars import SeasonCalendar, SeasonPeriod
+from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Limit, Period, Rules
 
-__all__ = ["DEFAULT_RULES", "Limit", "Period", "Rules"]
+__all__ = ["DEFAULT_RULES", "Limit", "Period", "Quirk", "Rules", "SeasonCalendar", "SeasonPeriod"]

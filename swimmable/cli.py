@@ -14,12 +14,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swimmable.calendars import CalendarError
 from swimmable.catalog import JOBS, STREAMS, Job
 from swimmable.plans.cycle import snapshot_database
+from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.csv_files import write_csv
 from swimmable.sources.database import Database
 from swimmable.sources.folders import Folder, UnfinishedError
+from swimmable.sources.season_periods import with_season_periods
 from swimmable.sources.tables import SchemaError
 from swimmable.streaming.job import StreamJob
 
@@ -37,8 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"swimmable {arguments.command}").getOrCreate()
     try:
+        if getattr(arguments, "season_periods", None):
+            arguments.rules = with_season_periods(spark, arguments.rules, arguments.season_periods)
         result = arguments.run(spark, arguments)
-    except (SchemaError, UnfinishedError) as error:
+    except (CalendarError, SchemaError, UnfinishedError) as error:
         print(f"swimmable: {error}", file=sys.stderr)
         return 1
     if not arguments.save:
@@ -103,6 +108,8 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: object) -
     flag, usual = f"--{name.replace('_', '-')}", "default: %(default)s"
     if isinstance(default, Rules):
         _add_rules(command)
+    elif isinstance(default, Quirk):
+        command.add_argument(flag, nargs="*", choices=Quirk.__members__, default=[default.name])
     elif is_dataclass(default):
         for setting, value in vars(default).items():
             _add_setting(command, setting, value)
@@ -127,6 +134,13 @@ def _add_rules(command: argparse.ArgumentParser) -> None:
         metavar=("START", "END"),
         help="period of record, both dates included",
     )
+    command.add_argument(
+        "--primary-days",
+        nargs=2,
+        metavar=("FIRST", "LAST"),
+        help="swimming season, such as 05-15 09-15; it may run across New Year",
+    )
+    command.add_argument("--season-periods", metavar="TABLE", help="instances with own dates")
 
 
 def _rules(arguments: argparse.Namespace) -> Rules:
@@ -135,6 +149,10 @@ def _rules(arguments: argparse.Namespace) -> Rules:
         rules = rules.for_cycle(arguments.cycle)
     if arguments.period:
         rules = replace(rules, period=Period(*arguments.period))
+    if arguments.primary_days:
+        first, last = arguments.primary_days
+        calendar = replace(rules.calendar, first_primary_day=first, last_primary_day=last)
+        rules = replace(rules, calendar=calendar)
     return rules
 
 
@@ -142,6 +160,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.command]
 
     def chosen(name: str, default: object) -> object:
+        if isinstance(default, Quirk):
+            return Quirk.named(getattr(arguments, name))
         if name in arguments:
             return getattr(arguments, name)
         return replace(default, **{field: getattr(arguments, field) for field in vars(default)})

@@ -14,9 +14,11 @@ def in_period(day: str, period: Period) -> Column:
 
 
 def season_of(day: str, rules: Rules) -> Column:
-    """PRIMARY in the swimming months, SECONDARY in the rest of the year."""
-    first, last = rules.primary_months
-    return F.expr(f"if(month({day}) BETWEEN {first} AND {last}, '{PRIMARY}', '{SECONDARY}')")
+    """PRIMARY on the days of the swimming season, SECONDARY in the rest of the year."""
+    first, last = rules.calendar.primary_bounds()
+    opened, closed = _bounds_passed(day, rules)
+    primary = f"{opened} {'AND' if first <= last else 'OR'} NOT {closed}"
+    return F.expr(f"if({primary}, '{PRIMARY}', '{SECONDARY}')")
 
 
 def watershed_season(rules: Rules) -> Column:
@@ -30,13 +32,16 @@ def calendar_season() -> Column:
     return F.expr(f"if(season = '{SMALL_WATERSHED}', '{PRIMARY}', season)")
 
 
-def instance_of(day: str, rules: Rules) -> Column:
-    """A serial number for each single summer (odd) and each single winter (even)."""
+def yearly_instance(day: str, rules: Rules) -> Column:
+    """A serial number for each single PRIMARY season (odd) and each SECONDARY one (even)."""
     return F.expr(_instance(day, rules))
 
 
 def instance_label(rules: Rules) -> Column:
-    """The row's ``instance`` as Primary1, Secondary1 and so on, from the start of the period."""
+    """The row's ``instance`` by its listed name, or as Primary1, Secondary1 and so on."""
+    if rules.calendar.periods is not None:
+        names = F.lit([period.name for period in rules.calendar.periods]).cast("array<string>")
+        return F.get(names, "instance")
     first = _instance(f"DATE '{rules.period.start}'", rules)
     name = "if(instance % 2 = 0, 'Secondary', 'Primary')"
     return F.expr(f"{name} || string((instance - {first}) div 2 + 1)")
@@ -49,5 +54,14 @@ def month_labels(day: str) -> dict[str, Column]:
 
 
 def _instance(day: str, rules: Rules) -> str:
-    first, last = rules.primary_months
-    return f"(2 * year({day}) + int(month({day}) >= {first}) + int(month({day}) > {last}))"
+    first, last = rules.calendar.primary_bounds()
+    opened, closed = _bounds_passed(day, rules)
+    # A season that runs across New Year makes the year begin on an odd number.
+    return f"(2 * year({day}) - {int(first > last)} + int({opened}) + int({closed}))"
+
+
+def _bounds_passed(day: str, rules: Rules) -> tuple[str, str]:
+    """Whether the day's own year has reached the first PRIMARY day, and passed the last."""
+    first, last = rules.calendar.primary_bounds()
+    code = f"100 * month({day}) + day({day})"
+    return f"({code} >= {first})", f"({code} > {last})"

@@ -1,119 +1,45 @@
-"""Both methods as they were first written, for auditing the verdicts issued with them.
+"""The methods with their quirks switched on, for auditing the verdicts issued with them.
 
-These take extracted samples, not assessable ones, and depart from the standard on purpose:
-
-* 29 February has no season, and the label LAKES is not recoded.
-* Individual samples: small watersheds have no limit. A missing result or limit gives no rate,
-  and no rate counts as ATTAIN. One pairing that meets the minimum admits its whole unit.
-* Geometric means: lakes are known only as LAKES, and winter gets no verdict. A mean runs over as
-  many of the pairing's rows as the whole network has samples in the window.
+These take extracted samples, since the quirks also decide which samples can be assessed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
-from swimmable.functions.seasons import month_labels, season_of
-from swimmable.functions.sums import sums
-from swimmable.functions.text import pairing_label
-from swimmable.functions.verdicts import mean_verdict, rate_verdict, worst_verdict
-from swimmable.labels import (
-    ATTAIN,
-    GEOMETRIC_MEAN,
-    INDIVIDUAL_SAMPLE,
-    OLD_LAKE,
-    PAIRING,
-    PRIMARY,
-    SMALL_WATERSHED,
-)
-from swimmable.operators import individual_sample, rolling
-from swimmable.operators.geometric_mean import DAY_KEY, by_date, in_scope, trailing_days
-from swimmable.operators.joins import lookup_join, null_safe_join
-from swimmable.operators.samples import SAMPLE_COLUMNS
+from swimmable.functions.verdicts import worst_verdict
+from swimmable.labels import VERDICT_KEY
+from swimmable.operators import assessment, individual_sample, network_windows
+from swimmable.operators.assessment import VERDICT_COLUMNS
+from swimmable.operators.samples import assessable
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
-# Infinite results are not screened out here. They are counted, since they cannot be summed.
-_TERMS = (*LOG_TERMS, "n_infinite")
-_INFINITY = float("inf")
-
 
 def rates(extracted: DataFrame, rules: Rules) -> DataFrame:
     """The individual-sample counts, rate and verdict of each pairing with pooled samples."""
-    classified = individual_sample.classify(_with_season(extracted, rules), rules)
-    instances = classified.groupBy(*individual_sample.INSTANCE_KEY).agg(*_strict_counts())
-    best_of_unit = F.max("n_sample").over(Window.partitionBy("au", "instance"))
-    pooled = (
-        instances.withColumn("admitted", best_of_unit >= rules.min_season_samples)
-        .where("admitted")
-        .groupBy(*PAIRING)
-        .agg(*_strict_counts())
-        .withColumn("n_exceed", F.when(F.col("season") != SMALL_WATERSHED, F.col("n_exceed")))
-    )
-    rated = pooled.withColumn("exceed_rate", F.try_divide("n_exceed", "n_sample"))
-    return rated.withColumn("assessment", rate_verdict("exceed_rate", rules, without_rate=ATTAIN))
+    samples = assessable(extracted, rules, Quirk.ALL)
+    return individual_sample.assess(samples, rules, quirks=Quirk.ALL)
 
 
 def means(extracted: DataFrame, rules: Rules) -> DataFrame:
     """The geometric-mean results of each pairing that has a sample with a full window."""
-    samples = _scoped_terms(extracted.drop("site_id", "parameter_name", "usability"), rules)
-    dense_days = materialize(_dense_days(samples, rules))
-    pairings = dense_days.groupBy(*PAIRING).agg(*sums("n_dense"))
-    days = rolling.with_network_counts(dense_days, rules)
-
-    # In a large network few pairings have as many samples as the width. Only they need ranking.
-    reaching = days.where("n_dense > 0 AND n_so_far >= n_all")
-    long_enough = materialize(reaching.select(*PAIRING).distinct())
-    sequenced = rolling.sequence(
-        lookup_join(samples, long_enough, PAIRING, "semi", spread_by=["measurement_id"]),
-        null_safe_join(days, long_enough, PAIRING, "semi"),
-        _TERMS,
-    )
-    mean = _mean()
-    found = (
-        rolling.sum_last_rows(sequenced, "n_all", _TERMS)
-        .where("place_in_day > n_day - n_dense")
-        .groupBy(*PAIRING)
-        .agg(F.count(mean).alias("n_means"), F.max(mean).alias("max_geomean"))
-    )
-    verdict = F.when(F.col("season") == PRIMARY, mean_verdict("max_geomean", rules))
-    return null_safe_join(pairings, found, PAIRING, "left").select(
-        *PAIRING,
-        "n_dense",
-        F.coalesce("n_means", F.lit(0)).alias("n_means"),
-        "max_geomean",
-        verdict.alias("assessment"),
-    )
+    return network_windows.assess(assessable(extracted, rules, Quirk.ALL), rules, Quirk.ALL)
 
 
 def mean_detail(extracted: DataFrame, rules: Rules) -> DataFrame:
     """Every sample of the pairings in ``means``, with its span, and if dense its width and mean."""
-    samples = _scoped_terms(extracted, rules)
-    days = rolling.with_network_counts(materialize(_dense_days(samples, rules)), rules)
-    sequenced = rolling.sequence(samples, rolling.with_spans(days, rules), _TERMS, ["ws_sqmi"])
-    lag_days = rolling.span_days("place_in_day")
-    is_dense = lag_days <= rules.window_days
-    labels = {
-        **month_labels("collection_date"),
-        "season": F.col("season"),
-        "pairing": pairing_label(),
-        "sample_num": F.col("sample_num"),
-        "lag_days": lag_days,
-        "width": F.when(is_dense, F.col("n_all")),
-        "roll_geo": F.when(is_dense, _mean()),
-    }
-    framed = rolling.sum_last_rows(sequenced, "n_all", _TERMS)
-    return framed.withColumns(labels).select(*SAMPLE_COLUMNS, *labels)
+    return network_windows.detail(assessable(extracted, rules, Quirk.ALL), rules, Quirk.ALL)
 
 
-def results(extracted: DataFrame, rules: Rules) -> DataFrame:
+def results(extracted: DataFrame, rules: Rules, quirks: Quirk = Quirk.ALL) -> DataFrame:
     """One row per pairing and ``method`` that has a verdict, with that method's statistics."""
-    by_rate = rates(extracted, rules).withColumn("method", F.lit(INDIVIDUAL_SAMPLE))
-    by_mean = means(extracted, rules).withColumn("method", F.lit(GEOMETRIC_MEAN))
-    both = by_rate.unionByName(by_mean, allowMissingColumns=True)
-    return both.dropna(subset="assessment")
+    return assessment.results(assessable(extracted, rules, quirks), rules, quirks=quirks)
 
 
 def differences(as_written: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -125,44 +51,19 @@ def differences(as_written: DataFrame, corrected: DataFrame) -> DataFrame:
     return both.groupBy("au", "method").agg(*statuses).where("as_written != corrected")
 
 
-def _with_season(extracted: DataFrame, rules: Rules) -> DataFrame:
-    leap_day = F.expr("month(collection_date) = 2 AND day(collection_date) = 29")
-    return extracted.withColumn("season", F.when(~leap_day, season_of("collection_date", rules)))
-
-
-def _scoped_terms(extracted: DataFrame, rules: Rules) -> DataFrame:
-    """The samples that the geometric mean covers, stored once, with their season and terms."""
-    samples = _with_season(materialize(extracted.where(in_scope(OLD_LAKE))), rules)
-    n_infinite = F.when(F.col("result_value") == _INFINITY, 1).otherwise(0)
-    return samples.withColumns({**log_terms(), "n_infinite": n_infinite})
-
-
-def _mean() -> Column:
-    return F.when(F.expr("n_infinite > 0 AND n_zero = 0"), _INFINITY).otherwise(mean_of_terms())
-
-
-def _strict_counts() -> tuple[Column, Column]:
-    """Sums of the two counts, where one unknown exceedance makes the whole sum unknown."""
-    all_known = F.count("n_exceed") == F.count("*")
-    n_exceed = F.when(all_known, F.sum("n_exceed"))
-    return F.sum("n_sample").alias("n_sample"), n_exceed.alias("n_exceed")
-
-
-def _dense_days(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The sampling days of the pairings with dense samples: those that end a full window.
-
-    ``n_dense`` counts them. They are always the last of their day.
-    """
-    beyond_minimum = F.sum("n_day").over(trailing_days(rules)) - (rules.min_window_samples - 1)
-    counts = {
-        "n_dense": F.greatest(F.least("n_day", beyond_minimum), F.lit(0)),
-        "n_so_far": F.sum("n_day").over(by_date()),
+def attribution(extracted: DataFrame, rules: Rules, scenarios: Sequence[Quirk]) -> DataFrame:
+    """For each ``quirk`` among the scenarios, the verdicts that it changes, adds or removes."""
+    runs = {
+        quirks.name: materialize(results(extracted, rules, quirks).select(*VERDICT_COLUMNS))
+        for quirks in (Quirk.NONE, *scenarios)
     }
-    return (
-        samples.groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("n_day"), *sums(*_TERMS))
-        .withColumns(counts)
-        .withColumn("most_dense", F.max("n_dense").over(Window.partitionBy(*PAIRING)))
-        .where("most_dense > 0")
-        .drop("most_dense")
+    named = (verdicts.withColumn("run", F.lit(name)) for name, verdicts in runs.items())
+    by_run = F.map_from_entries(F.collect_list(F.struct("run", "assessment"))).alias("by_run")
+    verdicts = functools.reduce(DataFrame.union, named).groupBy(*VERDICT_KEY).agg(by_run)
+    compared = verdicts.withColumn("quirk", F.explode(F.lit(list(runs)))).selectExpr(
+        "quirk",
+        *VERDICT_KEY,
+        f"by_run['{Quirk.NONE.name}'] AS corrected",
+        "by_run[quirk] AS with_quirk",
     )
+    return compared.where("NOT corrected <=> with_quirk")

@@ -8,71 +8,114 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS, log_terms
 from swimmable.functions.seasons import calendar_season, in_period
 from swimmable.functions.sums import sums
-from swimmable.functions.verdicts import mean_verdict
-from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE, PAIRING
-from swimmable.operators import geometric_mean, individual_sample
-from swimmable.operators.individual_sample import COUNTS, INSTANCE_KEY
+from swimmable.labels import FAIL, GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE, PAIRING
+from swimmable.operators import geometric_mean, individual_sample, network_windows
+from swimmable.operators.individual_sample import INSTANCE_KEY, count_sums
 from swimmable.operators.samples import cycle_samples
+from swimmable.quirks import Quirk
 from swimmable.rules import Period, Rules
 from swimmable.sources.tables import Monitoring
 
 # A pairing without its season. Every grouping of either method lies within one of these.
 WATER = ("au", "site_type", "orw")
+SUM_KEY = (*INSTANCE_KEY, "collection_date")
+VERDICT_COLUMNS = (*PAIRING, "assessment", "method")
 
 
-def instances(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """All that the two methods need of each pairing's season instances, from assessable samples.
+def sample_sums(
+    samples: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
+    """All that both methods need of assessable samples: counts and log terms by ``SUM_KEY``.
 
-    That is the individual-sample counts, and as ``max_geomean`` the highest valid window mean on
-    the instance's sampling days. ``by`` names columns that hold separate assessments apart.
+    ``by`` names columns that hold separate assessments apart.
     """
     # Only where the geometric mean applies do the sums have to be kept by day.
-    day = F.when(geometric_mean.in_scope(), F.col("collection_date"))
-    days = (
-        individual_sample.classify(samples, rules)
-        .withColumns({"collection_date": day, **log_terms()})
-        .groupBy(*by, *INSTANCE_KEY, "collection_date")
-        .agg(*sums(*COUNTS, *LOG_TERMS))
-        # The calendar bounds a water's rows now, so one shuffle by water serves all later steps.
-        .repartition(*by, *WATER)
-        .withColumns({"season": calendar_season(), "own_season": F.col("season")})
+    day = F.when(geometric_mean.in_scope(quirks), F.col("collection_date"))
+    terms = geometric_mean.terms(quirks)
+    return (
+        individual_sample.classify(samples, rules, quirks)
+        .withColumns({"collection_date": day, **terms})
+        .groupBy(*by, *SUM_KEY)
+        .agg(*count_sums(quirks), *sums(*terms))
     )
+
+
+def instances(
+    summed: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
+    """From ``sample_sums``, each instance's counts and the windows that end on its days."""
+    # The calendar bounds a water's rows now, so one shuffle serves all later steps.
+    together = ("au",) if Quirk.UNIT_MINIMUM in quirks else WATER
+    days = summed.repartition(*by, *together).withColumns(
+        {"season": calendar_season(), "own_season": F.col("season")}
+    )
+    # A stream with stations in small and large watersheds has two rows a day, but one window.
+    day_before = F.lag("collection_date").over(geometric_mean.by_date(by))
+    ends_window = F.expr("collection_date IS NOT NULL AND NOT day_before <=> collection_date")
     return (
-        geometric_mean.with_windows(days, rules, by)
+        geometric_mean.with_windows(days.withColumn("day_before", day_before), rules, by, quirks)
+        .withColumn("geomean", F.when(ends_window, F.col("geomean")))
+        .withColumn("fails", geometric_mean.verdict("geomean", rules, quirks) == FAIL)
         .withColumn("season", F.col("own_season"))
         .groupBy(*by, *INSTANCE_KEY)
         .agg(
-            *sums(*COUNTS),
-            F.expr("max(geomean) FILTER (WHERE collection_date IS NOT NULL) AS max_geomean"),
+            *count_sums(quirks),
+            F.count("geomean").alias("n_windows"),
+            F.count_if("fails").alias("n_failing"),
+            F.max("geomean").alias("max_geomean"),
         )
     )
 
 
-def results(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """One row per pairing and ``method`` with enough samples: its verdict, and for IS its rate."""
+def results_of_sums(
+    summed: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
+    """The ``results`` for rows of ``sample_sums``, with each window held to its own pairing."""
     methods = F.array(
-        F.when(individual_sample.has_enough_samples(rules), INDIVIDUAL_SAMPLE),
+        F.when(individual_sample.has_enough_samples(rules, by, quirks), INDIVIDUAL_SAMPLE),
         F.when(F.isnotnull("max_geomean"), GEOMETRIC_MEAN),
     )
     by_mean = F.col("method") == GEOMETRIC_MEAN
+    highest = F.max("max_geomean").alias("max_geomean")
     pooled = (
-        instances(samples, rules, by)
-        .withColumn("method", F.explode(methods))
+        instances(summed, rules, by, quirks)
+        .withColumn("methods", methods)
+        .withColumn("method", F.explode("methods"))
         .where(F.isnotnull("method"))
         .withColumn("season", F.when(by_mean, calendar_season()).otherwise(F.col("season")))
         .groupBy(*by, *PAIRING, "method")
-        .agg(*sums(*COUNTS), F.max("max_geomean").alias("max_geomean"))
+        .agg(*count_sums(quirks), *sums("n_windows", "n_failing"), highest)
+    )
+    of_mean = geometric_mean.verdict("max_geomean", rules, quirks)
+    judged = individual_sample.with_verdict(pooled, rules, quirks).withColumn(
+        "assessment", F.when(by_mean, of_mean).otherwise(F.col("assessment"))
+    )
+    return judged.dropna(subset="assessment") if quirks else judged
+
+
+def results(
+    samples: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
+    """One row per pairing and ``method`` with a verdict, and that method's counts and statistic.
+
+    The samples must have been made assessable under the same ``quirks``.
+    """
+    if Quirk.WINDOW not in quirks:
+        return results_of_sums(sample_sums(samples, rules, by, quirks), rules, by, quirks)
+    if by:
+        raise ValueError("windows that count the whole network allow only one assessment at a time")
+    by_rate = individual_sample.assess(samples, rules, quirks=quirks)
+    by_mean = network_windows.assess(samples, rules, quirks).dropna(subset="assessment")
+    return by_rate.withColumn("method", F.lit(INDIVIDUAL_SAMPLE)).unionByName(
+        by_mean.withColumn("method", F.lit(GEOMETRIC_MEAN)), allowMissingColumns=True
     )
-    verdict = F.when(by_mean, mean_verdict("max_geomean", rules)).otherwise(F.col("assessment"))
-    return individual_sample.with_verdict(pooled, rules).withColumn("assessment", verdict)
 
 
 def verdicts(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """One verdict per pairing and method. The methods are not merged, and may disagree."""
-    return results(samples, rules, by).select(*by, *PAIRING, "assessment", "method")
+    return results(samples, rules, by).select(*by, *VERDICT_COLUMNS)
 
 
 def cycle_verdicts(monitoring: Monitoring, rules: Rules) -> DataFrame:

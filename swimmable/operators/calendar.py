@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swimmable.functions.seasons import instance_label, instance_of, month_labels, season_of
+from swimmable.calendars import SeasonCalendar, SeasonPeriod
+from swimmable.functions.seasons import instance_label, month_labels, season_of
+from swimmable.operators.joins import null_safe_join
+from swimmable.operators.periods import with_instance
 from swimmable.operators.samples import in_cycle
 from swimmable.rules import Rules
 
@@ -13,13 +20,32 @@ from swimmable.rules import Rules
 def calendar_days(spark: SparkSession, rules: Rules) -> DataFrame:
     """One row per ``calendar_date`` of the period of record, with its labels and season."""
     day = F.date_add(F.lit(rules.period.start), F.col("id").cast("int")).alias("calendar_date")
-    labels = {
-        **month_labels("calendar_date"),
-        "season": season_of("calendar_date", rules),
-        "instance": instance_of("calendar_date", rules),
-    }
+    labels = {**month_labels("calendar_date"), "season": season_of("calendar_date", rules)}
     days = spark.range(0, rules.period.n_days, numPartitions=1).select(day).withColumns(labels)
-    return days.withColumn("season_instance", instance_label(rules))
+    placed = with_instance(days, "calendar_date", rules)
+    return placed.withColumn("season_instance", instance_label(rules))
+
+
+def periods_of(spark: SparkSession, rules: Rules) -> list[SeasonPeriod]:
+    """The calendar's instances as periods within the period of record, to be edited or listed."""
+    days = calendar_days(spark, rules).dropna(subset="instance")
+    bounds = days.groupBy("season_instance").agg(F.min("calendar_date"), F.max("calendar_date"))
+    return sorted((SeasonPeriod(*row) for row in bounds.collect()), key=lambda period: period.start)
+
+
+def in_each_calendar(
+    samples: DataFrame, rules: Rules, calendars: Mapping[str, SeasonCalendar]
+) -> DataFrame:
+    """Each sample once per ``calendar_name``, with that calendar's ``season`` and ``instance``."""
+    laid_out = (
+        calendar_days(samples.sparkSession, replace(rules, calendar=calendar))
+        .selectExpr("calendar_date AS collection_date", "season", "instance")
+        .withColumn("calendar_name", F.lit(name))
+        for name, calendar in calendars.items()
+    )
+    # One row per calendar and day of the period.
+    days = F.broadcast(functools.reduce(DataFrame.union, laid_out))
+    return samples.drop("season").join(days, "collection_date")
 
 
 def daily_effort(measurements: DataFrame, rules: Rules) -> DataFrame:
@@ -37,7 +63,10 @@ def daily_effort(measurements: DataFrame, rules: Rules) -> DataFrame:
 
 
 def instance_effort(samples: DataFrame, rules: Rules) -> DataFrame:
-    """Each season instance's bounds within the period, its samples and their units."""
+    """Each season instance's bounds within the period, its samples and their units.
+
+    A listed period that reaches into both seasons has a row for its days in each.
+    """
     instances = (
         calendar_days(samples.sparkSession, rules)
         .groupBy("instance", "season_instance", "season")
@@ -47,8 +76,11 @@ def instance_effort(samples: DataFrame, rules: Rules) -> DataFrame:
             F.count("*").cast("int").alias("n_days"),
         )
     )
-    effort = samples.groupBy(instance_of("collection_date", rules).alias("instance")).agg(
-        F.count("*").alias("n_sample"), F.count_distinct("au").alias("n_units")
+    effort = (
+        with_instance(samples, "collection_date", rules)
+        .groupBy("instance", season_of("collection_date", rules).alias("season"))
+        .agg(F.count("*").alias("n_sample"), F.count_distinct("au").alias("n_units"))
     )
-    # Both sides have at most two rows per year of the period.
-    return instances.join(F.broadcast(effort), "instance", "left").drop("instance").fillna(0)
+    # Both sides have at most one row per day of the period.
+    joined = null_safe_join(instances, F.broadcast(effort), ["instance", "season"], "left")
+    return joined.drop("instance").fillna(0)

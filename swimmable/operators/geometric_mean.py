@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
+from swimmable.functions.results import INFINITY
 from swimmable.functions.sums import sums
 from swimmable.functions.verdicts import mean_verdict, worst_verdict
-from swimmable.labels import FAIL, LAKE, OUTSTANDING, PAIRING
+from swimmable.labels import FAIL, LAKE, OLD_LAKE, OUTSTANDING, PAIRING, SECONDARY
 from swimmable.operators.joins import lookup_join
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -26,11 +28,35 @@ DAY_KEY = (*PAIRING, "collection_date")
 WORST_WINDOW_DECIMALS = 6
 
 
-def in_scope(lake: str = LAKE) -> Column:
+def in_scope(quirks: Quirk = Quirk.NONE) -> Column:
     """Whether the method applies to a row's water."""
+    lake = OLD_LAKE if Quirk.LAKE_LABEL in quirks else LAKE
     return (F.col("site_type") == lake) | (F.col("orw") == OUTSTANDING)
 
 
+def terms(quirks: Quirk) -> dict[str, Column]:
+    """What a sample adds to its windows. Results without a finite logarithm can only be counted."""
+    own = log_terms()
+    if Quirk.MISSING in quirks:
+        own["n_invalid"] = 1 - own["n_valid"]
+        own["n_infinite"] = F.expr(f"if(result_value = {INFINITY}, 1, 0)")
+    return own
+
+
+def mean(quirks: Quirk, prefix: str = "") -> Column:
+    """The geometric mean for a row of summed ``terms``."""
+    if Quirk.MISSING not in quirks:
+        return mean_of_terms(prefix)
+    infinite = F.expr(f"{prefix}n_infinite > 0 AND {prefix}n_zero = 0")
+    return F.when(infinite, F.expr(INFINITY)).otherwise(mean_of_terms(prefix))
+
+
+def verdict(geomean: str, rules: Rules, quirks: Quirk) -> Column:
+    """The verdict for a mean, or null where a quirk leaves the row's season without a limit."""
+    judged = mean_verdict(geomean, rules)
+    return F.when(F.col("season") != SECONDARY, judged) if Quirk.WINTER in quirks else judged
+
+
 def scoped_terms(samples: DataFrame) -> DataFrame:
     """The samples that the method covers, with their log terms."""
     return samples.where(in_scope()).withColumns(log_terms())
@@ -51,16 +77,20 @@ def trailing_days(rules: Rules, by: Sequence[str] = ()) -> WindowSpec:
     return by_date(by).rangeBetween(-rules.window_days, 0)
 
 
-def with_windows(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def with_windows(
+    days: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
     """Add ``n_window`` and ``geomean`` of the window that ends on each day.
 
     The mean is null where the window holds too few samples to be valid.
     """
     frame = trailing_days(rules, by)
-    totals = {f"window_{term}": F.sum(term).over(frame) for term in LOG_TERMS}
+    totals = {f"window_{term}": F.sum(term).over(frame) for term in terms(quirks)}
     n_window = F.col("window_n_valid")
-    mean = F.when(n_window >= rules.min_window_samples, mean_of_terms(prefix="window_"))
-    windows = days.withColumns(totals).withColumns({"n_window": n_window, "geomean": mean})
+    if Quirk.MISSING in quirks:
+        n_window += F.col("window_n_invalid")
+    geomean = F.when(n_window >= rules.min_window_samples, mean(quirks, prefix="window_"))
+    windows = days.withColumns(totals).withColumns({"n_window": n_window, "geomean": geomean})
     return windows.drop(*totals)
 
 

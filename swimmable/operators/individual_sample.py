@@ -8,22 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.functions.seasons import (
-    in_period,
-    instance_label,
-    instance_of,
-    month_labels,
-    watershed_season,
-)
+from swimmable.functions.seasons import instance_label, month_labels, watershed_season
 from swimmable.functions.sums import sums
 from swimmable.functions.text import pairing_label
 from swimmable.functions.verdicts import rate_verdict, sample_limit
-from swimmable.labels import PAIRING
+from swimmable.labels import ATTAIN, PAIRING, SMALL_WATERSHED, UNASSESSED
 from swimmable.operators.joins import lookup_join
+from swimmable.operators.periods import with_instance
 from swimmable.operators.samples import SAMPLE_COLUMNS
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -32,57 +28,76 @@ COUNTS = ("n_sample", "n_exceed")
 DETAIL_COLUMNS = (*SAMPLE_COLUMNS, "season_instance", "month_num", "month_day", "season", "pairing")
 
 
-def classify(samples: DataFrame, rules: Rules) -> DataFrame:
+def classify(samples: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """Give each sample this method's ``season``, its ``instance``, its ``limit`` and its counts.
 
-    ``n_sample`` is 1, and ``n_exceed`` is 1 or 0, or null where no limit applies. Samples from
-    outside the period of record, which only a flat table can bring, share the null instance.
+    ``n_sample`` is 1, and ``n_exceed`` is 1 or 0, or null where no limit applies. Samples that have
+    an instance already, from one of several calendars, keep it.
     """
-    inside = in_period("collection_date", rules.period)
-    placed = samples.withColumns(
-        {
-            "season": watershed_season(rules),
-            "instance": F.when(inside, instance_of("collection_date", rules)),
-        }
-    )
+    if "instance" not in samples.columns:
+        samples = with_instance(samples, "collection_date", rules)
     limit = sample_limit(rules)
+    if Quirk.WATERSHED in quirks:
+        limit = F.when(F.col("season") != SMALL_WATERSHED, limit)
     exceeds = F.col("result_value") > limit
-    return placed.withColumns(
+    return samples.withColumn("season", watershed_season(rules)).withColumns(
         {"limit": limit, "n_sample": F.lit(1), "n_exceed": exceeds.cast("int")}
     )
 
 
-def add_up(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_sums(quirks: Quirk = Quirk.NONE) -> list[Column]:
+    """Aggregates for the ``COUNTS``. Where missing results count, one leaves ``n_exceed`` null."""
+    if Quirk.MISSING not in quirks:
+        return sums(*COUNTS)
+    all_known = F.count("n_exceed") == F.count("*")
+    return [*sums("n_sample"), F.when(all_known, F.sum("n_exceed")).alias("n_exceed")]
+
+
+def add_up(counted: DataFrame, keys: Sequence[str], quirks: Quirk = Quirk.NONE) -> DataFrame:
     """Sum the counts of classified samples, or of finer groups of them, by ``keys``."""
-    return counted.groupBy(*keys).agg(*sums(*COUNTS))
+    return counted.groupBy(*keys).agg(*count_sums(quirks))
 
 
-def has_enough_samples(rules: Rules) -> Column:
-    return F.col("n_sample") >= rules.min_season_samples
+def has_enough_samples(rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE) -> Column:
+    """Whether the instance that a row has the counts of is pooled."""
+    n_sample = F.col("n_sample")
+    if Quirk.UNIT_MINIMUM in quirks:
+        n_sample = F.max(n_sample).over(Window.partitionBy(*by, "au", "instance"))
+    return n_sample >= rules.min_season_samples
 
 
-def eligible_instances(counted: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def eligible_instances(
+    counted: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
     """The counts of each pairing's season instances that meet the minimum."""
-    return add_up(counted, [*by, *INSTANCE_KEY]).where(has_enough_samples(rules))
+    instances = add_up(counted, [*by, *INSTANCE_KEY], quirks)
+    marked = instances.withColumn("pooled", has_enough_samples(rules, by, quirks))
+    return marked.where("pooled").drop("pooled")
 
 
-def with_verdict(totals: DataFrame, rules: Rules) -> DataFrame:
+def with_verdict(totals: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """Add ``exceed_rate`` and ``assessment`` to rows of counts."""
+    without_rate = ATTAIN if Quirk.MISSING in quirks else UNASSESSED
     rated = totals.withColumn("exceed_rate", F.try_divide("n_exceed", "n_sample"))
-    return rated.withColumn("assessment", rate_verdict("exceed_rate", rules))
+    return rated.withColumn("assessment", rate_verdict("exceed_rate", rules, without_rate))
 
 
-def summarize(counted: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def summarize(
+    counted: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
     """One row per pairing with an eligible instance: pooled counts, rate and verdict.
 
     ``by`` names columns that hold separate assessments apart, such as the cycle.
     """
-    return with_verdict(add_up(eligible_instances(counted, rules, by), [*by, *PAIRING]), rules)
+    pooled = add_up(eligible_instances(counted, rules, by, quirks), [*by, *PAIRING], quirks)
+    return with_verdict(pooled, rules, quirks)
 
 
-def assess(samples: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def assess(
+    samples: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+) -> DataFrame:
     """Judge assessable samples by this method alone."""
-    return summarize(classify(samples, rules), rules, by)
+    return summarize(classify(samples, rules, quirks), rules, by, quirks)
 
 
 def pooled_samples(samples: DataFrame, rules: Rules) -> DataFrame:

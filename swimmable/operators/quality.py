@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.functions.results import holds_for_all, is_analyte, is_finite, is_usable, is_valid
-from swimmable.functions.seasons import in_period, instance_of, season_of, watershed_season
+from swimmable.functions.seasons import calendar_season, in_period, season_of, watershed_season
 from swimmable.labels import LAKE, OUTSTANDING, STREAM
 from swimmable.operators.individual_sample import INSTANCE_KEY
 from swimmable.operators.joins import lookup_join
+from swimmable.operators.joins import null_safe_join
+from swimmable.operators.periods import with_instance
 from swimmable.operators.samples import standard_site_type
 from swimmable.operators.skew import find_hot_keys
 from swimmable.operators.windows import with_group_totals
@@ -118,7 +120,8 @@ def attrition(monitoring: Monitoring, rules: Rules) -> DataFrame:
     """
     cohorts = materialize(_cohorts(monitoring.measurements, rules))
     known = {"has_site": monitoring.sites, "has_unit": monitoring.station_units}
-    fates = cohorts.join(_pooled(cohorts, monitoring, rules), ["station_id", "instance"], "left")
+    pooled = _pooled(cohorts, monitoring, rules)
+    fates = null_safe_join(cohorts, pooled, ["station_id", "season", "instance"], "left")
     for flag, table in known.items():
         stations = table.select("station_id", F.lit(True).alias(flag)).distinct()
         fates = fates.join(stations, "station_id", "left")
@@ -154,12 +157,13 @@ def _cohorts(measurements: DataFrame, rules: Rules) -> DataFrame:
     fault = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in checks.items()))
     sound = F.isnull("fault")
     return (
-        measurements.withColumn("fault", fault)
+        with_instance(measurements, "date_sampled", rules)
+        .withColumn("fault", fault)
         .groupBy(
             "station_id",
             "fault",
             F.when(sound, season_of("date_sampled", rules)).alias("season"),
-            F.when(sound, instance_of("date_sampled", rules)).alias("instance"),
+            F.when(sound, F.col("instance")).alias("instance"),
         )
         .agg(F.count("*").alias("size"))
     )
@@ -179,6 +183,7 @@ def _pooled(cohorts: DataFrame, monitoring: Monitoring, rules: Rules) -> DataFra
     return (
         with_group_totals(placed, hot, {"n_sample": F.sum("size")})
         .where(F.col("n_sample") >= rules.min_season_samples)
-        .select("station_id", "instance", F.lit(True).alias("pooled"))
+        .select("station_id", calendar_season().alias("season"), "instance")
         .distinct()
+        .withColumn("pooled", F.lit(True))
     )

@@ -9,6 +9,7 @@ from swimmable.functions.results import is_analyte, is_usable, is_valid, nan_to_
 from swimmable.functions.seasons import in_period, season_of
 from swimmable.labels import LAKE, OLD_LAKE
 from swimmable.operators.joins import fits_broadcast, lookup_join, null_safe_join, salted_join
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.sources.tables import Monitoring
 from swimmable.workspace import materialize
@@ -63,9 +64,9 @@ def extract_samples(monitoring: Monitoring, rules: Rules) -> DataFrame:
     return cleaned.select(*SAMPLE_COLUMNS)
 
 
-def cycle_samples(monitoring: Monitoring, rules: Rules) -> DataFrame:
+def cycle_samples(monitoring: Monitoring, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """The cycle's samples that can be assessed, with their season."""
-    return assessable(locate(monitoring, in_cycle(rules)), rules)
+    return assessable(locate(monitoring, in_cycle(rules)), rules, quirks)
 
 
 def rereadable_samples(
@@ -76,16 +77,20 @@ def rereadable_samples(
     return samples if _has_few_stations(monitoring) else materialize(samples)
 
 
-def assessable(samples: DataFrame, rules: Rules) -> DataFrame:
+def assessable(samples: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """Keep dated samples with a valid result, give lakes one label and add the ``season``."""
-    kept = samples.where(is_valid() & F.isnotnull("collection_date"))
-    return kept.withColumns(
-        {
-            "site_type": standard_site_type("site_type"),
-            "ws_sqmi": nan_to_null("ws_sqmi"),
-            "season": season_of("collection_date", rules),
-        }
-    )
+    kept = samples.where(F.isnotnull("collection_date"))
+    columns = {"ws_sqmi": nan_to_null("ws_sqmi"), "season": season_of("collection_date", rules)}
+    if Quirk.MISSING in quirks:
+        columns["result_value"] = nan_to_null("result_value")
+    else:
+        kept = kept.where(is_valid())
+    if Quirk.LAKE_LABEL not in quirks:
+        columns["site_type"] = standard_site_type("site_type")
+    if Quirk.LEAP_DAY in quirks:
+        leap_day = F.expr("month(collection_date) = 2 AND day(collection_date) = 29")
+        columns["season"] = F.when(~leap_day, columns["season"])
+    return kept.withColumns(columns)
 
 
 def standard_site_type(name: str) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from swimmable.functions.geomean import LOG_TERMS, log_terms, mean_of_terms
 from swimmable.functions.results import is_valid
-from swimmable.functions.seasons import instance_label, instance_of
+from swimmable.functions.seasons import instance_label
 from swimmable.functions.sums import sums
 from swimmable.operators import individual_sample
+from swimmable.operators.periods import with_instance
 from swimmable.rules import Rules
 
 # A percentile is off by at most one part in this many of its group's samples.
@@ -28,7 +29,8 @@ def instance_means(samples: DataFrame, rules: Rules) -> DataFrame:
     """Each unit's geometric mean in each season instance, skipping invalid results."""
     valid = F.when(is_valid(), F.col("result_value"))
     totals = (
-        samples.withColumns({"instance": instance_of("collection_date", rules), **log_terms()})
+        with_instance(samples, "collection_date", rules)
+        .withColumns(log_terms())
         .groupBy("au", "instance")
         .agg(
             F.count("*").alias("n_rows"),

@@ -90,7 +90,7 @@ def data_gaps(samples: DataFrame, station_units: DataFrame, rules: Rules) -> Dat
     """Each known unit's seasons without an ATTAIN or FAIL, with what stands in the way."""
     has_rate = individual_sample.has_enough_samples(rules) & F.isnotnull("n_exceed")
     effort = (
-        assessment.instances(samples, rules)
+        assessment.instances(assessment.sample_sums(samples, rules), rules)
         .groupBy("au", calendar_season().alias("season"))
         .agg(
             F.sum("n_sample").alias("n_sample"),

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.functions.binomial import chance_of_at_least
-from swimmable.functions.seasons import instance_of
 from swimmable.functions.verdicts import rate_verdict
 from swimmable.labels import NONE, PAIRING
 from swimmable.operators import individual_sample
 from swimmable.operators.individual_sample import INSTANCE_KEY
 from swimmable.operators.joins import lookup_join
+from swimmable.operators.periods import with_instance
 from swimmable.operators.skew import find_hot_keys
 from swimmable.operators.windows import with_group_totals
 from swimmable.rules import Rules
@@ -89,9 +89,8 @@ def under_criteria(samples: DataFrame, criteria: DataFrame, rules: Rules) -> Dat
         "lower(parameter_name) AS analyte",
         *(f"{name} AS for_{name}" for name in scope),
     )
-    labelled = samples.withColumns(
-        {"analyte": F.lower("parameter_name"), "instance": instance_of("collection_date", rules)}
-    )
+    placed = with_instance(samples, "collection_date", rules)
+    labelled = placed.withColumn("analyte", F.lower("parameter_name"))
     counted = (
         lookup_join(labelled, proposals, ["analyte"], spread_by=["measurement_id"])
         .where(" AND ".join(f"(for_{name} IS NULL OR for_{name} = {name})" for name in scope))

@@ -1,18 +1,20 @@
 """Audits of the verdicts issued under the rules as first written.
 
-``swimmable.operators.as_written`` lists how those rules depart from the standard.
+``swimmable.Quirk`` lists how those rules depart from the standard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.operators import as_written, assessment
 from swimmable.operators.samples import assessable
-from swimmable.plans.cycle import extract_cycle_samples
+from swimmable.plans.cycle import assess_cycle, extract_cycle_samples
+from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Rules
-from swimmable.sources.cycle_files import CycleFiles
-from swimmable.workspace import materialize, output_folder
+from swimmable.workspace import materialize
 
 
 def individual_sample_as_written(
@@ -44,8 +46,7 @@ def assess_cycle_as_written(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the verdict and rate files that the rules as first written give, for comparison."""
-    results = as_written.results(_extract_once(spark, data_dir, rules), rules)
-    return CycleFiles(output_folder(spark, output_dir, "cycle-as-written")).publish(results)
+    return assess_cycle(spark, data_dir, output_dir=output_dir, rules=rules, quirks=Quirk.ALL)
 
 
 def rule_profile_differences(
@@ -57,6 +58,22 @@ def rule_profile_differences(
     return as_written.differences(as_written.results(extracted, rules), corrected)
 
 
+def quirk_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    scenarios: Sequence[str] = tuple(quirk.name for quirk in (*Quirk, Quirk.ALL)),
+) -> DataFrame:
+    """Show which quirk of the rules as first written changes, adds or removes which verdict.
+
+    The cycle is run again for each scenario: by default every quirk alone, and all together. A
+    scenario such as ``WINTER|MISSING`` combines some. The measurements are read once for all.
+    """
+    chosen = [Quirk.named(scenario.split("|")) for scenario in scenarios]
+    return as_written.attribution(_extract_once(spark, data_dir, rules), rules, chosen)
+
+
 def _extract_once(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The columns of the extracted samples that the methods need, stored for several passes."""
     extracted = extract_cycle_samples(spark, data_dir, rules=rules)

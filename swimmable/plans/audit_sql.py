@@ -10,6 +10,8 @@ from swimmable.plans.inputs_sql import (
     PAIRING_LABEL,
     SAMPLE_COLUMNS,
     SEASON,
+    VALID_RESULT,
+    same,
 )
 
 _SAMPLES = f"""
@@ -30,13 +32,15 @@ FROM pooled
 GROUP BY {PAIRING}
 """
 
-_ROLLED = f"""
+
+def _rolled(samples: str, lake: str) -> str:
+    return f"""
 WITH sequenced AS (
     SELECT *, row_number() OVER in_order AS sample_num,
         (collection_date - lag(collection_date, 4) OVER in_order)::INT AS lag_days,
         lag_days <= 30 AS dense
-    FROM ({_SAMPLES})
-    WHERE site_type = 'LAKES' OR orw = 'Y'
+    FROM ({samples})
+    WHERE site_type = '{lake}' OR orw = 'Y'
     WINDOW in_order AS (
         PARTITION BY {PAIRING} ORDER BY collection_date, measurement_id, ws_sqmi NULLS LAST
     )
@@ -52,6 +56,9 @@ WITH sequenced AS (
 )
 """
 
+
+_ROLLED = _rolled(_SAMPLES, "LAKES")
+
 GEOMETRIC_MEAN_DETAIL_AS_WRITTEN = f"""{_ROLLED}
 SELECT {SAMPLE_COLUMNS}, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing, sample_num, lag_days,
     CASE WHEN dense THEN width END AS width, CASE WHEN dense THEN geomean END AS roll_geo
@@ -88,3 +95,67 @@ WHERE assessment IN ('ATTAIN', 'FAIL')
 GROUP BY au, method
 HAVING as_written != corrected
 """
+
+QUIRKS = ("WATERSHED", "WINTER", "LAKE_LABEL", "WINDOW", "LEAP_DAY", "MISSING", "UNIT_MINIMUM")
+
+
+def verdicts_with(*quirks: str) -> str:
+    """The cycle's verdicts with the named quirks switched on."""
+
+    def either(quirk: str, on: str, off: str) -> str:
+        return on if quirk in quirks else off
+
+    lake = either("LAKE_LABEL", "LAKES", "Lake/Reservoir")
+    has_season = either("LEAP_DAY", "strftime(collection_date, '%m-%d') != '02-29'", "true")
+    has_limit = either("WATERSHED", "season != 'SECONDARY_WS'", "season IS NOT NULL")
+    minimum_by = either("UNIT_MINIMUM", "au", PAIRING)
+    network_means = f"{_rolled('FROM quirky', lake)} SELECT * FROM rolled WHERE dense"
+    own_means = f"""
+        SELECT {PAIRING}, {geomean("OVER recent")} AS geomean
+        FROM quirky
+        WHERE site_type = '{lake}' OR orw = 'Y'
+        WINDOW recent AS (PARTITION BY {PAIRING} {THIRTY_DAYS})
+        QUALIFY count(*) OVER recent >= 5"""
+    return f"""
+WITH quirky AS (
+    SELECT * REPLACE (if(site_type = 'LAKES', '{lake}', site_type) AS site_type),
+        CASE WHEN {has_season} THEN {SEASON} END AS season
+    FROM ({EXTRACTED})
+    WHERE {either("MISSING", "true", VALID_RESULT)}
+), pooled AS (
+    SELECT *, result_value > if({has_limit}, criterion, NULL) AS exceeds
+    FROM ({classified(with_instances("FROM quirky"))})
+    QUALIFY max(instance_size) OVER (PARTITION BY {minimum_by}, season_instance) >= 8
+)
+SELECT {PAIRING},
+    CASE
+        WHEN count(exceeds) < count(*) THEN '{either("MISSING", "ATTAIN", "UNASSESSED")}'
+        WHEN 4 * count(*) FILTER (exceeds) >= count(*) THEN 'FAIL'
+        ELSE 'ATTAIN'
+    END AS assessment,
+    'IS' AS method
+FROM pooled
+GROUP BY {PAIRING}
+UNION ALL
+SELECT {PAIRING},
+    if(round(max(geomean), 9) >= if(season = 'PRIMARY', 126, 630), 'FAIL', 'ATTAIN'), 'GM'
+FROM ({either("WINDOW", network_means, own_means)})
+WHERE geomean IS NOT NULL AND {either("WINTER", "season = 'PRIMARY'", "season IS NOT NULL")}
+GROUP BY {PAIRING}
+"""
+
+
+def _changed_by(name: str, *quirks: str) -> str:
+    key = f"{PAIRING}, method"
+    either_key = ", ".join(f"coalesce(c.{part}, q.{part}) AS {part}" for part in key.split(", "))
+    return f"""
+SELECT '{name}' AS quirk, {either_key}, c.assessment AS corrected, q.assessment AS with_quirk
+FROM standard c
+FULL JOIN ({verdicts_with(*quirks)}) q ON {same("c", "q", key)}
+WHERE c.assessment IS DISTINCT FROM q.assessment
+"""
+
+
+QUIRK_ATTRIBUTION = f"WITH standard AS ({ASSESS_CYCLE})" + "UNION ALL".join(
+    [*(_changed_by(quirk, quirk) for quirk in QUIRKS), _changed_by("ALL", *QUIRKS)]
+)

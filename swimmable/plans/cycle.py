@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swimmable.labels import LAKE, PAIRING, STREAM
 from swimmable.operators import assessment, individual_sample, samples
 from swimmable.plans.inputs import SCREENED, CleanUp, read_monitoring
+from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
 from swimmable.sources.database import Database
@@ -28,16 +29,19 @@ def assess_cycle(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     clean_up: CleanUp = CleanUp(),
+    quirks: Quirk = Quirk.NONE,
 ) -> DataFrame:
     """Judge every unit and season by both methods, and write the verdict and rate files.
 
     Returns one verdict per pairing and method with enough samples. ``rules`` holds the period of
     record. Of the clean-ups, ``recode_aliases`` maps other spellings of site types to the standard
     ones. The rest leave out the units that failed a quality check: by the stored table, by a CSV
-    file like it, or by the ``failure_list`` of ``distribution_qc_screen``.
+    file like it, or by the ``failure_list`` of ``distribution_qc_screen``. ``quirks`` brings back
+    any of the faults of the rules as first written.
     """
     monitoring = read_monitoring(spark, data_dir, rules, clean_up)
-    results = assessment.results(samples.cycle_samples(monitoring, rules), rules)
+    assessable = samples.cycle_samples(monitoring, rules, quirks)
+    results = assessment.results(assessable, rules, quirks=quirks)
     return CycleFiles(output_folder(spark, output_dir, "cycle")).publish(results)
 
 

@@ -2,12 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swimmable.operators import calendar, statistics
+from swimmable.calendars import SeasonCalendar
+from swimmable.labels import GEOMETRIC_MEAN, VERDICT_KEY
+from swimmable.operators import assessment, calendar, statistics
 from swimmable.plans.cycle import extract_cycle_samples
+from swimmable.plans.inputs import read_samples
 from swimmable.rules import DEFAULT_RULES, Rules
+from swimmable.sources.cycle_files import CycleFiles
+from swimmable.sources.folders import Folder
+from swimmable.sources.season_periods import with_season_periods
 from swimmable.sources.tables import MEASUREMENTS
+from swimmable.workspace import materialize, output_folder
+
+# The trial calendar "listed": two summers that opened late, and one that closed early.
+MOVED_BOUNDS = {
+    "Secondary2": {"end": date(2019, 5, 19)},
+    "Primary2": {"start": date(2019, 5, 20)},
+    "Primary3": {"start": date(2020, 6, 15)},
+    "Primary4": {"end": date(2021, 7, 31)},
+}
+
+
+def assess_season_calendars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    first_primary_day: str = "",
+    last_primary_day: str = "",
+    periods_table: str | None = None,
+) -> DataFrame:
+    """Run the cycle under other season calendars, and write each one's verdict and rate files.
+
+    Give the first or last PRIMARY day, like ``05-15``, a table of season periods, or rules with
+    another calendar, and the cycle is run under that, as ``own``. Otherwise three trial calendars
+    are compared: ``mid_month``, ``winter`` and ``listed``. Returns every verdict with the number of
+    samples or windows judged, and of those over the limit.
+    """
+    if periods_table:
+        rules = with_season_periods(spark, rules, periods_table)
+    days = {"first_primary_day": first_primary_day, "last_primary_day": last_primary_day}
+    given = {bound: day for bound, day in days.items() if day}
+    if given or rules.calendar != DEFAULT_RULES.calendar:
+        calendars = {"own": replace(rules.calendar, **given)}
+    else:
+        calendars = trial_calendars(spark)
+    folder = output_folder(spark, output_dir, "calendars")
+    return publish_calendars(read_samples(spark, data_dir, rules), rules, calendars, folder)
+
+
+def publish_calendars(
+    samples: DataFrame, rules: Rules, calendars: Mapping[str, SeasonCalendar], folder: Folder
+) -> DataFrame:
+    """Assess any named calendars in one pass over the samples, with a subfolder for each."""
+    placed = calendar.in_each_calendar(samples, rules, calendars)
+    results = materialize(assessment.results(placed, rules, by=["calendar_name"]))
+    for name in calendars:
+        CycleFiles(folder / name).publish(results.where(F.col("calendar_name") == name))
+    return results.selectExpr(
+        "calendar_name",
+        *VERDICT_KEY,
+        f"if(method = '{GEOMETRIC_MEAN}', n_windows, n_sample) AS n_judged",
+        f"if(method = '{GEOMETRIC_MEAN}', n_failing, n_exceed) AS n_over",
+        "assessment",
+    )
+
+
+def trial_calendars(spark: SparkSession) -> dict[str, SeasonCalendar]:
+    """A season bounded within months, one across New Year, and one with periods of its own."""
+    standard = calendar.periods_of(spark, DEFAULT_RULES)
+    moved = (replace(period, **MOVED_BOUNDS.get(period.name, {})) for period in standard)
+    return {
+        "mid_month": SeasonCalendar("05-15", "09-15"),
+        "winter": SeasonCalendar("11-01", "03-31"),
+        "listed": SeasonCalendar(periods=tuple(moved)),
+    }
 
 
 def season_calendar(

@@ -1,9 +1,12 @@
 """DuckDB SQL for what the reports by day and season return."""
 
-from swimmable.plans.geomean_sql import geomean
+from swimmable.plans.exceedance_sql import rates
+from swimmable.plans.geomean_sql import geomean, means
 from swimmable.plans.inputs_sql import (
     EXTRACTED,
     MONTH_LABELS,
+    PAIRING,
+    SAMPLES,
     SEASON,
     SEASON_INSTANCE,
     USABLE_E_COLI,
@@ -38,3 +41,41 @@ SELECT au, {SEASON_INSTANCE} AS season_instance, count(*) AS n_rows, count(kept)
 FROM (SELECT *, CASE WHEN {VALID_RESULT} THEN result_value END AS kept FROM ({EXTRACTED}))
 GROUP BY ALL
 """
+
+
+def under_calendar(name: str, is_primary: str, instance: str = "run") -> str:
+    """Both methods' results, given a test on ``month_day`` and an instance for each date."""
+    return f"""(
+WITH seasoned AS (
+    SELECT range::DATE AS collection_date, strftime(collection_date, '%m-%d') AS month_day,
+        if({is_primary}, 'PRIMARY', 'SECONDARY') AS season
+    FROM range(DATE '2018-04-01', DATE '2023-04-01', INTERVAL 1 DAY)
+), runs AS (
+    SELECT collection_date, season, collection_date - (row_number() OVER in_order)::INT AS run
+    FROM seasoned
+    WINDOW in_order AS (PARTITION BY season ORDER BY collection_date)
+), samples AS (
+    FROM (SELECT * EXCLUDE (season) FROM ({SAMPLES})) JOIN runs USING (collection_date)
+)
+SELECT '{name}' AS calendar_name, {PAIRING}, 'IS' AS method, n_sample AS n_judged,
+    n_exceed AS n_over, assessment
+FROM ({rates("FROM samples", instance)})
+UNION ALL
+SELECT '{name}', {PAIRING}, 'GM', n_windows, n_failing, assessment FROM ({means("FROM samples")})
+)"""
+
+
+_MOVED_INSTANCE = f"""CASE
+    WHEN collection_date BETWEEN '2019-05-01' AND '2019-05-19' THEN 'Secondary2'
+    WHEN collection_date BETWEEN '2020-05-01' AND '2020-06-14' THEN NULL
+    WHEN collection_date BETWEEN '2021-08-01' AND '2021-09-30' THEN NULL
+    ELSE {SEASON_INSTANCE}
+END"""
+
+ASSESS_SEASON_CALENDARS = " UNION ALL ".join(
+    [
+        under_calendar("mid_month", "month_day BETWEEN '05-15' AND '09-15'"),
+        under_calendar("winter", "month_day >= '11-01' OR month_day <= '03-31'"),
+        under_calendar("listed", "month_day BETWEEN '05-01' AND '09-30'", _MOVED_INSTANCE),
+    ]
+)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tomllib
+from calendar import monthrange
 from dataclasses import dataclass, replace
 from datetime import date
 
+from swimmable.calendars import SeasonCalendar, SeasonPeriod
 from swimmable.labels import (
     LAKE,
     ORDINARY,
@@ -80,7 +82,7 @@ class Rules:
         parameter: The analyte to assess, matched in any letter case.
         usable_flag: The usability value of results fit for use, matched in any letter case.
         qc_pollutant: How the list of quality-check failures spells the analyte.
-        primary_months: First and last month of the swimming season.
+        calendar: The days of the swimming season, and the season instances.
         small_watershed_sqmi: Streams that drain less than this get the small-watershed limit.
         sample_limits: Limits for single samples, in order of precedence.
         min_season_samples: Samples a season instance needs to count as individual samples.
@@ -96,7 +98,7 @@ class Rules:
     parameter: str = "Escherichia coli"
     usable_flag: str = "USE"
     qc_pollutant: str = "E. coli"
-    primary_months: tuple[int, int] = (5, 9)
+    calendar: SeasonCalendar = SeasonCalendar()
     small_watershed_sqmi: float = 10.0
     sample_limits: tuple[Limit, ...] = SAMPLE_LIMITS
     min_season_samples: int = 8
@@ -106,9 +108,6 @@ class Rules:
     window_days: int = 30
 
     def __post_init__(self) -> None:
-        first_month, last_month = self.primary_months
-        if not 1 <= first_month <= last_month <= 12:
-            raise ValueError("primary_months must be two months of one year, in order")
         if not 0 < self.failing_rate <= 1:
             raise ValueError("failing_rate must be above 0 and at most 1")
         if min(self.min_season_samples, self.min_window_samples) < 1:
@@ -134,14 +133,21 @@ class Rules:
         """Rules from TOML whose keys are the attribute names; absent keys keep their default.
 
         A ``cycle_year`` without a ``period`` brings that cycle's usual period with it.
+        ``primary_months = [5, 9]`` is short for a calendar whose season is these whole months.
         """
         settings = tomllib.loads(text)
         for name in settings.keys() & {"period", "history"}:
             settings[name] = Period(**settings[name])
         for name in settings.keys() & {"sample_limits", "geomean_limits"}:
             settings[name] = tuple(Limit(**entry) for entry in settings[name])
+        calendar = settings.get("calendar", {})
         if "primary_months" in settings:
-            settings["primary_months"] = tuple(settings["primary_months"])
+            first, last = settings.pop("primary_months")
+            calendar["first_primary_day"] = f"{first:02}-01"
+            calendar["last_primary_day"] = f"{last:02}-{monthrange(2000, last)[1]}"
+        if "periods" in calendar:
+            calendar["periods"] = tuple(SeasonPeriod(**entry) for entry in calendar["periods"])
+        settings["calendar"] = SeasonCalendar(**calendar)
         if "cycle_year" in settings:
             settings.setdefault("period", Period.of_cycle(settings["cycle_year"]))
         return cls(**settings)

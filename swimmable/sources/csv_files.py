@@ -61,13 +61,18 @@ def read_csv(folder: Folder, schema: str) -> DataFrame:
     return folder.spark.read.csv(folder.path, schema, lineSep="\n", **_READ_OPTIONS)
 
 
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept CSV table, with every column as text under its own heading."""
+    return spark.read.csv(path, **_READ_OPTIONS)
+
+
 def read_qc_failures_csv(spark: SparkSession, path: str) -> DataFrame:
     """The quality-check failures from CSV with any line ends; NA and empty text are null.
 
     The entries are found by a heading such as ``Pollutant.Pairs``, in any column, and so is their
     ``qc_reason`` if there is one. A file without that heading raises ``SchemaError``.
     """
-    headings = spark.read.csv(path, **_READ_OPTIONS).columns
+    headings = read_text_columns(spark, path).columns
     names = ["_".join(re.findall("[a-z0-9]+", heading.lower())) for heading in headings]
     if (n_found := names.count("pollutant_pairs")) != 1:
         raise SchemaError(f"{path}: {n_found} columns are headed pollutant_pairs, not one")
@@ -83,7 +88,7 @@ def read_qc_failures_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_prior_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The units of a hand-kept list saved as CSV, which needs only a column headed AU."""
-    return PRIOR_LISTINGS.conform(spark.read.csv(path, **_READ_OPTIONS))
+    return PRIOR_LISTINGS.conform(read_text_columns(spark, path))
 
 
 def _field(name: str, kind: str) -> Column:

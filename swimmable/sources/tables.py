@@ -124,6 +124,10 @@ LEGACY_LISTINGS = Table("legacy_listings", {"au": "string"})
 
 SITE_TYPE_ALIASES = Table("site_type_aliases", {"alias_text": "string", "site_type": "string"})
 
+SEASON_PERIODS = Table(
+    "season_periods", {"season_instance": "string", "start_date": "date", "end_date": "date"}
+)
+
 DRAFT_CRITERIA = Table(
     "draft_criteria",
     {

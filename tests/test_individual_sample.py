@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from swimmable import DEFAULT_RULES, Limit
+from swimmable import DEFAULT_RULES, Limit, SeasonCalendar
 from swimmable.labels import LAKE, OLD_LAKE, STREAM
 from swimmable.operators import as_written, individual_sample
 from swimmable.operators.samples import assessable
@@ -105,7 +105,7 @@ def test_limits_minimum_rate_and_seasons_are_settings(spark):
         sample_limits=(Limit(50, "PRIMARY", "Miller's \\ Pond"),),
         min_season_samples=3,
         failing_rate=1 / 3,
-        primary_months=(3, 10),
+        calendar=SeasonCalendar("03-01", "10-31"),
     )
     samples = series([51, 50, 50], start=date(2021, 3, 1), site_type="Miller's \\ Pond")
     assert_rows(assess(spark, samples, rules).select(*SHOWN), [("A", "PRIMARY", 1, 3, "FAIL")])

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from swimmable import DEFAULT_RULES, Limit, Period, Rules
+from swimmable import DEFAULT_RULES, Limit, Period, Rules, SeasonCalendar
 from swimmable.operators.calendar import instance_effort
 from tests.compare import assert_rows
 from tests.made_up import extracted, series
@@ -25,7 +25,8 @@ def test_a_settings_file_changes_only_what_it_names():
         sample_limits = [{ value = 235, season = "PRIMARY", orw = "Y" }]
     """)
     limits = (Limit(235, "PRIMARY", orw="Y"),)
-    assert rules == Rules(primary_months=(4, 10), sample_limits=limits).for_cycle(2026)
+    calendar = SeasonCalendar("04-01", "10-31")
+    assert rules == Rules(calendar=calendar, sample_limits=limits).for_cycle(2026)
     custom = Rules.from_toml("period = { start = 2020-01-01, end = 2020-12-31 }")
     assert custom == Rules(period=Period(date(2020, 1, 1), date(2020, 12, 31)))
 
@@ -34,7 +35,8 @@ def test_a_settings_file_changes_only_what_it_names():
     "setting",
     [
         "period = { start = 2021-01-01, end = 2020-12-31 }",
-        "primary_months = [10, 4]",
+        "primary_months = [10, 13]",
+        "calendar = { first_primary_day = '02-30' }",
         "failing_rate = 25",
         "min_window_samples = 0",
         "window_days = -1",
