@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.operators.joins import null_safe_join
+from swimmable.sources import key_ranges
 from swimmable.sources.folders import Folder
 
 FINISHED = "_FINISHED"
@@ -21,20 +22,21 @@ FINISHED = "_FINISHED"
 # folders into one again, and so on. So a row is rewritten, and folders are read, only a few times.
 MERGE_EVERY = 16
 
-# Rows are stored in the order of a hash bucket, so that a reader can skip all buckets but its own.
-N_BUCKETS = 4_096
-
 # The parts written by this run, which alone it may remove again.
 _written_here: set[str] = set()
 
 
 @dataclass(frozen=True)
 class NumberedParts:
-    """A table written one part at a time, to the folders ``<label>=<number>``."""
+    """A table written one part at a time, to the folders ``<label>=<number>``.
+
+    With ``sort_keys`` each part is sorted by them, and can be searched by the first.
+    """
 
     folder: Folder
     label: str
     schema: str
+    sort_keys: tuple[str, ...] = ()
 
     def is_finished(self, number: int) -> bool:
         return self._part(number).has(FINISHED)
@@ -50,7 +52,10 @@ class NumberedParts:
         """Write a part over any half-written attempt at it; a finished part is left alone."""
         if not self.is_finished(number):
             part = self._part(number)
-            rows.write.mode("overwrite").parquet(part.path)
+            if self.sort_keys:
+                key_ranges.write_sorted(rows, part, self.sort_keys)
+            else:
+                part.store(rows)
             part.write_text(FINISHED, "")
             _written_here.add(part.path)
 
@@ -63,8 +68,19 @@ class NumberedParts:
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given parts, with each part's number in the column ``label``."""
+        return self._open([self._part(number).path for number in numbers])
+
+    def search(self, numbers: Iterable[int], wanted: DataFrame) -> DataFrame:
+        """The rows of ``read`` that agree with a ``wanted`` one, from as few files as can be."""
+        ranges = [own for number in numbers for own in key_ranges.read_manifest(self._part(number))]
+        if not ranges:
+            return self._open([])
+        files, within = key_ranges.narrow(ranges, wanted, self.sort_keys[0])
+        nearby = self._open(files).where(within)
+        return null_safe_join(nearby, wanted.distinct(), wanted.columns, "semi")
+
+    def _open(self, paths: Sequence[str]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, {self.label} int"
-        paths = [self._part(number).path for number in numbers]
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
@@ -82,63 +98,57 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
         self.keys = tuple(keys)
-        self.versions = NumberedParts(folder, "version", f"{schema}, deleted boolean, bucket int")
+        self.versions = NumberedParts(folder, "version", f"{schema}, deleted boolean", self.keys)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as of a version, by default the latest. Version -1 is the empty table.
 
         ``matching`` has the first key column and maybe more, and selects the rows that agree with
-        one of its own. Only the buckets of those rows are read.
+        one of its own. Only the files whose range of keys holds one of those are read.
         """
         parts = _parts_of(self.versions.latest() if version is None else version)
-        rows = self.versions.read(parts)
-        if matching is not None and parts:
-            buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
-            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
-            rows = null_safe_join(rows, matching.distinct(), matching.columns, "semi")
+        versions = self.versions
+        rows = versions.read(parts) if matching is None else versions.search(parts, matching)
         if len(parts) > 1:
             rows = self._newest(rows)
-        return rows.where("NOT deleted").drop("deleted", "bucket", "version")
+        return rows.where("NOT deleted").drop("deleted", "version")
 
     def upsert(self, version: int, rows: DataFrame, deletions: DataFrame | None = None) -> None:
         """Add or replace ``rows`` and remove the other keys in ``deletions``, as ``version``.
 
         Repeating the latest version changes nothing, so a retried step is safe.
         """
-        latest = self.versions.latest()
-        if version not in (latest, latest + 1):
-            path = self.versions.folder.path
-            raise ValueError(f"{path} is at version {latest} and cannot take version {version}")
         changes = rows.withColumn("deleted", F.lit(False))
         if deletions is not None:
             removed = deletions.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        changes = changes.withColumns({"bucket": self._bucket(), "version": F.lit(version)})
+        self._add(version, changes)
+
+    def update_to(self, wanted: DataFrame, current: DataFrame | None = None) -> None:
+        """Replace the whole table, or the ``current`` rows that were read from it, by ``wanted``.
 
+        Only the rows that differ are written, and the keys that ``wanted`` lacks are deleted.
+        """
+        latest = self.versions.latest()
+        current = self.read(latest) if current is None else current
+        row = F.struct(*current.columns)
+        old, new = current.select(*self.keys, row.alias("old")), wanted.withColumn("new", row)
+        differing = null_safe_join(new, old, self.keys, "full").where("NOT old <=> new")
+        self._add(latest + 1, differing.select(*current.columns, F.isnull("new").alias("deleted")))
+
+    def _add(self, version: int, changes: DataFrame) -> None:
+        latest = self.versions.latest()
+        if version not in (latest, latest + 1):
+            path = self.versions.folder.path
+            raise ValueError(f"{path} is at version {latest} and cannot take version {version}")
+        changes = changes.withColumn("version", F.lit(version))
         in_use = set(_parts_of(version - 1))
         if merged := in_use - set(_parts_of(version)):
             changes = self._newest(changes.unionByName(self.versions.read(merged)))
-        in_order = changes.repartition("bucket").sortWithinPartitions("bucket", *self.keys)
-        self.versions.write(version, in_order.drop("version"))
+        self.versions.write(version, changes.drop("version"))
         if merged:
             self.versions.release(set(range(version)) - in_use)
 
-    def update_to(self, wanted: DataFrame, matching: DataFrame | None = None) -> None:
-        """Make the table, or its rows ``matching`` some keys, equal ``wanted``.
-
-        Only the rows that differ are written, and the keys that ``wanted`` lacks are deleted.
-        """
-        latest = self.versions.latest()
-        current = self.read(latest, matching)
-        self.upsert(
-            latest + 1,
-            null_safe_join(wanted, current, current.columns, "anti"),
-            deletions=null_safe_join(current, wanted, self.keys, "anti"),
-        )
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(N_BUCKETS)).cast("int")
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
         aged = rows.withColumn("age", F.row_number().over(newest_first))

@@ -10,7 +10,7 @@ from swimmable.functions.results import is_analyte, is_usable
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.stored import KeyedTable
 from swimmable.streaming.job import StreamJob, once_per_batch
-from swimmable.workspace import cached, new_folder
+from swimmable.workspace import cached, materialize, new_folder
 
 AGENCY_LETTERS = 3
 LATE_AFTER_DAYS = 30
@@ -41,7 +41,12 @@ class WeeklyLoads(StreamJob):
             F.count_if(F.datediff(loaded, "date_sampled") > LATE_AFTER_DAYS).alias("n_late"),
             F.count_if(F.isnull("date_sampled")).alias("n_undated"),
         )
-        return once_per_batch(weeks, self.table.versions, self.table.upsert)
+
+        def update(version: int, changed: DataFrame) -> None:
+            # Sorting reads its rows twice, and Spark's own state is to advance only once.
+            self.table.upsert(version, materialize(changed))
+
+        return once_per_batch(weeks, self.table.versions, update)
 
     def results(self) -> DataFrame:
         return self.table.read()

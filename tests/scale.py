@@ -1,14 +1,17 @@
-"""Sending small tables down the code paths of huge ones."""
+"""Sending small tables down the code paths of huge ones, and counting the work they cause."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
 
 from swimmable.operators import components, group_fit, rolling, skew
+from swimmable.sources import key_ranges
 
 
 @contextmanager
@@ -21,8 +24,34 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(group_fit, "MAX_POINTS_IN_TASK", 40)
         patch.setattr(components, "MAX_LINKS_PER_TASK", 40)
         patch.setattr(rolling, "STRETCH_ROWS", 3)
+        patch.setattr(key_ranges, "ROWS_PER_FILE", 150)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield
         finally:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """The rows that all tasks read from files or caches, and shuffled, while ``action`` ran."""
+    context = spark.sparkContext
+
+    def next_stage() -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        (job,) = context.statusTracker().getJobIdsForGroup(group)
+        return context.statusTracker().getJobInfo(job).stageIds[0]
+
+    before = next_stage()
+    action()
+    store = context._jsc.sc().statusStore()
+    numbers = filter(context.statusTracker().getStageInfo, range(before + 1, next_stage()))
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
