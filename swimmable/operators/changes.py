@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.labels import ATTAIN, FAIL, PAIRING, VERDICT_KEY
@@ -49,21 +50,29 @@ def verdict_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.withColumn("outcome", outcome)
 
 
-def history_changes(history: DataFrame, verdicts: DataFrame, day: date) -> DataFrame:
-    """The rows that some units' ``history`` gains or closes by that day's new ``verdicts``."""
-    run = F.struct("version_num", "assessment", "valid_from", "valid_to")
-    last_runs = history.groupBy(*VERDICT_KEY).agg(F.max(run).alias("last"))
-    held, new = F.when(F.isnull("last.valid_to"), F.col("last.assessment")), F.col("assessment")
-    closed = F.col("last").withField("valid_to", F.lit(day))
-    opened = F.struct(
-        (F.coalesce("last.version_num", F.lit(0)) + 1).alias("version_num"),
-        new,
-        F.lit(day).alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
+def rewritten_history(history: DataFrame, verdicts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Some units' ``history`` up to the first of ``days``, and their verdicts ``as_of`` each after.
+
+    Stretches with the same assessment that follow without a break are one run.
+    """
+    cut, all_days = F.lit(days[0]), F.lit(list(days))
+    earlier = history.where(F.isnull("valid_from") | (F.col("valid_from") < cut)).select(
+        *VERDICT_KEY, "assessment", "valid_from", F.least("valid_to", cut).alias("valid_to")
+    )
+    next_day = F.get(all_days, F.array_position(all_days, F.col("as_of")).cast("int"))
+    stretches = earlier.union(verdicts.select(*VERDICT_KEY, "assessment", "as_of", next_day))
+
+    in_order = Window.partitionBy(*VERDICT_KEY).orderBy("valid_from")
+    ending = F.struct("assessment", F.col("valid_to").alias("valid_from"))
+    continues = F.lag(ending).over(in_order) == F.struct("assessment", "valid_from")
+    span = F.struct("valid_from", "valid_to")
+    return (
+        stretches.withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("version_num", F.sum("opens").over(in_order).cast("int"))
+        .groupBy(*VERDICT_KEY, "version_num", "assessment")
+        .agg(F.min(span).alias("first"), F.max(span).alias("last"))
+        .select(*VERDICT_KEY, "version_num", "assessment", "first.valid_from", "last.valid_to")
     )
-    runs = F.array(F.when(held.isNotNull(), closed), F.when(new.isNotNull(), opened))
-    changed = null_safe_join(last_runs, verdicts, VERDICT_KEY, "full").where(~held.eqNullSafe(new))
-    return changed.select(*VERDICT_KEY, F.inline(F.array_compact(runs)))
 
 
 def late_changes(samples: DataFrame, cutoff: date, rules: Rules) -> DataFrame:

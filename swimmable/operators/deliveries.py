@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,17 +88,17 @@ def apply_changes(measurements: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(delivered)
 
 
-def overlay(measurements: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of ``apply_changes`` without their origin, which saves a pass over the table."""
-    kept = measurements.join(changes, "measurement_id", "anti")
-    return kept.unionByName(changes.where(F.col("change_kind") == UPSERT).select(*kept.columns))
-
-
 def month_sent() -> Column:
     """The first day of the month in which a delivery was sent."""
     return F.trunc(F.to_date("sent_at"), "month")
 
 
+def sent_in(month: date) -> Column:
+    """Whether a delivery's ``month_sent`` is this day, in a form that reaches the scan."""
+    start = f"TIMESTAMP_NTZ '{month}'"
+    return F.expr(f"sent_at >= {start} AND sent_at < {start} + INTERVAL 1 MONTH")
+
+
 def hold_times(deliveries: DataFrame) -> DataFrame:
     """Each laboratory's days from sampling to analysis, counting every delivery once."""
     once = deliveries.select("delivery_id", "lab_code", "hold_time").distinct()

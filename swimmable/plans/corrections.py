@@ -1,80 +1,109 @@
-"""A lasting record of the laboratories' corrections, and what each batch of them changes."""
+"""A ledger that takes the laboratories' corrections at a cost that follows their own number."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swimmable.functions.sums import sums
 from swimmable.labels import VERDICT_KEY
-from swimmable.operators import deliveries
-from swimmable.operators.assessment import cycle_verdicts
-from swimmable.operators.changes import history_changes
-from swimmable.operators.joins import lookup_join
-from swimmable.operators.samples import in_cycle, narrow_to_units
+from swimmable.operators import assessment, deliveries, retractions
+from swimmable.operators.assessment import SUM_KEY, VERDICT_COLUMNS
+from swimmable.operators.changes import rewritten_history
+from swimmable.operators.retractions import STATION_KEY, TERMS
+from swimmable.operators.samples import cycle_samples
 from swimmable.rules import Rules
-from swimmable.sources.folders import Folder
+from swimmable.sources.folders import Folder, StaleError, files_digest
 from swimmable.sources.stored import KeyedTable
-from swimmable.sources.tables import MEASUREMENTS, Monitoring
+from swimmable.sources.tables import Monitoring
 from swimmable.workspace import materialize, scratch_scope
 
-# ``left_station`` is where the correction that a row replaced had put the measurement.
-CORRECTION_SCHEMA = (
-    "delivery_id bigint, sent_at timestamp_ntz, lab_code string, change_kind string,"
-    f" {MEASUREMENTS.schema}, batch int, left_station string"
+_PAIRING = "au string, season string, site_type string, orw string"
+_READING = "struct<station_id: string, date_sampled: date, result_value: double>"
+_BASIS = "_basis.json"
+
+STATION_SCHEMA = (
+    "station_id string, site_type string, au string, ws_sqmi double, orw string, n_links bigint"
+)
+READING_KEY = ("measurement_id", "effective")
+READING_SCHEMA = (
+    f"measurement_id bigint, effective date, reading {_READING}, sent_at timestamp_ntz,"
+    f" delivery_id bigint, batch int, displaced {_READING}, until date"
+)
+SUM_SCHEMA = (
+    f"{_PAIRING}, instance int, collection_date date, effective date, n_sample bigint,"
+    " n_exceed bigint, n_valid bigint, n_zero bigint, log_coarse double, log_fine double"
 )
 HISTORY_SCHEMA = (
-    "au string, season string, site_type string, orw string, method string,"
-    " version_num int, assessment string, valid_from date, valid_to date"
+    f"{_PAIRING}, method string, version_num int, assessment string, valid_from date, valid_to date"
 )
 
 
 class Revision(NamedTuple):
-    """The units that a batch touched, all their verdicts after it, and the month it reaches."""
+    """The units that a batch touched, and all their verdicts ``as_of`` each of ``days``.
+
+    The first day is the batch's own. Any others are later ones whose corrections came before it.
+    """
 
     units: DataFrame
     verdicts: DataFrame
-    month: date
-
+    days: list[date]
 
-@dataclass(frozen=True)
-class Corrections:
-    """The deciding delivery of every corrected measurement, taken in batches that count from 1.
 
-    The input's measurements with these laid over them are the current ones, so the large table is
-    never rewritten. The input may have earlier batches merged in already, but not a new one.
-    Tables of results follow this record with one version per batch, after their version 0.
-    """
+class Ledger:
+    """A cycle's counts and log sums, with the two indexes that lead a correction to them.
 
-    folder: Folder
-    monitoring: Monitoring
-    rules: Rules
+    Opening a ledger reads the measurements once, and never again. After that a batch looks up what
+    its measurements gave until now, and the waters of their stations. It retracts that from the
+    sums, adds what it brings, and judges the touched units from their sums alone.
 
-    def record(self, received: DataFrame) -> int | None:
-        """Store the sound deliveries that are newer than all before, and return their batch.
+    Version 0 of each table is the opening, and every batch adds one. A batch counts once its
+    readings are stored: all else follows from them, and is made up for after a stop.
+    """
 
-        If there are none, that is the latest batch where this repeats it, and otherwise None.
+    def __init__(self, folder: Folder, monitoring: Monitoring, rules: Rules) -> None:
+        """Open the ledger, or raise ``StaleError`` if it was begun with other stations or rules."""
+        self._rules = rules
+        self._stations = KeyedTable(folder / "stations", STATION_SCHEMA, STATION_KEY)
+        self._readings = KeyedTable(folder / "readings", READING_SCHEMA, READING_KEY)
+        self._sums = KeyedTable(folder / "sums", SUM_SCHEMA, [*SUM_KEY, "effective"])
+        self._settle_basis(folder, monitoring)
+
+        from_the_start = F.lit(None).cast("date").alias("effective")
+        if self._n_batches < 0:
+            readings = retractions.readings_of(monitoring.measurements, rules)
+            self._readings.upsert(0, readings.select("*", from_the_start))
+        if self._sums.versions.latest() < 0:
+            summed = assessment.sample_sums(cycle_samples(monitoring, rules), rules)
+            self._sums.upsert(0, summed.select("*", from_the_start))
+
+    def opening_verdicts(self) -> DataFrame:
+        """The verdicts from before any correction."""
+        return assessment.results_of_sums(self._sums.read(0), self._rules).select(*VERDICT_COLUMNS)
+
+    def record(self, received: DataFrame, effective: date = date.max) -> int | None:
+        """Store the sound deliveries that are newer than those in force on a day, as a batch.
+
+        Returns its number. If there are none, that is the latest batch where this repeats it, and
+        otherwise None. Deliveries that were sent later must not take effect earlier.
         """
-        table, latest = self._table, self._n_batches
-        turn = F.struct("sent_at", "delivery_id")
-        stored = table.read(latest - 1, matching=received.select("measurement_id")).select(
-            "measurement_id",
-            turn.alias("stored_turn"),
-            F.col("batch").alias("stored_batch"),
-            self._sampled_station().alias("left_station"),
-        )
-        offered = deliveries.net_changes(received, self.monitoring.sites)
-        compared = materialize(offered.join(stored, "measurement_id", "left"))
-        is_newer = F.isnull("stored_turn") | (turn > F.col("stored_turn"))
-        is_repeat = (turn == F.col("stored_turn")) & (F.col("stored_batch") == latest)
-        any_newer, any_repeat = compared.agg(F.bool_or(is_newer), F.bool_or(is_repeat)).first()
+        latest = self._n_batches
+        stations = self._stations.read(0, matching=received.select("station_id"))
+        stored = self._readings.read(latest, matching=received.select("measurement_id"))
+        offered = deliveries.net_changes(received, stations)
+        spliced = materialize(retractions.splice(offered, stored, effective, self._rules))
+
+        is_newer = F.expr("(sent_at, delivery_id) > (held.sent_at, held.delivery_id)")
+        is_repeat = F.expr(f"delivery_id = held.delivery_id AND held.batch = {latest}")
+        any_newer, any_repeat = spliced.agg(F.bool_or(is_newer), F.bool_or(is_repeat)).first()
         if not any_newer:
             return latest if any_repeat else None
-        newer = compared.where(is_newer).drop("stored_turn", "stored_batch")
-        table.upsert(latest, newer.withColumn("batch", F.lit(latest + 1)))
+        notes = {"batch": F.lit(latest + 1), "displaced": F.col("held.reading")}
+        self._readings.upsert(latest + 1, spliced.where(is_newer).withColumns(notes).drop("held"))
         return latest + 1
 
     def batches_missing_from(self, results: KeyedTable) -> range:
@@ -82,64 +111,66 @@ class Corrections:
         return range(results.versions.latest() + 1, self._n_batches + 1)
 
     def reassess(self, batch: int) -> Revision:
-        """Assess anew the units that a batch takes a sample from or gives one to."""
-        monitoring, rules = self.monitoring, self.rules
-        so_far = materialize(self._table.read(batch - 1))
-        changes = so_far.where(F.col("batch") == batch)
-        counted = monitoring.measurements.where(in_cycle(rules))
-        stations = deliveries.replaced_rows(counted, changes).select("station_id")
-        stations = stations.union(
-            changes.select(F.explode(F.array("left_station", self._sampled_station())))
+        """Post a recorded batch to the sums, and judge the units whose sums it touches."""
+        changes = self._readings.versions.read([batch]).where(F.col("batch") == batch)
+        signed = retractions.signed_readings(changes)
+        links = self._stations.read(0, matching=signed.select("station_id"))
+        posted = materialize(retractions.sum_changes(signed, links, self._rules))
+        units = posted.select("au")
+        balances = materialize(
+            posted.withColumn("touched", F.lit(True))
+            .unionByName(self._sums.read(batch - 1, matching=units), allowMissingColumns=True)
+            .groupBy(*self._sums.keys)
+            .agg(*sums(*TERMS), F.max("touched").alias("touched"))
         )
-        ties = monitoring.station_units.select("station_id", "au").distinct()
-        touched = ties.join(stations.distinct(), "station_id", "semi").select("au").distinct()
-
-        narrowed = narrow_to_units(monitoring, touched)
-        own_stations = narrowed.station_units.select("station_id")
-        own = lookup_join(counted, own_stations, ["station_id"], "semi")
-        current = replace(narrowed, measurements=deliveries.overlay(own, so_far))
-        month = so_far.agg(F.max(deliveries.month_sent())).first()[0]
-        return Revision(narrowed.station_units.select("au"), cycle_verdicts(current, rules), month)
-
-    def _sampled_station(self) -> Column:
-        """The station that a correction gives a sample of the cycle to, if any."""
-        is_upsert = F.col("change_kind") == deliveries.UPSERT
-        return F.when(is_upsert & in_cycle(self.rules), F.col("station_id"))
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.folder / "corrections", CORRECTION_SCHEMA, ["measurement_id"])
+        self._sums.upsert(batch, balances.where("touched").drop("touched"))
+
+        first_day = changes.select("effective").first()[0]
+        later = balances.where(F.col("effective") > first_day).agg(F.collect_set("effective"))
+        days = [first_day, *sorted(later.first()[0])]
+        return Revision(units, retractions.verdicts_on(balances, days, self._rules), days)
+
+    def _settle_basis(self, folder: Folder, monitoring: Monitoring) -> None:
+        """Fix the stations and rules, since a reading must be retracted just where it was added."""
+        basis = [repr(self._rules), files_digest(monitoring.sites, monitoring.station_units)]
+        links = retractions.station_links(monitoring)
+        if self._stations.versions.latest() < 0:
+            folder.write_text(_BASIS, json.dumps(basis))
+            self._stations.upsert(0, links)
+        elif (first_basis := json.loads(folder.read_text(_BASIS))) != basis:
+            tallies = links.union(self._stations.read(0)).groupBy(*links.columns).count()
+            if first_basis[0] != basis[0] or not tallies.where("count = 1").isEmpty():
+                raise StaleError(f"{folder.path} was begun with other rules or stations")
 
     @property
     def _n_batches(self) -> int:
-        return self._table.versions.latest() + 1
+        return self._readings.versions.latest()
 
 
 class VerdictHistory:
-    """Every verdict's runs of one assessment, dated by the batches of corrections that bound them.
+    """Every verdict's runs of one assessment, dated by the months whose corrections bound them.
 
-    A new history opens with the verdicts from before any correction.
+    It opens with the verdicts from before any correction. What it holds depends only on which
+    deliveries it has taken, and not on when they came or how they were divided into batches.
     """
 
-    def __init__(self, corrections: Corrections) -> None:
-        self._corrections = corrections
-        self._table = KeyedTable(
-            corrections.folder / "history", HISTORY_SCHEMA, [*VERDICT_KEY, "version_num"]
-        )
+    def __init__(self, folder: Folder, monitoring: Monitoring, rules: Rules) -> None:
+        self._ledger = Ledger(folder / "history_ledger", monitoring, rules)
+        self._table = KeyedTable(folder / "history", HISTORY_SCHEMA, [*VERDICT_KEY, "version_num"])
         if self._table.versions.latest() < 0:
-            verdicts = cycle_verdicts(corrections.monitoring, corrections.rules)
             undated = dict.fromkeys(["valid_from", "valid_to"], F.lit(None).cast("date"))
+            verdicts = self._ledger.opening_verdicts()
             self._table.upsert(0, verdicts.withColumns({"version_num": F.lit(1), **undated}))
 
-    def apply(self, received: DataFrame) -> None:
-        """Take one batch of deliveries. After a stop the history reads as it did before."""
-        corrections = self._corrections
+    def apply(self, received: DataFrame, month: date) -> None:
+        """Take the deliveries sent in one month. After a stop the history reads as before."""
+        ledger, first_day = self._ledger, month.replace(day=1)
         with scratch_scope():
-            corrections.record(received)
-            for batch in corrections.batches_missing_from(self._table):
-                units, verdicts, month = corrections.reassess(batch)
-                earlier = self._table.read(batch - 1, matching=units)
-                self._table.upsert(batch, history_changes(earlier, verdicts, month))
+            ledger.record(received.where(deliveries.sent_in(first_day)), first_day)
+            for batch in ledger.batches_missing_from(self._table):
+                units, verdicts, days = ledger.reassess(batch)
+                earlier = materialize(self._table.read(batch - 1, matching=units))
+                self._table.update_to(rewritten_history(earlier, verdicts, days), earlier)
 
     def read(self) -> DataFrame:
         return self._table.read()

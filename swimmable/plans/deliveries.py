@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from swimmable.labels import VERDICT_KEY
 from swimmable.operators import deliveries
-from swimmable.operators.assessment import cycle_verdicts
 from swimmable.operators.changes import verdict_changes
-from swimmable.plans.corrections import Corrections, VerdictHistory
+from swimmable.plans.corrections import Ledger, VerdictHistory
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA
 from swimmable.sources.stored import KeyedTable, NumberedParts
@@ -74,21 +73,21 @@ def reassess_changed_units(
 ) -> DataFrame:
     """Bring stored verdicts up to date with the deliveries, and report what that changed.
 
-    The first run stores the verdicts from before any delivery. Each run then adds the deliveries
-    not seen before to the stored corrections, and assesses only the units that they take a sample
-    from or give one to. Repeating the last run changes nothing and gives its report again.
+    The first run stores the verdicts from before any delivery, and a ledger of the sums behind
+    them. Each run then posts the deliveries not seen before, and judges only the units that they
+    take a sample from or give one to, without reading the measurements again. Repeating the last
+    run changes nothing and gives its report again. Other rules or stations need a new folder.
     """
-    monitoring = Monitoring.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "reassessment")
+    ledger = Ledger(folder / "verdict_ledger", Monitoring.read(spark, data_dir), rules)
     table = KeyedTable(folder / "verdict_table", VERDICT_SCHEMA, VERDICT_KEY)
     if table.versions.latest() < 0:
-        table.upsert(0, cycle_verdicts(monitoring, rules))
+        table.upsert(0, ledger.opening_verdicts())
 
-    corrections = Corrections(folder, monitoring, rules)
-    own_batch = corrections.record(LAB_DELIVERIES.read(spark, data_dir))
-    for batch in corrections.batches_missing_from(table):
-        revision = corrections.reassess(batch)
-        table.update_to(materialize(revision.verdicts), matching=revision.units)
+    own_batch = ledger.record(LAB_DELIVERIES.read(spark, data_dir))
+    for batch in ledger.batches_missing_from(table):
+        revision = ledger.reassess(batch)
+        table.update_to(revision.verdicts, table.read(matching=revision.units))
     return verdict_changes(table.read(own_batch - 1 if own_batch else None), table.read())
 
 
@@ -104,14 +103,14 @@ def verdict_history(
 
     The months up to that of ``through`` are taken in order; one applied before changes nothing. A
     row is ``valid_from`` the first day of the month that brought it, or null if it held from the
-    start, and ``valid_to`` that of the month that changed or removed it.
+    start, and ``valid_to`` that of the month that changed or removed it. A delivery that comes late
+    counts from the month in which it was sent, and revises its units' history from there on.
     """
     folder = output_folder(spark, output_dir, "history")
-    corrections = Corrections(folder, Monitoring.read(spark, data_dir), rules)
-    history = VerdictHistory(corrections)
+    history = VerdictHistory(folder, Monitoring.read(spark, data_dir), rules)
     received, month = LAB_DELIVERIES.read(spark, data_dir), deliveries.month_sent()
     for first_day in sorted(received.where(month <= through).agg(F.collect_set(month)).first()[0]):
-        history.apply(received.where(month == first_day))
+        history.apply(received, first_day)
     return history.read()
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,10 @@ class UnfinishedError(RuntimeError):
     """An output is missing, or the job that was writing it stopped midway."""
 
 
+class StaleError(RuntimeError):
+    """Stored state was made from other input or settings, so the job needs a new folder."""
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder's path, with the few file operations that DataFrames do not offer."""
@@ -45,6 +51,11 @@ class Folder:
         entries = self._files().listStatus(self._locate("."))
         return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """The size and the time of the last change of each entry by name."""
+        entries = self._files().listStatus(self._locate("."))
+        return {e.getPath().getName(): (e.getLen(), e.getModificationTime()) for e in entries}
+
     def read_text(self, name: str) -> str:
         stream = self._files().open(self._locate(name))
         try:
@@ -107,3 +118,12 @@ class Mark:
     @property
     def _file(self) -> str:
         return f"_{self.output}.state"
+
+
+def files_digest(*tables: DataFrame) -> str:
+    """A digest of the paths, sizes and times of the files that some tables are read from."""
+    spark = tables[0].sparkSession
+    files = sorted(unquote(path).rpartition("/") for rows in tables for path in rows.inputFiles())
+    stamps = {parent: Folder(spark, parent).stamps() for parent in {file[0] for file in files}}
+    listing = [(parent, name, stamps[parent][name]) for parent, _, name in files]
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
