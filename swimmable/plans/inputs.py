@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import posixpath
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from swimmable.operators.samples import cycle_samples, recode_site_types
 from swimmable.operators.screening import failed_units, without_units
 from swimmable.rules import Rules
 from swimmable.sources.csv_files import read_prior_listings_csv, read_qc_failures_csv
+from swimmable.sources.folders import Folder
+from swimmable.sources.publication import Publication
 from swimmable.sources.tables import (
     FAILURE_LIST,
     MEASUREMENTS,
@@ -60,7 +63,9 @@ def read_monitoring(
     if clean_up.failures_csv:
         lists.append(read_failed_units(spark, data_dir, rules, clean_up.failures_csv))
     if clean_up.failure_list:
-        lists.append(FAILURE_LIST.conform(spark.read.parquet(clean_up.failure_list)))
+        parent, name = posixpath.split(clean_up.failure_list.rstrip("/"))
+        finished = Publication(Folder(spark, parent or ".")).locate(name)
+        lists.append(FAILURE_LIST.conform(spark.read.parquet(finished.path)))
     if not lists:
         return monitoring
     cleared = without_units(monitoring.station_units, functools.reduce(DataFrame.union, lists))

@@ -13,6 +13,7 @@ from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.csv_files import read_qc_failures_csv, write_csv
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
+from swimmable.sources.publication import Publication
 from swimmable.sources.tables import (
     EXPLAINED_QC_FAILURES,
     FAILURE_LIST,
@@ -137,4 +138,5 @@ def _screen(
     """Every unit's standing, and the list of the failing ones as stored in ``folder``."""
     units = materialize(screening.screen_spread(samples, spread, rules))
     failing = units.where("NOT adequate").select("au", "pollutant_pairs", "qc_reason")
-    return units, (folder / FAILURE_LIST.name).store(failing)
+    Publication(folder).replace({FAILURE_LIST.name: lambda place: place.store(failing)})
+    return units, failing

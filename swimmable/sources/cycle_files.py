@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import functools
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from swimmable.functions.text import pairing_label
 from swimmable.labels import INDIVIDUAL_SAMPLE, PAIRING
 from swimmable.sources.csv_files import read_csv, write_csv
-from swimmable.sources.folders import Folder, Mark
+from swimmable.sources.folders import Folder
+from swimmable.sources.publication import Publication, Writer
 from swimmable.workspace import materialize
 
 VERDICT_HEADER = ("AU", "Season", "SiteType", "ORW", "ASSESSMENT", "method")
@@ -24,31 +25,32 @@ RATE_HEADER = ("bact_pairing", "n_sample", "n_exceed", "exceed_rate", "ASSESSMEN
 RATE_SCHEMA = (
     "pairing string, n_sample bigint, n_exceed bigint, exceed_rate double, assessment string"
 )
+_RATE = ("n_sample", "n_exceed", "exceed_rate")
 
 
 @dataclass(frozen=True)
 class CycleFiles:
-    """One cycle's outputs, each in a folder of its own and with a mark that says it is whole.
+    """One cycle's outputs, each in a folder of its own.
 
-    Outputs that are written together replace the earlier ones together. After a stop midway none
-    of them is marked, and the files that are there all come from the same run.
+    Outputs that are written together replace the earlier ones together, as a ``Publication``.
     """
 
     folder: Folder
 
     def publish(self, results: DataFrame) -> DataFrame:
         """Write the results of both methods as the verdict and rate files; return the verdicts."""
-        # The earlier files stay in force until all the costly work is done.
-        results = materialize(results)
-        verdicts = results.select(*PAIRING, "assessment", "method")
-        with self._replacing("verdicts", "rates"):
-            write_csv(verdicts, self.folder / "verdicts", VERDICT_HEADER)
-            self._write_rates(results.where(F.col("method") == INDIVIDUAL_SAMPLE))
+        verdict = (*PAIRING, "assessment", "method")
+        results = materialize(results.select(*verdict, *_RATE))
+        verdicts = results.select(*verdict)
+        writers = {
+            "verdicts": functools.partial(write_csv, verdicts, header=VERDICT_HEADER),
+            "rates": _rate_writer(results.where(F.col("method") == INDIVIDUAL_SAMPLE)),
+        }
+        Publication(self.folder).replace(writers)
         return verdicts
 
     def write_rates(self, rates: DataFrame) -> None:
-        with self._replacing("rates"):
-            self._write_rates(rates)
+        Publication(self.folder).replace({"rates": _rate_writer(self._settled(rates, "rates"))})
 
     def write_extracts(
         self, extracts: Mapping[str, DataFrame], with_csv: bool
@@ -57,36 +59,28 @@ class CycleFiles:
 
         An extract that had a CSV copy before gets a new one, so the two never disagree.
         """
-        names = {method: f"{method.lower()}_extract" for method in extracts}
-        copies = {f"{name}_csv": extracts[method] for method, name in names.items()}
-        copies = {name: rows for name, rows in copies.items() if with_csv or self.folder.has(name)}
-        with self._replacing(*names.values(), *copies):
-            for name, rows in copies.items():
-                write_csv(rows, self.folder / name)
-            return {key: (self.folder / name).store(extracts[key]) for key, name in names.items()}
+        names, writers = {method: f"{method.lower()}_extract" for method in extracts}, {}
+        for method, name in names.items():
+            writers[name] = functools.partial(Folder.store, rows=extracts[method])
+            if with_csv or self.folder.has(f"{name}_csv"):
+                writers[f"{name}_csv"] = functools.partial(write_csv, extracts[method])
+        Publication(self.folder).replace(writers)
+        return {
+            method: self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path)
+            for (method, rows), name in zip(extracts.items(), names.values(), strict=True)
+        }
 
     def read_verdicts(self) -> DataFrame:
-        Mark(self.folder, "verdicts").require()
-        return read_csv(self.folder / "verdicts", VERDICT_SCHEMA)
+        return read_csv(Publication(self.folder).locate("verdicts"), VERDICT_SCHEMA)
 
     def read_rates(self) -> DataFrame:
-        Mark(self.folder, "rates").require()
-        return read_csv(self.folder / "rates", RATE_SCHEMA)
-
-    def _write_rates(self, rates: DataFrame) -> None:
-        rows = rates.select(
-            pairing_label().alias("pairing"), "n_sample", "n_exceed", "exceed_rate", "assessment"
-        )
-        write_csv(rows, self.folder / "rates", RATE_HEADER)
-
-    @contextmanager
-    def _replacing(self, *names: str) -> Iterator[None]:
-        for name in names:
-            Mark(self.folder, name).withdraw()
-        # Each is first written as a blank, so that old rows never stand beside new ones.
-        for name in filter(self.folder.has, names):
-            blank = self.folder.spark.range(0).select(F.lit(""))
-            blank.write.mode("overwrite").text((self.folder / name).path)
-        yield
-        for name in names:
-            Mark(self.folder, name).finish()
+        return read_csv(Publication(self.folder).locate("rates"), RATE_SCHEMA)
+
+    def _settled(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows, stored first if they are to be written twice to replace an earlier output."""
+        return materialize(rows) if self.folder.has(name) else rows
+
+
+def _rate_writer(rates: DataFrame) -> Writer:
+    rows = rates.select(pairing_label().alias("pairing"), *_RATE, "assessment")
+    return functools.partial(write_csv, rows, header=RATE_HEADER)

@@ -10,7 +10,8 @@ import pytest
 
 from swimmable import DEFAULT_RULES
 from swimmable.labels import LAKE, STREAM, VERDICT_KEY
-from swimmable.plans import archive, corrections, cycle, deliveries, quality, review, status
+from swimmable.operators import retractions
+from swimmable.plans import archive, cycle, deliveries, quality, review, status
 from swimmable.plans.cycle_sql import BACKFILL_CYCLES
 from swimmable.plans.inputs import SCREENED, CleanUp
 from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
@@ -129,18 +130,17 @@ def test_a_moved_sample_reassesses_both_its_units_and_no_others(spark, tmp_path,
         ("C", "ATTAIN", "ATTAIN", "SAME"),
         ("D", "ATTAIN", "ATTAIN", "SAME"),
     ]
-    assessed, cycle_verdicts = [], corrections.cycle_verdicts
+    assessed, verdicts_on = [], retractions.verdicts_on
 
-    def recording(monitoring, rules):
-        assessed.append({row.au for row in monitoring.station_units.collect()})
-        assessed.append({row.station_id for row in monitoring.measurements.collect()})
-        return cycle_verdicts(monitoring, rules)
+    def recording(sums, *others):
+        assessed.append({row.au for row in sums.collect()})
+        return verdicts_on(sums, *others)
 
-    monkeypatch.setattr(corrections, "cycle_verdicts", recording)
+    monkeypatch.setattr(retractions, "verdicts_on", recording)
     for _ in range(2):
         report = deliveries.reassess_changed_units(spark, data_dir, output_dir=str(tmp_path))
         assert_rows(report.select("au", "old_assessment", "new_assessment", "outcome"), expected)
-    assert assessed == [set("ABC"), {"SA", "SB", "SC"}]
+    assert assessed == [set("ABC")]
     written = map(pq.read_table, sorted((tmp_path / "verdict_table").iterdir()))
     assert [version.num_rows for version in written] == [4, 2]
 
@@ -266,19 +266,30 @@ def test_the_extracts_follow_the_verdicts_as_they_were_published(spark, tmp_path
         review.review_published_cycle(spark, data_dir, cycle_dir=out)
 
 
-def test_a_stopped_publication_is_refused_and_never_mixes_two_runs(spark, tmp_path, monkeypatch):
-    out = str(tmp_path / "out")
-    cycle.assess_cycle(spark, write_tables(tmp_path / "first", **NETWORK), output_dir=out)
-    data_dir = write_tables(tmp_path / "second", **NETWORK | {"sites": [("SD", STREAM)]})
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_marking(patch, "verdicts")
-        cycle.assess_cycle(spark, data_dir, output_dir=out)
-    assert len(csv_lines(tmp_path / "out" / "verdicts")) == 2
-    assert csv_lines(tmp_path / "out" / "rates") == []
+def test_a_stopped_publication_leaves_one_whole_cycle_in_force(spark, tmp_path, monkeypatch):
+    out = tmp_path / "out"
+    files = CycleFiles(Folder(spark, str(out)))
+    first = write_tables(tmp_path / "first", **NETWORK)
+    second = write_tables(tmp_path / "second", **NETWORK | {"sites": [("SD", STREAM)]})
+
+    def stop_in(folder_name: str, data_dir: str) -> None:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_before_marking(patch, folder_name)
+            cycle.assess_cycle(spark, data_dir, output_dir=str(out))
+
+    stop_in("rates", first)
     with pytest.raises(UnfinishedError):
-        review.review_listing(spark, data_dir, cycle_dir=out)
-    cycle.assess_cycle(spark, data_dir, output_dir=out)
-    assert_rows(review.review_listing(spark, data_dir, cycle_dir=out), [])
+        review.review_listing(spark, first, cycle_dir=str(out))
+    cycle.assess_cycle(spark, first, output_dir=str(out))
+    assert {path.name for path in out.iterdir()} == {"verdicts", "rates", "_manifests"}
+
+    stop_in("rates", second)
+    assert files.read_verdicts().count() == files.read_rates().count() == 4
+    assert len(csv_lines(out / "verdicts")) == len(csv_lines(out / "rates")) == 5
+
+    stop_in("out/verdicts", second)
+    assert files.read_verdicts().count() == files.read_rates().count() == 1
+    assert len(csv_lines(out / "verdicts")) == 2 and csv_lines(out / "rates") == []
 
 
 def test_no_cycle_is_run_from_an_unfinished_archive_or_year(spark, tmp_path, monkeypatch):
@@ -321,6 +332,15 @@ def test_the_cycle_leaves_out_exactly_what_the_screen_lists(spark, bunched_dir,
     assert_rows(verdicts.select("au"), [("C",), ("D",), (None,)])
 
 
+def test_no_cycle_is_run_from_an_unfinished_failure_list(spark, bunched_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_marking(patch, "_manifests")
+        quality.distribution_qc_screen(spark, bunched_dir, output_dir=str(tmp_path))
+    clean_up = CleanUp(failure_list=str(tmp_path / "failure_list"))
+    with pytest.raises(UnfinishedError, match="failure_list"):
+        cycle.assess_cycle(spark, bunched_dir, clean_up=clean_up)
+
+
 def test_a_gated_cycle_publishes_only_what_both_checks_clear(spark, bunched_dir, tmp_path):
     outside = tmp_path / "outside.csv"
     outside.write_text('"","Pollutant.Pairs"\n1,B-E. coli\n2,C-E. coli\n3,C-E. coli\n4,D-pH\n')
