@@ -21,9 +21,10 @@ from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.csv_files import write_csv
 from swimmable.sources.database import Database
-from swimmable.sources.folders import Folder, UnfinishedError
+from swimmable.sources.folders import Folder, StaleError, UnfinishedError
 from swimmable.sources.season_periods import with_season_periods
-from swimmable.sources.tables import SchemaError
+from swimmable.sources.station_buckets import store_by_station
+from swimmable.sources.tables import WHOLE_MEASUREMENTS, Monitoring, SchemaError
 from swimmable.streaming.job import StreamJob
 
 
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if getattr(arguments, "season_periods", None):
             arguments.rules = with_season_periods(spark, arguments.rules, arguments.season_periods)
         result = arguments.run(spark, arguments)
-    except (CalendarError, SchemaError, UnfinishedError) as error:
+    except (CalendarError, SchemaError, StaleError, UnfinishedError) as error:
         print(f"swimmable: {error}", file=sys.stderr)
         return 1
     if not arguments.save:
@@ -96,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--options", type=Path, help="TOML file of JDBC options, such as user")
     snapshot.add_argument("--connections", type=int, default=Database.connections)
     _add_rules(snapshot)
+
+    buckets = add_command("store_by_station", inspect.getdoc(store_by_station), _run_bucketing)
+    buckets.add_argument("data_dir", help="folder of the input tables, or catalog:DATABASE")
+    buckets.add_argument("database", help="catalog database that has none of the three tables yet")
+    buckets.add_argument("--buckets", type=int, default=1024, help="default: %(default)s")
     return parser
 
 
@@ -188,3 +194,9 @@ def _run_snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFra
     return snapshot_database(
         spark, database, output_dir=arguments.output_dir, rules=arguments.rules
     )
+
+
+def _run_bucketing(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    monitoring = Monitoring.read(spark, arguments.data_dir, WHOLE_MEASUREMENTS)
+    store_by_station(monitoring, arguments.database, arguments.buckets)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": arguments.database})

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swimmable.functions.results import is_analyte, is_usable, is_valid, nan_to_null
 from swimmable.functions.seasons import in_period, season_of
+from swimmable.functions.text import quoted
 from swimmable.labels import LAKE, OLD_LAKE
 from swimmable.operators.joins import fits_broadcast, lookup_join, null_safe_join, salted_join
+from swimmable.operators.key_filter import likely_matches
 from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.sources.tables import Monitoring
@@ -44,13 +49,16 @@ def locate(monitoring: Monitoring, wanted: Column) -> DataFrame:
 
     Measurements of unknown stations drop out, and a station on a border feeds both its units.
     The station tables grow with the network, so they are broadcast only while they are small;
-    beyond that the measurements are shuffled once, with busy stations split.
+    beyond that the measurements are shuffled once, with busy stations split, unless the tables
+    are bucketed by station.
     """
     measurements = monitoring.measurements.where(wanted & F.isnotnull("station_id"))
     sites, units = monitoring.sites, monitoring.station_units
     if _has_few_stations(monitoring):
         located = measurements.join(F.broadcast(sites), "station_id")
         located = located.join(F.broadcast(units), "station_id")
+    elif monitoring.busy_stations is not None:
+        located = _join_buckets(measurements, sites, units, monitoring.busy_stations)
     else:
         stations = sites.join(units, "station_id")
         located = salted_join(measurements, stations, ["station_id"], spread_by=["measurement_id"])
@@ -109,13 +117,31 @@ def narrow_to_units(monitoring: Monitoring, units: DataFrame) -> Monitoring:
     """Keep only the ties of some distinct ``units``, and the site rows of those stations.
 
     The ties are stored at their true size, so a few units are picked out of any number of
-    measurements by a broadcast, without a shuffle.
+    measurements by a broadcast, without a shuffle. If the units are too many for that, a filter
+    keeps most measurements of other stations out of the shuffle.
     """
     ties = materialize(null_safe_join(monitoring.station_units, units, ["au"], "semi"))
     sites = monitoring.sites
     if not fits_broadcast(sites):
         sites = materialize(sites.join(ties, "station_id", "semi"))
-    return Monitoring(monitoring.measurements, sites, ties)
+    narrowed = replace(monitoring, sites=sites, station_units=ties)
+    if _has_few_stations(narrowed):
+        return narrowed
+    return replace(narrowed, measurements=likely_matches(narrowed.measurements, ties, "station_id"))
+
+
+def _join_buckets(
+    measurements: DataFrame, sites: DataFrame, units: DataFrame, busy_stations: Sequence[str]
+) -> DataFrame:
+    """Join bucket by bucket, except that the few rows of the busy stations are broadcast."""
+    # A scan can skip whole files on each of these tests.
+    ordinary = " AND ".join(["true", *(f"station_id != {quoted(name)}" for name in busy_stations)])
+    stations = sites.join(units, "station_id")
+    located = measurements.where(ordinary).join(stations.hint("shuffle_hash"), "station_id")
+    if not busy_stations:
+        return located
+    busy = F.broadcast(stations.where(F.col("station_id").isin(*busy_stations)))
+    return located.union(measurements.join(busy, "station_id"))
 
 
 def _has_few_stations(monitoring: Monitoring) -> bool:

@@ -104,7 +104,7 @@ def snapshot_database(
     serves as the cycle's ``data_dir``, and the verdicts can be reproduced after the data moves on.
     """
     folder = output_folder(spark, output_dir, "snapshot")
-    tables = vars(database.read_monitoring(spark, rules))
+    tables = database.read_monitoring(spark, rules).tables
     stored = {name: (folder / f"{name}.parquet").store(rows) for name, rows in tables.items()}
     return (folder / "samples.parquet").store(samples.extract_samples(Monitoring(**stored), rules))
 

@@ -6,6 +6,7 @@ for tables registered in the session's catalog.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CATALOG_PREFIX = "catalog:"
 
+# The property by which a measurement table says that it is bucketed by station.
+BUSY_STATIONS = "swimmable.busy_stations"
+
 
 class SchemaError(ValueError):
     """An input lacks a needed column or holds it with another type."""
@@ -144,11 +148,20 @@ DRAFT_CRITERIA = Table(
 
 @dataclass(frozen=True)
 class Monitoring:
-    """The three tables that an assessment starts from."""
+    """The three tables that an assessment starts from.
+
+    If they are bucketed by station, ``busy_stations`` lists those that are too large for one task.
+    It affects only how they are joined.
+    """
 
     measurements: DataFrame
     sites: DataFrame
     station_units: DataFrame
+    busy_stations: tuple[str, ...] | None = None
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
 
     @classmethod
     def read(
@@ -158,7 +171,8 @@ class Monitoring:
         tables = (measurements, SITES, STATION_UNITS)
         readers = [inheritable_thread_target(spark)(table.read) for table in tables]
         with ThreadPoolExecutor() as pool:
-            return cls(*pool.map(lambda read: read(spark, data_dir), readers))
+            opened = list(pool.map(lambda read: read(spark, data_dir), readers))
+        return cls(*opened, _busy_stations(spark, data_dir))
 
 
 def conform_legacy_samples(flat: DataFrame) -> DataFrame:
@@ -169,3 +183,11 @@ def conform_legacy_samples(flat: DataFrame) -> DataFrame:
 
 def read_legacy_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_legacy_samples(LEGACY_SAMPLES.read_unchecked(spark, data_dir))
+
+
+def _busy_stations(spark: SparkSession, data_dir: str) -> tuple[str, ...] | None:
+    if not data_dir.startswith(CATALOG_PREFIX):
+        return None
+    table = f"{data_dir.removeprefix(CATALOG_PREFIX)}.{MEASUREMENTS.name}"
+    noted = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(BUSY_STATIONS)
+    return None if noted is None else tuple(json.loads(noted))
