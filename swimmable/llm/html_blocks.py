@@ -31,7 +31,12 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, ARIA roles and words in classes and ids by which authors name the parts around an article.
+# The tags and ARIA roles that HTML provides for the parts around an article.
+_LANDMARKS = frozenset(
+    "alert alertdialog aside banner complementary contentinfo dialog footer form header menu"
+    " menubar nav navigation search toolbar".split()
+)
+# Words in classes and ids by which authors name such parts.
 _FURNITURE = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner"
     " breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo"
@@ -41,6 +46,11 @@ _FURNITURE = frozenset(
     " sharing side sidebar signup social sponsor sponsored submenu subnav subscribe toolbar topbar"
     " topnav widget".split()
 )
+# Those among them that are everyday words too, and may just as well name what a section is about.
+_EVERYDAY = frozenset(
+    "advertising alert complementary consent copyright dialog discussion foot form notice promotion"
+    " rail recommended related respond search sharing side social".split()
+)
 # Those by which they name the article itself.
 _ARTICLE = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
@@ -53,14 +63,17 @@ _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``furniture`` says that its name is that of a menu, advert or such."""
+    """A block-level element, with three hints that it may be a menu, an advert or the like."""
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     depth: int = 0
     classes: str = ""
-    furniture: bool = False
     in_article: bool = False
+    has_id: bool = False
+    landmark: bool = False
+    plainly_named: bool = False
+    vaguely_named: bool = False
 
 
 class Block(NamedTuple):
@@ -113,12 +126,8 @@ class _BlockParser(HTMLParser):
 
         given = {name: value or "" for name, value in attrs}
         _, element, unseen, linked = self._stack[-1]
-        names = _names(tag, given)
         if is_block:
-            element = self._add_element(tag, given, names, element)
-        elif names & _FURNITURE and tag != "a":
-            # In highlighted source code, a span named "comment" is part of the text.
-            unseen = unseen or not (self._n_open["pre"] or self._n_open["code"])
+            element = self._add_element(tag, given, element)
         unseen = unseen or tag in _UNSEEN_TAGS or _is_hidden(given)
         self._stack.append(_Open(tag, element, unseen, linked or "href" in given))
         self._n_open[tag] += 1
@@ -149,14 +158,17 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(text, link_share, self._stack[-1].element))
         self._texts, self._n_linked = [], 0
 
-    def _add_element(self, tag: str, given: dict, names: set[str], parent: Element) -> Element:
+    def _add_element(self, tag: str, given: dict, parent: Element) -> Element:
+        names = _names(tag, given)
         if tag in ("div", "section") and given.get("role") in ("article", "main"):
             tag = given["role"]
         in_article = parent.in_article or tag == "main" or bool(names & _ARTICLE)
         # An article's own header holds its headline.
-        furniture = bool(_FURNITURE & (names - {"header"} if in_article else names))
-        classes = given.get("class", "")
-        self.elements.append(Element(tag, parent, parent.depth + 1, classes, furniture, in_article))
+        named = _FURNITURE & (names - {"header"} if in_article else names)
+        landmarks = _LANDMARKS & named & {tag, given.get("role")}
+        hints = map(bool, (landmarks, named - landmarks - _EVERYDAY, named & _EVERYDAY - landmarks))
+        own = (given.get("class", ""), in_article, "id" in given)
+        self.elements.append(Element(tag, parent, parent.depth + 1, *own, *hints))
         return self.elements[-1]
 
 

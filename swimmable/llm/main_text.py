@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 import operator
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ _UNITS = 100
 # A block with this many characters outside links is as much like prose as any longer one.
 _FULL_LENGTH = 200
 _CONTAINERS = ("article", "center", "div", "form", "main", "section", "td")
+_BOXES = ("div", "ol", "section", "ul")
 
 
 class Features(NamedTuple):
@@ -42,26 +43,37 @@ class Features(NamedTuple):
     link_share: float
     headline: float
     in_main_area: float
-    in_furniture: float
+    in_landmark: float
+    plainly_named: float
+    vaguely_named: float
+    in_section: float
+    in_box: float
+    in_closing_box: float
 
 
 @dataclass(frozen=True)
 class BlockWeights:
     """The classifier's log odds of content, and the weights of the two kinds of edges.
 
-    The defaults need no labelled pages: they trust the page's structure first and its text second.
+    The default classifier was fitted to pages in many made-up layouts. It does better on a given
+    kind of site after a ``fit`` to that site's own pages.
     """
 
-    bias: float = -3.5
+    bias: float = -4.33
     features: Features = Features(
-        length=2.4,
-        ends_sentence=0.5,
-        link_share=-5.0,
-        headline=2.5,
-        in_main_area=6.5,
-        in_furniture=-15.0,
+        length=0.83,
+        ends_sentence=0.55,
+        link_share=-3.73,
+        headline=3.27,
+        in_main_area=6.64,
+        in_landmark=-6.53,
+        plainly_named=-6.32,
+        vaguely_named=-0.51,
+        in_section=0.54,
+        in_box=-2.44,
+        in_closing_box=-3.35,
     )
-    adjacency: float = 1.0
+    adjacency: float = 0.5
     same_parent: float = 0.5
 
     @classmethod
@@ -121,9 +133,16 @@ def extract(html: str, weights: BlockWeights = BlockWeights()) -> str:
 
 def _describe(html: str) -> list[tuple[Block, Features]]:
     title, blocks, elements = split_blocks(html)
-    furniture = _furniture(blocks, elements)
+    inside = _inside_furniture(blocks, elements)
+    landmarks, plainly, vaguely = map(inside, ("landmark", "plainly_named", "vaguely_named"))
+    furniture = landmarks | plainly | vaguely
     candidates = [block for block in blocks if block.element not in furniture]
     area = _main_area(candidates, elements, _headline(candidates, title))
+    sections = _sections(blocks)
+    boxes = _boxes(candidates, elements, area, sections)
+    body = area - boxes - landmarks
+    last_in_body = max((n for n, b in enumerate(blocks) if b.element in body), default=len(blocks))
+    closing = boxes & {block.element for block in blocks[last_in_body:]}
 
     def features(block: Block) -> Features:
         return Features(
@@ -132,7 +151,12 @@ def _describe(html: str) -> list[tuple[Block, Features]]:
             link_share=block.link_share,
             headline=float(block.element.tag == "h1"),
             in_main_area=float(block.element in area),
-            in_furniture=float(block.element in furniture),
+            in_landmark=float(block.element in landmarks),
+            plainly_named=float(block.element in plainly),
+            vaguely_named=float(block.element in vaguely),
+            in_section=float(block.element in area and block.element.parent in sections),
+            in_box=float(block.element in boxes),
+            in_closing_box=float(block.element in closing),
         )
 
     return [(block, features(block)) for block in blocks]
@@ -157,8 +181,8 @@ def _tree_distance(one: Element, other: Element) -> int:
     return steps
 
 
-def _furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
-    """Everything inside the elements named as furniture, except those that wrap the article."""
+def _inside_furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> Callable[[str], set]:
+    """For a hint, everything inside the elements that have it but do not wrap the article."""
     prose = _totals(elements, ((block.element, _prose(block)) for block in blocks))
     titles = [element for element in elements if element.tag in ("h1", "main")]
     any_title = _totals(elements, ((element, 1) for element in titles))
@@ -169,7 +193,30 @@ def _furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Elem
             return article_title[element] == article_title[elements[0]]
         return any_title[element] > 0 and prose[element] > prose[elements[0]] / 2
 
-    return _subtrees(elements, {e for e in elements if e.furniture and not wraps_article(e)})
+    def inside(hint: str) -> set[Element]:
+        tops = {e for e in elements if getattr(e, hint) and not wraps_article(e)}
+        return tops and _subtrees(elements, tops)
+
+    return inside
+
+
+def _sections(blocks: Sequence[Block]) -> set[Element]:
+    """The elements that have a subheading of their own and are not styled apart by a class."""
+    headed = (b.element.parent for b in blocks if b.element.tag in HEADINGS - {"h1"})
+    return {element for element in headed if not element.classes}
+
+
+def _boxes(
+    blocks: Sequence[Block], elements: Sequence[Element], area: set[Element], sections: set[Element]
+) -> set[Element]:
+    """All within the area's named containers of a kind that holds less than half of its prose."""
+    prose = _totals(elements, ((b.element, _prose(b)) for b in blocks if b.element in area))
+    inner = (e for e in elements if e.parent in area and e.tag in _BOXES and e not in sections)
+    named, by_kind = [e for e in inner if e.classes or (e.has_id and e.tag != "section")], Counter()
+    for element in named:
+        by_kind[element.tag, element.classes] += prose[element]
+    minor = {e for e in named if by_kind[e.tag, e.classes] < prose[elements[0]] / 2}
+    return minor and _subtrees(elements, minor)
 
 
 def _headline(blocks: Sequence[Block], title: str) -> Element | None:

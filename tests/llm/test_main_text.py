@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from swimmable.llm.main_text import BlockWeights, extract, main_text
 from swimmable.llm.min_cut import source_side
 from tests.llm.corpus import ODD_TEXTS, evaluate, pages, prose, with_clashes
+from tests.llm.layouts import FITTED, HELD_OUT, made_up_page
 
 FIRST, SECOND, ASIDE = (prose(seed, 45) + "." for seed in range(3))
 ARTICLE = f"<h1>Headline</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>Yes.</p>"
@@ -51,7 +52,7 @@ LAYOUTS = {
     "adverts and hidden text inside": "<article>"
     + ARTICLE.replace(
         "</p><h2>",
-        f'<span class="ad">Buy!</span></p><div class="ad-slot"><p>{ASIDE}</p></div>'
+        f'</p><div class="ad-slot"><p>{ASIDE}</p></div>'
         '<p hidden>No.</p><p style="DISPLAY: none">No.</p>'
         '<script>w("</p><p>No.")</script><!-- <p>No. --><h2>',
     ),
@@ -78,6 +79,40 @@ def test_the_article_is_found_in(layout):
     assert extract(page) == ARTICLE_TEXT
 
 
+def test_no_name_takes_words_out_of_a_sentence():
+    marked = 'The <mark class="search-hit">river</mark> is <span class="side-effect">clean</span>.'
+    page = f"<article>{ARTICLE}<p>{marked}</article>"
+    assert extract(page) == f"{ARTICLE_TEXT}\nThe river is clean."
+
+
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("name", ["discussion", "related-work", "social-impact"])
+def test_a_section_stays_though_its_name_is_also_used_for_furniture(tag, name):
+    page = f'<article>{ARTICLE}<{tag} id="{name}"><h2>More</h2><p>{ASIDE}<p>So.</{tag}></article>'
+    assert extract(page) == f"{ARTICLE_TEXT}\nMore\n{ASIDE}\nSo."
+
+
+@pytest.mark.parametrize("remarks", ["<p>Toller Artikel!</p>", f"<h3>Leser</h3><p>{ASIDE}</p>"])
+def test_comments_under_an_unknown_name_go_by_their_place(remarks):
+    page = f'<article>{ARTICLE}<div class="kommentare">{remarks}</div></article>'
+    assert extract(page) == ARTICLE_TEXT
+
+
+def test_the_default_classifier_is_the_fit_to_the_made_up_layouts(spark):
+    examples = spark.createDataFrame(list(map(made_up_page, FITTED)), ["html", "text"])
+    fitted, default = BlockWeights.fit(examples), BlockWeights()
+    expected = pytest.approx([fitted.bias, *fitted.features], abs=0.02)
+    assert [default.bias, *default.features] == expected
+
+
+def test_edges_make_more_held_out_pages_come_out_exactly():
+    def share_right(weights: BlockWeights) -> float:
+        examples = map(made_up_page, HELD_OUT)
+        return sum(extract(html, weights) == text for html, text in examples) / len(HELD_OUT)
+
+    assert share_right(BlockWeights()) > 0.6 > share_right(BlockWeights(adjacency=0, same_parent=0))
+
+
 def test_the_title_tells_the_headline_from_the_name_of_the_site():
     page = (
         f"<title>A long headline | Site</title><div><h1>Site</h1><p>{ASIDE}</div>"
