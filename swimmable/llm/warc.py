@@ -61,6 +61,7 @@ class WebArchive:
         or more, the one with the smallest id is a response and the others revisit it. A null id
         counts as the largest, and rows that tie for the smallest are all responses. A null or empty
         URL is stored as ``about:blank``. Other columns are ignored; no rows give an empty archive.
+        A page of any length is stored whole, and a task holds ``RECORDS_AT_A_TIME`` pages at once.
 
         Each task writes a file under a name of its own. Only the files of committed tasks reach
         the index, so those that lost executors leave behind are never read.

@@ -14,6 +14,8 @@ _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Fields of our own, which other readers ignore and records from elsewhere lack.
+_PAGE_ID, _REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 
 
@@ -29,7 +31,8 @@ class Page(NamedTuple):
         return quote(self.url or "about:blank", safe=string.punctuation)
 
     def record_id(self, digest: str) -> str:
-        return f"<urn:page:{digest}:{'' if self.page_id is None else self.page_id}>"
+        """The id of this page's response, which the writers of its revisits can work out too."""
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.target} {self.page_id} {digest}').urn}>"
 
 
 class Record(NamedTuple):
@@ -60,7 +63,8 @@ def pack_capture(
     """A response, or a revisit without the payload if that is stored for an ``original``."""
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": page.record_id(digest),
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if original else page.record_id(digest),
+        _PAGE_ID: page.page_id,
         "WARC-Date": date,
         "WARC-Target-URI": page.target,
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -72,6 +76,7 @@ def pack_capture(
             "WARC-Refers-To": original.record_id(digest),
             "WARC-Refers-To-Target-URI": original.target,
             "WARC-Refers-To-Date": date,
+            _REFERS_TO_PAGE_ID: original.page_id,
         }
     http_header = _HTTP_HEADER % len(payload) + _BLANK_LINE
     return _pack(headers, http_header if original else http_header + payload)
@@ -82,20 +87,19 @@ def unpack_capture(member: bytes) -> Record:
     head, _, rest = zlib.decompress(member, _GZIP_FRAMING).partition(_BLANK_LINE)
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     return Record(
-        _page_id(headers["WARC-Record-ID"]),
+        _number(headers.get(_PAGE_ID)),
         headers["WARC-Target-URI"],
         headers["WARC-Type"],
-        _page_id(headers.get("WARC-Refers-To", "")),
+        _number(headers.get(_REFERS_TO_PAGE_ID)),
         rest[: int(headers["Content-Length"])].partition(_BLANK_LINE)[2],
     )
 
 
-def _pack(headers: dict[str, str], block: bytes) -> bytes:
-    fields = [f"{name}: {value}" for name, value in headers.items()]
+def _pack(headers: dict[str, object], block: bytes) -> bytes:
+    fields = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}"]).encode()
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, wbits=_GZIP_FRAMING)
 
 
-def _page_id(record_id: str) -> int | None:
-    number = record_id.removesuffix(">").rpartition(":")[2]
-    return int(number) if number else None
+def _number(digits: str | None) -> int | None:
+    return int(digits) if digits else None

@@ -13,6 +13,7 @@ import pytest
 
 from swimmable.llm import capture_index
 from swimmable.llm.warc import WebArchive
+from swimmable.llm.warc_records import unpack_capture
 from swimmable.sources.folders import Folder
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, pages, prose, with_clashes
@@ -121,3 +122,14 @@ def test_empty_unfinished_and_occupied_archives(spark, tmp_path):
         archive.write(pages(spark, []))
     with pytest.raises(FileNotFoundError, match="no finished index"):
         WebArchive(Folder(spark, str(tmp_path / "none"))).fetch(urls(spark))
+
+
+def test_a_record_from_another_writer_can_be_read():
+    block = "HTTP/1.1 200 OK\r\n\r\n<p>Hello"
+    record = (
+        "WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\n"
+        "WARC-Record-ID: <urn:uuid:00000000-0000-4000-8000-00000000000a>\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    )
+    found = unpack_capture(gzip.compress(record.encode()))
+    assert found == (None, "http://a.example/", "response", None, b"<p>Hello")
