@@ -22,6 +22,9 @@ from swimmable.llm.columns import evaluated_once, or_empty
 _RANK_BITS = 32
 _PLACE_BITS = 30
 
+# A longer run without white space, as in Chinese or a URL, counts as one word per code point.
+LONGEST_WORD = 32
+
 
 def order_minhash(
     text: Column | str, *, kmer_words: int = 5, tuple_length: int = 2, n_tuples: int = 64
@@ -31,15 +34,16 @@ def order_minhash(
     A k-mer is ``kmer_words`` consecutive words, which are separated by ASCII white space and keep
     their case. A shorter text is one k-mer; null and blank texts are the k-mer of no words. A text
     with fewer than ``tuple_length`` k-mers puts all of them into every tuple. Of two k-mers with
-    the same rank the earlier is the smaller.
+    the same rank the earlier is the smaller. Text without spaces gets k-mers of code points.
 
     Rows are handled one by one: repeated ones get the same result, other columns play no part,
     and an empty table stays empty.
     """
     if min(kmer_words, tuple_length, n_tuples) < 1:
         raise ValueError("kmer_words, tuple_length and n_tuples must be positive")
-    words = F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)
-    kmers = _kmers(F.transform(words, lambda word: F.xxhash64(word)), kmer_words)
+    word = rf"(?<!\S)\S{{1,{LONGEST_WORD}}}+(?!\S)|\S"
+    words = F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+    kmers = _kmers(F.transform(words, lambda own: F.xxhash64(own)), kmer_words)
     return _signature(kmers, tuple_length, n_tuples)
 
 

@@ -24,7 +24,9 @@ def chained_hash(values: list[int]) -> int:
 
 
 def by_definition(text: str | None, k: int, length: int, n_tuples: int) -> list[int]:
-    words = [xxh64_intdigest(w.encode(), 42) for w in re.findall(r"\S+", text or "", re.ASCII)]
+    runs = re.findall(r"\S+", text or "", re.ASCII)
+    spelled = [word for run in runs for word in ([run] if len(run) <= 32 else run)]
+    words = [xxh64_intdigest(word.encode(), 42) for word in spelled]
     kmers = [chained_hash(words[at : at + k]) for at in range(max(len(words) - k, 0) + 1)]
     seen, ranks = Counter(), []
     for kmer in kmers:
@@ -85,3 +87,10 @@ def test_empty_tables_and_other_columns(spark):
     assert [row[0] for row in docs.select(order_minhash("text")).collect()] == [
         by_definition("a b", 5, 2, 64)
     ] * 2
+
+
+def test_one_edit_in_a_text_without_spaces_leaves_it_much_alike(spark):
+    draw = random.Random(0)
+    text, other = ("".join(chr(draw.randint(0x4E00, 0x5E00)) for _ in range(3_000)) for _ in "ab")
+    edited, unrelated = likeness_to(spark, text, [f"{text[:1_500]}𠀀{text[1_500:]}", other])
+    assert edited > 0.9 and unrelated == 0
