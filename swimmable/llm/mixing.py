@@ -81,7 +81,8 @@ def mix_sources(
     All columns are carried along. ``annotate`` adds ``rate``, ``copy_num`` (from 1) and the
     ``shuffle_key`` by which the result is sorted, replacing any columns of those names. A draw
     depends on id, source and text, null or not, so identical rows draw alike. An empty table, or
-    weights that name none of its sources, give an empty mix.
+    weights that name none of its sources, give an empty mix. Texts of any length are measured and
+    carried whole, and copies whose keys tie are ordered by their draws.
     """
     rates = repetition_rates(docs, mixture, source_col=source_col, text_col=text_col)
     draw = F.xxhash64(F.lit(mixture.seed), id_col, source_col, text_col)
@@ -95,7 +96,8 @@ def mix_sources(
     n_tasks = task_count(docs.sparkSession)
     lot = F.xxhash64("draw", "copy_num")
     key = F.shiftrightunsigned(lot, 1)
-    shuffled = drawn.repartitionById(n_tasks, hash_range(lot, n_tasks)).sortWithinPartitions(key)
+    dealt = drawn.repartitionById(n_tasks, hash_range(lot, n_tasks))
+    shuffled = dealt.sortWithinPartitions(key, "draw", "copy_num")
     notes = {"rate": F.col("rate"), "copy_num": F.col("copy_num"), "shuffle_key": key}
     return bring_back(shuffled, docs, **(notes if annotate else {}))
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import math
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from swimmable.llm.mixing import Mixture, mix_sources, poisson_quantile, repetition_rates
 from tests.compare import assert_rows
@@ -90,3 +92,24 @@ def test_nothing_to_draw_from(spark):
     assert mix_sources(documents(spark, [(1, "a")]), Mixture({"books": 1})).collect() == []
     with pytest.raises(ValueError, match="not negative"):
         Mixture({"web": -1})
+
+
+def test_the_mix_equals_a_plain_draw_row_for_row(spark):
+    rows = [(n, "word " * (n % 9), "web" if n % 5 else "books") for n in range(300)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    copies = []
+    for doc_id, text, source in rows:
+        draw = 42
+        for part in (bytes(4), struct.pack("<q", doc_id), source.encode(), text.encode()):
+            draw = xxh64_intdigest(part, draw)
+        share = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        count = quantile((draw >> 11) / 2**53, share * sizes.total() / sizes[source])
+        lots = [xxh64_intdigest(struct.pack("<Q", draw), 42)] * count
+        copies += [
+            (xxh64_intdigest(struct.pack("<i", number), lot) >> 1, doc_id, number)
+            for number, lot in enumerate(lots, start=1)
+        ]
+    mixed = mix_sources(documents(spark, rows)).select("shuffle_key", "doc_id", "copy_num")
+    assert mixed.collect() == sorted(copies)
