@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from swimmable.llm import pieces
 from swimmable.llm.conversations import repair_conversations, repair_report
 from swimmable.llm.exact_dedup import find_copies
+from swimmable.llm.fingerprints import as_hex, order_minhash
 from swimmable.llm.main_text import main_text
 from swimmable.llm.minhash_dedup import find_similar
 from swimmable.llm.mixing import Mixture, mix_sources
@@ -18,6 +20,7 @@ from swimmable.llm.simhash import find_near_copies
 from swimmable.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, TEXTS
 from swimmable.llm.token_counts import count_tokens
 from swimmable.llm.toxicity import THRESHOLD, ToxicityTagger
+from swimmable.llm.url_filter import UrlRule, judge_urls
 from swimmable.llm.warc import WebArchive
 from swimmable.llm.whitening import Whitening, is_complete
 from swimmable.sources.folders import Folder
@@ -26,6 +29,19 @@ from swimmable.workspace import materialize, scratch_folder
 N_FOLDS = 5
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Order MinHash, by which it can later be compared with any other."""
+    docs = TEXTS.read(spark, data_dir)
+    return docs.select("doc_id", as_hex(order_minhash("text")).alias("fingerprint"))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, blocklist: str, rules: Sequence[UrlRule] = ()
+) -> DataFrame:
+    """Allow or block every page by the ``rules``, or else by a text file of one URL per line."""
+    return judge_urls(PAGES.read(spark, data_dir), spark.read.text(blocklist).toDF("url"), rules)
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:

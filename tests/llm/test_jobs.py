@@ -14,9 +14,12 @@ import pytest
 
 from swimmable.llm import jobs, jobs_sql
 from swimmable.llm.tables import LABELS
+from swimmable.llm.url_filter import UrlRule
 from swimmable.sources.tables import SchemaError
 from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpus import pages
 from tests.llm.test_conversations import expected_reports
+from tests.llm.test_fingerprints import by_definition
 from tests.llm.test_pieces import LIBRARY
 from tests.llm.test_simhash import close_pairs, fingerprint_of, groups_of
 
@@ -37,6 +40,24 @@ def test_integer_widths_are_converted_but_missing_columns_are_refused(spark):
         LABELS.conform(labels.drop("toxic"))
 
 
+def test_document_fingerprints(spark, small_dir):
+    texts = column_by_id(small_dir, "documents", "text")
+    signatures = {doc_id: by_definition(text, 5, 2, 64) for doc_id, text in texts.items()}
+    expected = [(n, "".join(f"{value:08x}" for value in own)) for n, own in signatures.items()]
+    assert_rows(jobs.document_fingerprints(spark, small_dir), expected)
+
+
+def test_url_verdicts_from_a_blocklist_file(spark, tmp_path):
+    urls = ["http://www.a.example/x?utm_source=y", "http://a.example/y", "http://b.example/", None]
+    pages(spark, [(n, url, None) for n, url in enumerate(urls)]).write.parquet(
+        f"{tmp_path}/pages.parquet"
+    )
+    (listed := tmp_path / "blocked.txt").write_text("https://a.example/x\nhttps://b.example\n")
+    rules = [UrlRule("allow", "b.example")]
+    found = jobs.url_verdicts(spark, str(tmp_path), blocklist=str(listed), rules=rules)
+    assert_rows(found.select("page_id", "verdict"), enumerate(["block", "allow", "allow", "allow"]))
+
+
 def test_archived_pages(spark, medium_dir):
     assert_matches_sql(jobs.archived_pages(spark, medium_dir), jobs_sql.ARCHIVED_PAGES, medium_dir)
 
