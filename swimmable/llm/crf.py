@@ -8,6 +8,8 @@ is switched off between them.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +19,9 @@ import pandas as pd
 from swimmable.llm.lbfgs import minimize
 from swimmable.llm.words import Words
 
+# Forward and backward odds are carried across pieces of this many words.
+PIECE_WORDS = 1 << 17
+
 _STRETCH = 64
 _MAX_LOG_ODDS = 50
 
@@ -29,6 +34,40 @@ class Marginals(NamedTuple):
     log_partition: float
 
 
+class Examples(NamedTuple):
+    """Some texts' tagged words, and each occurrence of a known feature as word and feature."""
+
+    tagged: np.ndarray
+    follows: np.ndarray
+    word_of: np.ndarray
+    feature_of: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str], spans: Sequence, features: np.ndarray) -> Examples:
+        known = pd.Index(features)
+        words = Words.of(texts, lambda seen: _numbers(known, seen).astype(np.int32))
+        _, word_of = found = np.nonzero(words.features >= 0)
+        tagged = words.touching(spans)
+        return cls(tagged, words.follows, word_of.astype(np.int32), words.features[found])
+
+    def counts(self, n_features: int, tagged: np.ndarray, both: np.ndarray) -> np.ndarray:
+        """How often each feature's weight, the transition and the bias enter a tagging's score."""
+        by_feature = np.bincount(self.feature_of, tagged[self.word_of], n_features)
+        return np.append(by_feature, [both[self.follows].sum(), tagged.sum()])
+
+    def observed(self, n_features: int) -> np.ndarray:
+        return self.counts(n_features, self.tagged, self.tagged & np.roll(self.tagged, 1))
+
+    def surprise(self, point: np.ndarray) -> np.ndarray:
+        """The negative log likelihood of the tags under some weights, followed by its slopes."""
+        (transition, bias), n_features = point[-2:], len(point) - 2
+        scores = bias + np.bincount(self.word_of, point[self.feature_of], len(self.tagged))
+        *expected, log_partition = forward_backward(scores, transition * self.follows)
+        observed = self.observed(n_features)
+        own_score = _bounded(scores[self.tagged]).sum() + _bounded(transition) * observed[-2]
+        return np.append(log_partition - own_score, self.counts(n_features, *expected) - observed)
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """The ``weights`` of the hashed ``features``; any other feature has none."""
@@ -39,50 +78,63 @@ class ChainCrf:
     transition: float
 
     @classmethod
-    def fit(cls, words: Words, tagged: np.ndarray, l2: float) -> ChainCrf:
-        """Maximize the penalized likelihood of a tagging, over the features of its tagged words."""
-        all_features = words.features()
-        features = np.unique(all_features[:, tagged])
-        word_of, feature_of = _occurrences(all_features, features)
-        n_pairs = np.count_nonzero(tagged & np.roll(tagged, 1) & words.follows)
-        penalties = np.append(np.full(len(features) + 1, l2), 0)
-
-        def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-            transition, bias = point[-2:]
-            scores = bias + np.bincount(word_of, point[feature_of], len(tagged))
-            expected = forward_backward(scores, transition * words.follows)
-            excess = expected.tagged - tagged
-            slopes = np.append(
-                np.bincount(feature_of, excess[word_of], len(features)),
-                [expected.both[words.follows].sum() - n_pairs, excess.sum()],
-            )
-            own_score = _bounded(scores[tagged]).sum() + _bounded(transition) * n_pairs
-            surprise = expected.log_partition - own_score
-            return surprise + (penalties * point**2).sum() / 2, slopes + penalties * point
-
-        prior = np.log((tagged.sum() + 1) / ((~tagged).sum() + 1))
-        *weights, transition, bias = minimize(loss, np.append(np.zeros(len(features) + 1), prior))
-        return cls(features, np.array(weights), bias, transition)
-
-    def marginals(self, words: Words) -> np.ndarray:
-        """The chance of each word to be tagged, given its whole text."""
-        word_of, feature_of = _occurrences(words.features(), self.features)
-        scores = self.bias + np.bincount(word_of, self.weights[feature_of], len(words.text))
-        return forward_backward(scores, self.transition * words.follows).tagged
+    def fit(cls, features: np.ndarray, total: Callable, l2: float) -> ChainCrf:
+        """Maximize the penalized likelihood. ``total`` sums a function over all ``Examples``.
 
+        Loss and slopes are sums over texts, so the result is the same however these are sliced.
+        """
+        n_features = len(features)
+        tallies = total(lambda own: np.append(len(own.tagged), own.observed(n_features)))
+        n_words, observed = tallies[0], tallies[1:]
+        penalties = np.append(np.full(n_features + 1, l2), 0)
+        # The loss curves more sharply along the weights of common features; this evens that out.
+        scales = (1 + observed) ** -0.25
+
+        def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+            point = scaled * scales
+            summed = total(functools.partial(Examples.surprise, point=point))
+            return summed[0] + penalties @ point**2 / 2, (summed[1:] + penalties * point) * scales
+
+        prior = np.log((observed[-1] + 1) / (n_words - observed[-1] + 1))
+        point = minimize(loss, np.append(np.zeros(n_features + 1), prior) / scales) * scales
+        return cls(features, point[:-2], point[-1], point[-2])
+
+    def marginals(self, texts: Sequence[str]) -> tuple[Words, np.ndarray]:
+        """The texts' words, and the chance of each to be tagged, given its whole text."""
+        known, weights = pd.Index(self.features), np.append(self.weights, 0)
+        words = Words.of(texts, lambda seen: self.bias + weights[_numbers(known, seen)].sum(axis=0))
+        return words, forward_backward(words.features, self.transition * words.follows).tagged
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> Marginals:
-    """Exact marginals, from each word's score and its transition weight with the word before."""
-    own, joint = np.exp(_bounded(scores)), np.exp(_bounded(transitions))
-    forward = _forward_odds(own, joint)
-    backward = _forward_odds(own[::-1], np.roll(joint, -1)[::-1])[::-1]
-    before = np.append(0, forward)[:-1]
-    both = before * joint * backward
-    total = 1 + before + backward + both
-    return Marginals((backward + both) / total, both / total, np.log1p(forward).sum())
 
+def tagged_features(texts: Sequence[str], spans: Sequence) -> np.ndarray:
+    """The distinct features of the words that the spans touch. Only these get a weight."""
+    words = Words.of(texts)
+    return np.unique(words.features[:, words.touching(spans)])
 
-def _forward_odds(own: np.ndarray, joint: np.ndarray) -> np.ndarray:
+
+def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> Marginals:
+    """Exact marginals, from each word's score and its transition weight with the word before."""
+    pieces = [slice(at, at + PIECE_WORDS) for at in range(0, len(scores), PIECE_WORDS)]
+    backward, onward, odds = np.empty(len(scores)), np.append(transitions[1:], 0.0), 0.0
+    for piece in reversed(pieces):
+        own, joint = (np.exp(_bounded(values[piece][::-1])) for values in (scores, onward))
+        backward[piece] = _forward_odds(own, joint, odds)[::-1]
+        odds = backward[piece.start]
+
+    # The results take the place of what is no longer needed.
+    tagged, both, odds, log_partition = backward, onward[: len(scores)], 0.0, 0.0
+    for piece in pieces:
+        own, joint = (np.exp(_bounded(values[piece])) for values in (scores, transitions))
+        forward = _forward_odds(own, joint, odds)
+        before, odds = np.append(odds, forward[:-1]), forward[-1]
+        together = before * joint * backward[piece]
+        total = 1 + before + backward[piece] + together
+        tagged[piece], both[piece] = (backward[piece] + together) / total, together / total
+        log_partition += np.log1p(forward).sum()
+    return Marginals(tagged, both, log_partition)
+
+
+def _forward_odds(own: np.ndarray, joint: np.ndarray, odds_before: float) -> np.ndarray:
     """The odds of each word being tagged, given the words up to it.
 
     The recursion is linear in the two forward probabilities. So the chain is cut into stretches
@@ -99,7 +151,7 @@ def _forward_odds(own: np.ndarray, joint: np.ndarray) -> np.ndarray:
         scale = 1 / plain[0]
         plain, tagged = plain * scale, tagged * scale
 
-    entering = [0.0]
+    entering = [float(odds_before)]
     for a, b, c, d in zip(*tagged.tolist(), *plain.tolist(), strict=True):
         entering.append((a + b * entering[-1]) / (c + d * entering[-1]))
 
@@ -114,8 +166,6 @@ def _bounded(log_odds: np.ndarray) -> np.ndarray:
     return np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
 
-def _occurrences(all_features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of a ``known`` feature, as the word's index and the feature's."""
-    found = pd.Index(known).get_indexer(all_features.ravel())
-    hits = np.flatnonzero(found >= 0)
-    return hits % all_features.shape[1], found[hits]
+def _numbers(known: pd.Index, features: np.ndarray) -> np.ndarray:
+    """Each feature's place among the ``known`` ones, or -1."""
+    return known.get_indexer(features.ravel()).reshape(features.shape)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from swimmable.llm.columns import release_memory
 from swimmable.workspace import cached, materialize
 
 Block = TypeVar("Block")
@@ -43,7 +44,8 @@ def passes_over(
     """
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_row(block) for batch in batches for block in pack(batch))
+        yield from (_as_row(block) for batch in batches for block in pack(batch))
+        release_memory()
 
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     with cached(materialize(rows).mapInArrow(pack_all, "block binary").coalesce(n_cores)) as blocks:

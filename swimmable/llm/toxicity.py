@@ -5,26 +5,27 @@ from __future__ import annotations
 import functools
 import json
 import math
+import warnings
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swimmable.llm.columns import hash_range, map_slices, readable, text_key
-from swimmable.llm.crf import ChainCrf
+from swimmable.llm.columns import map_slices, readable, slices
+from swimmable.llm.crf import ChainCrf, Examples, tagged_features
 from swimmable.llm.fingerprints import order_minhash
 from swimmable.llm.lbfgs import minimize
+from swimmable.llm.passes import passes_over
 from swimmable.llm.toxic_cues import find_cues
-from swimmable.llm.words import Words
+from swimmable.llm.words import N_FORMS, Words
 from swimmable.operators.skew import task_count
 from swimmable.sources.folders import Folder
 from swimmable.workspace import materialize
 
 THRESHOLD = 0.5
-# Each training task fits the model to about this much text, and their weights are averaged.
-CHARS_PER_SHARD = 2_500_000
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _MODEL_FILE = "toxicity.json"
@@ -46,12 +47,13 @@ class ToxicityTagger:
         """Learn from a table of ``text`` and its toxic ``spans``; either may be null.
 
         Every word that a span touches is labelled toxic, and so is its text. Repeated rows count
-        once. Without any toxic word, all texts will score 0.
+        once. Without any toxic word, a warning says that all texts will score 0.
         """
         marked = marked.select(readable("text").alias("text"), F.col("spans").cast(_SPANS))
         marked = materialize(marked.repartition(task_count(marked.sparkSession), "text").distinct())
         tagger = cls(_fit_chain(marked, l2))
         if not len(tagger.crf.features):
+            warnings.warn("no toxic word could be learned; every text will score 0", stacklevel=2)
             return tagger
         outcomes = marked.select(
             F.round(tagger.tag("text")["evidence"], 2).alias("evidence"),
@@ -98,6 +100,7 @@ class ToxicityTagger:
         The evidence is the logarithm of one plus the words' squared marginals. So an insult is not
         diluted by a long text, nor do the tiny marginals of many clean words add up to one. Spans
         are the runs of words that reach ``THRESHOLD``. Null and wordless texts score lowest.
+        A long text is read in pieces, with the chain's odds carried across them.
 
         Rows are handled one by one: repeated ones get the same result, other columns play no part,
         and an empty table stays empty.
@@ -110,8 +113,7 @@ class ToxicityTagger:
         return docs.where(self.tag(text_col)["score"] < THRESHOLD)
 
     def _tag(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts.to_pylist())
-        marginals = self.crf.marginals(words)
+        words, marginals = self.crf.marginals(texts.to_pylist())
         # Rounding hides the last digits, which depend on the texts that share a batch.
         evidence = np.log1p(np.bincount(words.text, marginals**2, len(texts))).round(10)
         scores = _logistic(self.intercept + self.slope * evidence)
@@ -140,54 +142,49 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     """
     hashes = order_minhash("text", tuple_length=1, n_tuples=4)
     sample = materialize(sample.withColumn("hashes", hashes))
-    first = F.min("number").over(Window.partitionBy("hash"))
-    later = sample.select("number", F.explode("hashes").alias("hash")).withColumn("first", first)
-    later = materialize(later.where("number > first").select("number"))
-    return sample.drop("hashes").join(F.broadcast(later), "number", "anti")
+    hashed = sample.select("number", F.explode("hashes").alias("hash"))
+    firsts = hashed.groupBy("hash").agg(F.min("number").alias("first"))
+    later = hashed.join(F.broadcast(firsts), "hash").where("number > first").select("number")
+    return materialize(sample.drop("hashes").join(F.broadcast(later), "number", "anti"))
 
 
 def _cue_spans(cues: np.ndarray, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts.to_pylist())
-    return _spans(words, np.isin(words.forms, cues).any(axis=0))
+    words = Words.of(texts.to_pylist(), lambda seen: np.isin(seen[:N_FORMS], cues).any(axis=0))
+    return _spans(words, words.features)
 
 
 def _spans(words: Words, flagged: np.ndarray) -> pa.Array:
     firsts, lasts = words.runs(flagged)
-    spans = pa.StructArray.from_arrays([words.start[firsts], words.end[lasts]], ["start", "end"])
+    bounds = np.array([words.start[firsts], words.end[lasts]], np.int64)
+    spans = pa.StructArray.from_arrays(list(bounds), ["start", "end"])
     return pa.ListArray.from_arrays(words.offsets(firsts), spans)
 
 
 def _fit_chain(marked: DataFrame, l2: float) -> ChainCrf:
-    """Fit one model per shard of the texts, and average each weight over those that have it."""
-    n_shards = math.ceil((marked.agg(F.sum(F.length("text"))).first()[0] or 1) / CHARS_PER_SHARD)
-    sharded = marked.withColumn("shard", hash_range(text_key("text"), n_shards))
-    fitted = (
-        sharded.repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            lambda rows: _fit_shard(rows, l2),
-            "feature bigint, weight double, bias double, transition double",
-        )
-    )
-    mixed = fitted.groupBy("feature").avg("weight", "bias", "transition").toArrow()
-    features, weights, biases, transitions = map(np.asarray, mixed.sort_by("feature").columns)
+    """One fit to all texts, in which every step sums the loss and its slopes over the cluster."""
+
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (tagged_features(*own) for batch in batches for own in _in_slices(batch))
+        return (pa.record_batch({"feature": features}) for features in found)
+
+    listed = marked.where(F.size("spans") > 0).mapInArrow(list_features, "feature bigint")
+    features = np.sort(listed.distinct().toArrow()["feature"].to_numpy())
     if not len(features):
-        return ChainCrf(features, weights, -math.inf, 0.0)
-    return ChainCrf(features, weights, biases.mean(), transitions.mean())
-
-
-def _fit_shard(rows: pa.Table, l2: float) -> pa.Table:
-    rows = rows.sort_by("text")
-    words = Words.of(rows["text"].to_pylist())
-    tagged, offsets = np.zeros(len(words.text), bool), words.offsets()
-    for index, spans in enumerate(rows["spans"].to_pylist()):
-        own = slice(offsets[index], offsets[index + 1])
-        for span in spans or []:
-            first = np.searchsorted(words.end[own], span["start"], side="right")
-            tagged[own][first : np.searchsorted(words.start[own], span["end"])] = True
-    crf = ChainCrf.fit(words, tagged, l2)
-    shared = {key: np.full(len(crf.features), getattr(crf, key)) for key in ("bias", "transition")}
-    return pa.table({"feature": crf.features, "weight": crf.weights, **shared})
+        return ChainCrf(features, np.empty(0), -math.inf, 0.0)
+
+    def pack(batch: pa.RecordBatch) -> Iterator[Examples]:
+        return (Examples.of(*own, features) for own in _in_slices(batch))
+
+    with passes_over(marked, pack) as passes:
+        return ChainCrf.fit(features, passes.total, l2)
+
+
+def _in_slices(marked: pa.RecordBatch) -> Iterator[tuple[list[str], list]]:
+    """The texts and spans of a batch, a bounded number of bytes at a time."""
+    done = 0
+    for texts in slices(marked["text"]):
+        yield texts.to_pylist(), marked["spans"].slice(done, len(texts)).to_pylist()
+        done += len(texts)
 
 
 def _fit_curve(histogram: list[tuple[float, bool, int]]) -> list[float]:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 # A word is known by itself and by its beginnings of these lengths, which its inflections share.
 PREFIX_LENGTHS = (8, 7, 6, 5, 4)
+N_FORMS = 1 + len(PREFIX_LENGTHS)
+
+# Texts are read this many code points at a time. A word that is longer still counts as several.
+PIECE_LENGTH = 1 << 18
 
 # Strings are hashed as polynomials modulo 2^64 in this odd base: 2^64 over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
@@ -25,44 +30,39 @@ class Words:
     """All words of some texts, in order. A word is a run of letters, marks and digits.
 
     ``text`` is the index of each word's text, and ``start`` and ``end`` count code points in it.
-    ``forms`` has a row of case-folded features for the word and for each of its prefixes.
+    ``features`` has a column per word: its case-folded ``forms``, the word before, the word after.
     """
 
     n_texts: int
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    forms: np.ndarray
+    features: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[str]) -> Words:
-        joined = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
-        folded = _folding()[joined]
-        in_word = folded > 0
-        start, end = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-
-        sums = _powers(_BASE, len(folded))
-        sums *= folded
-        np.cumsum(sums, out=sums)
-        before, unshift = sums[start - 1], _powers(_INVERSE, len(folded))[start - 1]
-        stops = [end, *(np.minimum(start + length, end) for length in PREFIX_LENGTHS)]
-        hashes = np.stack([(sums[stop - 1] - before) * unshift for stop in stops])
-        forms = hashes.view(np.int64) << _KIND_BITS | np.arange(len(stops))[:, None]
-
-        origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, origins)))
-        return cls(len(texts), text, start - origins[text], end - origins[text], forms)
+    def of(cls, texts: Sequence[str], condense: Callable = np.asarray) -> Words:
+        """Read texts piece by piece, and keep what ``condense`` makes of the features."""
+        origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        places, features = [], []
+        # A word is done once the next is known. A blank one stands at either end of them all.
+        held = np.zeros((3 + N_FORMS, 1), np.int64)
+        held[0] = -1
+        for piece in itertools.chain(_pieces("\n".join(texts), origins), [held]):
+            words = np.hstack([held, piece])
+            places.append(words[:3, 1:-1].astype(np.int32))
+            features.append(condense(_with_neighbours(words[0], words[3:])))
+            held = words[:, -2:]
+        return cls(len(texts), *np.hstack(places), np.hstack(features))
+
+    @property
+    def forms(self) -> np.ndarray:
+        """A row of features for the words themselves, and one for each length of prefix."""
+        return self.features[:N_FORMS]
 
     @functools.cached_property
     def follows(self) -> np.ndarray:
         """Whether each word has another before it in its text."""
-        return np.diff(self.text, prepend=-1) == 0
-
-    def features(self) -> np.ndarray:
-        """The ``forms``, and rows for the word before and the word after."""
-        before = np.roll(self.forms[0], 1) * self.follows
-        after = np.roll(self.forms[0] * self.follows, -1)
-        return np.vstack([self.forms, before + len(self.forms), after + len(self.forms) + 1])
+        return np.diff(self.text, prepend=np.int32(-1)) == 0
 
     def offsets(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Where each text's share of the ``chosen`` words begins, and where the last one ends."""
@@ -74,6 +74,44 @@ class Words:
         firsts, lasts = flagged & ~continues, flagged & ~np.roll(continues, -1)
         return np.flatnonzero(firsts), np.flatnonzero(lasts)
 
+    def touching(self, spans_by_text: Sequence[Sequence[dict] | None]) -> np.ndarray:
+        """Whether each word overlaps one of its text's spans, which have a start and an end."""
+        touched, offsets = np.zeros(len(self.text), bool), self.offsets()
+        for index, spans in enumerate(spans_by_text):
+            own = slice(offsets[index], offsets[index + 1])
+            for span in spans or []:
+                first = np.searchsorted(self.end[own], np.int32(span["start"]), side="right")
+                touched[own][first : np.searchsorted(self.start[own], np.int32(span["end"]))] = True
+        return touched
+
+
+def _pieces(joined: str, origins: np.ndarray) -> Iterator[np.ndarray]:
+    """For each piece of the joined texts, rows of its words' texts, starts, ends and forms."""
+    at = 0
+    while at < len(joined):
+        padded = f"\n{joined[at : at + PIECE_LENGTH]}\n"
+        folded = _folding()[np.frombuffer(padded.encode("utf-32-le"), np.uint32)]
+        in_word = folded > 0
+        start, end = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+        n_read = PIECE_LENGTH
+        if len(start) and end[-1] == PIECE_LENGTH and start[-1] > 0:
+            n_read, start, end = start[-1], start[:-1], end[:-1]
+
+        sums = np.cumsum(_powers(_BASE, len(folded)) * folded)
+        unshift = _powers(_INVERSE, len(folded))[start]
+        stops = [end, *(np.minimum(start + length, end) for length in PREFIX_LENGTHS)]
+        hashes = np.stack([(sums[stop] - sums[start]) * unshift for stop in stops])
+        forms = hashes.view(np.int64) << _KIND_BITS | np.arange(N_FORMS)[:, None]
+        text = np.searchsorted(origins, at + start, side="right") - 1
+        yield np.vstack([text, at + start - origins[text], at + end - origins[text], forms])
+        at += n_read
+
+
+def _with_neighbours(text: np.ndarray, forms: np.ndarray) -> np.ndarray:
+    """The features of all but the first and the last of some words."""
+    before, after = (forms[0, at] * (text[at] == text[1:-1]) for at in (np.s_[:-2], np.s_[2:]))
+    return np.vstack([forms[:, 1:-1], before + N_FORMS, after + N_FORMS + 1])
+
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from swimmable.llm import toxicity
-from swimmable.llm.crf import ChainCrf, forward_backward
+from swimmable.llm import crf, words
+from swimmable.llm.crf import ChainCrf, Examples, forward_backward, tagged_features
 from swimmable.llm.toxicity import ToxicityTagger
 from swimmable.llm.words import Words
 from swimmable.sources.folders import Folder
@@ -65,19 +66,77 @@ def test_evidence_travels_along_a_long_chain():
 
 def test_words_have_code_point_offsets_and_ignore_case():
     texts = [text or "" for text in ODD_TEXTS]
-    words = Words.of(texts)
-    found = [texts[t][a:b] for t, a, b in zip(words.text, words.start, words.end, strict=True)]
+    read = Words.of(texts)
+    found = [texts[t][a:b] for t, a, b in zip(read.text, read.start, read.end, strict=True)]
     assert found == [w for text in texts for w in regex.findall(r"[\p{L}\p{M}\p{N}]+", text)]
     first, second, third = Words.of(["École", "écolE, écoles"]).forms.T
     assert (first == second).all() and list(first == third) == [False] * 4 + [True] * 2
 
 
-def test_the_transition_weight_learns_that_spans_run_on():
-    texts = [f"{prose(n, 8)} blarg {prose(-n, 3)} {prose(n + 99, 8)}" for n in range(60)]
-    tagged = np.tile([False] * 8 + [True] * 4 + [False] * 8, 60)
-    crf = ChainCrf.fit(Words.of(texts), tagged, l2=1.0)
-    assert crf.transition > 2
-    assert crf.marginals(Words.of(texts)).sum() == pytest.approx(tagged.sum(), rel=0.01)
+def marked_runs() -> tuple[list[str], list[list[dict]]]:
+    """Texts in which an insult and the three words after it are marked."""
+    parts = [(prose(n, 8), f"blarg {prose(-n, 3)}", prose(n + 99, 8)) for n in range(60)]
+    spans = [[{"start": len(before), "end": len(before + run)}] for before, run, _ in parts]
+    return list(map(" ".join, parts)), spans
+
+
+def fit_in_slices(texts: list[str], spans: list, size: int) -> ChainCrf:
+    features, starts = tagged_features(texts, spans), range(0, len(texts), size)
+    sliced = [Examples.of(texts[at : at + size], spans[at : at + size], features) for at in starts]
+    return ChainCrf.fit(features, lambda measure: sum(map(measure, sliced)), l2=0.5)
+
+
+def test_the_transition_weight_learns_that_spans_run_on_whatever_the_slices():
+    texts, spans = marked_runs()
+    fitted, resliced = (fit_in_slices(texts, spans, size) for size in (60, 7))
+    assert fitted.transition > 2
+    assert fitted.marginals(texts)[1].sum() == pytest.approx(4 * 60, rel=0.01)
+    assert resliced.marginals(texts)[1] == pytest.approx(fitted.marginals(texts)[1], abs=1e-7)
+
+
+def test_the_slopes_match_finite_differences():
+    texts, spans = (own[:3] for own in marked_runs())
+    features = tagged_features(texts, spans)
+    examples = Examples.of(texts, spans, features)
+    point = np.random.default_rng(0).normal(size=len(features) + 2)
+    steps = 1e-5 * np.eye(len(point))
+    rises = [examples.surprise(point + by)[0] - examples.surprise(point - by)[0] for by in steps]
+    assert examples.surprise(point)[1:] == pytest.approx(np.array(rises) / 2e-5, abs=1e-6)
+
+
+def test_pieces_change_no_word_feature_or_marginal(monkeypatch):
+    texts, spans = marked_runs()
+    fitted, texts = fit_in_slices(texts, spans, 60), ["", " ".join(texts), " " * 99, "one", ""]
+    whole, (_, expected) = Words.of(texts), fitted.marginals(texts)
+    monkeypatch.setattr(words, "PIECE_LENGTH", 11)
+    monkeypatch.setattr(crf, "PIECE_WORDS", 3)
+    for name, values in vars(Words.of(texts)).items():
+        assert np.array_equal(values, getattr(whole, name))
+    assert fitted.marginals(texts)[1] == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_huge_text_takes_few_bytes_for_each_character():
+    fitted, text = fit_in_slices(*marked_runs(), 60), prose(0, 10_000) * 100
+    tracemalloc.start()
+    fitted.marginals([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 12 * len(text)
+
+
+def test_scores_and_spans_match_a_sum_over_all_taggings(spark, tagger):
+    text = "an blarg zwibble de go grömp"
+    read, chain = Words.of([text]), tagger.crf
+    weight_of = dict(zip(chain.features, chain.weights, strict=True))
+    scores = [chain.bias + sum(weight_of.get(own, 0) for own in word) for word in read.features.T]
+    taggings = np.array(list(itertools.product([0, 1], repeat=6)))
+    n_pairs = (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+    weights = np.exp(taggings @ scores + chain.transition * n_pairs)
+    marginals = weights @ taggings / weights.sum()
+    log_odds = tagger.intercept + tagger.slope * np.log1p(marginals @ marginals)
+    (tags,) = evaluate(spark, [text], tagger.tag("text"))
+    assert tags.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    assert list(read.touching([[span.asDict() for span in tags.spans]])) == list(marginals >= 0.5)
 
 
 def test_unseen_documents_are_told_apart(spark, tagger):
@@ -105,18 +164,20 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark, tagger):
     assert tagger.keep_clean(documents(spark, [])).collect() == []
 
 
-def test_marked_spans_are_learned_in_shards_and_the_model_is_stored(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(toxicity, "CHARS_PER_SHARD", 5_000)
+def test_marked_spans_are_learned_as_by_one_task_and_the_model_is_stored(spark, tmp_path):
     rows = [(f"de blarg {prose(n, 40)}", [(4, 6)]) for n in range(80)] + [(None, None)]
     marked = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
     ToxicityTagger.fit_to_spans(marked).save(Folder(spark, str(tmp_path)))
     stored = ToxicityTagger.load(Folder(spark, str(tmp_path)))
     (tags,) = evaluate(spark, ["an de blarg go"], stored.tag("text"))
     assert [tuple(span) for span in tags.spans] == [(6, 11)]
+    alone = fit_in_slices([text for text, _ in rows[:80]], [[{"start": 4, "end": 6}]] * 80, 80)
+    assert stored.crf.weights == pytest.approx(alone.weights, abs=1e-6)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, 0)], [(1, 1)]])
 def test_without_evidence_everything_scores_zero(spark, rows):
     docs = documents(spark, [(doc_id, "blarg") for doc_id, _ in rows])
-    untaught = ToxicityTagger.fit_to_labels(docs, labels(spark, rows))
+    with pytest.warns(UserWarning, match="every text will score 0"):
+        untaught = ToxicityTagger.fit_to_labels(docs, labels(spark, rows))
     assert evaluate(spark, ["blarg"], untaught.tag("text")["score"]) == [0]
