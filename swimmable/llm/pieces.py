@@ -12,6 +12,7 @@ import functools
 import itertools
 import math
 import re
+import sys
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -19,14 +20,16 @@ from collections.abc import Callable, Sequence
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.pre_tokens import PreTokenizer
 from swimmable.llm.vocabulary import Kind, ModelType, Vocabulary, read_model
 
-# How many encoded words and checked pairs of pieces a Python worker remembers.
-REMEMBERED_WORDS = 650_000
+# What a Python worker remembers between tasks: encoded words, packed into so many bytes, and
+# checked pairs of pieces, which take about 40 bytes each.
+REMEMBERED_WORD_BYTES = 24 << 20
 REMEMBERED_PAIRS = 650_000
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -88,7 +91,7 @@ class Encoder:
         for text in self._shorter:
             self._matcher.add_word(text, (len(text) - 1, text))
         self._matcher.make_automaton()
-        self._words = _Memo(self._encode_word, REMEMBERED_WORDS)
+        self._words = _Memo(self._encode_word)
         # For each piece, whether each of the pieces tried after it was compatible.
         self._checked: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self._n_checked = 0
@@ -96,8 +99,7 @@ class Encoder:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers."""
         distinct, codes, offsets = self._pre_tokenizer.split(texts)
-        packed = pa.array([self._words[word] for word in distinct], pa.large_binary())
-        return _join_rows(packed, codes, offsets)
+        return _join_rows(self._words.look_up(distinct), codes, offsets)
 
     def _encode_word(self, word: str) -> bytes:
         return b"".join([self._ids.get(part) or self._spell(part) for part in self._split(word)])
@@ -135,7 +137,7 @@ class Encoder:
         if self._n_checked % REMEMBERED_PAIRS == 0:
             self._checked.clear()
         compatible = self._merge(left + right) == ([left, right] if left else [right])
-        self._checked[left][right] = compatible
+        self._checked[left][sys.intern(right)] = compatible
         return compatible
 
     def _merge(self, text: str) -> list[str]:
@@ -186,17 +188,32 @@ class Decoder:
         return self._leading_space and next(shown) == Kind.NORMAL
 
 
-class _Memo(dict):
-    """The results of a function, computed on demand and all forgotten when there are too many."""
+class _Memo:
+    """The results of a function, computed on demand and all forgotten when they fill their bytes.
 
-    def __init__(self, compute: Callable[[str], bytes], capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
+    They are kept in two Arrow arrays, where they take a fifth of what Python's objects would.
+    """
 
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= self._capacity:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self._compute = compute
+        self._keys, self._values = self._pack([])
+
+    def look_up(self, distinct: list[str]) -> pa.Array:
+        if self._keys.nbytes + self._values.nbytes > REMEMBERED_WORD_BYTES:
+            self._keys, self._values = self._pack([])
+        # The few words asked for are hashed, and the many known ones looked up among them.
+        asked = pc.index_in(self._keys, pa.array(distinct, pa.string())).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._keys) + np.arange(len(new))
+        keys, values = self._pack([distinct[index] for index in new.tolist()])
+        self._keys = pa.concat_arrays([self._keys, keys])
+        self._values = pa.concat_arrays([self._values, values])
+        return self._values.take(places)
+
+    def _pack(self, keys: list[str]) -> tuple[pa.Array, pa.Array]:
+        return pa.array(keys, pa.string()), pa.array(map(self._compute, keys), pa.large_binary())
 
 
 def _join_rows(parts: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
