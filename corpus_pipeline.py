@@ -6,12 +6,14 @@ executor costs at most part of one stage.
 
 Every stage reads whole texts of any length, with null as the empty text. Ids and sources may be
 null, and ids may repeat. Repeated rows pass the first stage alike and become one in the second. An
-empty table stays empty, and further columns are carried along whatever their names.
+empty table stays empty, and further columns are carried along whatever their names, except that the
+last stage replaces any that are named like its own: ``ids``, ``n_tokens`` and ``round_trips``.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,17 @@ from swimmable.llm.jobs import fit_toxicity
 from swimmable.llm.mixing import Mixture, mix_sources
 from swimmable.llm.simhash import find_near_copies
 from swimmable.llm.survivors import keep_one_per_group
-from swimmable.llm.tables import DOCUMENTS
-from swimmable.sources.folders import Folder
+from swimmable.llm.tables import DOCUMENTS, LABELS
+from swimmable.llm.vocabulary import read_model
+from swimmable.sources.folders import Folder, files_digest
 from swimmable.workspace import scratch_folder, scratch_scope
 
+NEAR_COPIES = {"shingle_words": 3, "radius": 2}
+MIXTURE = Mixture(smoothing=0.5, epochs=1.0)
+
+# The file in a stage's folder that says what the stage was made from.
+_ORIGIN = "_origin"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents rejected by a tagger learned from the labelled corpus in ``sf_dir``."""
@@ -40,12 +49,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of close SimHash fingerprints: that with the smallest id."""
-    return keep_one_per_group(docs, find_near_copies(docs, shingle_words=3, radius=2))
+    return keep_one_per_group(docs, find_near_copies(docs, **NEAR_COPIES))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which a source's share follows the square root of its size."""
-    return mix_sources(docs, Mixture(smoothing=0.5, epochs=1.0), annotate=False)
+    return mix_sources(docs, MIXTURE, annotate=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,17 +82,23 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     """Apply the stages to the documents in ``sf_dir``, and return the last one's result.
 
     With ``output_dir`` each result stays in a subfolder named for its stage, and a run that was
-    stopped goes on after the last stage that it finished.
+    stopped goes on after the last stage that it finished. Stages that were made from other input
+    files, another tokenizer or other settings are done again.
     """
     folder = Folder(spark, output_dir) if output_dir else scratch_folder(spark)
     docs, resuming = DOCUMENTS.read_unchecked(spark, sf_dir), True
+    inputs = files_digest(docs, LABELS.read(spark, sf_dir))
+    origin = hashlib.sha256(repr([inputs, NEAR_COPIES, MIXTURE]).encode() + read_model())
     for name, stage in STAGES:
         stored = folder / name
-        if resuming := resuming and stored.has("_SUCCESS"):
+        origin.update(name.encode())
+        finished = stored.has("_SUCCESS") and stored.has(_ORIGIN)
+        if resuming := resuming and finished and stored.read_text(_ORIGIN) == origin.hexdigest():
             docs = spark.read.parquet(stored.path)
         else:
             with scratch_scope():
                 docs = stored.store(stage(spark, docs, sf_dir))
+            stored.write_text(_ORIGIN, origin.hexdigest())
     return docs
 
 
