@@ -55,7 +55,7 @@ def instances(
     day_before = F.lag("collection_date").over(geometric_mean.by_date(by))
     ends_window = F.expr("collection_date IS NOT NULL AND NOT day_before <=> collection_date")
     return (
-        geometric_mean.with_windows(days.withColumn("day_before", day_before), rules, by, quirks)
+        geometric_mean.with_windows(days, rules, by, quirks, day_before=day_before)
         .withColumn("geomean", F.when(ends_window, F.col("geomean")))
         .withColumn("fails", geometric_mean.verdict("geomean", rules, quirks) == FAIL)
         .withColumn("season", F.col("own_season"))

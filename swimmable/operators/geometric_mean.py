@@ -78,11 +78,16 @@ def trailing_days(rules: Rules, by: Sequence[str] = ()) -> WindowSpec:
 
 
 def with_windows(
-    days: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+    days: DataFrame,
+    rules: Rules,
+    by: Sequence[str] = (),
+    quirks: Quirk = Quirk.NONE,
+    **alongside: Column,
 ) -> DataFrame:
     """Add ``n_window`` and ``geomean`` of the window that ends on each day.
 
-    The mean is null where the window holds too few samples to be valid.
+    The mean is null where the window holds too few samples to be valid. Further columns over
+    ``by_date`` can be added ``alongside``, in the same pass.
     """
     frame = trailing_days(rules, by)
     totals = {f"window_{term}": F.sum(term).over(frame) for term in terms(quirks)}
@@ -90,8 +95,8 @@ def with_windows(
     if Quirk.MISSING in quirks:
         n_window += F.col("window_n_invalid")
     geomean = F.when(n_window >= rules.min_window_samples, mean(quirks, prefix="window_"))
-    windows = days.withColumns(totals).withColumns({"n_window": n_window, "geomean": geomean})
-    return windows.drop(*totals)
+    windows = days.withColumns(totals | alongside)
+    return windows.withColumns({"n_window": n_window, "geomean": geomean}).drop(*totals)
 
 
 def judge(windows: DataFrame, rules: Rules) -> DataFrame:
