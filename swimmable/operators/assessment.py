@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swimmable.functions.geomean import LOG_TERMS
 from swimmable.functions.seasons import calendar_season, in_period
 from swimmable.functions.sums import sums
 from swimmable.labels import FAIL, GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE, PAIRING
@@ -42,6 +43,14 @@ def sample_sums(
     )
 
 
+def daily_sums(summed: DataFrame) -> DataFrame:
+    """From ``sample_sums``, what ``geometric_mean.daily_totals`` gives for the samples."""
+    scoped = summed.where(geometric_mean.in_scope()).withColumn("season", calendar_season())
+    # Dealt by pairing, the days are already where their windows need them.
+    days = scoped.repartition(*PAIRING).groupBy(*geometric_mean.DAY_KEY).agg(*sums(*LOG_TERMS))
+    return days.withColumn("n_day", F.col("n_valid"))
+
+
 def instances(
     summed: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
 ) -> DataFrame:

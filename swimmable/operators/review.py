@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from swimmable.labels import FAIL
 from swimmable.operators import individual_sample, rolling
+from swimmable.operators.assessment import daily_sums, sample_sums
+from swimmable.operators.individual_sample import COUNTS, INSTANCE_KEY
 from swimmable.operators.joins import null_safe_join
-from swimmable.operators.windows import number_rows
+from swimmable.operators.numbering import number_rows
 from swimmable.rules import Rules
+from swimmable.workspace import materialize
 
 _TIE_BREAK = ("measurement_id", "site_type", "orw", "ws_sqmi")
 
@@ -34,21 +37,32 @@ def units_under_review(verdicts: DataFrame, prior_listings: DataFrame) -> DataFr
     return units.agg(reviewed.alias("reviewed")).where("reviewed").select("au")
 
 
-def pooled_extract(samples: DataFrame, rules: Rules) -> DataFrame:
+def pooled_extract(samples: DataFrame, rules: Rules, summed: DataFrame | None = None) -> DataFrame:
     """The pooled individual samples of some units, numbered by unit and date.
 
-    Labels are added last, so that they are neither shuffled nor sorted.
+    Given their ``sample_sums`` as ``summed``, the samples are read only once. Labels are added
+    last, so that they are neither shuffled nor sorted.
     """
-    pooled = individual_sample.pooled_samples(samples, rules)
-    numbered = number_rows(pooled, ["au", "collection_date", *_TIE_BREAK])
+    counted = materialize(_pooled_sums(_sums_of(samples, rules, summed), rules))
+    pooled = individual_sample.pooled_samples(samples, rules, counted)
+    counts = [
+        counted.where("by_day").selectExpr("au", "collection_date", "n_sample AS n_rows"),
+        counted.where("NOT by_day").selectExpr("au", "n_sample AS n_rows"),
+    ]
+    numbered = number_rows(pooled, ["au", "collection_date", *_TIE_BREAK], counts)
     labelled = numbered.withColumns(individual_sample.detail_labels(rules))
     return labelled.select("row_num", *individual_sample.DETAIL_COLUMNS)
 
 
-def window_extract(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The samples and window means of some units, numbered by date and unit."""
-    dense = rolling.dense_samples(samples, rules)
-    numbered = number_rows(dense, ["collection_date", "au", *_TIE_BREAK, "lag_days"])
+def window_extract(samples: DataFrame, rules: Rules, summed: DataFrame | None = None) -> DataFrame:
+    """The samples and window means of some units, numbered by date and unit.
+
+    Given their ``sample_sums`` as ``summed``, the samples are read only once.
+    """
+    days = materialize(rolling.dense_days(daily_sums(_sums_of(samples, rules, summed)), rules))
+    dense = rolling.dense_samples(samples, days, rules)
+    counts = days.selectExpr("collection_date", "au", "n_day AS n_rows")
+    numbered = number_rows(dense, ["collection_date", "au", *_TIE_BREAK, "lag_days"], [counts])
     return numbered.withColumns(rolling.detail_labels()).select("row_num", *rolling.DETAIL_COLUMNS)
 
 
@@ -67,3 +81,20 @@ def spot_check(samples: DataFrame, size: int) -> DataFrame:
     drawn = population.withColumn("draw_num", draw_num).where(F.col("draw_num") <= size)
     sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     return null_safe_join(drawn, sizes, stratum)
+
+
+def _sums_of(samples: DataFrame, rules: Rules, summed: DataFrame | None) -> DataFrame:
+    return sample_sums(samples, rules) if summed is None else summed
+
+
+def _pooled_sums(summed: DataFrame, rules: Rules) -> DataFrame:
+    """The sums of eligible instances, and whether all those of their unit are kept ``by_day``."""
+    in_instance = F.sum("n_sample").over(Window.partitionBy(*INSTANCE_KEY))
+    by_day = F.bool_and(F.isnotnull("collection_date")).over(Window.partitionBy("au"))
+    return (
+        summed.select(*INSTANCE_KEY, "collection_date", *COUNTS)
+        .repartition("au")
+        .withColumn("in_instance", in_instance)
+        .where(F.col("in_instance") >= rules.min_season_samples)
+        .withColumn("by_day", by_day)
+    )

@@ -96,6 +96,7 @@ def place_in_days(
     sums = {"place_in_day": F.lit(1), **{f"{term}_in_day": F.col(term) for term in terms}}
 
     hot = hot_keys_by_count(days, ["day"], "n_day")
+    samples = materialize(samples) if hot else samples
     placed = samples.where(~hot.matches).join(days, "day")
     placed = placed.withColumns(running_sums(["day"], order, sums))
     if hot:
@@ -151,18 +152,18 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
     return days.join(F.broadcast(counts), "collection_date")
 
 
-def dense_samples(samples: DataFrame, rules: Rules) -> DataFrame:
-    """Every sample of the pairings that have a valid window, with its span and window mean.
-
-    ``samples`` are read twice.
-    """
-    scoped = samples.where(in_scope())
+def dense_days(days: DataFrame, rules: Rules) -> DataFrame:
+    """From daily totals, the days of pairings that have a valid window, with spans and means."""
     dense = F.count("geomean").over(Window.partitionBy(*PAIRING)) > 0
-    days = with_spans(with_windows(daily_totals(scoped), rules), rules).withColumn("dense", dense)
-    days = days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")
+    days = with_spans(with_windows(days, rules), rules).withColumn("dense", dense)
+    return days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")
+
+
+def dense_samples(samples: DataFrame, days: DataFrame, rules: Rules) -> DataFrame:
+    """Every sample of some ``dense_days``, with its span and window mean."""
     lag_days = span_days("place_in_day")
     roll_geo = F.when(lag_days <= rules.window_days, F.col("geomean"))
-    return place_in_days(scoped, days, tie_break=["ws_sqmi"]).select(
+    return place_in_days(samples.where(in_scope()), days, tie_break=["ws_sqmi"]).select(
         *SAMPLE_COLUMNS, "season", lag_days.alias("lag_days"), roll_geo.alias("roll_geo")
     )
 
@@ -173,8 +174,9 @@ def detail_labels() -> dict[str, Column]:
 
 
 def detail(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The ``dense_samples`` with their labels."""
-    return dense_samples(samples, rules).withColumns(detail_labels()).select(*DETAIL_COLUMNS)
+    """The ``dense_samples`` with their labels. ``samples`` are read twice."""
+    days = dense_days(daily_totals(samples), rules)
+    return dense_samples(samples, days, rules).withColumns(detail_labels()).select(*DETAIL_COLUMNS)
 
 
 def mean_by_width(samples: DataFrame, rules: Rules) -> DataFrame:

@@ -1,7 +1,8 @@
 """Material for checking a cycle by hand: the verdicts to look at and the samples behind them.
 
 A unit is under review if it fails, or if it has any verdict and was listed before. The units are
-chosen first, and only their stations' measurements go through the detailed steps.
+chosen first, and only their stations' measurements go through the detailed steps. An extract reads
+the measurements twice: for the sums that give its units, windows and row numbers, and for its rows.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
 from swimmable.operators import individual_sample, review
-from swimmable.operators.assessment import cycle_verdicts
-from swimmable.operators.samples import narrow_to_units, rereadable_samples
+from swimmable.operators.assessment import results_of_sums, sample_sums
+from swimmable.operators.joins import null_safe_join
+from swimmable.operators.samples import cycle_samples, narrow_to_units, rereadable_samples
 from swimmable.plans.cycle import assess_cycle
 from swimmable.plans.inputs import SCREENED, CleanUp, read_listings, read_monitoring
 from swimmable.rules import DEFAULT_RULES, Rules
@@ -62,8 +64,8 @@ def review_extract_is(
     that the cycle was run with. ``listings_csv`` replaces the stored list. The extract is stored as
     Parquet in its order, and ``with_csv`` adds a copy for spreadsheets.
     """
-    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    extracts = {INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules)}
+    samples, summed = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    extracts = {INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules, summed)}
     files = CycleFiles(output_folder(spark, output_dir, "review"))
     return files.write_extracts(extracts, with_csv)[INDIVIDUAL_SAMPLE]
 
@@ -83,8 +85,8 @@ def review_extract_gm(
 
     The settings are those of ``review_extract_is``.
     """
-    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    extracts = {GEOMETRIC_MEAN: review.window_extract(samples, rules)}
+    samples, summed = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    extracts = {GEOMETRIC_MEAN: review.window_extract(samples, rules, summed)}
     files = CycleFiles(output_folder(spark, output_dir, "review"))
     return files.write_extracts(extracts, with_csv)[GEOMETRIC_MEAN]
 
@@ -110,11 +112,12 @@ def review_published_cycle(
     if not cycle_dir:
         cycle_dir = (folder / "cycle").path
         assess_cycle(spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up)
-    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    samples, _ = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
     samples = materialize(samples)
+    summed = materialize(sample_sums(samples, rules))
     extracts = {
-        INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules),
-        GEOMETRIC_MEAN: review.window_extract(samples, rules),
+        INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules, summed),
+        GEOMETRIC_MEAN: review.window_extract(samples, rules, summed),
     }
     pooled, windows = (
         rows.select(F.lit(method).alias("method"), "*")
@@ -137,23 +140,28 @@ def review_spot_check_sample(
 
     The units are chosen as by ``review_extract_is``.
     """
-    samples = _reviewed_samples(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    return review.spot_check(individual_sample.detail(samples, rules), size)
+    samples, summed = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
+    return review.spot_check(individual_sample.pooled_samples(samples, rules, summed), size)
 
 
-def _reviewed_samples(
+def _under_review(
     spark: SparkSession,
     data_dir: str,
     rules: Rules,
     clean_up: CleanUp,
     cycle_dir: str | None,
     listings_csv: str | None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The samples of the units under review, and their ``sample_sums``."""
     monitoring = read_monitoring(spark, data_dir, rules, clean_up)
+    listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
     if cycle_dir:
         verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
-    else:
-        verdicts = cycle_verdicts(monitoring, rules)
-    listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
-    units = review.units_under_review(verdicts, listings)
-    return rereadable_samples(narrow_to_units(monitoring, units), rules)
+        reviewed = narrow_to_units(monitoring, review.units_under_review(verdicts, listings))
+        samples = rereadable_samples(reviewed, rules)
+        return samples, sample_sums(samples, rules)
+    summed = materialize(sample_sums(cycle_samples(monitoring, rules), rules))
+    verdicts = results_of_sums(summed, rules)
+    reviewed = narrow_to_units(monitoring, review.units_under_review(verdicts, listings))
+    of_reviewed = null_safe_join(summed, reviewed.station_units.select("au"), ["au"], "semi")
+    return rereadable_samples(reviewed, rules), of_reviewed

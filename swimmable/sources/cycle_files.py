@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from swimmable.labels import INDIVIDUAL_SAMPLE, PAIRING
 from swimmable.sources.csv_files import read_csv, write_csv
 from swimmable.sources.folders import Folder
 from swimmable.sources.publication import Publication, Writer
-from swimmable.workspace import materialize
+from swimmable.workspace import cached, materialize
 
 VERDICT_HEADER = ("AU", "Season", "SiteType", "ORW", "ASSESSMENT", "method")
 VERDICT_SCHEMA = (
@@ -64,7 +65,12 @@ class CycleFiles:
             writers[name] = functools.partial(Folder.store, rows=extracts[method])
             if with_csv or self.folder.has(f"{name}_csv"):
                 writers[f"{name}_csv"] = functools.partial(write_csv, extracts[method])
-        Publication(self.folder).replace(writers)
+        with ExitStack() as kept:
+            # Unlike a stored table, the cache hands the rows to a second writer in their order.
+            if len(writers) > len(extracts) or any(map(self.folder.has, writers)):
+                for rows in extracts.values():
+                    kept.enter_context(cached(rows))
+            Publication(self.folder).replace(writers)
         return {
             method: self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path)
             for (method, rows), name in zip(extracts.items(), names.values(), strict=True)

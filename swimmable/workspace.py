@@ -76,16 +76,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def pinned(rows: DataFrame) -> DataFrame:
-    """Plan and shuffle ``rows`` once, so that every later use sees the same partitions and order.
-
-    Nothing is stored but the shuffle's own files, which Spark computes again if they are lost.
-    """
-    spark = rows.sparkSession
-    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
-    return DataFrame(planned, spark)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block."""
