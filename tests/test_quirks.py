@@ -92,6 +92,17 @@ def test_widths_and_means_as_written_sample_by_sample(spark, data_dir):
     assert_rows(shown.where("au IN ('long', 'sparse')"), expected)
 
 
+def test_a_whole_cycle_as_written(spark, data_dir):
+    verdicts = audit.assess_cycle_as_written(spark, data_dir)
+    expected = [
+        ("brook", "SECONDARY_WS", STREAM, "N", "ATTAIN", "IS"),
+        ("old lake", "PRIMARY", "LAKES", "N", "ATTAIN", "IS"),
+        ("old lake", "PRIMARY", "LAKES", "N", "FAIL", "GM"),
+        ("gappy", "PRIMARY", STREAM, "N", "ATTAIN", "IS"),
+    ]
+    assert_rows(verdicts.where("au IN ('brook', 'icy', 'old lake', 'new lake', 'gappy')"), expected)
+
+
 # Among these, every quirk is on and off beside every other one that is on.
 @pytest.mark.parametrize(
     "names",
