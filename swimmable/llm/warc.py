@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from swimmable.llm.capture_index import CaptureIndex
-from swimmable.llm.columns import or_empty
+from swimmable.llm.columns import or_empty, slices
 from swimmable.llm.shared_files import Extent, claim, create_file, read_extents
 from swimmable.llm.warc_records import Page, pack_capture, pack_warcinfo, unpack_capture
 from swimmable.operators.joins import lookup_join
@@ -23,7 +24,11 @@ from swimmable.operators.skew import task_count
 from swimmable.sources.folders import Folder
 from swimmable.workspace import materialize
 
+# Records are fetched, and then handed on, in portions that end at the first of these bounds.
 RECORDS_AT_A_TIME = 500
+BYTES_AT_A_TIME = 4 << 20
+
+Entry = TypeVar("Entry")
 
 _EXTENT = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _CAPTURES = pa.schema(
@@ -61,7 +66,7 @@ class WebArchive:
         or more, the one with the smallest id is a response and the others revisit it. A null id
         counts as the largest, and rows that tie for the smallest are all responses. A null or empty
         URL is stored as ``about:blank``. Other columns are ignored; no rows give an empty archive.
-        A page of any length is stored whole, and a task holds ``RECORDS_AT_A_TIME`` pages at once.
+        A page of any length is stored whole, and the longer they are the fewer a task holds.
 
         Each task writes a file under a name of its own. Only the files of committed tasks reach
         the index, so those that lost executors leave behind are never read.
@@ -95,7 +100,8 @@ class WebArchive:
         """Every record whose canonical URL is that of some ``url``, once each.
 
         The columns are page_id, url, record_type, refers_to and payload; a revisit gets the
-        payload of its response. A null or malformed URL finds the records of such URLs.
+        payload of its response. A null or malformed URL finds the records of such URLs. A task
+        holds about ``BYTES_AT_A_TIME`` of payloads, or a single longer one.
         """
         extents = from_arrow_schema(pa.schema({"record": _EXTENT, "response": _EXTENT}))
         captures = materialize(self._index.find(urls, extents.simpleString()))
@@ -127,8 +133,20 @@ def _with_responses(captures: DataFrame) -> DataFrame:
 
 def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     for batch in batches:
-        for start in range(0, len(batch), RECORDS_AT_A_TIME):
-            yield batch.slice(start, RECORDS_AT_A_TIME).to_pylist()
+        ends = itertools.accumulate(map(len, slices(batch["payload"])), initial=0)
+        yield from (batch[start:end].to_pylist() for start, end in itertools.pairwise(ends))
+
+
+def _portions(entries: Iterable[Entry], n_bytes: Callable[[Entry], int]) -> Iterator[list[Entry]]:
+    portion, held = [], 0
+    for entry in entries:
+        portion.append(entry)
+        held += n_bytes(entry)
+        if len(portion) == RECORDS_AT_A_TIME or held >= BYTES_AT_A_TIME:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
 
 
 def _write_file(
@@ -151,13 +169,22 @@ def _write_file(
 
 
 def _read_records(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _few_at_a_time(batches):
-        own = [Extent(**row["record"]) for row in rows]
-        full = [Extent(**(row["response"] or row["record"])) for row in rows]
-        packed = read_extents(folder_uri, own + full)
-        stored = {extent: unpack_capture(member) for extent, member in packed.items()}
-        records = [
-            stored[record]._asdict() | {"payload": stored[response].payload}
-            for record, response in zip(own, full, strict=True)
-        ]
-        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+    wanted = (
+        (Extent(**row["record"]), Extent(**(row["response"] or row["record"])))
+        for batch in batches
+        for row in batch.to_pylist()
+    )
+    # A record's stored length says little about its payload's, so each has a bound of its own.
+    requests = _portions(wanted, lambda extents: sum(extent.length for extent in set(extents)))
+    records = (record for request in requests for record in _unpacked(folder_uri, request))
+    for portion in _portions(records, lambda record: len(record["payload"])):
+        yield pa.RecordBatch.from_pylist(portion, _RECORDS)
+
+
+def _unpacked(folder_uri: str, wanted: list[tuple[Extent, Extent]]) -> Iterator[dict]:
+    """For each record and its response, the fields of the first with the payload of the second."""
+    packed = read_extents(folder_uri, itertools.chain.from_iterable(wanted))
+    for own, full in wanted:
+        record = unpack_capture(packed[own])
+        response = record if full == own else unpack_capture(packed[full])
+        yield record._asdict() | {"payload": response.payload}

@@ -9,9 +9,10 @@ from datetime import UTC, datetime
 from email.parser import BytesHeaderParser
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from swimmable.llm import capture_index
+from swimmable.llm import capture_index, warc
 from swimmable.llm.warc import WebArchive
 from swimmable.llm.warc_records import unpack_capture
 from swimmable.sources.folders import Folder
@@ -115,6 +116,19 @@ def test_a_lookup_reads_only_its_own_record(spark, tmp_path):
     assert [row.url for row in archive.fetch(urls(spark, last)).collect()] == [last]
 
 
+@pytest.mark.parametrize("n_bytes", [0, 700_000, 5_000_000])
+def test_a_task_holds_the_fewer_pages_the_longer_they_are(tmp_path, n_bytes):
+    page = {"url": "http://a.test/", "payload": b"x" * n_bytes, "digest": "", "is_revisit": False}
+    batch = pa.RecordBatch.from_pylist([page | {"page_id": n} for n in range(20)])
+    written = list(warc._write_file(tmp_path.as_uri(), "2024-05-06T07:08:09Z", iter([batch])))
+    wanted = [row | {"response": None} for captures in written for row in captures.to_pylist()]
+    read = list(warc._read_records(tmp_path.as_uri(), iter([pa.RecordBatch.from_pylist(wanted)])))
+
+    assert all((len(portion) - 1) * n_bytes < warc.BYTES_AT_A_TIME for portion in written + read)
+    found = pa.Table.from_batches(read).to_pydict()
+    assert found["page_id"] == list(range(20)) and set(found["payload"]) == {page["payload"]}
+
+
 def test_empty_unfinished_and_occupied_archives(spark, tmp_path):
     archive = archived(spark, tmp_path / "empty", [])
     assert_rows(archive.fetch(urls(spark, "http://a.test/", None)), [])
