@@ -19,11 +19,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from swimmable.llm import turn_edits
 from swimmable.llm.auction import Arc, Auction, Lattice, shortcuts
-from swimmable.llm.columns import readable
+from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.turn_edits import BLANK, DUPLICATE, END, OTHER, START, TRUNCATED, EditCosts
 from swimmable.operators.joins import lookup_join
 from swimmable.operators.skew import hot_keys_by_count
@@ -40,7 +40,8 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _ROW = ("turn", "role", "text")
 _LAYER = "array<struct<label: int, source: string, target: string, cost: bigint>>"
-_SCRIPT = "audit string, cost bigint, messages array<struct<row: int, role: string>>"
+_MESSAGE = pa.struct({"row": pa.int32(), "role": pa.string()})
+_SCRIPT = pa.struct({"audit": pa.string(), "cost": pa.int64(), "messages": pa.list_(_MESSAGE)})
 _REPORTS_PER_BATCH = 1_000
 
 
@@ -72,10 +73,11 @@ def repair_conversations(
         short = lookup_join(rows, lengths, ["key"], "anti", n_facts="count")
         parts = _single_parts(short).unionByName(_linked_parts(rows, lengths, costs))
 
-    edit = _per_row(functools.partial(turn_edits.cheapest_script, costs), _SCRIPT)
+    problem, solve = F.concat("origin", "goal", "shapes"), functools.partial(_scripts, costs)
+    script = map_slices(problem, solve, from_arrow_type(_SCRIPT).simpleString())
     faults = (F.size(F.array_remove(F.transform("rows", _has(f)), False)) for f in FAULTS)
     counts = [_over_neighbours(_gap), *faults, _over_neighbours(_illegal), F.col("script.cost")]
-    return parts.withColumn("script", edit("shapes", "origin", "goal")).select(
+    return parts.withColumn("script", script).select(
         F.col("key.id").alias(id_col),
         "part",
         "n_parts",
@@ -88,13 +90,16 @@ def repair_conversations(
 def repair_report(parts: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """Each conversation's ``COUNTS``, whole ``audit`` and ``repaired_sha256``.
 
-    The digest is that of the lines ``role:text``. It can only be computed from front to back, so a
-    conversation's parts stream through one task, which holds one batch of them at a time.
+    The digest is that of the lines ``role:text``. A conversation in one part is digested where it
+    lies. The parts of a longer one must be taken from front to back, so they stream through one
+    task, which holds one batch of them at a time.
     """
     lines = F.transform("messages", lambda m: F.concat(m["role"], F.lit(":"), m["text"]))
-    pieces = parts.select(id_col, *COUNTS, "audit", F.array_join(lines, "\n").alias("text"), "part")
+    text, summary = F.array_join(lines, "\n"), (id_col, *COUNTS, "audit")
+    whole = parts.where("n_parts = 1").select(*summary, F.sha2(text, 256).alias("repaired_sha256"))
+    pieces = parts.where("n_parts > 1").select(*summary, text.alias("text"), "part")
     in_order = pieces.repartition(id_col).sortWithinPartitions(id_col, "part").drop("part")
-    schema = in_order.withColumnRenamed("text", "repaired_sha256").schema.toNullable()
+    schema = whole.schema.toNullable()
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -103,7 +108,7 @@ def repair_report(parts: DataFrame, id_col: str = "conv_id") -> DataFrame:
         while ready := list(itertools.islice(reports, _REPORTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(ready, to_arrow_schema(schema))
 
-    return in_order.mapInArrow(join_up, schema)
+    return whole.union(in_order.mapInArrow(join_up, schema))
 
 
 def _single_parts(rows: DataFrame) -> DataFrame:
@@ -172,6 +177,16 @@ def _end_states(layers: DataFrame) -> DataFrame:
     )
 
 
+def _scripts(costs: EditCosts, problems: pa.Array) -> pa.Array:
+    """The script for each text of origin, goal and shapes. Parts of the same build share one."""
+    distinct = problems.dictionary_encode()
+    scripts = [
+        turn_edits.cheapest_script(costs, problem[2:], origin=problem[0], goal=problem[1])
+        for problem in distinct.dictionary.to_pylist()
+    ]
+    return pa.array(scripts, _SCRIPT).take(distinct.indices)
+
+
 def _per_row(function: Callable, return_type: str) -> Callable[..., Column]:
     return F.udf(lambda *values: function(*values), return_type, useArrow=True)
 

@@ -156,8 +156,9 @@ def test_odd_rows_of_short_conversations_take_one_shuffle(spark, capsys):
     turns = with_clashes(spark.createDataFrame(rows, SCHEMA), "key place part rows count cost")
     parts = repair_conversations(turns)
     assert_rows(repair_report(parts), expected_reports(rows))
-    parts.explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    for result in (parts, repair_report(parts)):
+        result.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_long_conversations_are_repaired_exactly_in_bounded_parts(spark, monkeypatch, either_scale):
