@@ -6,28 +6,29 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swimmable.calendars import SeasonPeriod
+from swimmable.calendars import CalendarError, SeasonPeriod
 from swimmable.functions.text import year_first_date
-from swimmable.rules import Period, Rules
+from swimmable.rules import Rules
 from swimmable.sources.csv_files import read_text_columns
 from swimmable.sources.folders import Folder
 from swimmable.sources.tables import CATALOG_PREFIX, SEASON_PERIODS
 
+# The periods become part of the rules. This many would give every day of a century its own.
+MAX_PERIODS = 36_525
+
 
 def with_season_periods(spark: SparkSession, rules: Rules, path: str) -> Rules:
     """The rules with the periods of a CSV or Parquet table, or of ``catalog:<table>``.
 
     It needs the columns ``season_instance``, ``start_date`` and ``end_date``, so the saved result
-    of the job ``season_periods`` can be edited and read back. Repeated rows count once, and periods
-    outside the rules' dates are ignored. A missing value or an overlap raises ``CalendarError``.
+    of the job ``season_periods`` can be edited and read back. Repeated rows count once. Periods of
+    all years are kept, since some jobs apply the rules to other cycles too. A missing value, an
+    overlap or more than ``MAX_PERIODS`` raise ``CalendarError``.
     """
-    spans = (rules.period, rules.history)
-    span = Period(min(own.start for own in spans), max(own.end for own in spans))
-    outside = f"end_date < DATE '{span.start}' OR start_date > DATE '{span.end}'"
-    ignored = f"start_date <= end_date AND ({outside})"
-    periods = SEASON_PERIODS.conform(_read(spark, path)).where(f"({ignored}) IS NOT TRUE")
-    # More periods than days must overlap, so this many rows are either all or enough to refuse.
-    rows = periods.distinct().orderBy("start_date").take(span.n_days + 1)
+    periods = SEASON_PERIODS.conform(_read(spark, path))
+    rows = periods.distinct().orderBy("start_date").take(MAX_PERIODS + 1)
+    if len(rows) > MAX_PERIODS:
+        raise CalendarError(f"{path} lists more than {MAX_PERIODS} periods")
     listed = tuple(SeasonPeriod(*row) for row in rows)
     return replace(rules, calendar=replace(rules.calendar, periods=listed))
 

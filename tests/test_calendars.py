@@ -14,6 +14,7 @@ from swimmable.cli import main
 from swimmable.labels import LAKE, STREAM
 from swimmable.operators.calendar import calendar_days, periods_of
 from swimmable.plans import cycle, cycle_sql, exceedance, quality, seasons, seasons_sql
+from swimmable.sources import season_periods
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
 from swimmable.sources.season_periods import with_season_periods
@@ -198,3 +199,27 @@ def test_periods_outside_the_period_of_record_leave_one_instance(spark):
     rules = replace(TWO_PERIODS, period=Period(date(2019, 4, 30), date(2019, 5, 1)))
     found = calendar_days(spark, rules).select("season", "season_instance")
     assert_rows(found, [("SECONDARY", None), ("PRIMARY", None)])
+
+
+def test_listed_periods_hold_in_every_cycle_of_a_backfill(spark, tmp_path):
+    # Each year has eight low results in a listed period, and four high ones in none.
+    measurements = [
+        row
+        for year in (2010, 2030)
+        for row in daily(year, "S1", [10.0] * 8 + [900.0] * 4, start=date(year, 6, 1))
+    ]
+    data_dir = write_tables(tmp_path / "in", **SUMMER | {"measurements": measurements})
+    table = tmp_path / "periods.csv"
+    table.write_text(HEADER + "Past,2010-06-01,2010-06-08\nFuture,2030-06-01,2030-06-08")
+    options = ["--season-periods", str(table), "--cycle-years", "2012", "2032"]
+    assert main(["backfill_cycles", data_dir, "--output-dir", str(tmp_path), *options]) == 0
+    stored = spark.read.parquet(str(tmp_path / "cycles"))
+    assert_rows(stored.select("cycle_year", "assessment"), [(2012, "ATTAIN"), (2032, "ATTAIN")])
+
+
+def test_a_table_too_long_for_a_calendar_is_refused_and_not_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(season_periods, "MAX_PERIODS", 1)
+    table = tmp_path / "periods.csv"
+    table.write_text(HEADER + "A,2021-05-01,2021-05-31\nB,2021-06-01,2021-06-30")
+    with pytest.raises(CalendarError, match="more than 1 periods"):
+        with_season_periods(spark, DEFAULT_RULES, str(table))
