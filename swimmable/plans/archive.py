@@ -66,7 +66,8 @@ def assess_archived_cycle(
     monitoring = Monitoring(
         archive.read_cycle(rules), SITES.read(spark, data_dir), STATION_UNITS.read(spark, data_dir)
     )
-    return CycleFiles(folder).publish(assessment.results(cycle_samples(monitoring, rules), rules))
+    results = assessment.results(cycle_samples(monitoring, rules), rules)
+    return CycleFiles(folder).publish(results, rules)
 
 
 def _inventory(stored: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
 from swimmable.sources.database import Database
+from swimmable.sources.rule_files import bind_rules
 from swimmable.sources.stored import NumberedParts
 from swimmable.sources.tables import SITE_TYPE_ALIASES, SITES, Monitoring
 from swimmable.workspace import materialize, output_folder
@@ -42,7 +43,7 @@ def assess_cycle(
     monitoring = read_monitoring(spark, data_dir, rules, clean_up)
     assessable = samples.cycle_samples(monitoring, rules, quirks)
     results = assessment.results(assessable, rules, quirks=quirks)
-    return CycleFiles(output_folder(spark, output_dir, "cycle")).publish(results)
+    return CycleFiles(output_folder(spark, output_dir, "cycle")).publish(results, rules)
 
 
 def assess_cycle_screened(
@@ -67,11 +68,13 @@ def backfill_cycles(
     """Assess several cycles, each over its own five years, in one run that can be restarted.
 
     Every cycle is stored in its own folder and then marked finished. A restart skips the finished
-    ones, and all others share one pass over the measurements. Returns the stored verdicts.
+    ones, and all others share one pass over the measurements. It stops if the folder was begun
+    under other rules. Returns the stored verdicts.
     """
     cycle_years = sorted(set(cycle_years))
     folder = output_folder(spark, output_dir, "backfill")
     stored = NumberedParts(folder / "cycles", "cycle_year", VERDICT_SCHEMA)
+    bind_rules(stored.folder, rules, free=("cycle_year", "period", "history"))
     pending = {year: Period.of_cycle(year) for year in cycle_years if not stored.is_finished(year)}
     log.info("of the cycles %s, %s are still to be assessed", cycle_years, list(pending))
     if pending:

@@ -10,6 +10,7 @@ from swimmable.operators.joins import lookup_join
 from swimmable.operators.samples import assessable
 from swimmable.operators.screening import without_units
 from swimmable.plans.inputs import read_failed_units, read_listings
+from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
@@ -50,17 +51,24 @@ def assess_legacy_cycle(
     rules: Rules = DEFAULT_RULES,
     flat_table: str | None = None,
     failures_csv: str | None = None,
+    quirks: Quirk = Quirk.NONE,
 ) -> DataFrame:
     """Judge the cleaned flat table by both methods, and write the verdict and rate files.
 
     Every dated sample counts. Those outside the period of record together form one further
     season instance of their pairing. The inputs are those of ``clean_legacy_samples``.
+
+    ``quirks`` brings back any faults of the rules as first written, to audit the verdicts issued
+    from this table. It has no key, so ``Quirk.WINDOW`` takes a day's samples by rising result.
     """
     cleaned = clean_legacy_samples(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
-    results = assessment.results(assessable(cleaned, rules), rules)
-    return CycleFiles(output_folder(spark, output_dir, "legacy-cycle")).publish(results)
+    samples = assessable(cleaned, rules, quirks)
+    if Quirk.WINDOW in quirks:
+        samples = legacy.with_stand_ins(samples)
+    results = assessment.results(samples, rules, quirks=quirks)
+    return CycleFiles(output_folder(spark, output_dir, "legacy-cycle")).publish(results, rules)
 
 
 def legacy_review_extract_is(
@@ -130,7 +138,7 @@ def _reviewed_samples(
 ) -> DataFrame:
     spark, samples = cleaned.sparkSession, assessable(cleaned, rules)
     if cycle_dir:
-        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
+        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts(rules)
     else:
         verdicts = assessment.verdicts(samples, rules)
     listings = read_listings(spark, data_dir, LEGACY_LISTINGS, listings_csv)

@@ -104,7 +104,7 @@ def qc_gated_cycle(
     results = assessment.results(samples, rules)
     gated = materialize(screening.with_exclusions(results, screened_out, outside))
     cleared = F.col("excluded_by") == NONE
-    CycleFiles(folder).publish(gated.where(cleared))
+    CycleFiles(folder).publish(gated.where(cleared), rules)
     return gated.select(
         *VERDICT_KEY,
         "excluded_by",

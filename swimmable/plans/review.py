@@ -3,6 +3,7 @@
 A unit is under review if it fails, or if it has any verdict and was listed before. The units are
 chosen first, and only their stations' measurements go through the detailed steps. An extract reads
 the measurements twice: for the sums that give its units, windows and row numbers, and for its rows.
+A published cycle must be reviewed under its own period, calendar and minimum counts.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def review_listing(
     if not cycle_dir:
         cycle_dir = output_folder(spark, output_dir, "review").path
         assess_cycle(spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up)
-    verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
+    verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts(rules)
     listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
     return review.listing(verdicts, listings, rules)
 
@@ -156,7 +157,7 @@ def _under_review(
     monitoring = read_monitoring(spark, data_dir, rules, clean_up)
     listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
     if cycle_dir:
-        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts()
+        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts(rules)
         reviewed = narrow_to_units(monitoring, review.units_under_review(verdicts, listings))
         samples = rereadable_samples(reviewed, rules)
         return samples, sample_sums(samples, rules)

@@ -65,8 +65,9 @@ def publish_calendars(
     """Assess any named calendars in one pass over the samples, with a subfolder for each."""
     placed = calendar.in_each_calendar(samples, rules, calendars)
     results = materialize(assessment.results(placed, rules, by=["calendar_name"]))
-    for name in calendars:
-        CycleFiles(folder / name).publish(results.where(F.col("calendar_name") == name))
+    for name, own in calendars.items():
+        of_calendar = results.where(F.col("calendar_name") == name)
+        CycleFiles(folder / name).publish(of_calendar, replace(rules, calendar=own))
     return results.selectExpr(
         "calendar_name",
         *VERDICT_KEY,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from calendar import monthrange
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from swimmable.calendars import SeasonCalendar, SeasonPeriod
@@ -152,5 +153,24 @@ class Rules:
             settings.setdefault("period", Period.of_cycle(settings["cycle_year"]))
         return cls(**settings)
 
+    def to_toml(self) -> str:
+        """Every setting, as text from which ``from_toml`` makes equal rules."""
+        return "".join(f"{pair}\n" for pair in _toml_pairs(asdict(self)))
+
+
+def _toml_pairs(settings: dict[str, object]) -> list[str]:
+    return [f"{name} = {_toml(value)}" for name, value in settings.items() if value is not None]
+
+
+def _toml(value: object) -> str:
+    if isinstance(value, dict):
+        return "{ " + ", ".join(_toml_pairs(value)) + " }"
+    if isinstance(value, tuple):
+        return "[\n" + "".join(f"    {_toml(entry)},\n" for entry in value) + "]"
+    if isinstance(value, str):
+        # TOML escapes text as JSON does, and the delete character as well.
+        return json.dumps(value, ensure_ascii=False).replace("\x7f", r"\u007f")
+    return str(value)
+
 
 DEFAULT_RULES = Rules()

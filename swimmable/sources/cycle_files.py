@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from swimmable.functions.text import pairing_label
 from swimmable.labels import INDIVIDUAL_SAMPLE, PAIRING
+from swimmable.rules import Rules
 from swimmable.sources.csv_files import read_csv, write_csv
 from swimmable.sources.folders import Folder
 from swimmable.sources.publication import Publication, Writer
+from swimmable.sources.rule_files import bind_rules, require_rules
 from swimmable.workspace import cached, materialize
 
 VERDICT_HEADER = ("AU", "Season", "SiteType", "ORW", "ASSESSMENT", "method")
@@ -28,6 +30,9 @@ RATE_SCHEMA = (
 )
 _RATE = ("n_sample", "n_exceed", "exceed_rate")
 
+# The settings that play no part in which samples stand behind a verdict.
+_NOT_OF_SAMPLES = ("history", "sample_limits", "failing_rate", "geomean_limits")
+
 
 @dataclass(frozen=True)
 class CycleFiles:
@@ -38,13 +43,13 @@ class CycleFiles:
 
     folder: Folder
 
-    def publish(self, results: DataFrame) -> DataFrame:
-        """Write the results of both methods as the verdict and rate files; return the verdicts."""
+    def publish(self, results: DataFrame, rules: Rules) -> DataFrame:
+        """Write the verdict file with its rules, and the rate file; return the verdicts."""
         verdict = (*PAIRING, "assessment", "method")
         results = materialize(results.select(*verdict, *_RATE))
         verdicts = results.select(*verdict)
         writers = {
-            "verdicts": functools.partial(write_csv, verdicts, header=VERDICT_HEADER),
+            "verdicts": functools.partial(_write_verdicts, verdicts, rules),
             "rates": _rate_writer(results.where(F.col("method") == INDIVIDUAL_SAMPLE)),
         }
         Publication(self.folder).replace(writers)
@@ -76,8 +81,12 @@ class CycleFiles:
             for (method, rows), name in zip(extracts.items(), names.values(), strict=True)
         }
 
-    def read_verdicts(self) -> DataFrame:
-        return read_csv(Publication(self.folder).locate("verdicts"), VERDICT_SCHEMA)
+    def read_verdicts(self, rules: Rules | None = None) -> DataFrame:
+        """The published verdicts. Raises ``StaleError`` if ``rules`` would give other samples."""
+        published = Publication(self.folder).locate("verdicts")
+        if rules:
+            require_rules(published, rules, free=_NOT_OF_SAMPLES)
+        return read_csv(published, VERDICT_SCHEMA)
 
     def read_rates(self) -> DataFrame:
         return read_csv(Publication(self.folder).locate("rates"), RATE_SCHEMA)
@@ -87,6 +96,11 @@ class CycleFiles:
         return materialize(rows) if self.folder.has(name) else rows
 
 
+def _write_verdicts(verdicts: DataFrame, rules: Rules, folder: Folder) -> None:
+    write_csv(verdicts, folder, VERDICT_HEADER)
+    bind_rules(folder, rules)
+
+
 def _rate_writer(rates: DataFrame) -> Writer:
     rows = rates.select(pairing_label().alias("pairing"), *_RATE, "assessment")
     return functools.partial(write_csv, rows, header=RATE_HEADER)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.folders import Folder
+from swimmable.sources.rule_files import bind_rules
 from swimmable.sources.stored import NumberedParts
 from swimmable.sources.tables import LOADED_MEASUREMENTS, Table
 from swimmable.workspace import scratch_scope
@@ -24,7 +25,7 @@ class StreamJob(ABC):
 
     Attributes:
         folder: Holds the job's results and checkpoint. A job on the same folder carries on where
-            the last one stopped, so other rules need another folder.
+            the last one stopped, so one with other rules raises ``StaleError``.
         data_dir: Holds the station tables, which are read when the job starts.
         max_file_age: How long the names of processed files are remembered, such as ``"90d"``. A
             file that lands with a time stamp that much older than the newest is skipped.
@@ -48,6 +49,7 @@ class StreamJob(ABC):
 
     def watch(self, inbox: str, max_files_per_batch: int | None = None) -> DataStreamWriter:
         """The job on ``inbox`` and its subfolders, ready to be given a trigger and started."""
+        bind_rules(self.folder, self.rules)
         reader = self.folder.spark.readStream.schema(self.source.schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

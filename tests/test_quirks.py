@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,6 +11,7 @@ from swimmable.cli import main
 from swimmable.labels import LAKE, STREAM
 from swimmable.plans import audit, audit_sql
 from swimmable.plans.cycle import assess_cycle
+from swimmable.plans.legacy import assess_legacy_cycle
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
 from tests.compare import assert_matches_sql, assert_rows
@@ -62,11 +63,15 @@ EFFECTS["ALL"] = [
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
-    tables = {"sites": [], "station_units": [], "measurements": []}
+    tables = {"sites": [], "station_units": [], "measurements": [], "legacy_samples": []}
     for number, (unit, kind, area, flag, start, values) in enumerate(STATIONS):
         tables["sites"].append((f"S{number}", kind))
         tables["station_units"].append((f"S{number}", unit, area, flag))
         tables["measurements"] += daily(100 * number, f"S{number}", values, start)
+        tables["legacy_samples"] += [
+            (unit, f"S{number}", f"{start + timedelta(n):%m/%d/%Y}", "", value, kind, flag, area)
+            for n, value in enumerate(values)
+        ]
     return write_tables(tmp_path_factory.mktemp("quirks"), **tables)
 
 
@@ -103,6 +108,17 @@ def test_a_whole_cycle_as_written(spark, data_dir):
     assert_rows(verdicts.where("au IN ('brook', 'icy', 'old lake', 'new lake', 'gappy')"), expected)
 
 
+@pytest.mark.parametrize("name", EFFECTS)
+def test_a_quirk_has_the_same_effect_on_the_flat_table(spark, data_dir, name):
+    def verdicts(quirks: Quirk) -> dict[tuple, str]:
+        rows = assess_legacy_cycle(spark, data_dir, quirks=quirks).collect()
+        return {(r.au, r.season, r.site_type, r.method, r.orw): r.assessment for r in rows}
+
+    corrected, quirky = verdicts(Quirk.NONE), verdicts(Quirk[name])
+    changed = {key for key, _ in corrected.items() ^ quirky.items()}
+    assert {(*k[:4], corrected.get(k), quirky.get(k)) for k in changed} == set(EFFECTS[name])
+
+
 # Among these, every quirk is on and off beside every other one that is on.
 @pytest.mark.parametrize(
     "names",
