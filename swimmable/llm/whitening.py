@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -24,6 +24,11 @@ from swimmable.workspace import materialize
 
 _MODEL_FILE = "whitening.json"
 
+# Every pass moves all blocks, so each is kept in the first of these types that holds it exactly.
+_BLOCK_TYPES = (np.int8, np.int16, np.float32, np.float64)
+# Rows are centred so few at a time that they stay in the processor's cache for both products.
+_STRIP_ENTRIES = 1 << 15
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -59,19 +64,22 @@ class Whitening:
             return cls(n_rows, [], [], [], [], 0.0)
 
         with passes_over(vectors, functools.partial(_blocks, width)) as passes:
-            mean = passes.total(lambda block: block.sum(axis=0)) / n_rows
-            # A second pass takes back the first one's rounding, which would pass for variance.
-            mean += passes.total(lambda block: (block - mean).sum(axis=0)) / n_rows
-            sum_of_squares = passes.total(lambda block: np.square(block - mean).sum())
+            mean = passes.total(lambda block: block.sum(axis=0, dtype=np.float64)) / n_rows
+
+            def centred_total(measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+                return passes.total(lambda block: sum(map(measure, _centred(mean, block))))
 
             def products(vector: np.ndarray) -> tuple[float, np.ndarray]:
-                both = passes.total(functools.partial(_products, mean, vector))
+                both = centred_total(functools.partial(_products, vector))
                 return both[0], both[1:]
 
+            # A second pass takes back the first one's rounding, which would pass for variance.
+            mean += centred_total(lambda centred: centred.sum(axis=0)) / n_rows
+            sum_of_squares = centred_total(lambda centred: np.square(centred).sum())
             values, axes = leading_singular_pairs(products, width, sum_of_squares, n_components)
             axes *= np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])[:, None]
             deviations = values / np.sqrt(n_rows)
-            scatter = passes.total(functools.partial(_scatter, mean, axes.T / deviations))
+            scatter = centred_total(functools.partial(_scatter, axes.T / deviations))
         error = np.abs(scatter / n_rows - np.eye(len(axes))).max(initial=0.0)
         fitted = (mean, axes, deviations, values**2 / sum_of_squares, error)
         return cls(n_rows, *(numbers.tolist() for numbers in fitted))
@@ -108,17 +116,26 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _blocks(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return (_matrix(vectors, width) for vectors in slices(batch[0]))
+    return (_narrowed(_matrix(vectors, width)) for vectors in slices(batch[0]))
+
+
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    with np.errstate(invalid="ignore", over="ignore"):
+        return next(own for own in map(matrix.astype, _BLOCK_TYPES) if np.array_equal(own, matrix))
+
+
+def _centred(mean: np.ndarray, block: np.ndarray) -> Iterator[np.ndarray]:
+    n_rows = _STRIP_ENTRIES // len(mean) + 1
+    return (block[start : start + n_rows] - mean for start in range(0, len(block), n_rows))
 
 
-def _products(mean: np.ndarray, vector: np.ndarray, block: np.ndarray) -> np.ndarray:
-    centred = block - mean
+def _products(vector: np.ndarray, centred: np.ndarray) -> np.ndarray:
     left = centred @ vector
     return np.append(left @ left, centred.T @ left)
 
 
-def _scatter(mean: np.ndarray, projection: np.ndarray, block: np.ndarray) -> np.ndarray:
-    whitened = (block - mean) @ projection
+def _scatter(projection: np.ndarray, centred: np.ndarray) -> np.ndarray:
+    whitened = centred @ projection
     return whitened.T @ whitened
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from swimmable.llm import whitening
 from swimmable.llm.lanczos import leading_singular_pairs
 from swimmable.llm.whitening import Whitening
 from swimmable.sources.folders import Folder
@@ -98,3 +100,22 @@ def test_whitening_matches_the_covariance_matrix_and_skips_broken_vectors(spark,
 def test_there_are_only_as_many_components_as_directions_of_change(spark, vectors, expected):
     fitted = Whitening.fit(embeddings(spark, vectors), 4)
     assert whitened(spark, fitted, vectors) == [pytest.approx(row) for row in expected]
+
+
+@pytest.mark.parametrize(
+    ("entry", "n_bytes"), [(-128.0, 1), (128.0, 2), (32768.0, 4), (0.5, 4), (0.1, 8), (1e300, 8)]
+)
+def test_blocks_are_kept_in_the_fewest_bytes_that_lose_nothing(entry, n_bytes):
+    (block,) = whitening._blocks(2, pa.record_batch({"vector": [[1.0, entry], [3.0]]}))
+    assert block.tolist() == [[1, entry], [3, 0]] and block.itemsize == n_bytes
+
+
+@pytest.mark.parametrize("kind", [np.int8, np.float32])
+def test_narrow_entries_are_whitened_in_double_precision(spark, kind):
+    draw = np.random.default_rng(2)
+    matrix = (draw.normal(size=(30_000, 4)) * [9, 5, 3, 2] + 70).astype(kind).astype(float)
+    fitted = Whitening.fit(embeddings(spark, matrix.tolist()), 4)
+    variances = np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[::-1]
+    assert fitted.mean == pytest.approx(matrix.mean(axis=0), rel=1e-13)
+    assert fitted.deviations == pytest.approx(np.sqrt(variances), rel=1e-12)
+    assert fitted.identity_error < 1e-12
