@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimmable.functions.geomean import LOG_TERMS
 from swimmable.functions.seasons import calendar_season, in_period
 from swimmable.functions.sums import sums
 from swimmable.labels import FAIL, GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE, PAIRING
@@ -43,12 +42,12 @@ def sample_sums(
     )
 
 
-def daily_sums(summed: DataFrame) -> DataFrame:
+def daily_sums(summed: DataFrame, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """From ``sample_sums``, what ``geometric_mean.daily_totals`` gives for the samples."""
-    scoped = summed.where(geometric_mean.in_scope()).withColumn("season", calendar_season())
+    scoped = summed.where(geometric_mean.in_scope(quirks)).withColumn("season", calendar_season())
     # Dealt by pairing, the days are already where their windows need them.
-    days = scoped.repartition(*PAIRING).groupBy(*geometric_mean.DAY_KEY).agg(*sums(*LOG_TERMS))
-    return days.withColumn("n_day", F.col("n_valid"))
+    days = scoped.repartition(*PAIRING).groupBy(*geometric_mean.DAY_KEY)
+    return days.agg(*sums(*geometric_mean.terms(quirks)), F.sum("n_sample").alias("n_day"))
 
 
 def instances(
@@ -105,17 +104,24 @@ def results_of_sums(
 
 
 def results(
-    samples: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+    samples: DataFrame,
+    rules: Rules,
+    by: Sequence[str] = (),
+    quirks: Quirk = Quirk.NONE,
+    summed: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pairing and ``method`` with a verdict, and that method's counts and statistic.
 
-    The samples must have been made assessable under the same ``quirks``.
+    The samples must have been made assessable under the same ``quirks``. Their ``sample_sums`` can
+    be given as ``summed``, which saves a pass over them.
     """
     if Quirk.WINDOW not in quirks:
-        return results_of_sums(sample_sums(samples, rules, by, quirks), rules, by, quirks)
+        summed = sample_sums(samples, rules, by, quirks) if summed is None else summed
+        return results_of_sums(summed, rules, by, quirks)
     if by:
         raise ValueError("windows that count the whole network allow only one assessment at a time")
-    by_rate = individual_sample.assess(samples, rules, quirks=quirks)
+    counted = individual_sample.classify(samples, rules, quirks) if summed is None else summed
+    by_rate = individual_sample.summarize(counted, rules, quirks=quirks)
     by_mean = network_windows.assess(samples, rules, quirks).dropna(subset="assessment")
     return by_rate.withColumn("method", F.lit(INDIVIDUAL_SAMPLE)).unionByName(
         by_mean.withColumn("method", F.lit(GEOMETRIC_MEAN)), allowMissingColumns=True

@@ -100,13 +100,15 @@ def assess(
     return summarize(classify(samples, rules, quirks), rules, by, quirks)
 
 
-def pooled_samples(samples: DataFrame, rules: Rules, counted: DataFrame | None = None) -> DataFrame:
+def pooled_samples(
+    samples: DataFrame, rules: Rules, counted: DataFrame | None = None, quirks: Quirk = Quirk.NONE
+) -> DataFrame:
     """The samples of eligible instances, with their season.
 
     ``samples`` are read twice, unless they come ``counted`` by instance or more finely.
     """
-    classified = classify(samples, rules)
-    eligible = eligible_instances(classified if counted is None else counted, rules)
+    classified = classify(samples, rules, quirks)
+    eligible = eligible_instances(classified if counted is None else counted, rules, quirks=quirks)
     instances = eligible.selectExpr(*INSTANCE_KEY, "n_sample AS size")
     pooled = lookup_join(classified, materialize(instances), INSTANCE_KEY, "semi", n_facts="size")
     return pooled.select(*SAMPLE_COLUMNS, "season", "instance")

@@ -26,7 +26,7 @@ def assess(samples: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
     """Each pairing's dense samples and means in number, its highest mean and its verdict."""
     terms = list(geometric_mean.terms(quirks))
     scoped = _scoped(samples.select(*DAY_KEY, "measurement_id", "result_value"), quirks)
-    dense_days = _dense_days(scoped, rules, terms)
+    dense_days = _dense_days(_daily_totals(scoped, terms), rules)
     pairings = dense_days.groupBy(*PAIRING).agg(*sums("n_dense"))
     days = rolling.with_network_counts(dense_days, rules)
 
@@ -56,8 +56,21 @@ def assess(samples: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
 
 def detail(samples: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
     """Every sample of those pairings, with its span, and if it is dense its width and mean."""
-    terms, scoped = list(geometric_mean.terms(quirks)), _scoped(samples, quirks)
-    days = rolling.with_network_counts(_dense_days(scoped, rules, terms), rules)
+    scoped = _scoped(samples, quirks)
+    days = _dense_days(_daily_totals(scoped, list(geometric_mean.terms(quirks))), rules)
+    return samples_of_days(scoped, rolling.with_network_counts(days, rules), rules, quirks)
+
+
+def days_with_widths(days: DataFrame, network: DataFrame, rules: Rules) -> DataFrame:
+    """Of some pairings' daily totals, those of the dense ones, with widths from all pairings'."""
+    return rolling.with_network_counts(_dense_days(days, rules), rules, _dense_days(network, rules))
+
+
+def samples_of_days(samples: DataFrame, days: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
+    """The rows of ``detail`` for some ``days_with_widths``. Other samples are never ranked."""
+    own_terms = geometric_mean.terms(quirks)
+    scoped = samples.where(geometric_mean.in_scope(quirks)).withColumns(own_terms)
+    terms = list(own_terms)
     sequenced = rolling.sequence(scoped, rolling.with_spans(days, rules), terms, ["ws_sqmi"])
     lag_days = rolling.span_days("place_in_day")
     is_dense = lag_days <= rules.window_days
@@ -80,8 +93,12 @@ def _scoped(samples: DataFrame, quirks: Quirk) -> DataFrame:
     return stored.withColumns(geometric_mean.terms(quirks))
 
 
-def _dense_days(scoped: DataFrame, rules: Rules, terms: list[str]) -> DataFrame:
-    """The sampling days of the pairings with dense samples, stored.
+def _daily_totals(scoped: DataFrame, terms: list[str]) -> DataFrame:
+    return scoped.groupBy(*DAY_KEY).agg(F.count("*").alias("n_day"), *sums(*terms))
+
+
+def _dense_days(days: DataFrame, rules: Rules) -> DataFrame:
+    """The daily totals of the pairings with dense samples, stored.
 
     ``n_dense`` counts those samples. They are always the last of their day.
     """
@@ -91,9 +108,7 @@ def _dense_days(scoped: DataFrame, rules: Rules, terms: list[str]) -> DataFrame:
         "n_so_far": F.sum("n_day").over(by_date()),
     }
     return materialize(
-        scoped.groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("n_day"), *sums(*terms))
-        .withColumns(counts)
+        days.withColumns(counts)
         .withColumn("most_dense", F.max("n_dense").over(Window.partitionBy(*PAIRING)))
         .where("most_dense > 0")
         .drop("most_dense")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.labels import FAIL
-from swimmable.operators import individual_sample, rolling
+from swimmable.operators import individual_sample, network_windows, rolling
 from swimmable.operators.assessment import daily_sums, sample_sums
 from swimmable.operators.individual_sample import COUNTS, INSTANCE_KEY
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.numbering import number_rows
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -37,33 +40,67 @@ def units_under_review(verdicts: DataFrame, prior_listings: DataFrame) -> DataFr
     return units.agg(reviewed.alias("reviewed")).where("reviewed").select("au")
 
 
-def pooled_extract(samples: DataFrame, rules: Rules, summed: DataFrame | None = None) -> DataFrame:
-    """The pooled individual samples of some units, numbered by unit and date.
+@dataclass(frozen=True)
+class Evidence:
+    """What stands behind some units' verdicts, under the rules and quirks that gave them.
 
-    Given their ``sample_sums`` as ``summed``, the samples are read only once. Labels are added
-    last, so that they are neither shuffled nor sorted.
+    Attributes:
+        samples: The units' assessable samples. An extract reads them once.
+        summed: Their ``sample_sums``, which give the windows and the row numbers.
+        network_sums: Those of all units. Only ``Quirk.WINDOW`` needs them, for its widths.
     """
-    counted = materialize(_pooled_sums(_sums_of(samples, rules, summed), rules))
-    pooled = individual_sample.pooled_samples(samples, rules, counted)
-    counts = [
-        counted.where("by_day").selectExpr("au", "collection_date", "n_sample AS n_rows"),
-        counted.where("NOT by_day").selectExpr("au", "n_sample AS n_rows"),
-    ]
-    numbered = number_rows(pooled, ["au", "collection_date", *_TIE_BREAK], counts)
-    labelled = numbered.withColumns(individual_sample.detail_labels(rules))
-    return labelled.select("row_num", *individual_sample.DETAIL_COLUMNS)
-
-
-def window_extract(samples: DataFrame, rules: Rules, summed: DataFrame | None = None) -> DataFrame:
-    """The samples and window means of some units, numbered by date and unit.
 
-    Given their ``sample_sums`` as ``summed``, the samples are read only once.
-    """
-    days = materialize(rolling.dense_days(daily_sums(_sums_of(samples, rules, summed)), rules))
-    dense = rolling.dense_samples(samples, days, rules)
-    counts = days.selectExpr("collection_date", "au", "n_day AS n_rows")
-    numbered = number_rows(dense, ["collection_date", "au", *_TIE_BREAK, "lag_days"], [counts])
-    return numbered.withColumns(rolling.detail_labels()).select("row_num", *rolling.DETAIL_COLUMNS)
+    samples: DataFrame
+    summed: DataFrame
+    rules: Rules
+    quirks: Quirk = Quirk.NONE
+    network_sums: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if Quirk.WINDOW in self.quirks and self.network_sums is None:
+            raise ValueError("windows that count the whole network need network_sums")
+
+    def stored(self) -> Evidence:
+        """The same, computed once for several extracts."""
+        samples = materialize(self.samples)
+        summed = materialize(sample_sums(samples, self.rules, quirks=self.quirks))
+        return replace(self, samples=samples, summed=summed)
+
+    def pooled_samples(self) -> DataFrame:
+        return individual_sample.pooled_samples(self.samples, self.rules, self.summed, self.quirks)
+
+    def pooled_extract(self) -> DataFrame:
+        """The pooled individual samples, numbered by unit and date.
+
+        Labels are added last, so that they are neither shuffled nor sorted.
+        """
+        counted = materialize(_pooled_sums(self.summed, self.rules, self.quirks))
+        pooled = replace(self, summed=counted).pooled_samples()
+        counts = [
+            counted.where("by_day").selectExpr("au", "collection_date", "n_sample AS n_rows"),
+            counted.where("NOT by_day").selectExpr("au", "n_sample AS n_rows"),
+        ]
+        numbered = number_rows(pooled, ["au", "collection_date", *_TIE_BREAK], counts)
+        labelled = numbered.withColumns(individual_sample.detail_labels(self.rules))
+        return labelled.select("row_num", *individual_sample.DETAIL_COLUMNS)
+
+    def window_extract(self) -> DataFrame:
+        """The samples and window means, numbered by date and unit."""
+        rules, quirks = self.rules, self.quirks
+        totals = daily_sums(self.summed, quirks)
+        order = ["collection_date", "au", *_TIE_BREAK, "lag_days"]
+        if Quirk.WINDOW in quirks:
+            # Each copy of a repeated sample ends its own run of rows, so their means differ.
+            order.append("roll_geo")
+            network = daily_sums(self.network_sums, quirks)
+            days = materialize(network_windows.days_with_widths(totals, network, rules))
+            dense = network_windows.samples_of_days(self.samples, days, rules, quirks)
+        else:
+            days = materialize(rolling.dense_days(totals, rules, quirks))
+            dense = rolling.dense_samples(self.samples, days, rules, quirks)
+        counts = days.selectExpr("collection_date", "au", "n_day AS n_rows")
+        labelled = number_rows(dense, order, [counts]).withColumns(rolling.detail_labels())
+        return labelled.select("row_num", *rolling.DETAIL_COLUMNS)
 
 
 def spot_check(samples: DataFrame, size: int) -> DataFrame:
@@ -83,13 +120,11 @@ def spot_check(samples: DataFrame, size: int) -> DataFrame:
     return null_safe_join(drawn, sizes, stratum)
 
 
-def _sums_of(samples: DataFrame, rules: Rules, summed: DataFrame | None) -> DataFrame:
-    return sample_sums(samples, rules) if summed is None else summed
-
-
-def _pooled_sums(summed: DataFrame, rules: Rules) -> DataFrame:
+def _pooled_sums(summed: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
     """The sums of eligible instances, and whether all those of their unit are kept ``by_day``."""
     in_instance = F.sum("n_sample").over(Window.partitionBy(*INSTANCE_KEY))
+    if Quirk.UNIT_MINIMUM in quirks:
+        in_instance = F.max(in_instance).over(Window.partitionBy("au", "instance"))
     by_day = F.bool_and(F.isnotnull("collection_date")).over(Window.partitionBy("au"))
     return (
         summed.select(*INSTANCE_KEY, "collection_date", *COUNTS)

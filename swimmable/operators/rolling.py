@@ -28,6 +28,7 @@ from swimmable.operators.joins import null_safe_join
 from swimmable.operators.samples import SAMPLE_COLUMNS
 from swimmable.operators.skew import hot_keys_by_count
 from swimmable.operators.windows import running_sums, sum_across_ranges
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
@@ -139,9 +140,15 @@ def sum_last_rows(sequenced: DataFrame, width: str, terms: Sequence[str]) -> Dat
     return joined.withColumns({term: F.expr(f"{term}_so_far - {term}_opening") for term in terms})
 
 
-def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``n_all``: the samples of all pairings together in the window that ends on each day."""
-    totals = days.groupBy("collection_date").agg(F.sum("n_day").alias("n_day"))
+def with_network_counts(
+    days: DataFrame, rules: Rules, network: DataFrame | None = None
+) -> DataFrame:
+    """Add ``n_all``: the samples of all pairings together in the window that ends on each day.
+
+    Where ``days`` are only some of those that count, ``network`` holds them all.
+    """
+    network = days if network is None else network
+    totals = network.groupBy("collection_date").agg(F.sum("n_day").alias("n_day"))
     window_ends = F.sequence("collection_date", F.date_add("collection_date", rules.window_days))
     counts = (
         totals.withColumn("collection_date", F.explode(window_ends))
@@ -152,18 +159,20 @@ def with_network_counts(days: DataFrame, rules: Rules) -> DataFrame:
     return days.join(F.broadcast(counts), "collection_date")
 
 
-def dense_days(days: DataFrame, rules: Rules) -> DataFrame:
+def dense_days(days: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """From daily totals, the days of pairings that have a valid window, with spans and means."""
-    dense = F.count("geomean").over(Window.partitionBy(*PAIRING)) > 0
-    days = with_spans(with_windows(days, rules), rules).withColumn("dense", dense)
+    dense = F.max("n_window").over(Window.partitionBy(*PAIRING)) >= rules.min_window_samples
+    days = with_spans(with_windows(days, rules, quirks=quirks), rules).withColumn("dense", dense)
     return days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")
 
 
-def dense_samples(samples: DataFrame, days: DataFrame, rules: Rules) -> DataFrame:
+def dense_samples(
+    samples: DataFrame, days: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE
+) -> DataFrame:
     """Every sample of some ``dense_days``, with its span and window mean."""
     lag_days = span_days("place_in_day")
     roll_geo = F.when(lag_days <= rules.window_days, F.col("geomean"))
-    return place_in_days(samples.where(in_scope()), days, tie_break=["ws_sqmi"]).select(
+    return place_in_days(samples.where(in_scope(quirks)), days, tie_break=["ws_sqmi"]).select(
         *SAMPLE_COLUMNS, "season", lag_days.alias("lag_days"), roll_geo.alias("roll_geo")
     )
 

@@ -78,10 +78,10 @@ def cycle_samples(monitoring: Monitoring, rules: Rules, quirks: Quirk = Quirk.NO
 
 
 def rereadable_samples(
-    monitoring: Monitoring, rules: Rules, wanted: Column | str = "true"
+    monitoring: Monitoring, rules: Rules, wanted: Column | str = "true", quirks: Quirk = Quirk.NONE
 ) -> DataFrame:
     """The ``wanted`` rows of ``cycle_samples``, stored if joining them takes a shuffle."""
-    samples = cycle_samples(monitoring, rules).where(wanted)
+    samples = cycle_samples(monitoring, rules, quirks).where(wanted)
     return samples if _has_few_stations(monitoring) else materialize(samples)
 
 

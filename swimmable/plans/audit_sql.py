@@ -1,5 +1,7 @@
 """DuckDB SQL for what the audits of the rules as first written return."""
 
+from collections.abc import Collection
+
 from swimmable.plans.cycle_sql import ASSESS_CYCLE
 from swimmable.plans.exceedance_sql import classified, with_instances
 from swimmable.plans.geomean_sql import THIRTY_DAYS, geomean
@@ -99,48 +101,68 @@ HAVING as_written != corrected
 QUIRKS = ("WATERSHED", "WINTER", "LAKE_LABEL", "WINDOW", "LEAP_DAY", "MISSING", "UNIT_MINIMUM")
 
 
+def _lake(quirks: Collection[str]) -> str:
+    return "LAKES" if "LAKE_LABEL" in quirks else "Lake/Reservoir"
+
+
+def _samples_with(quirks: Collection[str]) -> str:
+    has_season = "strftime(collection_date, '%m-%d') != '02-29'" if "LEAP_DAY" in quirks else "true"
+    return f"""
+SELECT * REPLACE (if(site_type = 'LAKES', '{_lake(quirks)}', site_type) AS site_type),
+    CASE WHEN {has_season} THEN {SEASON} END AS season
+FROM ({EXTRACTED})
+WHERE {"true" if "MISSING" in quirks else VALID_RESULT}
+"""
+
+
+def _pooled_with(quirks: Collection[str]) -> str:
+    has_limit = "season != 'SECONDARY_WS'" if "WATERSHED" in quirks else "season IS NOT NULL"
+    minimum_by = "au" if "UNIT_MINIMUM" in quirks else PAIRING
+    return f"""
+SELECT *, result_value > if({has_limit}, criterion, NULL) AS exceeds
+FROM ({classified(with_instances(_samples_with(quirks)))})
+QUALIFY max(instance_size) OVER (PARTITION BY {minimum_by}, season_instance) >= 8
+"""
+
+
+def pooled_detail_with(*quirks: str) -> str:
+    """The samples that the individual-sample method pools with the named quirks switched on."""
+    return f"""
+SELECT {SAMPLE_COLUMNS}, season_instance, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing
+FROM ({_pooled_with(quirks)})
+"""
+
+
+def window_detail_with(*quirks: str) -> str:
+    """The samples of pairings with a valid window, and their means, with the named quirks."""
+    mean = "geomean" if "WINDOW" in quirks else geomean("OVER recent")
+    return f"""{_rolled(_samples_with(quirks), _lake(quirks))}
+SELECT {SAMPLE_COLUMNS}, {MONTH_LABELS}, season, {PAIRING_LABEL} AS pairing, lag_days,
+    CASE WHEN dense THEN {mean} END AS roll_geo
+FROM rolled
+WINDOW recent AS (PARTITION BY {PAIRING} {THIRTY_DAYS})
+"""
+
+
 def verdicts_with(*quirks: str) -> str:
     """The cycle's verdicts with the named quirks switched on."""
-
-    def either(quirk: str, on: str, off: str) -> str:
-        return on if quirk in quirks else off
-
-    lake = either("LAKE_LABEL", "LAKES", "Lake/Reservoir")
-    has_season = either("LEAP_DAY", "strftime(collection_date, '%m-%d') != '02-29'", "true")
-    has_limit = either("WATERSHED", "season != 'SECONDARY_WS'", "season IS NOT NULL")
-    minimum_by = either("UNIT_MINIMUM", "au", PAIRING)
-    network_means = f"{_rolled('FROM quirky', lake)} SELECT * FROM rolled WHERE dense"
-    own_means = f"""
-        SELECT {PAIRING}, {geomean("OVER recent")} AS geomean
-        FROM quirky
-        WHERE site_type = '{lake}' OR orw = 'Y'
-        WINDOW recent AS (PARTITION BY {PAIRING} {THIRTY_DAYS})
-        QUALIFY count(*) OVER recent >= 5"""
+    without_rate = "ATTAIN" if "MISSING" in quirks else "UNASSESSED"
+    has_limit = "season = 'PRIMARY'" if "WINTER" in quirks else "season IS NOT NULL"
     return f"""
-WITH quirky AS (
-    SELECT * REPLACE (if(site_type = 'LAKES', '{lake}', site_type) AS site_type),
-        CASE WHEN {has_season} THEN {SEASON} END AS season
-    FROM ({EXTRACTED})
-    WHERE {either("MISSING", "true", VALID_RESULT)}
-), pooled AS (
-    SELECT *, result_value > if({has_limit}, criterion, NULL) AS exceeds
-    FROM ({classified(with_instances("FROM quirky"))})
-    QUALIFY max(instance_size) OVER (PARTITION BY {minimum_by}, season_instance) >= 8
-)
 SELECT {PAIRING},
     CASE
-        WHEN count(exceeds) < count(*) THEN '{either("MISSING", "ATTAIN", "UNASSESSED")}'
+        WHEN count(exceeds) < count(*) THEN '{without_rate}'
         WHEN 4 * count(*) FILTER (exceeds) >= count(*) THEN 'FAIL'
         ELSE 'ATTAIN'
     END AS assessment,
     'IS' AS method
-FROM pooled
+FROM ({_pooled_with(quirks)})
 GROUP BY {PAIRING}
 UNION ALL
 SELECT {PAIRING},
-    if(round(max(geomean), 9) >= if(season = 'PRIMARY', 126, 630), 'FAIL', 'ATTAIN'), 'GM'
-FROM ({either("WINDOW", network_means, own_means)})
-WHERE geomean IS NOT NULL AND {either("WINTER", "season = 'PRIMARY'", "season IS NOT NULL")}
+    if(round(max(roll_geo), 9) >= if(season = 'PRIMARY', 126, 630), 'FAIL', 'ATTAIN'), 'GM'
+FROM ({window_detail_with(*quirks)})
+WHERE roll_geo IS NOT NULL AND {has_limit}
 GROUP BY {PAIRING}
 """
 

@@ -15,7 +15,7 @@ from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Period, Rules
 from swimmable.sources.cycle_files import VERDICT_SCHEMA, CycleFiles
 from swimmable.sources.database import Database
-from swimmable.sources.rule_files import bind_rules
+from swimmable.sources.rule_files import Switches, bind_rules
 from swimmable.sources.stored import NumberedParts
 from swimmable.sources.tables import SITE_TYPE_ALIASES, SITES, Monitoring
 from swimmable.workspace import materialize, output_folder
@@ -43,7 +43,8 @@ def assess_cycle(
     monitoring = read_monitoring(spark, data_dir, rules, clean_up)
     assessable = samples.cycle_samples(monitoring, rules, quirks)
     results = assessment.results(assessable, rules, quirks=quirks)
-    return CycleFiles(output_folder(spark, output_dir, "cycle")).publish(results, rules)
+    files = CycleFiles(output_folder(spark, output_dir, "cycle"))
+    return files.publish(results, rules, Switches(quirks, clean_up.names))
 
 
 def assess_cycle_screened(

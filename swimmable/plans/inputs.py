@@ -43,6 +43,11 @@ class CleanUp:
     failures_csv: str | None = None
     failure_list: str | None = None
 
+    @property
+    def names(self) -> frozenset[str]:
+        """The clean-ups that are switched on."""
+        return frozenset(name for name, setting in vars(self).items() if setting)
+
 
 SCREENED = CleanUp(recode_aliases=True, exclude_qc_failures=True)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
@@ -14,6 +16,7 @@ from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
+from swimmable.sources.rule_files import Switches
 from swimmable.sources.tables import (
     LEGACY_LISTINGS,
     MEASUREMENTS,
@@ -64,11 +67,9 @@ def assess_legacy_cycle(
     cleaned = clean_legacy_samples(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
-    samples = assessable(cleaned, rules, quirks)
-    if Quirk.WINDOW in quirks:
-        samples = legacy.with_stand_ins(samples)
-    results = assessment.results(samples, rules, quirks=quirks)
-    return CycleFiles(output_folder(spark, output_dir, "legacy-cycle")).publish(results, rules)
+    results = _results(assessable(cleaned, rules, quirks), rules, quirks)
+    files = CycleFiles(output_folder(spark, output_dir, "legacy-cycle"))
+    return files.publish(results, rules, Switches(quirks))
 
 
 def legacy_review_extract_is(
@@ -79,6 +80,7 @@ def legacy_review_extract_is(
     rules: Rules = DEFAULT_RULES,
     flat_table: str | None = None,
     failures_csv: str | None = None,
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
     with_csv: bool = False,
@@ -87,12 +89,13 @@ def legacy_review_extract_is(
 
     The inputs are those of ``clean_legacy_samples``, and the list that stood before that cycle or
     ``listings_csv``. The units follow the verdict file in ``cycle_dir``, or else a new assessment.
+    ``quirks`` are as for ``assess_legacy_cycle``; a published cycle is reviewed with its own.
     """
     cleaned = clean_legacy_samples(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
-    samples = _reviewed_samples(cleaned, data_dir, rules, cycle_dir, listings_csv)
-    extracts = {INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules).drop(*legacy.STAND_INS)}
+    evidence = _under_review(cleaned, data_dir, rules, quirks, cycle_dir, listings_csv)
+    extracts = {INDIVIDUAL_SAMPLE: evidence.pooled_extract().drop(*legacy.STAND_INS)}
     files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
     return files.write_extracts(extracts, with_csv)[INDIVIDUAL_SAMPLE]
 
@@ -105,6 +108,7 @@ def legacy_review_extract_gm(
     rules: Rules = DEFAULT_RULES,
     flat_table: str | None = None,
     failures_csv: str | None = None,
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
     with_csv: bool = False,
@@ -116,8 +120,8 @@ def legacy_review_extract_gm(
     cleaned = clean_legacy_samples(
         spark, data_dir, rules=rules, flat_table=flat_table, failures_csv=failures_csv
     )
-    samples = _reviewed_samples(cleaned, data_dir, rules, cycle_dir, listings_csv)
-    extracts = {GEOMETRIC_MEAN: review.window_extract(samples, rules).drop(*legacy.STAND_INS)}
+    evidence = _under_review(cleaned, data_dir, rules, quirks, cycle_dir, listings_csv)
+    extracts = {GEOMETRIC_MEAN: evidence.window_extract().drop(*legacy.STAND_INS)}
     files = CycleFiles(output_folder(spark, output_dir, "legacy-review"))
     return files.write_extracts(extracts, with_csv)[GEOMETRIC_MEAN]
 
@@ -133,14 +137,26 @@ def reconcile_legacy_samples(
     )
 
 
-def _reviewed_samples(
-    cleaned: DataFrame, data_dir: str, rules: Rules, cycle_dir: str | None, listings_csv: str | None
-) -> DataFrame:
-    spark, samples = cleaned.sparkSession, assessable(cleaned, rules)
-    if cycle_dir:
-        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts(rules)
-    else:
-        verdicts = assessment.verdicts(samples, rules)
+def _results(samples: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
+    ordered = legacy.with_stand_ins(samples) if Quirk.WINDOW in quirks else samples
+    return assessment.results(ordered, rules, quirks=quirks)
+
+
+def _under_review(
+    cleaned: DataFrame,
+    data_dir: str,
+    rules: Rules,
+    quirks: Quirk,
+    cycle_dir: str | None,
+    listings_csv: str | None,
+) -> review.Evidence:
+    spark = cleaned.sparkSession
+    published = CycleFiles(Folder(spark, cycle_dir)) if cycle_dir else None
+    quirks = published.quirks_for_review(Switches(quirks)) if published else quirks
+    samples = assessable(cleaned, rules, quirks)
+    verdicts = published.read_verdicts(rules) if published else _results(samples, rules, quirks)
     listings = read_listings(spark, data_dir, LEGACY_LISTINGS, listings_csv)
     units = materialize(review.units_under_review(verdicts, listings))
-    return legacy.with_stand_ins(lookup_join(samples, units, ["au"], "semi"))
+    own = legacy.with_stand_ins(lookup_join(samples, units, ["au"], "semi"))
+    sums_of = functools.partial(assessment.sample_sums, rules=rules, quirks=quirks)
+    return review.Evidence(own, sums_of(own), rules, quirks, sums_of(samples))

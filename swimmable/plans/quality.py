@@ -14,6 +14,7 @@ from swimmable.sources.csv_files import read_qc_failures_csv, write_csv
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
 from swimmable.sources.publication import Publication
+from swimmable.sources.rule_files import Switches
 from swimmable.sources.tables import (
     EXPLAINED_QC_FAILURES,
     FAILURE_LIST,
@@ -104,7 +105,9 @@ def qc_gated_cycle(
     results = assessment.results(samples, rules)
     gated = materialize(screening.with_exclusions(results, screened_out, outside))
     cleared = F.col("excluded_by") == NONE
-    CycleFiles(folder).publish(gated.where(cleared), rules)
+    outside_list = "failures_csv" if failures_csv else "exclude_qc_failures"
+    exclusions = frozenset({"failure_list", outside_list})
+    CycleFiles(folder).publish(gated.where(cleared), rules, Switches(clean_ups=exclusions))
     return gated.select(
         *VERDICT_KEY,
         "excluded_by",

@@ -3,7 +3,8 @@
 A unit is under review if it fails, or if it has any verdict and was listed before. The units are
 chosen first, and only their stations' measurements go through the detailed steps. An extract reads
 the measurements twice: for the sums that give its units, windows and row numbers, and for its rows.
-A published cycle must be reviewed under its own period, calendar and minimum counts.
+A published cycle must be reviewed under its own period, calendar and minimum counts. Its quirks are
+taken over by themselves, so the extracts hold the very samples and means that gave its verdicts.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
-from swimmable.operators import individual_sample, review
-from swimmable.operators.assessment import results_of_sums, sample_sums
+from swimmable.operators import review
+from swimmable.operators.assessment import results, sample_sums
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.samples import cycle_samples, narrow_to_units, rereadable_samples
 from swimmable.plans.cycle import assess_cycle
 from swimmable.plans.inputs import SCREENED, CleanUp, read_listings, read_monitoring
+from swimmable.quirks import Quirk
 from swimmable.rules import DEFAULT_RULES, Rules
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder
+from swimmable.sources.rule_files import Switches
 from swimmable.sources.tables import PRIOR_LISTINGS
 from swimmable.workspace import materialize, output_folder
 
@@ -32,17 +35,20 @@ def review_listing(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     clean_up: CleanUp = CleanUp(),
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
 ) -> DataFrame:
     """List the published verdicts to review: failures, and all those of units listed before.
 
     The verdict file is read from ``cycle_dir``, the output of an earlier cycle run; without one,
-    the cycle is run and published first. ``listings_csv`` replaces the stored list.
+    the cycle is run with any ``quirks`` and published. ``listings_csv`` replaces the stored list.
     """
     if not cycle_dir:
         cycle_dir = output_folder(spark, output_dir, "review").path
-        assess_cycle(spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up)
+        assess_cycle(
+            spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up, quirks=quirks
+        )
     verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts(rules)
     listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
     return review.listing(verdicts, listings, rules)
@@ -55,6 +61,7 @@ def review_extract_is(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     clean_up: CleanUp = CleanUp(),
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
     with_csv: bool = False,
@@ -64,9 +71,12 @@ def review_extract_is(
     The units follow the verdict file in ``cycle_dir``, or else a new assessment; give the clean-ups
     that the cycle was run with. ``listings_csv`` replaces the stored list. The extract is stored as
     Parquet in its order, and ``with_csv`` adds a copy for spreadsheets.
+
+    ``quirks`` brings back faults of the rules as first written, to reproduce an extract that was
+    issued with them. A published cycle is always reviewed with its own.
     """
-    samples, summed = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    extracts = {INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules, summed)}
+    evidence = _under_review(spark, data_dir, rules, clean_up, quirks, cycle_dir, listings_csv)
+    extracts = {INDIVIDUAL_SAMPLE: evidence.pooled_extract()}
     files = CycleFiles(output_folder(spark, output_dir, "review"))
     return files.write_extracts(extracts, with_csv)[INDIVIDUAL_SAMPLE]
 
@@ -78,6 +88,7 @@ def review_extract_gm(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     clean_up: CleanUp = CleanUp(),
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
     with_csv: bool = False,
@@ -86,8 +97,8 @@ def review_extract_gm(
 
     The settings are those of ``review_extract_is``.
     """
-    samples, summed = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    extracts = {GEOMETRIC_MEAN: review.window_extract(samples, rules, summed)}
+    evidence = _under_review(spark, data_dir, rules, clean_up, quirks, cycle_dir, listings_csv)
+    extracts = {GEOMETRIC_MEAN: evidence.window_extract()}
     files = CycleFiles(output_folder(spark, output_dir, "review"))
     return files.write_extracts(extracts, with_csv)[GEOMETRIC_MEAN]
 
@@ -99,6 +110,7 @@ def review_published_cycle(
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     clean_up: CleanUp = SCREENED,
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
     with_csv: bool = False,
@@ -112,13 +124,14 @@ def review_published_cycle(
     folder = output_folder(spark, output_dir, "review")
     if not cycle_dir:
         cycle_dir = (folder / "cycle").path
-        assess_cycle(spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up)
-    samples, _ = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    samples = materialize(samples)
-    summed = materialize(sample_sums(samples, rules))
+        assess_cycle(
+            spark, data_dir, output_dir=cycle_dir, rules=rules, clean_up=clean_up, quirks=quirks
+        )
+    evidence = _under_review(spark, data_dir, rules, clean_up, quirks, cycle_dir, listings_csv)
+    evidence = evidence.stored()
     extracts = {
-        INDIVIDUAL_SAMPLE: review.pooled_extract(samples, rules, summed),
-        GEOMETRIC_MEAN: review.window_extract(samples, rules, summed),
+        INDIVIDUAL_SAMPLE: evidence.pooled_extract(),
+        GEOMETRIC_MEAN: evidence.window_extract(),
     }
     pooled, windows = (
         rows.select(F.lit(method).alias("method"), "*")
@@ -133,6 +146,7 @@ def review_spot_check_sample(
     *,
     rules: Rules = DEFAULT_RULES,
     clean_up: CleanUp = CleanUp(),
+    quirks: Quirk = Quirk.NONE,
     cycle_dir: str | None = None,
     listings_csv: str | None = None,
     size: int = 10,
@@ -141,8 +155,8 @@ def review_spot_check_sample(
 
     The units are chosen as by ``review_extract_is``.
     """
-    samples, summed = _under_review(spark, data_dir, rules, clean_up, cycle_dir, listings_csv)
-    return review.spot_check(individual_sample.pooled_samples(samples, rules, summed), size)
+    evidence = _under_review(spark, data_dir, rules, clean_up, quirks, cycle_dir, listings_csv)
+    return review.spot_check(evidence.pooled_samples(), size)
 
 
 def _under_review(
@@ -150,19 +164,28 @@ def _under_review(
     data_dir: str,
     rules: Rules,
     clean_up: CleanUp,
+    quirks: Quirk,
     cycle_dir: str | None,
     listings_csv: str | None,
-) -> tuple[DataFrame, DataFrame]:
-    """The samples of the units under review, and their ``sample_sums``."""
+) -> review.Evidence:
+    """The evidence for the units under review."""
     monitoring = read_monitoring(spark, data_dir, rules, clean_up)
     listings = read_listings(spark, data_dir, PRIOR_LISTINGS, listings_csv)
-    if cycle_dir:
-        verdicts = CycleFiles(Folder(spark, cycle_dir)).read_verdicts(rules)
-        reviewed = narrow_to_units(monitoring, review.units_under_review(verdicts, listings))
-        samples = rereadable_samples(reviewed, rules)
-        return samples, sample_sums(samples, rules)
-    summed = materialize(sample_sums(cycle_samples(monitoring, rules), rules))
-    verdicts = results_of_sums(summed, rules)
+    published = CycleFiles(Folder(spark, cycle_dir)) if cycle_dir else None
+    if published:
+        verdicts = published.read_verdicts(rules)
+        quirks = published.quirks_for_review(Switches(quirks, clean_up.names))
+    network = None
+    if not published or Quirk.WINDOW in quirks:
+        everywhere = cycle_samples(monitoring, rules, quirks)
+        network = materialize(sample_sums(everywhere, rules, quirks=quirks))
+    if not published:
+        verdicts = results(everywhere, rules, quirks=quirks, summed=network)
+
     reviewed = narrow_to_units(monitoring, review.units_under_review(verdicts, listings))
-    of_reviewed = null_safe_join(summed, reviewed.station_units.select("au"), ["au"], "semi")
-    return rereadable_samples(reviewed, rules), of_reviewed
+    samples = rereadable_samples(reviewed, rules, quirks=quirks)
+    if network is None:
+        summed = sample_sums(samples, rules, quirks=quirks)
+    else:
+        summed = null_safe_join(network, reviewed.station_units.select("au"), ["au"], "semi")
+    return review.Evidence(samples, summed, rules, quirks, network)

@@ -1,11 +1,12 @@
 """DuckDB SQL for what the review jobs return."""
 
+from swimmable.plans.audit_sql import pooled_detail_with, verdicts_with, window_detail_with
 from swimmable.plans.cycle_sql import ASSESS_CYCLE, ASSESS_CYCLE_SCREENED, SCREENED_SAMPLES
 from swimmable.plans.exceedance_sql import INDIVIDUAL_SAMPLE_DETAIL, pooled_detail
 from swimmable.plans.geomean_sql import GEOMETRIC_MEAN_DETAIL, window_detail
 
 BY_UNIT = "au, collection_date, measurement_id, site_type, orw, ws_sqmi"
-BY_DATE = "collection_date, au, measurement_id, site_type, orw, ws_sqmi, lag_days"
+BY_DATE = "collection_date, au, measurement_id, site_type, orw, ws_sqmi, lag_days, roll_geo"
 
 
 def _listed(listings: str) -> str:
@@ -25,6 +26,20 @@ SEMI JOIN (FROM ({verdicts}) v WHERE assessment = 'FAIL' OR {_listed(listings)})
 """
 
 
+def _both_extracts(pooled: str, windows: str, verdicts: str) -> str:
+    return f"""
+SELECT 'IS' AS method, * FROM ({extract(pooled, _read_back(verdicts), BY_UNIT)})
+UNION ALL BY NAME
+SELECT 'GM' AS method, * FROM ({extract(windows, _read_back(verdicts), BY_DATE)})
+"""
+
+
+def extracts_with(*quirks: str) -> str:
+    """Both extracts of a cycle that was published with the named quirks and no clean-ups."""
+    details = pooled_detail_with(*quirks), window_detail_with(*quirks)
+    return _both_extracts(*details, verdicts_with(*quirks))
+
+
 REVIEW_LISTING = f"""
 WITH v AS ({_read_back(ASSESS_CYCLE)})
 SELECT *, '2024 Failure' AS qc_type FROM v WHERE assessment = 'FAIL'
@@ -32,13 +47,9 @@ UNION ALL
 SELECT *, 'AUs In 2022 List' FROM v WHERE {_listed("prior_listings")}
 """
 
-_PUBLISHED = _read_back(ASSESS_CYCLE_SCREENED)
-
-REVIEW_PUBLISHED_CYCLE = f"""
-SELECT 'IS' AS method, * FROM ({extract(pooled_detail(SCREENED_SAMPLES), _PUBLISHED, BY_UNIT)})
-UNION ALL BY NAME
-SELECT 'GM' AS method, * FROM ({extract(window_detail(SCREENED_SAMPLES), _PUBLISHED, BY_DATE)})
-"""
+REVIEW_PUBLISHED_CYCLE = _both_extracts(
+    pooled_detail(SCREENED_SAMPLES), window_detail(SCREENED_SAMPLES), ASSESS_CYCLE_SCREENED
+)
 
 REVIEW_EXTRACT_IS = extract(INDIVIDUAL_SAMPLE_DETAIL, ASSESS_CYCLE, BY_UNIT)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 
 from swimmable.functions.text import pairing_label
 from swimmable.labels import INDIVIDUAL_SAMPLE, PAIRING
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.sources.csv_files import read_csv, write_csv
-from swimmable.sources.folders import Folder
+from swimmable.sources.folders import Folder, StaleError
 from swimmable.sources.publication import Publication, Writer
-from swimmable.sources.rule_files import bind_rules, require_rules
+from swimmable.sources.rule_files import Switches, bind_rules, require_rules
 from swimmable.workspace import cached, materialize
 
+log = logging.getLogger(__name__)
+
 VERDICT_HEADER = ("AU", "Season", "SiteType", "ORW", "ASSESSMENT", "method")
 VERDICT_SCHEMA = (
     "au string, season string, site_type string, orw string, assessment string, method string"
@@ -43,13 +47,15 @@ class CycleFiles:
 
     folder: Folder
 
-    def publish(self, results: DataFrame, rules: Rules) -> DataFrame:
-        """Write the verdict file with its rules, and the rate file; return the verdicts."""
+    def publish(
+        self, results: DataFrame, rules: Rules, switches: Switches = Switches()
+    ) -> DataFrame:
+        """Write the verdict file with its settings, and the rate file; return the verdicts."""
         verdict = (*PAIRING, "assessment", "method")
         results = materialize(results.select(*verdict, *_RATE))
         verdicts = results.select(*verdict)
         writers = {
-            "verdicts": functools.partial(_write_verdicts, verdicts, rules),
+            "verdicts": functools.partial(_write_verdicts, verdicts, rules, switches),
             "rates": _rate_writer(results.where(F.col("method") == INDIVIDUAL_SAMPLE)),
         }
         Publication(self.folder).replace(writers)
@@ -88,6 +94,27 @@ class CycleFiles:
             require_rules(published, rules, free=_NOT_OF_SAMPLES)
         return read_csv(published, VERDICT_SCHEMA)
 
+    def quirks_for_review(self, asked: Switches) -> Quirk:
+        """The quirks that the verdicts were made with, since only those explain them.
+
+        Asking for other quirks raises ``StaleError``. Clean-ups that change a reviewed unit's
+        samples give a warning. Leaving out an exclusion does not, as its units have no verdicts.
+        """
+        recorded = Switches.load(Publication(self.folder).locate("verdicts")) or asked
+        if asked.quirks not in (Quirk.NONE, recorded.quirks):
+            raise StaleError(
+                f"{self.folder.path} was made with the quirks {recorded.quirks.name},"
+                f" not {asked.quirks.name}"
+            )
+        omitted = (recorded.clean_ups - asked.clean_ups) & {"recode_aliases"}
+        if differing := omitted | (asked.clean_ups - recorded.clean_ups):
+            log.warning(
+                "the review differs from %s in %s, so its samples may not explain the verdicts",
+                self.folder.path,
+                ", ".join(sorted(differing)),
+            )
+        return recorded.quirks
+
     def read_rates(self) -> DataFrame:
         return read_csv(Publication(self.folder).locate("rates"), RATE_SCHEMA)
 
@@ -96,9 +123,10 @@ class CycleFiles:
         return materialize(rows) if self.folder.has(name) else rows
 
 
-def _write_verdicts(verdicts: DataFrame, rules: Rules, folder: Folder) -> None:
+def _write_verdicts(verdicts: DataFrame, rules: Rules, switches: Switches, folder: Folder) -> None:
     write_csv(verdicts, folder, VERDICT_HEADER)
     bind_rules(folder, rules)
+    switches.save(folder)
 
 
 def _rate_writer(rates: DataFrame) -> Writer:

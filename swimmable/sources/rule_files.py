@@ -6,16 +6,40 @@ to stored results, or explains them, first checks that its own rules are the rec
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
+from dataclasses import dataclass
 
+from swimmable.quirks import Quirk
 from swimmable.rules import Rules
 from swimmable.sources.folders import Folder, StaleError
 
 # Spark's readers pass over files whose name starts like this.
 RULES_FILE = "_rules.toml"
+SWITCHES_FILE = "_switches.json"
 _DRAFT = "_rules.draft"
 
 
+@dataclass(frozen=True)
+class Switches:
+    """What a cycle had switched on beside its rules: quirks, and clean-ups by their names."""
+
+    quirks: Quirk = Quirk.NONE
+    clean_ups: frozenset[str] = frozenset()
+
+    @classmethod
+    def load(cls, folder: Folder) -> Switches | None:
+        """Those that the folder records, if it does."""
+        if not folder.has(SWITCHES_FILE):
+            return None
+        recorded = json.loads(folder.read_text(SWITCHES_FILE))
+        return cls(Quirk.named(recorded["quirks"]), frozenset(recorded["clean_ups"]))
+
+    def save(self, folder: Folder) -> None:
+        names = {"quirks": [own.name for own in self.quirks], "clean_ups": sorted(self.clean_ups)}
+        folder.write_text(SWITCHES_FILE, json.dumps(names))
+
+
 def bind_rules(folder: Folder, rules: Rules, *, free: Collection[str] = ()) -> None:
     """Record the rules in a folder that has none yet, and otherwise ``require_rules``."""
     if folder.has(RULES_FILE):

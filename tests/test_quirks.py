@@ -9,11 +9,12 @@ import pytest
 from swimmable import Quirk
 from swimmable.cli import main
 from swimmable.labels import LAKE, STREAM
-from swimmable.plans import audit, audit_sql
+from swimmable.plans import audit, audit_sql, legacy, review, review_sql
 from swimmable.plans.cycle import assess_cycle
+from swimmable.plans.inputs import SCREENED, CleanUp
 from swimmable.plans.legacy import assess_legacy_cycle
 from swimmable.sources.cycle_files import CycleFiles
-from swimmable.sources.folders import Folder
+from swimmable.sources.folders import Folder, StaleError
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import FIRST_OF_MAY, daily, write_tables
 
@@ -140,3 +141,42 @@ def test_the_command_line_switches_quirks_on(spark, data_dir, tmp_path):
     assert main(["assess_cycle", data_dir, *options]) == 0
     rates = CycleFiles(Folder(spark, str(tmp_path))).read_rates()
     assert_rows(rates.where("pairing LIKE 'brook%'").drop("pairing"), [(8, None, None, "ATTAIN")])
+
+
+def test_a_review_takes_over_the_quirks_of_its_cycle_and_refuses_others(spark, data_dir, tmp_path):
+    assess_cycle(spark, data_dir, output_dir=str(tmp_path), quirks=Quirk.UNIT_MINIMUM)
+    pooled = review.review_extract_is(spark, data_dir, cycle_dir=str(tmp_path))
+    expected = [("N", 10.0)] * 8 + [("Y", 500.0)]
+    assert_rows(pooled.where("au = 'mixed'").select("orw", "result_value"), expected)
+    with pytest.raises(StaleError, match="the quirks UNIT_MINIMUM, not WINTER"):
+        review.review_extract_is(spark, data_dir, cycle_dir=str(tmp_path), quirks=Quirk.WINTER)
+
+
+@pytest.mark.parametrize("job", [review.review_extract_gm, legacy.legacy_review_extract_gm])
+def test_widths_in_an_extract_count_units_that_are_not_reviewed(spark, data_dir, tmp_path, job):
+    (listed := tmp_path / "listed.csv").write_text("AU\nlong\n")
+    windows = job(spark, data_dir, quirks=Quirk.WINDOW, listings_csv=str(listed))
+    expected = [(None, None)] * 4 + [(4, None), *((4, 290.0 ** (5 / n)) for n in range(6, 11))]
+    assert_rows(windows.where("au IN ('long', 'short')").select("lag_days", "roll_geo"), expected)
+
+
+@pytest.mark.parametrize("quirks", [Quirk.ALL, ~Quirk.WINDOW], ids=["all", "own windows"])
+def test_both_extracts_follow_the_quirks(spark, awkward_dir, either_scale, quirks):
+    extracts = review.review_published_cycle(spark, awkward_dir, clean_up=CleanUp(), quirks=quirks)
+    assert_matches_sql(extracts, review_sql.extracts_with(*(q.name for q in quirks)), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("of_cycle", "of_review", "named"),
+    [
+        (SCREENED, CleanUp(recode_aliases=True), []),
+        (SCREENED, CleanUp(), ["recode_aliases"]),
+        (CleanUp(), SCREENED, ["exclude_qc_failures, recode_aliases"]),
+    ],
+)
+def test_a_review_warns_of_clean_ups_that_change_its_samples(
+    spark, data_dir, tmp_path, caplog, of_cycle, of_review, named
+):
+    assess_cycle(spark, data_dir, output_dir=str(tmp_path), clean_up=of_cycle)
+    review.review_spot_check_sample(spark, data_dir, cycle_dir=str(tmp_path), clean_up=of_review)
+    assert [record.args[-1] for record in caplog.records if record.levelname == "WARNING"] == named
