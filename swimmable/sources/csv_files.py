@@ -9,18 +9,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swimmable.sources.folders import Folder
+from swimmable.sources.csv_records import read_records
+from swimmable.sources.folders import Folder, input_files
 from swimmable.sources.tables import EXPLAINED_QC_FAILURES, PRIOR_LISTINGS, SchemaError
 
 NULL_TEXT = "NA"
 
-_READ_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "nullValue": NULL_TEXT,
-    "mode": "FAILFAST",
-}
+_FIELD_OPTIONS = {"escape": '"', "nullValue": NULL_TEXT, "mode": "FAILFAST"}
+_READ_OPTIONS = {"header": True, "multiLine": True, **_FIELD_OPTIONS}
+
+# A file's kind of line end is that of the first one in so many bytes.
+_HEADER_BYTES = 1 << 16
 
 # Each partition is one file, and success is declared only once the files have their names.
 _WRITE_OPTIONS = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -63,7 +62,8 @@ def read_csv(folder: Folder, schema: str) -> DataFrame:
 
 def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     """A hand-kept CSV table, with every column as text under its own heading."""
-    return spark.read.csv(path, **_READ_OPTIONS)
+    headed = spark.read.csv(path, **_READ_OPTIONS)
+    return _by_position(headed, path).toDF(*headed.columns) if headed.columns else headed
 
 
 def read_qc_failures_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +72,11 @@ def read_qc_failures_csv(spark: SparkSession, path: str) -> DataFrame:
     The entries are found by a heading such as ``Pollutant.Pairs``, in any column, and so is their
     ``qc_reason`` if there is one. A file without that heading raises ``SchemaError``.
     """
-    headings = read_text_columns(spark, path).columns
-    names = ["_".join(re.findall("[a-z0-9]+", heading.lower())) for heading in headings]
+    headed = spark.read.csv(path, **_READ_OPTIONS)
+    names = ["_".join(re.findall("[a-z0-9]+", heading.lower())) for heading in headed.columns]
     if (n_found := names.count("pollutant_pairs")) != 1:
         raise SchemaError(f"{path}: {n_found} columns are headed pollutant_pairs, not one")
-    schema = ", ".join(f"column_{place} string" for place in range(len(names)))
-    return spark.read.csv(path, schema, **_READ_OPTIONS).select(
+    return _by_position(headed, path).select(
         *(
             F.nullif(f"column_{names.index(name)}", F.lit("")).alias(name)
             for name in EXPLAINED_QC_FAILURES.columns
@@ -91,6 +90,23 @@ def read_prior_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     return PRIOR_LISTINGS.conform(read_text_columns(spark, path))
 
 
+def _by_position(headed: DataFrame, path: str) -> DataFrame:
+    """The table as ``column_0`` and so on. A plain ``.csv`` too large for a task is shared out."""
+    spark = headed.sparkSession
+    schema = ", ".join(f"column_{place} string" for place in range(len(headed.columns)))
+    large = [
+        (parent, name)
+        for parent, name, (size, _) in input_files(headed)
+        if size > spark._jconf.filesMaxPartitionBytes() and name.lower().endswith(".csv")
+    ]
+    if not large:
+        return spark.read.csv(path, schema, **_READ_OPTIONS)
+    parent, name = large[0]
+    start = Folder(spark, parent).read_start(name, _HEADER_BYTES)
+    records = read_records(spark, path, re.search(rb"\r\n?|\n", start + b"\n")[0].decode())
+    return records.select(F.inline(F.array(F.from_csv("record", schema, _FIELD_OPTIONS))))
+
+
 def _field(name: str, kind: str) -> Column:
     if kind == "string":
         quote = F.lit('"')

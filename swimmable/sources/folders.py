@@ -63,6 +63,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, n_bytes: int) -> bytes:
+        stream = self._files().open(self._locate(name))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._files().create(self._locate(name))
         try:
@@ -120,10 +127,14 @@ class Mark:
         return f"_{self.output}.state"
 
 
-def files_digest(*tables: DataFrame) -> str:
-    """A digest of the paths, sizes and times of the files that some tables are read from."""
+def input_files(*tables: DataFrame) -> list[tuple[str, str, tuple[int, int]]]:
+    """The folder, the name, and the size and time of each file that some tables are read from."""
     spark = tables[0].sparkSession
     files = sorted(unquote(path).rpartition("/") for rows in tables for path in rows.inputFiles())
     stamps = {parent: Folder(spark, parent).stamps() for parent in {file[0] for file in files}}
-    listing = [(parent, name, stamps[parent][name]) for parent, _, name in files]
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
+    return [(parent, name, stamps[parent][name]) for parent, _, name in files]
+
+
+def files_digest(*tables: DataFrame) -> str:
+    """A digest of the paths, sizes and times of the files that some tables are read from."""
+    return hashlib.sha256(repr(input_files(*tables)).encode()).hexdigest()
