@@ -25,7 +25,7 @@ from swimmable.llm import turn_edits
 from swimmable.llm.auction import Arc, Auction, Lattice, shortcuts
 from swimmable.llm.columns import map_slices, readable
 from swimmable.llm.turn_edits import BLANK, DUPLICATE, END, OTHER, START, TRUNCATED, EditCosts
-from swimmable.operators.joins import lookup_join
+from swimmable.operators.joins import lookup_join, null_safe_join
 from swimmable.operators.skew import hot_keys_by_count
 from swimmable.operators.windows import with_running_sums
 from swimmable.workspace import materialize
@@ -87,6 +87,30 @@ def repair_conversations(
     )
 
 
+def repaired_turns(parts: DataFrame, id_col: str = "conv_id") -> DataFrame:
+    """The repaired messages as rows of id, ``turn``, ``role``, ``text`` and ``source_turn``.
+
+    Turns are numbered anew from 0 without gaps, and inserted ones have no ``source_turn``. A
+    conversation that loses all its rows is left out. Only the sizes of a long conversation's parts
+    are summed, range by range, so its texts never meet in one task.
+    """
+    parts = materialize(parts.select(F.col(id_col).alias("id"), "part", "n_parts", "messages"))
+    long = parts.where("n_parts > 1")
+    hot = hot_keys_by_count(long.where("part = 0"), ["id"], "n_parts")
+    sizes = long.select("id", "part", F.size("messages").alias("size"))
+    ends = with_running_sums(sizes, hot, [F.col("part")], {"so_far": F.col("size")})
+    starts = ends.selectExpr("id", "part", "so_far - size AS start")
+    short = parts.where("n_parts = 1").withColumn("start", F.lit(0))
+    placed = short.unionByName(null_safe_join(long, starts, ["id", "part"]))
+    return placed.select("id", "start", F.posexplode("messages")).select(
+        F.col("id").alias(id_col),
+        F.expr("start + pos AS turn"),
+        "col.role",
+        "col.text",
+        F.col("col.turn").alias("source_turn"),
+    )
+
+
 def repair_report(parts: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """Each conversation's ``COUNTS``, whole ``audit`` and ``repaired_sha256``.
 

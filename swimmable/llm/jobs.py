@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimmable.llm import pieces
-from swimmable.llm.conversations import repair_conversations, repair_report
+from swimmable.llm.conversations import repair_conversations, repair_report, repaired_turns
 from swimmable.llm.exact_dedup import find_copies
 from swimmable.llm.fingerprints import as_hex, order_minhash
 from swimmable.llm.main_text import main_text
@@ -139,6 +139,11 @@ def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_report(repair_conversations(CONVERSATIONS.read(spark, data_dir)))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the table of conversations after their repair, with the turns numbered anew."""
+    return repaired_turns(repair_conversations(CONVERSATIONS.read(spark, data_dir)))
+
+
 def whitened_embeddings(
     spark: SparkSession, data_dir: str, *, n_components: int = 4, steps_per_unit: int = 256
 ) -> DataFrame:

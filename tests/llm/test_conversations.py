@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from swimmable.llm import conversations
 from swimmable.llm.auction import Arc, Auction, shortcuts
-from swimmable.llm.conversations import repair_conversations, repair_report
+from swimmable.llm.conversations import repair_conversations, repair_report, repaired_turns
 from swimmable.llm.turn_edits import EditCosts, cheapest_script
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -177,3 +177,33 @@ def test_an_empty_table_and_senseless_costs(spark):
     assert repair_report(repair_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
     with pytest.raises(ValueError):
         EditCosts(insert=0)
+
+
+def assert_repaired(found: list, turns: list[tuple]) -> None:
+    """Each conversation's rows are numbered from 0, and are those of its best repair."""
+    chats = defaultdict(list)
+    for conv_id, turn, role, text, _ in sorted(found, key=lambda row: row.turn):
+        assert turn == len(chats[conv_id])
+        chats[conv_id].append(f"{role}:{text}")
+    for conv_id, *_, digest in expected_reports(turns):
+        assert hashlib.sha256("\n".join(chats.pop(conv_id, [])).encode()).hexdigest() == digest
+    assert not chats
+
+
+def test_repaired_turns_say_where_they_came_from(spark):
+    chat = [(1, 3, "user", "Hi."), (1, 4, "user", "Hi."), (2, 0, "user", " ")]
+    turns = spark.createDataFrame(chat, SCHEMA)
+    expected = [(1, 0, "user", "Hi.", 3), (1, 1, "assistant", "", None)]
+    assert_rows(repaired_turns(repair_conversations(turns)), expected)
+    assert repaired_turns(repair_conversations(turns.limit(0))).isEmpty()
+
+
+def test_repaired_turns_are_numbered_across_the_parts_of_long_conversations(spark, at_scale):
+    draw = random.Random(3)
+    turns = [
+        (conv_id, turn, draw.choice(["user", "assistant", None]), f"Line {draw.randrange(300)}.")
+        for conv_id, length in {None: 200, 1: 70, 2: 5}.items()
+        for turn in range(length)
+    ]
+    repaired = repaired_turns(repair_conversations(spark.createDataFrame(turns, SCHEMA)))
+    assert_repaired(repaired.collect(), turns)

@@ -18,7 +18,7 @@ from swimmable.llm.url_filter import UrlRule
 from swimmable.sources.tables import SchemaError
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import pages
-from tests.llm.test_conversations import expected_reports
+from tests.llm.test_conversations import assert_repaired, expected_reports
 from tests.llm.test_fingerprints import by_definition
 from tests.llm.test_pieces import LIBRARY
 from tests.llm.test_simhash import close_pairs, fingerprint_of, groups_of
@@ -166,3 +166,8 @@ def test_toxicity_on_documents_whose_labels_were_held_out(spark, size):
     outcomes = [(toxic[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in toxic]
     caught, missed, wronged = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
     assert 2 * caught / (2 * caught + missed + wronged) >= 0.9
+
+
+def test_repaired_conversations_are_the_cheapest_sound_ones(spark, small_dir):
+    turns = spark.read.parquet(f"{small_dir}/conversations.parquet").collect()
+    assert_repaired(jobs.repaired_conversations(spark, small_dir).collect(), turns)
