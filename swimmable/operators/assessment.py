@@ -51,19 +51,32 @@ def daily_sums(summed: DataFrame, quirks: Quirk = Quirk.NONE) -> DataFrame:
 
 
 def instances(
-    summed: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+    summed: DataFrame,
+    rules: Rules,
+    by: Sequence[str] = (),
+    quirks: Quirk = Quirk.NONE,
+    signed: bool = False,
 ) -> DataFrame:
-    """From ``sample_sums``, each instance's counts and the windows that end on its days."""
+    """From ``sample_sums``, each instance's counts and the windows that end on its days.
+
+    ``signed`` sums may have several rows for a key, of which some retract what others add.
+    """
     # The calendar bounds a water's rows now, so one shuffle serves all later steps.
     together = ("au",) if Quirk.UNIT_MINIMUM in quirks else WATER
     days = summed.repartition(*by, *together).withColumns(
         {"season": calendar_season(), "own_season": F.col("season")}
     )
+    days, apart = days.withColumn("hash", geometric_mean.pairing_hash(by)), ["hash", *by]
+    in_order = geometric_mean.by_date(apart)
     # A stream with stations in small and large watersheds has two rows a day, but one window.
-    day_before = F.lag("collection_date").over(geometric_mean.by_date(by))
+    alongside = {"day_before": F.lag("collection_date").over(in_order)}
     ends_window = F.expr("collection_date IS NOT NULL AND NOT day_before <=> collection_date")
+    if signed:
+        # A day whose samples were all retracted ends no window.
+        alongside["n_day"] = F.sum("n_sample").over(in_order.rangeBetween(0, 0))
+        ends_window &= F.col("n_day") > 0
     return (
-        geometric_mean.with_windows(days, rules, by, quirks, day_before=day_before)
+        geometric_mean.with_windows(days, rules, apart, quirks, **alongside)
         .withColumn("geomean", F.when(ends_window, F.col("geomean")))
         .withColumn("fails", geometric_mean.verdict("geomean", rules, quirks) == FAIL)
         .withColumn("season", F.col("own_season"))
@@ -78,7 +91,11 @@ def instances(
 
 
 def results_of_sums(
-    summed: DataFrame, rules: Rules, by: Sequence[str] = (), quirks: Quirk = Quirk.NONE
+    summed: DataFrame,
+    rules: Rules,
+    by: Sequence[str] = (),
+    quirks: Quirk = Quirk.NONE,
+    signed: bool = False,
 ) -> DataFrame:
     """The ``results`` for rows of ``sample_sums``, with each window held to its own pairing."""
     methods = F.array(
@@ -88,7 +105,7 @@ def results_of_sums(
     by_mean = F.col("method") == GEOMETRIC_MEAN
     highest = F.max("max_geomean").alias("max_geomean")
     pooled = (
-        instances(summed, rules, by, quirks)
+        instances(summed, rules, by, quirks, signed)
         .withColumn("methods", methods)
         .withColumn("method", F.explode("methods"))
         .where(F.isnotnull("method"))

@@ -68,6 +68,11 @@ def daily_totals(samples: DataFrame) -> DataFrame:
     return days.withColumn("n_day", F.col("n_valid"))
 
 
+def pairing_hash(by: Sequence[str] = ()) -> Column:
+    """A number to lead a window's keys, since it sorts much faster than labels that begin alike."""
+    return F.xxhash64(*by, *PAIRING)
+
+
 def by_date(by: Sequence[str] = ()) -> WindowSpec:
     """Each pairing's days in order. Meant for daily totals, not for samples."""
     return Window.partitionBy(*by, *PAIRING).orderBy(F.unix_date("collection_date"))

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimmable.operators.joins import null_safe_join
+from swimmable.operators.joins import fits_broadcast, null_safe_join
+from swimmable.operators.key_filter import likely_matches
 from swimmable.sources import key_ranges
 from swimmable.sources.folders import Folder
 
@@ -70,13 +71,18 @@ class NumberedParts:
         """The rows of the given parts, with each part's number in the column ``label``."""
         return self._open([self._part(number).path for number in numbers])
 
-    def search(self, numbers: Iterable[int], wanted: DataFrame) -> DataFrame:
-        """The rows of ``read`` that agree with a ``wanted`` one, from as few files as can be."""
+    def search(self, numbers: Iterable[int], wanted: DataFrame, exact: bool = True) -> DataFrame:
+        """The rows of ``read`` that agree with a ``wanted`` one, from as few files as can be.
+
+        Unless the search is ``exact`` a few others may come too, and no stored row is shuffled.
+        """
         ranges = [own for number in numbers for own in key_ranges.read_manifest(self._part(number))]
         if not ranges:
             return self._open([])
         files, within = key_ranges.narrow(ranges, wanted, self.sort_keys[0])
         nearby = self._open(files).where(within)
+        if not exact and not fits_broadcast(wanted):
+            return likely_matches(nearby, wanted, self.sort_keys[0])
         return null_safe_join(nearby, wanted.distinct(), wanted.columns, "semi")
 
     def _open(self, paths: Sequence[str]) -> DataFrame:
@@ -100,15 +106,24 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.versions = NumberedParts(folder, "version", f"{schema}, deleted boolean", self.keys)
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        matching: DataFrame | None = None,
+        *,
+        exact: bool = True,
+        with_first: bool = True,
+    ) -> DataFrame:
         """The table as of a version, by default the latest. Version -1 is the empty table.
 
         ``matching`` has the first key column and maybe more, and selects the rows that agree with
-        one of its own. Only the files whose range of keys holds one of those are read.
+        one of its own. Only the files whose range of keys holds one of those are read. A
+        lookup that need not be ``exact`` saves a shuffle, and may add some rows of other keys.
+        Without ``with_first``, the rows that only version 0 wrote are left out.
         """
         parts = _parts_of(self.versions.latest() if version is None else version)
-        versions = self.versions
-        rows = versions.read(parts) if matching is None else versions.search(parts, matching)
+        parts, versions = parts if with_first else parts[:-1], self.versions
+        rows = versions.read(parts) if matching is None else versions.search(parts, matching, exact)
         if len(parts) > 1:
             rows = self._newest(rows)
         return rows.where("NOT deleted").drop("deleted", "version")
