@@ -22,11 +22,21 @@ from swimmable.rules import Rules
 from swimmable.workspace import materialize
 
 
-def assess(samples: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
-    """Each pairing's dense samples and means in number, its highest mean and its verdict."""
-    terms = list(geometric_mean.terms(quirks))
-    scoped = _scoped(samples.select(*DAY_KEY, "measurement_id", "result_value"), quirks)
-    dense_days = _dense_days(_daily_totals(scoped, terms), rules)
+def assess(
+    samples: DataFrame, rules: Rules, quirks: Quirk, totals: DataFrame | None = None
+) -> DataFrame:
+    """Each pairing's dense samples and means in number, its highest mean and its verdict.
+
+    The samples' daily ``totals`` can be given, which saves storing and summing them.
+    """
+    own_terms = geometric_mean.terms(quirks)
+    terms, results = list(own_terms), samples.select(*DAY_KEY, "measurement_id", "result_value")
+    if totals is None:
+        scoped = _scoped(results, quirks)
+        totals = _daily_totals(scoped, terms)
+    else:
+        scoped = results.where(geometric_mean.in_scope(quirks)).withColumns(own_terms)
+    dense_days = _dense_days(totals, rules)
     pairings = dense_days.groupBy(*PAIRING).agg(*sums("n_dense"))
     days = rolling.with_network_counts(dense_days, rules)
 
@@ -102,14 +112,16 @@ def _dense_days(days: DataFrame, rules: Rules) -> DataFrame:
 
     ``n_dense`` counts those samples. They are always the last of their day.
     """
-    beyond_minimum = F.sum("n_day").over(trailing_days(rules)) - (rules.min_window_samples - 1)
+    n_window = F.sum("n_day").over(trailing_days(rules, ["hash"]))
+    beyond_minimum = n_window - (rules.min_window_samples - 1)
     counts = {
         "n_dense": F.greatest(F.least("n_day", beyond_minimum), F.lit(0)),
-        "n_so_far": F.sum("n_day").over(by_date()),
+        "n_so_far": F.sum("n_day").over(by_date(["hash"])),
     }
     return materialize(
-        days.withColumns(counts)
-        .withColumn("most_dense", F.max("n_dense").over(Window.partitionBy(*PAIRING)))
+        days.withColumn("hash", geometric_mean.pairing_hash())
+        .withColumns(counts)
+        .withColumn("most_dense", F.max("n_dense").over(Window.partitionBy("hash", *PAIRING)))
         .where("most_dense > 0")
-        .drop("most_dense")
+        .drop("hash", "most_dense")
     )

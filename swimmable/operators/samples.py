@@ -96,11 +96,22 @@ def assessable(samples: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) ->
     if Quirk.LAKE_LABEL not in quirks:
         columns["site_type"] = standard_site_type("site_type")
     if Quirk.LEAP_DAY in quirks:
-        leap_day = F.expr("month(collection_date) = 2 AND day(collection_date) = 29")
-        columns["season"] = F.when(~leap_day, columns["season"])
+        columns["season"] = F.when(~_is_leap_day(), columns["season"])
     return kept.withColumns(columns)
 
 
+def altered_by(quirks: Quirk) -> Column:
+    """Whether any of the quirks changes what ``assessable`` makes of a sample; never null."""
+    altered = F.lit(False)
+    if Quirk.MISSING in quirks:
+        altered |= F.isnull("result_value") | ~is_valid()
+    if Quirk.LAKE_LABEL in quirks:
+        altered |= F.col("site_type") == OLD_LAKE
+    if Quirk.LEAP_DAY in quirks:
+        altered |= _is_leap_day()
+    return F.coalesce(altered, F.lit(False))
+
+
 def standard_site_type(name: str) -> Column:
     """The site type with the older label for lakes brought up to date."""
     return F.expr(f"if({name} = '{OLD_LAKE}', '{LAKE}', {name})")
@@ -144,5 +155,9 @@ def _join_buckets(
     return located.union(measurements.join(busy, "station_id"))
 
 
+def _is_leap_day() -> Column:
+    return F.expr("month(collection_date) = 2 AND day(collection_date) = 29")
+
+
 def _has_few_stations(monitoring: Monitoring) -> bool:
     return fits_broadcast(monitoring.sites) and fits_broadcast(monitoring.station_units)

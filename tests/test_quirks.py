@@ -16,7 +16,8 @@ from swimmable.plans.legacy import assess_legacy_cycle
 from swimmable.sources.cycle_files import CycleFiles
 from swimmable.sources.folders import Folder, StaleError
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import FIRST_OF_MAY, daily, write_tables
+from tests.made_up import FIRST_OF_MAY, daily, measurement, write_tables
+from tests.scale import work_of
 
 # Per station: its unit, type, watershed area, flag, first day and daily results. Only the last two
 # have windows that overlap in time.
@@ -180,3 +181,21 @@ def test_a_review_warns_of_clean_ups_that_change_its_samples(
     assess_cycle(spark, data_dir, output_dir=str(tmp_path), clean_up=of_cycle)
     review.review_spot_check_sample(spark, data_dir, cycle_dir=str(tmp_path), clean_up=of_review)
     assert [record.args[-1] for record in caplog.records if record.levelname == "WARNING"] == named
+
+
+def test_scenarios_share_their_passes_over_the_samples(spark, tmp_path):
+    n_samples = 5_000
+    data_dir = write_tables(
+        tmp_path,
+        sites=[("S", STREAM)],
+        station_units=[("S", "brook", 5.0, "N")],
+        measurements=[measurement(n, "S", FIRST_OF_MAY, 3000.0) for n in range(n_samples)],
+    )
+
+    def attribute() -> None:
+        scenarios = ["WATERSHED|MISSING", "WATERSHED", "WINTER"]
+        changes = audit.quirk_attribution(spark, data_dir, scenarios=scenarios)
+        expected = [("WATERSHED|MISSING", "FAIL", "ATTAIN"), ("WATERSHED", "FAIL", "UNASSESSED")]
+        assert_rows(changes.select("quirk", "corrected", "with_quirk"), expected)
+
+    assert round(work_of(spark, attribute).rows_read / n_samples) == 3
