@@ -27,6 +27,8 @@ STRETCHES_PER_RANGE = 16
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
+_SOUGHT, _STRETCH = "_sought", "_stretch"
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], counts: Sequence[DataFrame] = ()
@@ -50,9 +52,10 @@ def number_rows(
     stretches = _Stretches.of(groups)
     if crowded := stretches.crowded():
         rows = materialize(rows)
-        in_crowd = stretches.holding(F.col("key")).isin(crowded)
-        singles = rows.select(key, F.lit(1)).where(in_crowd)
-        stretches = _Stretches.of(groups.where(~in_crowd).union(singles))
+        in_crowd = F.col(_STRETCH).isin(crowded)
+        singles = stretches.place(rows.select(key, F.lit(1)), F.col("key")).where(in_crowd)
+        others = stretches.place(groups, F.col("key")).where(~in_crowd)
+        stretches = _Stretches.of(others.union(singles).drop(_STRETCH))
 
     # Like any other shuffle, a small one takes few tasks unless the session says otherwise.
     coalescing = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
@@ -61,7 +64,8 @@ def number_rows(
     first = F.from_json(F.lit(firsts), "array<bigint>")[F.spark_partition_id()]
     row_num = first + F.monotonically_increasing_id() % _IDS_PER_PARTITION
     return (
-        rows.repartitionById(len(ranges.sizes), ranges.holding(key))
+        ranges.place(rows, key)
+        .repartitionById(len(ranges.sizes), F.col(_STRETCH))
         .sortWithinPartitions(*map(F.asc_nulls_last, order))
         .select(row_num.alias("row_num"), *rows.columns)
     )
@@ -88,7 +92,7 @@ class _Stretches:
         drawn = lots.orderBy(F.asc_nulls_last("lot")).limit(STRETCHES_PER_RANGE * n_tasks)
         listed = F.transform(F.sort_array(F.collect_set("key")), lambda key: F.to_json(key))
         cut = cls(drawn.agg(listed).first()[0], [], groups.schema["key"].dataType, n_tasks)
-        sizes = dict(groups.groupBy(cut.holding(F.col("key"))).sum("n_rows").collect())
+        sizes = dict(cut.place(groups, F.col("key")).groupBy(_STRETCH).sum("n_rows").collect())
         return replace(cut, sizes=[sizes.get(index, 0) for index in range(len(cut.bounds) + 1)])
 
     def rows_per_task(self, min_rows: int) -> int:
@@ -109,15 +113,19 @@ class _Stretches:
             sizes[-1] += size
         return replace(self, bounds=bounds, sizes=sizes)
 
-    def holding(self, key: Column) -> Column:
-        """The index of the stretch in which a key lies, by binary search."""
-        bounds = F.from_json(F.lit(f"[{','.join(self.bounds)}]"), ArrayType(self.key_type))
-        steps = [1 << power for power in reversed(range(len(self.bounds).bit_length() or 1))]
-
-        def advance(index: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, index + step - 1) <= key, index + step).otherwise(index)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def place(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the index of the stretch in which each row's key lies, by binary search.
+
+        Each halving is a column of its own, which Spark compiles; a loop would be interpreted.
+        """
+        rows, index = rows.withColumns({_SOUGHT: key, _STRETCH: F.lit(0)}), F.col(_STRETCH)
+        for power in reversed(range(len(self.bounds).bit_length())):
+            listed = ",".join(self.bounds[(1 << power) - 1 :: 2 << power])
+            middle = F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(self.key_type)), index)
+            half = F.when(middle <= F.col(_SOUGHT), 1).otherwise(0)
+            rows = rows.withColumn(_STRETCH, 2 * index + half)
+        # A filter cannot be moved ahead of an explode, where it would double with every halving.
+        return rows.withColumn(_STRETCH, F.explode(F.array(index))).drop(_SOUGHT)
 
 
 def _sort_key(rows: DataFrame, order: Sequence[str], given: Sequence[str]) -> Column:

@@ -122,14 +122,17 @@ def spot_check(samples: DataFrame, size: int) -> DataFrame:
 
 def _pooled_sums(summed: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
     """The sums of eligible instances, and whether all those of their unit are kept ``by_day``."""
-    in_instance = F.sum("n_sample").over(Window.partitionBy(*INSTANCE_KEY))
+    in_instance = F.sum("n_sample").over(Window.partitionBy("hash", *INSTANCE_KEY))
     if Quirk.UNIT_MINIMUM in quirks:
-        in_instance = F.max(in_instance).over(Window.partitionBy("au", "instance"))
-    by_day = F.bool_and(F.isnotnull("collection_date")).over(Window.partitionBy("au"))
+        in_instance = F.max(in_instance).over(Window.partitionBy("hash", "au", "instance"))
+    by_day = F.bool_and(F.isnotnull("collection_date")).over(Window.partitionBy("hash", "au"))
     return (
         summed.select(*INSTANCE_KEY, "collection_date", *COUNTS)
         .repartition("au")
+        # A number sorts much faster than labels that begin alike.
+        .withColumn("hash", F.xxhash64("au"))
         .withColumn("in_instance", in_instance)
         .where(F.col("in_instance") >= rules.min_season_samples)
         .withColumn("by_day", by_day)
+        .drop("hash")
     )

@@ -20,6 +20,7 @@ from swimmable.operators.geometric_mean import (
     by_date,
     daily_totals,
     in_scope,
+    pairing_hash,
     scoped_terms,
     trailing_days,
     with_windows,
@@ -53,21 +54,24 @@ def with_history(days: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
 
 
-def with_spans(days: DataFrame, rules: Rules) -> DataFrame:
+def with_spans(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Add ``spans``: for a day's first, second, ... sample, the days since its fourth-previous.
 
     Four is one less than the samples that a window needs. Every sampling day has a sample, so the
     fourth-previous is at most four sampling days back. The last span is 0 and stands for the rest.
     """
-    reach, in_order = rules.min_window_samples - 1, by_date()
+    reach, in_order = rules.min_window_samples - 1, by_date(by)
     steps = range(1, reach + 1)
-    day = F.struct("collection_date", "n_day")
-    earlier = {f"back{step}": F.lag(day, step).over(in_order) for step in steps}
+    earlier = {
+        f"{name}_back{step}": F.lag(name, step).over(in_order)
+        for name in ("collection_date", "n_day")
+        for step in steps
+    }
 
     def days_to(nth_last: int) -> str:
         cases = (
-            f"WHEN {' + '.join(f'back{near}.n_day' for near in steps[:step])} >= {nth_last}"
-            f" THEN datediff(collection_date, back{step}.collection_date)"
+            f"WHEN {' + '.join(f'n_day_back{near}' for near in steps[:step])} >= {nth_last}"
+            f" THEN datediff(collection_date, collection_date_back{step})"
             for step in steps[:nth_last]
         )
         return f"CASE {' '.join(cases)} END"
@@ -98,8 +102,10 @@ def place_in_days(
 
     hot = hot_keys_by_count(days, ["day"], "n_day")
     samples = materialize(samples) if hot else samples
-    placed = samples.where(~hot.matches).join(days, "day")
-    placed = placed.withColumns(running_sums(["day"], order, sums))
+    # Led by a number, the sorts of both seldom have to compare the structs.
+    hashed, keys = {"hash": F.xxhash64("day")}, ["hash", "day"]
+    placed = samples.where(~hot.matches).withColumns(hashed).join(days.withColumns(hashed), keys)
+    placed = placed.withColumns(running_sums(keys, order, sums)).drop("hash")
     if hot:
         crowded = samples.where(hot.matches).join(F.broadcast(days.where(hot.matches)), "day")
         placed = placed.unionByName(sum_across_ranges(crowded, ["day"], order, sums))
@@ -161,8 +167,9 @@ def with_network_counts(
 
 def dense_days(days: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """From daily totals, the days of pairings that have a valid window, with spans and means."""
-    dense = F.max("n_window").over(Window.partitionBy(*PAIRING)) >= rules.min_window_samples
-    days = with_spans(with_windows(days, rules, quirks=quirks), rules).withColumn("dense", dense)
+    dense = F.max("n_window").over(Window.partitionBy("hash", *PAIRING)) >= rules.min_window_samples
+    days = with_windows(days.withColumn("hash", pairing_hash()), rules, ["hash"], quirks)
+    days = with_spans(days, rules, ["hash"]).withColumn("dense", dense)
     return days.where("dense").select(*DAY_KEY, "n_day", "spans", "geomean")
 
 

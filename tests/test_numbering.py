@@ -95,3 +95,12 @@ def test_an_extract_scans_the_measurements_twice(spark, padded_dir, job):
     n_measurements = pq.read_metadata(padded_dir / "measurements.parquet").num_rows
     work = work_of(spark, lambda: job(spark, str(padded_dir)))
     assert round(work.rows_read / n_measurements) == 2
+
+
+def test_rows_find_their_range_without_an_interpreted_loop(spark, capsys):
+    table = spark.range(N_ROWS).selectExpr("id % 500 AS unit", "id")
+    numbered = number_rows(table, table.columns, [counted(table, "unit")])
+    numbered.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert numbered.rdd.getNumPartitions() > 1
+    assert numbered.collect() == numbered_plainly(table.collect())
