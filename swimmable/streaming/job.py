@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -71,13 +71,12 @@ class StreamJob(ABC):
         if self.folder.has("inbox"):
             raise ValueError(f"{self.folder.path} has been replayed into; its rows would repeat")
         history, inbox = self.static(self.source), self.folder / "inbox"
-        batched = history.withColumn("batch", _batch_of(history, self.arrival_order, n_batches))
-        batched.write.partitionBy("batch").parquet((self.folder / "waiting").path)
+        batches = _batches_of(history, self.arrival_order, n_batches)
         inbox.create()
         writer = self.watch(inbox.path)
-        for batch in range(n_batches):
-            if self.folder.has(f"waiting/batch={batch}"):
-                self.folder.rename(f"waiting/batch={batch}", f"inbox/batch-{batch}")
+        # One write for all batches would sort by batch, and so hold every row of a task at once.
+        for number, batch in enumerate(batches):
+            batch.write.parquet((inbox / f"batch-{number}").path)
             _drain(writer)
         return self.results()
 
@@ -109,10 +108,14 @@ def _drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _batch_of(history: DataFrame, order: str, n_batches: int) -> Column:
-    """Each row's number among consecutive batches of ``order`` that are about equally large."""
+def _batches_of(history: DataFrame, order: str, n_batches: int) -> list[DataFrame]:
+    """The rows in up to ``n_batches`` consecutive ranges of ``order``, about equally large."""
     arrival, kind = F.col(order), history.schema[order].dataType
     shares = [step / n_batches for step in range(1, n_batches + 1)]
     quantiles = history.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>"))
-    cuts = [F.lit(text).cast(kind) for text in (quantiles.first()[0] or [])[:-1]]
-    return sum(((arrival >= cut).cast("int") for cut in cuts), F.lit(0))
+    batches, rest = [], history
+    for text in dict.fromkeys((quantiles.first()[0] or [])[:-1]):
+        cut = F.lit(text).cast(kind)
+        batches.append(rest.where(arrival < cut))
+        rest = history.where(arrival >= cut)
+    return [*batches, rest]

@@ -35,10 +35,14 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 class Work(NamedTuple):
     rows_read: int
     rows_shuffled: int
+    bytes_held: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """The rows that all tasks read from files or caches, and shuffled, while ``action`` ran."""
+    """The rows that all tasks read from files or caches, and shuffled, while ``action`` ran.
+
+    ``bytes_held`` adds up the most memory that each task took to sort, group or join.
+    """
     context = spark.sparkContext
 
     def next_stage() -> int:
@@ -54,4 +58,8 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     store = context._jsc.sc().statusStore()
     numbers = filter(context.statusTracker().getStageInfo, range(before + 1, next_stage()))
     stages = [store.lastStageAttempt(number) for number in numbers]
-    return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+    return Work(
+        sum(s.inputRecords() for s in stages),
+        sum(s.shuffleWriteRecords() for s in stages),
+        sum(s.peakExecutionMemory() for s in stages),
+    )

@@ -19,6 +19,7 @@ from swimmable.streaming.change_feed import DeliveryUpserts
 from swimmable.streaming.job import StreamJob
 from tests.compare import assert_rows
 from tests.made_up import FIRST_OF_MAY, arrow_table, daily, delivery, measurement, write_tables
+from tests.scale import work_of
 
 
 def may(day: int) -> date:
@@ -123,3 +124,17 @@ def test_a_replay_comes_in_several_batches_and_only_once(spark, small_dir, tmp_p
     assert job.table.versions.latest() == 3
     with pytest.raises(ValueError, match="would repeat"):
         job.replay()
+
+
+@pytest.mark.parametrize("kind", [SamplingCampaigns])
+def test_a_replay_lands_each_row_once_without_holding_any(spark, tmp_path, monkeypatch, kind):
+    rows = [measurement(n, "S1", may(1), 1.0, loaded_at=datetime(2023, 1, n)) for n in range(1, 31)]
+    data_dir, landed = write_tables(tmp_path / "in", measurements=rows[::-1]), []
+
+    def note_inbox(_writer) -> None:
+        landed.append(sorted(pq.read_table(tmp_path / "inbox")["measurement_id"].to_pylist()))
+
+    monkeypatch.setattr("swimmable.streaming.job._drain", note_inbox)
+    work = work_of(spark, kind(Folder(spark, str(tmp_path)), data_dir).replay)
+    assert landed == [list(range(1, beyond)) for beyond in (10, 20, 31)]
+    assert work.bytes_held == 0
