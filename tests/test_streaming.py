@@ -126,7 +126,7 @@ def test_a_replay_comes_in_several_batches_and_only_once(spark, small_dir, tmp_p
         job.replay()
 
 
-@pytest.mark.parametrize("kind", [SamplingCampaigns, WeeklyLoads])
+@pytest.mark.parametrize("kind", [SamplingCampaigns, WeeklyLoads, LiveWindows])
 def test_a_replay_lands_each_row_once_without_holding_any(spark, tmp_path, monkeypatch, kind):
     rows = [measurement(n, "S1", may(1), 1.0, loaded_at=datetime(2023, 1, n)) for n in range(1, 31)]
     data_dir, landed = write_tables(tmp_path / "in", measurements=rows[::-1]), []
