@@ -24,9 +24,18 @@ _SLOPES = """
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ceil(n/2)-th smallest ``value`` of each group, however large the group."""
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
-    hot = find_hot_keys(counts, keys)
+    """The exact ceil(n/2)-th smallest ``value`` of each group, however large the group.
+
+    Equal values are counted together only in hot groups. Elsewhere few values repeat, and counting
+    them would hold nearly every row that a task reads.
+    """
+    # Adding zero turns -0.0 into 0.0.
+    rows = materialize(rows.select(*keys, (F.col(value) + 0).alias(value)))
+    hot = find_hot_keys(rows, keys)
+    counts = rows.withColumn("n_equal", F.lit(1))
+    if hot:
+        crowded = rows.where(hot.matches).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+        counts = counts.where(~hot.matches).unionByName(materialize(crowded))
     sized = with_group_totals(counts, hot, {"n_all": F.sum("n_equal")})
     ranked = with_running_sums(sized, hot, [F.col(value)], {"n_so_far": F.col("n_equal")})
     middle = ranked.where("2 * n_so_far >= n_all AND 2 * (n_so_far - n_equal) < n_all")
