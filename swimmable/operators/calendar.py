@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -14,7 +15,12 @@ from swimmable.functions.seasons import instance_label, month_labels, season_of
 from swimmable.operators.joins import null_safe_join
 from swimmable.operators.periods import with_instance
 from swimmable.operators.samples import in_cycle
+from swimmable.operators.skew import find_hot_keys
 from swimmable.rules import Rules
+from swimmable.workspace import materialize
+
+# About this many rows, counting a sample once per calendar, are summed by one task.
+ROWS_PER_TASK = 1_000_000
 
 
 def calendar_days(spark: SparkSession, rules: Rules) -> DataFrame:
@@ -36,7 +42,11 @@ def periods_of(spark: SparkSession, rules: Rules) -> list[SeasonPeriod]:
 def in_each_calendar(
     samples: DataFrame, rules: Rules, calendars: Mapping[str, SeasonCalendar]
 ) -> DataFrame:
-    """Each sample once per ``calendar_name``, with that calendar's ``season`` and ``instance``."""
+    """Each sample once per ``calendar_name``, with that calendar's ``season`` and ``instance``.
+
+    The samples are first dealt out by unit, to as many tasks as their copies call for. So what a
+    task holds when it sums them grows neither with the samples nor with the calendars.
+    """
     laid_out = (
         calendar_days(samples.sparkSession, replace(rules, calendar=calendar))
         .selectExpr("calendar_date AS collection_date", "season", "instance")
@@ -45,7 +55,11 @@ def in_each_calendar(
     )
     # One row per calendar and day of the period.
     days = F.broadcast(functools.reduce(DataFrame.union, laid_out))
-    return samples.drop("season").join(days, "collection_date")
+    samples = materialize(samples.drop("season"))
+    n_needed = math.ceil(samples.count() * len(calendars) / ROWS_PER_TASK)
+    n_tasks = max(n_needed, samples.sparkSession.sparkContext.defaultParallelism)
+    busy_day = F.when(find_hot_keys(samples, ["au"]).matches, F.col("collection_date"))
+    return samples.repartition(n_tasks, "au", busy_day).join(days, "collection_date")
 
 
 def daily_effort(measurements: DataFrame, rules: Rules) -> DataFrame:

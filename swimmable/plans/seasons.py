@@ -63,7 +63,8 @@ def publish_calendars(
     samples: DataFrame, rules: Rules, calendars: Mapping[str, SeasonCalendar], folder: Folder
 ) -> DataFrame:
     """Assess any named calendars in one pass over the samples, with a subfolder for each."""
-    placed = calendar.in_each_calendar(samples, rules, calendars)
+    needed = samples.select(*assessment.WATER, "ws_sqmi", "collection_date", "result_value")
+    placed = calendar.in_each_calendar(needed, rules, calendars)
     results = materialize(assessment.results(placed, rules, by=["calendar_name"]))
     for name, own in calendars.items():
         of_calendar = results.where(F.col("calendar_name") == name)

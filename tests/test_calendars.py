@@ -7,12 +7,13 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from swimmable import DEFAULT_RULES, Period, Rules, SeasonCalendar, SeasonPeriod
 from swimmable.calendars import CalendarError
 from swimmable.cli import main
 from swimmable.labels import LAKE, STREAM
-from swimmable.operators.calendar import calendar_days, periods_of
+from swimmable.operators.calendar import calendar_days, in_each_calendar, periods_of
 from swimmable.plans import cycle, cycle_sql, exceedance, quality, seasons, seasons_sql
 from swimmable.sources import season_periods
 from swimmable.sources.cycle_files import CycleFiles
@@ -223,3 +224,15 @@ def test_a_table_too_long_for_a_calendar_is_refused_and_not_cut(spark, tmp_path,
     table.write_text(HEADER + "A,2021-05-01,2021-05-31\nB,2021-06-01,2021-06-30")
     with pytest.raises(CalendarError, match="more than 1 periods"):
         with_season_periods(spark, DEFAULT_RULES, str(table))
+
+
+def test_more_calendars_take_more_tasks_and_not_larger_ones(spark):
+    samples = spark.range(0, 1_500_000, numPartitions=1).selectExpr(
+        "string(if(id % 2 = 0, 0, id % 5000)) AS au",
+        "date_add(DATE '2019-01-01', int(id % 999)) AS collection_date",
+    )
+    calendars = {str(day): SeasonCalendar(f"05-0{day}", "09-30") for day in range(1, 7)}
+    placed = in_each_calendar(samples, DEFAULT_RULES, calendars)
+    sizes = [size for _, size in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000_000
+    assert max(sizes) < 1_500_000
