@@ -143,15 +143,23 @@ class LiveWindows(StreamJob):
         return geometric_mean.window_listing(self.table.read(), self.rules)
 
     def _revised_windows(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        days = (
-            arrived.withColumn("arrived", F.lit(True))
-            .unionByName(stored.select(*arrived.columns), allowMissingColumns=True)
-            .groupBy(*DAY_KEY)
-            .agg(*sums(*LOG_TERMS), F.max("arrived").alias("arrived"))
+        """The days whose window takes in an arrived day, from a single sort.
+
+        A day may be both stored and arrived. Frames go by date and so sum both its rows, whereas
+        grouping them first, or a second pass, would hold all days of a task once more.
+        """
+        days = arrived.withColumn("arrived", F.lit(True)).unionByName(
+            stored.select(*arrived.columns, F.lit(False).alias("arrived"))
+        )
+        same_day = geometric_mean.by_date().rangeBetween(0, 0)
+        windows = geometric_mean.with_windows(
+            days,
+            self.rules,
+            revised=F.max("arrived").over(geometric_mean.trailing_days(self.rules)),
+            newest=F.col("arrived") == F.max("arrived").over(same_day),
+            **{term: F.sum(term).over(same_day) for term in LOG_TERMS},
         )
-        revised = F.max("arrived").over(geometric_mean.trailing_days(self.rules))
-        windows = geometric_mean.with_windows(days, self.rules).withColumn("revised", revised)
-        return windows.where("revised").drop("arrived", "revised")
+        return windows.where("revised AND newest").drop("arrived", "revised", "newest")
 
 
 def stream_exceedance_alerts(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from swimmable.labels import LAKE, STREAM
+from swimmable.labels import LAKE, PAIRING, PRIMARY, STREAM
 from swimmable.sources import stored
 from swimmable.sources.folders import Folder
 from swimmable.streaming.activity import SamplingCampaigns, WeeklyLoads
@@ -138,3 +139,26 @@ def test_a_replay_lands_each_row_once_without_holding_any(spark, tmp_path, monke
     work = work_of(spark, kind(Folder(spark, str(tmp_path)), data_dir).replay)
     assert landed == [list(range(1, beyond)) for beyond in (10, 20, 31)]
     assert work.bytes_held == 0
+
+
+def test_revising_windows_holds_and_shuffles_each_day_once(spark, tmp_path):
+    def days(*numbers: int) -> DataFrame:
+        return spark.createDataFrame(
+            [(None, PRIMARY, LAKE, "N", may(number), 2, 0, 1.5, 0.5) for number in numbers],
+            "au string, season string, site_type string, orw string, collection_date date,"
+            " n_valid bigint, n_zero bigint, log_coarse double, log_fine double",
+        )
+
+    known, arrived = days(1, 10, 40, 80), days(5, 10)
+    revised = LiveWindows(Folder(spark, str(tmp_path)), "")._revised_windows(known, arrived)
+    one_sort = known.union(arrived).repartition(*PAIRING).sortWithinPartitions("collection_date")
+    work = work_of(spark, revised.collect)
+    assert 0 < work.bytes_held <= work_of(spark, one_sort.collect).bytes_held
+    assert work.rows_shuffled == 6
+    shown = ("collection_date", "n_valid", "log_coarse", "log_fine", "n_window", "geomean")
+    expected = [
+        (may(5), 2, 1.5, 0.5, 4, None),
+        (may(10), 4, 3.0, 1.0, 8, math.e),
+        (may(40), 2, 1.5, 0.5, 6, math.e),
+    ]
+    assert_rows(revised.select(*shown), expected)
