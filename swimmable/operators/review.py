@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimmable.labels import FAIL
-from swimmable.operators import individual_sample, network_windows, rolling
+from swimmable.operators import individual_sample, network_windows, rolling, skew
 from swimmable.operators.assessment import daily_sums, sample_sums
 from swimmable.operators.individual_sample import COUNTS, INSTANCE_KEY
 from swimmable.operators.joins import null_safe_join
@@ -98,8 +98,8 @@ class Evidence:
         else:
             days = materialize(rolling.dense_days(totals, rules, quirks))
             dense = rolling.dense_samples(self.samples, days, rules, quirks)
-        counts = days.selectExpr("collection_date", "au", "n_day AS n_rows")
-        labelled = number_rows(dense, order, [counts]).withColumns(rolling.detail_labels())
+        numbered = number_rows(dense, order, _counts_by_date(days))
+        labelled = numbered.withColumns(rolling.detail_labels())
         return labelled.select("row_num", *rolling.DETAIL_COLUMNS)
 
 
@@ -120,19 +120,36 @@ def spot_check(samples: DataFrame, size: int) -> DataFrame:
     return null_safe_join(drawn, sizes, stratum)
 
 
+def _counts_by_date(days: DataFrame) -> list[DataFrame]:
+    """The samples of each date, by unit too where a date may have to be shared among tasks."""
+    dates = materialize(days.groupBy("collection_date").agg(F.sum("n_day").alias("n_rows")))
+    hot = skew.hot_keys_by_count(dates, ["collection_date"], "n_rows")
+    by_unit = days.where(hot.matches).selectExpr("collection_date", "au", "n_day AS n_rows")
+    return [dates.where(~hot.matches), by_unit]
+
+
 def _pooled_sums(summed: DataFrame, rules: Rules, quirks: Quirk) -> DataFrame:
-    """The sums of eligible instances, and whether all those of their unit are kept ``by_day``."""
-    in_instance = F.sum("n_sample").over(Window.partitionBy("hash", *INSTANCE_KEY))
+    """The sums of eligible instances, each on the row of its last day.
+
+    A unit's stay ``by_day`` if they all are, and it is so large that tasks may have to share it.
+    """
+    instance, unit = Window.partitionBy("hash", *INSTANCE_KEY), Window.partitionBy("hash", "au")
+    in_instance = F.sum("n_sample").over(instance)
     if Quirk.UNIT_MINIMUM in quirks:
         in_instance = F.max(in_instance).over(Window.partitionBy("hash", "au", "instance"))
-    by_day = F.bool_and(F.isnotnull("collection_date")).over(Window.partitionBy("hash", "au"))
+    totals = {f"{name}_total": F.sum(name).over(instance) for name in COUNTS}
+    last_day = F.max("collection_date").over(instance)
+    is_large = F.sum("n_sample").over(unit) * skew.PIECES_PER_TASK >= skew.MIN_HOT_ROWS
+    by_day = F.bool_and(F.isnotnull("collection_date")).over(unit) & is_large
+    counts = (f"if(by_day, {name}, {name}_total) AS {name}" for name in COUNTS)
     return (
         summed.select(*INSTANCE_KEY, "collection_date", *COUNTS)
         .repartition("au")
         # A number sorts much faster than labels that begin alike.
         .withColumn("hash", F.xxhash64("au"))
-        .withColumn("in_instance", in_instance)
+        .withColumns({"in_instance": in_instance, "last_day": last_day, **totals})
         .where(F.col("in_instance") >= rules.min_season_samples)
         .withColumn("by_day", by_day)
-        .drop("hash")
+        .where("by_day OR collection_date <=> last_day")
+        .selectExpr(*INSTANCE_KEY, "collection_date", "by_day", *counts)
     )

@@ -85,6 +85,14 @@ def rereadable_samples(
     return samples if _has_few_stations(monitoring) else materialize(samples)
 
 
+def scanned_once(monitoring: Monitoring, rules: Rules) -> Monitoring:
+    """The tables for a cycle, with its measurements stored if ``locate`` would read them twice."""
+    if _has_few_stations(monitoring) or monitoring.busy_stations is not None:
+        return monitoring
+    stored = materialize(monitoring.measurements.where(in_cycle(rules)))
+    return replace(monitoring, measurements=stored)
+
+
 def assessable(samples: DataFrame, rules: Rules, quirks: Quirk = Quirk.NONE) -> DataFrame:
     """Keep dated samples with a valid result, give lakes one label and add the ``season``."""
     kept = samples.where(F.isnotnull("collection_date"))

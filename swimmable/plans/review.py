@@ -16,7 +16,12 @@ from swimmable.labels import GEOMETRIC_MEAN, INDIVIDUAL_SAMPLE
 from swimmable.operators import review
 from swimmable.operators.assessment import results, sample_sums
 from swimmable.operators.joins import null_safe_join
-from swimmable.operators.samples import cycle_samples, narrow_to_units, rereadable_samples
+from swimmable.operators.samples import (
+    cycle_samples,
+    narrow_to_units,
+    rereadable_samples,
+    scanned_once,
+)
 from swimmable.plans.cycle import assess_cycle
 from swimmable.plans.inputs import SCREENED, CleanUp, read_listings, read_monitoring
 from swimmable.quirks import Quirk
@@ -183,7 +188,7 @@ def _under_review(
         verdicts = results(everywhere, rules, quirks=quirks, summed=network)
 
     reviewed = narrow_to_units(monitoring, review.units_under_review(verdicts, listings))
-    samples = rereadable_samples(reviewed, rules, quirks=quirks)
+    samples = rereadable_samples(scanned_once(reviewed, rules), rules, quirks=quirks)
     if network is None:
         summed = sample_sums(samples, rules, quirks=quirks)
     else:
