Reuse counts that quirk_attribution computed more than once

Symptom: quirk_attribution read its daily totals five times in each run under WINDOW, and pooled all counts again for WATERSHED.
Evidence: On 0.01 GB it read 4,153,480 rows in 111 stages. The network's widths were built twice per run, each pairing's days were grouped twice, and WATERSHED repeated two shuffles although it pools the same samples.
Fix: Store the widths, one row per calendar day, and one summary per pairing, so the daily totals are read three times. Judge WATERSHED from the counts already pooled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1700 -> 1493 s, shuffle 3.74 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.41 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6761 -> 4968 s, shuffle 26.67 -> 26.16 GB, spill 1.36 -> 1.36 GB, read 23.17 -> 22.83 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2044 -> 1435 s, shuffle 3.24 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.96 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -37,12 +37,12 @@ def assess(
     else:
         scoped = results.where(geometric_mean.in_scope(quirks)).withColumns(own_terms)
     dense_days = _dense_days(totals, rules)
-    pairings = dense_days.groupBy(*PAIRING).agg(*sums("n_dense"))
-    days = rolling.with_network_counts(dense_days, rules)
+    days = rolling.with_network_counts(dense_days, rules, reused=True)
 
     # In a large network few pairings have as many samples as the width. Only they need ranking.
-    reaching = days.where("n_dense > 0 AND n_so_far >= n_all")
-    long_enough = materialize(reaching.select(*PAIRING).distinct())
+    reaches = F.expr("bool_or(n_dense > 0 AND n_so_far >= n_all) AS reaches")
+    pairings = materialize(days.groupBy(*PAIRING).agg(*sums("n_dense"), reaches))
+    long_enough = materialize(pairings.where("reaches").select(*PAIRING))
     sequenced = rolling.sequence(
         lookup_join(scoped, long_enough, PAIRING, "semi", spread_by=["measurement_id"]),
         null_safe_join(days, long_enough, PAIRING, "semi"),

@@ -147,11 +147,12 @@ def sum_last_rows(sequenced: DataFrame, width: str, terms: Sequence[str]) -> Dat
 
 
 def with_network_counts(
-    days: DataFrame, rules: Rules, network: DataFrame | None = None
+    days: DataFrame, rules: Rules, network: DataFrame | None = None, *, reused: bool = False
 ) -> DataFrame:
     """Add ``n_all``: the samples of all pairings together in the window that ends on each day.
 
-    Where ``days`` are only some of those that count, ``network`` holds them all.
+    Where ``days`` are only some of those that count, ``network`` holds them all. For a result that
+    is ``reused``, the counts are stored, so that each use scans the days once and not twice.
     """
     network = days if network is None else network
     totals = network.groupBy("collection_date").agg(F.sum("n_day").alias("n_day"))
@@ -162,6 +163,7 @@ def with_network_counts(
         .agg(F.sum("n_day").alias("n_all"))
     )
     # One row per calendar day, however many samples there are.
+    counts = materialize(counts) if reused else counts
     return days.join(F.broadcast(counts), "collection_date")
 
 
